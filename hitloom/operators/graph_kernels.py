@@ -1,0 +1,51 @@
+"""What a single task does with a piece of a graph whose size has been checked."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+
+
+def page_rank(graph: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
+    """Power iteration on one app's graph."""
+    urls, source, target, weight = _indexed(graph)
+    share = damping * weight / np.bincount(source, weight, len(urls))[source]
+    scores, change = np.full(len(urls), 1 / len(urls)), np.inf
+    while change > tolerance:
+        inflow = np.bincount(target, scores[source] * share, len(urls))
+        previous, scores = scores, inflow + (1 - inflow.sum()) / len(urls)
+        change = np.abs(scores - previous).sum()
+    return pd.DataFrame({"app": graph["app"].iloc[0], "url": urls, "score": scores})
+
+
+def depths(graph: pd.DataFrame, root: str) -> pd.DataFrame:
+    """Breadth-first search on one app's graph; pages that it doesn't reach give no row."""
+    urls, source, target, _ = _indexed(graph)
+    depth = np.full(len(urls), -1, np.int32)
+    frontier, level = np.flatnonzero(urls == root), 0
+    while len(frontier):
+        depth[frontier] = level
+        frontier, level = target[(depth[source] == level) & (depth[target] < 0)], level + 1
+    return pd.DataFrame({"app": graph["app"].iloc[0], "url": urls, "depth": depth})[depth >= 0]
+
+
+def contract(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace a task's edges by one from each node to the smallest node that they connect it with."""
+    frames = list(batches)
+    if not frames:
+        return
+    edges = pd.concat(frames)
+    codes, names = pd.factorize(pd.concat([edges["node"], edges["other"]]), sort=True)
+    left, right = np.split(codes, 2)
+    root = np.arange(len(names))
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    yield pd.DataFrame({"node": names, "other": names[root]})[root != np.arange(len(names))]
+
+
+def _indexed(graph: pd.DataFrame) -> tuple[pd.Index, np.ndarray, np.ndarray, np.ndarray]:
+    urls = pd.Index(sorted(set(graph["url"])))
+    links = graph[graph["to_url"].notna()]
+    return urls, urls.get_indexer(links["url"]), urls.get_indexer(links["to_url"]), links["weight"].to_numpy(float)

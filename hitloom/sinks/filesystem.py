@@ -1,0 +1,65 @@
+"""Small-file access on whichever file system Spark is configured for."""
+
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system; names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = self._path_type(path)
+        self._system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._own: set[str] = set()
+
+    def names(self, folder: str) -> list[str]:
+        """What a subfolder holds; nothing if it doesn't exist."""
+        path = self._path(folder)
+        if not self._system.exists(path):
+            return []
+        return [status.getPath().getName() for status in self._system.listStatus(path)]
+
+    def file_sizes(self, folder: str) -> list[int]:
+        """The bytes of each file in a subfolder."""
+        return [status.getLen() for status in self._system.listStatus(self._path(folder))]
+
+    def read_text(self, name: str) -> str:
+        """The content of a UTF-8 file."""
+        stream = self._system.open(self._path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish(self, name: str, text: str) -> bool:
+        """Make a new file appear whole or not at all. Returns false if the name is taken."""
+        draft = self.new_name(f"{name}.draft-")
+        stream = self._system.create(self._path(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._system.exists(self._path(name)) or not self._system.rename(self._path(draft), self._path(name)):
+            self.discard(draft)
+            return False
+        self._own.remove(draft)
+        self._own.add(name)
+        return True
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing else uses, and that only this object may discard."""
+        name = prefix + uuid.uuid4().hex
+        self._own.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove a file or subfolder if this object made it; anything else is left alone."""
+        if name in self._own:
+            self._own.remove(name)
+            self._system.delete(self._path(name), True)
+
+    def _path(self, name: str) -> JavaObject:
+        return self._path_type(self._root, name)
