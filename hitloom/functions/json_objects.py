@@ -4,14 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from hitloom.schemas import record
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_WHITE_SPACE = " \t\r\n"
-_SEAL = "_hitloom_end_of_object"
-_ERROR = "_hitloom_unreadable"
+_ENVELOPE = "_hitloom_envelope"
+_SEAL = "_hitloom_seal"
+_ERROR = "_hitloom_error"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
@@ -21,43 +22,50 @@ def to_document(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timestampNTZFormat": TIME_FORMAT})
 
 
-def read_object(payload: Column, fields: Sequence[str]) -> Column:
-    """The text of the named top-level keys as a struct, to be checked with ``is_well_formed``.
+def read_fields(payload: Column, fields: Sequence[str]) -> Column:
+    """Read the text of the named top-level keys as a struct; ``unseal`` gives it."""
+    return _read_sealed(payload, record(*fields, _SEAL))
 
-    ``from_json`` stops after the first value and overlooks whatever follows it. So a marker key is
-    put before the payload's last brace: it is read only if that brace closes the first object.
+
+def read_tagged(payload: Column) -> Column:
+    """Read all top-level keys and values as a map of text, repeats included; ``unseal`` gives it.
+
+    As text, ``"1"`` would look like ``1``. So every string, keys too, is given a leading ``s``.
     """
-    text = F.rtrim(payload, F.lit(_WHITE_SPACE))
-    sealed = F.when(payload.rlike(r"\A[ \t\r\n]*+\{[ \t\r\n]*+\}[ \t\r\n]*+\z"), f'{{"{_SEAL}":1}}').when(
-        text.endswith("}"), F.concat(F.left(text, F.length(text) - 1), F.lit(f',"{_SEAL}":1}}'))
+    return _read_sealed(F.regexp_replace(payload, _STRING_LITERAL, '"s$1"'), MapType(StringType(), StringType()))
+
+
+def untag(key: Column) -> Column:
+    """A key of ``read_tagged`` as it was sent."""
+    return F.substr(key, F.lit(2))
+
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a value of ``read_tagged``."""
+    first = value.substr(1, 1)
+    return (
+        F.when(first == "s", "string")
+        .when(first.isNull(), "null")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
     )
-    options = _STANDARD_JSON | {"columnNameOfCorruptRecord": _ERROR}
-    return F.from_json(sealed, record(*fields, _SEAL, _ERROR), options)
 
 
-def is_well_formed(parsed: Column) -> Column:
-    """Whether the payload given to ``read_object`` was exactly one standard JSON object."""
-    return parsed[_SEAL].isNotNull() & parsed[_ERROR].isNull()
+def unseal(sealed: Column) -> Column:
+    """What was read from a payload, or null unless that was exactly one standard JSON object."""
+    items = sealed[_ENVELOPE]
+    is_intact = sealed[_ERROR].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
+    return F.when(is_intact, F.get(items, 0))
 
 
-def field_types(payload: Column) -> Column:
-    """The top-level keys of a well-formed object, as an array of ``(field, json_type)``.
+def _read_sealed(payload: Column, content: DataType) -> Column:
+    """Parse the payload inside an array that ends in a seal.
 
-    A repeated key appears once per repeat, in order. Reading values as text would make ``"1"`` look
-    like ``1``, so every string is given a leading ``s`` first; then the first character tells.
+    On its own, ``from_json`` stops after the first value and overlooks whatever follows it. Here
+    anything that follows breaks the array or displaces the seal.
     """
-    tagged = F.regexp_replace(payload, _STRING_LITERAL, '"s$1"')
-
-    def typed(entry: Column) -> Column:
-        first = entry["value"].substr(1, 1)
-        json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == "s", "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), json_type.alias("json_type"))
-
-    return F.transform(F.map_entries(F.from_json(tagged, "map<string, string>")), typed)
+    sealed = F.concat(F.lit(f'{{"{_ENVELOPE}":['), payload, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    schema = record(_ENVELOPE, _ERROR, **{_ENVELOPE: ArrayType(content)})
+    return F.from_json(sealed, schema, _STANDARD_JSON | {"columnNameOfCorruptRecord": _ERROR})

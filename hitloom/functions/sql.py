@@ -1,77 +1,49 @@
-"""Line and beacon parsing for people who write SQL.
+"""Line and beacon parsing for people who write SQL::
 
-The functions are SQL-defined, so Catalyst inlines them and they run in the JVM like built-ins::
+    SELECT line.status, parse_beacon(line.request).url
+    FROM (SELECT parse_access_log(log, to_millis(received_at)) AS line FROM access_lines)
 
-    SELECT beacon.app, count(*)
-    FROM access_lines,
-         LATERAL access_log_fields(log) AS line,
-         LATERAL beacon_fields(line.request) AS beacon
-    GROUP BY beacon.app
-
-    SELECT parse_beacon(parse_access_log(log).request).url, to_millis(received_at) FROM access_lines
-
-The table functions give no row for a rejected input and parse each input once however the
-statement filters. The scalar ones give a struct, or null for a rejected input. The line functions
-take the time of placeholder rows as an optional second argument; the default is the present.
+``parse_access_log`` and ``parse_beacon`` give a struct, or null for a rejected input. The second
+argument is the time of a placeholder for an unmatched line, and defaults to the present. The
+functions are defined in SQL, so Catalyst inlines them and they run in the JVM like built-ins.
 """
 
 from pyspark.sql import SparkSession
 
 from hitloom.functions import log_line, query_string
 from hitloom.functions.clock import SITE_ZONE, Zone
-from hitloom.schemas import ACCESS_LOG, EVENT, EVENT_FIELDS
+from hitloom.schemas import EVENT_FIELDS
 
 
 def register_functions(spark: SparkSession, server_zone: Zone | None = SITE_ZONE) -> None:
     """Define the functions for the rest of the session."""
-    definitions = [
-        "to_millis(instant TIMESTAMP) RETURNS BIGINT RETURN unix_millis(instant)",
-        *_line_functions(server_zone),
-        *_beacon_functions(),
-    ]
-    for definition in definitions:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
+    definitions = {
+        "to_millis(instant TIMESTAMP)": "unix_millis(instant)",
+        "parse_access_log(log STRING, fallback_ms BIGINT DEFAULT NULL)": _parse_access_log(server_zone),
+        "parse_beacon(request STRING)": _parse_beacon(),
+    }
+    for signature, body in definitions.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
 
 
-def _line_functions(server_zone: Zone | None) -> list[str]:
-    arguments = "log STRING, fallback_ms BIGINT DEFAULT NULL"
+def _parse_access_log(server_zone: Zone | None) -> str:
     fallback = "coalesce(fallback_ms, unix_millis(current_timestamp()))"
-    fields = log_line.fields("parts", "printed", fallback, server_zone)
-    parts, printed = log_line.split_line("log"), log_line.printed_millis("parts")
-    kept = f"nullif({log_line.fault('parts', 'printed')}, '{log_line.NO_MATCH}') IS NULL"
-    struct = ACCESS_LOG.simpleString()
-    return [
-        f"""access_log_fields({arguments}) RETURNS TABLE ({ACCESS_LOG.toDDL()}) RETURN
-            SELECT {", ".join(fields.values())}
-            FROM (SELECT parts, explode(array({printed})) AS printed
-                  FROM (SELECT explode(array({parts})) AS parts))
-            WHERE {kept}""",
-        f"""_timed_line(parts ARRAY<STRING>, printed BIGINT, fallback_ms BIGINT) RETURNS {struct}
-            RETURN CASE WHEN {kept} THEN {_named_struct(fields)} END""",
-        f"""_split_line(parts ARRAY<STRING>, fallback_ms BIGINT) RETURNS {struct}
-            RETURN _timed_line(parts, {printed}, fallback_ms)""",
-        f"parse_access_log({arguments}) RETURNS {struct} RETURN _split_line({parts}, fallback_ms)",
-    ]
+    is_kept = f"coalesce({log_line.fault('parts', 'printed')} = '{log_line.NO_MATCH}', true)"
+    result = _struct_if(is_kept, log_line.fields("parts", "printed", fallback, server_zone))
+    return _let("parts", log_line.split_line("log"), _let("printed", log_line.printed_millis("parts"), result))
 
 
-def _beacon_functions() -> list[str]:
+def _parse_beacon() -> str:
     fields = {key: query_string.value("query", "decoded", key) for key in EVENT_FIELDS}
-    query, decoded = query_string.raw_query("request"), query_string.decode("query")
-    kept = f"{query_string.fault('query', 'decoded')} IS NULL"
-    struct = EVENT.simpleString()
-    return [
-        f"""beacon_fields(request STRING) RETURNS TABLE ({EVENT.toDDL()}) RETURN
-            SELECT {", ".join(fields.values())}
-            FROM (SELECT query, explode(array({decoded})) AS decoded
-                  FROM (SELECT explode(array({query})) AS query))
-            WHERE {kept}""",
-        f"""_decoded_beacon(query STRING, decoded STRING) RETURNS {struct}
-            RETURN CASE WHEN {kept} THEN {_named_struct(fields)} END""",
-        f"_query_beacon(query STRING) RETURNS {struct} RETURN _decoded_beacon(query, {decoded})",
-        f"parse_beacon(request STRING) RETURNS {struct} RETURN _query_beacon({query})",
-    ]
+    result = _struct_if(f"{query_string.fault('query', 'decoded')} IS NULL", fields)
+    return _let("query", query_string.raw_query("request"), _let("decoded", query_string.decode("query"), result))
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """Compute ``value`` once and call it ``name`` inside ``body``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _named_struct(fields: dict[str, str]) -> str:
-    pairs = ", ".join(f"'{name}', {expression}" for name, expression in fields.items())
-    return f"named_struct({pairs})"
+def _struct_if(condition: str, fields: dict[str, str]) -> str:
+    members = ", ".join(f"'{name}', {expression}" for name, expression in fields.items())
+    return f"CASE WHEN {condition} THEN named_struct({members}) END"

@@ -8,10 +8,11 @@
 Each takes a streaming feed (see ``hitloom.sources``), a sink (see ``hitloom.sinks``) and a
 checkpoint location, and returns the started query. ``every`` is the interval between
 micro-batches; without it a job works off its backlog and ends. Input that a job can't use goes,
-with its text and the reason, to the target ``quarantine-<name>`` of the same sink.
+with its text and the reason, to the target ``quarantine-<name>`` of the same sink; a ``strict``
+job fails on it instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,6 +36,7 @@ def index_access_logs(
     *,
     zone: Zone = SITE_ZONE,
     honour_offsets: bool = False,
+    strict: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
     """Index every raw ``log`` line as a structured document, by day.
@@ -42,17 +44,23 @@ def index_access_logs(
     Clocks are read in ``zone`` unless ``honour_offsets`` is set. An unmatched line is reported, and
     also indexed as a placeholder at its arrival time so that hit counts stay complete.
     """
-    rows = documents.access_documents(parsing.parse_lines(lines, None if honour_offsets else zone), prefix, zone)
+    records = _checked(parsing.parse_lines(lines, None if honour_offsets else zone), "log", strict)
     document = message(F.col("index_name"), ACCESS_DOCUMENT.names, F.col("msg_id"))
-    messages = route_or_quarantine(rows, document, prefix, "log")
+    messages = route_or_quarantine(documents.access_documents(records, prefix, zone), document, prefix, "log")
     return _deliver(messages, sink, checkpoint, every)
 
 
 def publish_events(
-    lines: DataFrame, sink: MessageSink, checkpoint: str, topic: str = EVENT_TOPIC, *, every: str | None = None
+    lines: DataFrame,
+    sink: MessageSink,
+    checkpoint: str,
+    topic: str = EVENT_TOPIC,
+    *,
+    strict: bool = False,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Publish the tracking event of every raw ``log`` line; lines that carry none give an empty one."""
-    events = parsing.parse_requests(parsing.parse_lines(lines))
+    """Publish the tracking event of every raw ``log`` line; a line that carries none gives an empty one."""
+    events = _checked(parsing.parse_requests(parsing.parse_lines(lines)), "log", strict)
     messages = route_or_quarantine(events, message(F.lit(topic), EVENT_FIELDS), topic, "log")
     return _deliver(messages, sink, checkpoint, every)
 
@@ -64,12 +72,13 @@ def index_events(
     prefix: str = documents.EVENTS_PREFIX,
     *,
     zone: Zone = SITE_ZONE,
+    strict: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
     """Index every JSON ``payload`` that is an event with a timestamp, by the day of the client's clock."""
-    rows = documents.event_documents(_with_timestamp(event_messages), prefix, zone)
+    events = _checked(_with_timestamp(event_messages), "payload", strict)
     document = message(F.col("index_name"), EVENT_DOCUMENT.names, F.col("msg_id"))
-    messages = route_or_quarantine(rows, document, prefix, "payload")
+    messages = route_or_quarantine(documents.event_documents(events, prefix, zone), document, prefix, "payload")
     return _deliver(messages, sink, checkpoint, every)
 
 
@@ -82,6 +91,7 @@ def index_page_views(
     zone: Zone = SITE_ZONE,
     delay: int = WATERMARK_DELAY,
     max_ahead: int | None = None,
+    strict: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
     """Count page views per minute, app and url, and index each minute once it has closed.
@@ -90,20 +100,25 @@ def index_page_views(
     it back. One client clock that runs ahead would close minutes early and lose their views;
     ``max_ahead`` quarantines events dated more than that after their arrival.
     """
-    events = _with_timestamp(event_messages, max_ahead)
+    events = _checked(_with_timestamp(event_messages, max_ahead), "payload", strict)
     counts = closed_minutes(parsing.accepted(events), delay)
     minutes = route(documents.page_view_documents(counts, prefix, zone), documents.page_view_message())
     return _deliver(minutes.union(route(events, quarantine_message(prefix, "payload"))), sink, checkpoint, every)
 
 
 def index_logged_events(
-    log_messages: DataFrame, sink: MessageSink, checkpoint: str, index: str = EVENT_LOG_INDEX, *, every: str | None = None
+    log_messages: DataFrame,
+    sink: MessageSink,
+    checkpoint: str,
+    index: str = EVENT_LOG_INDEX,
+    *,
+    strict: bool = False,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Index the tracking event of every JSON ``payload`` that is a structured log, in one fixed index."""
-    events = parsing.parse_requests(parsing.parse_log_messages(log_messages))
+    events = _checked(parsing.parse_requests(parsing.parse_log_messages(log_messages)), "payload", strict)
     document = message(F.lit(index), LOGGED_EVENT_DOCUMENT.names, F.col("msg_id"))
-    messages = route_or_quarantine(events, document, index, "payload")
-    return _deliver(messages, sink, checkpoint, every)
+    return _deliver(route_or_quarantine(events, document, index, "payload"), sink, checkpoint, every)
 
 
 def _with_timestamp(event_messages: DataFrame, max_ahead: int | None = None) -> DataFrame:
@@ -112,5 +127,9 @@ def _with_timestamp(event_messages: DataFrame, max_ahead: int | None = None) ->
     return events.where(~F.col("fault").eqNullSafe(parsing.NO_TS))
 
 
+def _checked(parsed: DataFrame, text: str, strict: bool) -> DataFrame:
+    return parsing.fail_on_rejects(parsed, text) if strict else parsed
+
+
 def _deliver(messages: DataFrame, sink: MessageSink, checkpoint: str, every: str | None) -> StreamingQuery:
     return start(messages.sparkSession, sink.stream_writer(messages), checkpoint, every)

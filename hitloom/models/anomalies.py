@@ -33,7 +33,7 @@ def minute_signals(records: DataFrame) -> DataFrame:
             F.avg(http.response_bytes()).alias("mean_bytes"),
         )
     )
-    busy = with_neighbours(busy, [], ["busy_ms"], F.col("busy_ms"), slice_width=DAY)
+    busy = with_neighbours(busy.withColumn("slice", floor_to("busy_ms", DAY)), [], ["busy_ms"], F.col("busy_ms"))
     start = F.col("busy_ms")
     until = F.when(F.col("next") - start <= DAY, F.col("next") - MINUTE).otherwise(start)
     is_busy = F.col("minute_ms") == start

@@ -6,7 +6,7 @@ Inside this module a page is its ``rank``: its place in its app by number of vis
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions.clock import HOUR, arrival_millis
+from hitloom.functions.clock import HOUR, arrival_millis, floor_to
 from hitloom.functions.text import non_empty
 from hitloom.models.scoring import Evaluated
 from hitloom.operators.events import is_view
@@ -55,7 +55,8 @@ def recommend_pages(events: DataFrame, cut_ms: int, size: int = 10) -> Evaluated
 
 def _leads(seen: DataFrame) -> DataFrame:
     """The pages (``to_rank``) that a page's visitors discover right after it, and the share that does."""
-    ordered = with_neighbours(seen, VISITOR, ["first_ms", "rank"], F.col("rank"), slice_width=HOUR)
+    sliced = seen.withColumn("slice", floor_to("first_ms", HOUR))
+    ordered = with_neighbours(sliced, VISITOR, ["first_ms", "rank"], F.col("rank"))
     return (
         ordered.where(F.col("next").isNotNull())
         .groupBy(*_PAGE, "visitors", F.col("next").alias("to_rank"))

@@ -29,6 +29,16 @@ def depths(graph: pd.DataFrame, root: str) -> pd.DataFrame:
     return pd.DataFrame({"app": graph["app"].iloc[0], "url": urls, "depth": depth})[depth >= 0]
 
 
+def hitting_chances(graph: pd.DataFrame, goal: str, max_moves: int) -> pd.DataFrame:
+    """Step backwards from the goal through one app's graph."""
+    urls, source, target, weight = _indexed(graph)
+    odds = weight / graph.groupby("url")["weight"].sum().reindex(urls).to_numpy(float)[source]
+    chances = at_goal = (urls == goal).astype(float)
+    for _ in range(max_moves):
+        chances = np.minimum(at_goal + np.bincount(source, odds * chances[target], len(urls)), 1)
+    return pd.DataFrame({"app": graph["app"].iloc[0], "url": urls, "chance": chances})
+
+
 def contract(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace a task's edges by one from each node to the smallest node that they connect it with."""
     frames = list(batches)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hitloom.operators import graph_kernels
 from hitloom.operators.joins import lookup
+from hitloom.operators.ranking import with_total
 from hitloom.workspace import materialize
 
 TASK_LIMIT = 500_000
@@ -45,21 +46,14 @@ def depths(graph: DataFrame, root: str, task_limit: int = TASK_LIMIT) -> DataFra
     return _solve_by_size(graph, task_limit, in_task, by_joins, "app string, url string, depth int")
 
 
-def hitting_chances(graph: DataFrame, goal: str, max_moves: int) -> DataFrame:
+def hitting_chances(graph: DataFrame, goal: str, max_moves: int, task_limit: int = TASK_LIMIT) -> DataFrame:
     """Every page's ``chance`` that a walk from it reaches ``goal`` within ``max_moves``.
 
     A walk follows each of a page's rows in proportion to its weight, and ends on one that is no link.
     """
-    totals = graph.groupBy(*_PAGE).agg(F.sum("weight").alias("total"))
-    odds = lookup(graph, totals, _PAGE).select(*_PAGE, "to_url", (F.col("weight") / F.col("total")).alias("odds"))
-    odds = materialize(odds, "walk")
-    at_goal = F.when(F.col("url") == goal, 1.0)
-    chances = totals.select(*_PAGE, at_goal.otherwise(0.0).alias("chance"))
-    for _ in range(max_moves):
-        onward = lookup(odds, chances.withColumnRenamed("url", "to_url"), ["app", "to_url"], "left")
-        reached = F.coalesce(F.sum(F.col("odds") * F.col("chance")), F.lit(0.0))
-        chances = onward.groupBy(*_PAGE).agg(at_goal.otherwise(F.least(reached, F.lit(1.0))).alias("chance"))
-    return chances
+    settings = {"goal": goal, "max_moves": max_moves}
+    in_task, by_joins = partial(graph_kernels.hitting_chances, **settings), partial(_chances_by_joins, **settings)
+    return _solve_by_size(graph, task_limit, in_task, by_joins, "app string, url string, chance double")
 
 
 def _solve_by_size(
@@ -76,9 +70,9 @@ def _solve_by_size(
 
 
 def _page_rank_by_joins(graph: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    links = graph.where(F.col("to_url").isNotNull())
-    links = lookup(links, links.groupBy(*_PAGE).agg(F.sum("weight").alias("total")), _PAGE)
-    links = materialize(links.select(*_PAGE, "to_url", (damping * F.col("weight") / F.col("total")).alias("share")), "links")
+    share = damping * F.col("weight") / F.col("total")
+    links = with_total(graph.where(F.col("to_url").isNotNull()), "weight", _PAGE)
+    links = materialize(links.select(*_PAGE, "to_url", share.alias("share")), "links")
     state = graph.select(*_PAGE, F.lit(0.0).alias("inflow"), F.lit(0.0).alias("previous")).distinct()
     while True:
         state = materialize(state, "page-rank")
@@ -107,3 +101,16 @@ def _depths_by_joins(graph: DataFrame, root: str) -> DataFrame:
         onward = lookup(links, frontier, _PAGE).select("app", F.col("to_url").alias("url"), F.lit(level).alias("depth"))
         reached = materialize(reached.union(onward).groupBy(*_PAGE).agg(F.min("depth").alias("depth")), "depths")
     return reached
+
+
+def _chances_by_joins(graph: DataFrame, goal: str, max_moves: int) -> DataFrame:
+    odds = with_total(graph, "weight", _PAGE).select(*_PAGE, "to_url", (F.col("weight") / F.col("total")).alias("odds"))
+    links = materialize(odds.where(F.col("to_url").isNotNull() & (F.col("url") != goal)), "links")
+    pages = graph.select(*_PAGE, (F.col("url") == goal).cast("double").alias("chance")).distinct()
+    chances = goals = pages.where(F.col("url") == goal)
+    # Only pages with some chance are carried along; the others are added at the end.
+    for _ in range(max_moves):
+        onward = lookup(links, chances.withColumnRenamed("url", "to_url"), ["app", "to_url"])
+        summed = onward.groupBy(*_PAGE).agg(F.sum(F.col("odds") * F.col("chance")).alias("chance"))
+        chances = materialize(summed.union(goals), "chances")
+    return chances.union(pages).groupBy(*_PAGE).agg(F.least(F.max("chance"), F.lit(1.0)).alias("chance"))

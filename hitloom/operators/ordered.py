@@ -1,29 +1,68 @@
 """Order-dependent computations that stay parallel when one key holds a large part of the rows.
 
-A window partitioned by key sorts all rows of that key in one task. These operators cut the order
-into *slices* instead, work inside each ``(key, slice)`` on its own, and bring together only one or
-two rows per slice to carry the result across the cuts. The results equal the plain window's.
+A window partitioned by key sorts all rows of that key in one task. These operators take rows with
+a ``slice`` column instead, which cuts the order into contiguous pieces and rises along it. They
+work inside each ``(key, slice)`` on its own, and bring together only one or two rows per slice to
+carry the result across the cuts. The results equal the plain window's, wherever the cuts are.
+
+Where a key has at most one row per millisecond, any fixed span of time is a bounded slice.
+Otherwise ``with_balanced_slices`` finds the cuts from the data.
 """
 
+import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom.functions.clock import floor_to
 from hitloom.workspace import materialize
 
+_SLICES_PER_PARTITION = 16
+_MAX_SLICES = 10_000
+_SAMPLED_FOR_CUTS = 0.05
 
-def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, slice_width: int
-) -> DataFrame:
+
+def with_balanced_slices(rows: DataFrame, position: str, tiebreak: str) -> DataFrame:
+    """Add a ``slice`` that cuts the order of two whole-number columns into pieces of similar size.
+
+    The cuts are quantiles of ``position``, so a burst is cut finely. A position that fills a slice
+    on its own, such as the clock of an event that is resent without end, is cut by ``tiebreak``.
+    Finding the cuts costs a scan of ``rows``, so call this before anything that shuffles them.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
+    sample = rows.select(position, tiebreak).sample(_SAMPLED_FOR_CUTS, seed=0)
+
+    def quantiles(of: DataFrame, name: str) -> list[float]:
+        return of.approxQuantile(name, [cut / slices for cut in range(1, slices)], 1 / (4 * slices))
+
+    cuts = quantiles(sample, position)
+    crowded = [value for value, repeats in Counter(cuts).items() if repeats > 1]
+    is_crowded = F.col(position).isin(crowded)
+    rows = _with_bucket(rows, "_coarse", position, cuts + [value + 1 for value in crowded])
+    rows = _with_bucket(rows, "_fine", tiebreak, quantiles(sample.where(is_crowded), tiebreak) if crowded else [])
+    number = F.col("_coarse") * slices + F.when(is_crowded, F.col("_fine")).otherwise(0)
+    return rows.withColumn("slice", number.cast("bigint")).drop("_coarse", "_fine")
+
+
+def _with_bucket(rows: DataFrame, name: str, source: str, cuts: Sequence[float]) -> DataFrame:
+    """Add how many of the cuts are at or below the ``source`` column."""
+    if not cuts:
+        return rows.withColumn(name, F.lit(0))
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    return Bucketizer(splits=splits, inputCol=source, outputCol=name).transform(rows)
+
+
+def with_neighbours(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
     """Add ``value`` of each row's predecessor and successor as ``previous`` and ``next``.
 
-    The first ``order`` column is a whole number and is cut every ``slice_width``. ``value`` must
-    not be null, and ``order`` must tell the rows of a key apart.
+    ``value`` must not be null, and ``order`` must tell the rows of a key apart.
     """
-    in_slice = Window.partitionBy(*keys, floor_to(order[0], slice_width)).orderBy(*order)
-    linked = rows.withColumns({"previous": F.lag(value).over(in_slice), "next": F.lead(value).over(in_slice)})
+    in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
+    linked = sliced.withColumns({"previous": F.lag(value).over(in_slice), "next": F.lead(value).over(in_slice)})
     at_cut = F.col("previous").isNull() | F.col("next").isNull()
     across_cuts = Window.partitionBy(*keys).orderBy(*order)
     mended = linked.where(at_cut).withColumns(
@@ -36,57 +75,55 @@ def with_neighbours(
 
 
 def with_preceding(
-    rows: DataFrame,
+    sliced: DataFrame,
     name: str,
     aggregate: Callable[[str], Column],
     value: Column,
     keys: Sequence[str],
     order: Sequence[str],
-    slice_width: int,
 ) -> DataFrame:
     """Add the ``aggregate`` of ``value`` over all earlier rows of the key; null if there are none.
 
     ``aggregate`` must be able to combine its own results, as ``sum``, ``min`` and ``max`` can. What
-    precedes a slice enters it as one extra row that sorts first.
+    precedes a slice enters it as one extra row, which sorts first because its order is null.
     """
-    sliced = rows.withColumns({"_slice": floor_to(order[0], slice_width), "_value": value})
+    valued = sliced.withColumn("_value", value)
     earlier = (Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*earlier)
+    earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(*earlier)
     carried = (
-        sliced.groupBy(*keys, "_slice")
+        valued.groupBy(*keys, "slice")
         .agg(aggregate("_value").alias("_value"))
         .withColumn("_value", aggregate("_value").over(earlier_slices))
         .where(F.col("_value").isNotNull())
     )
-    earlier_rows = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(*earlier)
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
+        valued.unionByName(carried, allowMissingColumns=True)
         .withColumn(name, aggregate("_value").over(earlier_rows))
         .where(F.col(order[0]).isNotNull())
-        .drop("_slice", "_value")
+        .drop("_value")
     )
 
 
+def with_row_number(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows of each key from 1, in any ``order``. This one makes its own slices.
+
+    A distributed sort gives the rows rising ids. They are stored at once, so that a recomputed task
+    can't hand out different ones, and then serve as the order to slice.
+    """
+    placed = materialize(rows.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id()), "sorted")
+    sliced = placed.withColumn("slice", F.shiftright("_place", 20))
+    counted = with_preceding(sliced, name, F.sum, F.lit(1), keys, ["_place"])
+    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1).drop("_place", "slice")
+
+
 def with_lookback_slices(rows: DataFrame, time: str, lookback: int, slice_width: int) -> DataFrame:
-    """Add ``slice``, and copy the rows near the end of a slice into the next with ``is_copy`` set.
+    """Add a ``slice`` of time, and copy the rows near the end of each into the next with ``is_copy`` set.
 
     A window over ``(key, slice)`` then sees everything up to ``lookback`` before each row that is
     not a copy.
     """
-    if lookback > slice_width:
-        raise ValueError("slices must be at least as wide as the lookback")
     own = floor_to(time, slice_width)
     reached = floor_to(F.col(time) + lookback, slice_width)
     sliced = rows.withColumn("slice", F.explode(F.sequence(own, reached, F.lit(slice_width))))
     return sliced.withColumn("is_copy", F.col("slice") != own)
-
-
-def with_row_number(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows of each key from 1, for an ``order`` that offers nothing to cut into slices.
-
-    A distributed sort gives the rows rising ids. They are stored at once, so that a recomputed task
-    can't hand out different ones, and then serve as the order to slice.
-    """
-    placed = materialize(rows.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id()), "sorted")
-    counted = with_preceding(placed, name, F.sum, F.lit(1), keys, ["_place"], slice_width=1 << 20)
-    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1).drop("_place")

@@ -39,10 +39,10 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(~is_rejected())
 
 
-def fail_on(parsed: DataFrame, is_fatal: Column, text: str) -> DataFrame:
-    """The same rows, except that the first fatal one stops the job and shows its ``text``."""
+def fail_on_rejects(parsed: DataFrame, text: str) -> DataFrame:
+    """The same rows, except that a rejected one stops the job and shows its ``text`` column."""
     error = F.raise_error(F.concat_ws(": ", "fault", text))
-    return parsed.where(F.when(is_fatal, error).otherwise(True))
+    return parsed.where(F.when(is_rejected(), error).otherwise(True))
 
 
 def parse_lines(
@@ -87,9 +87,8 @@ def _with_query(records: DataFrame) -> DataFrame:
 
 def parse_event_messages(messages: DataFrame) -> DataFrame:
     """Add the six event fields of a JSON ``payload``, as text; all null if it is malformed."""
-    rows = with_shared(messages, "_object", json_objects.read_object(F.col("payload"), EVENT_FIELDS))
-    parsed = F.col("_object")
-    return _unpack(rows, {name: parsed[name] for name in EVENT_FIELDS}, json_objects.is_well_formed(parsed))
+    rows, parsed = _with_object(messages, EVENT_FIELDS), F.col("_object")
+    return _unpack(rows, {name: parsed[name] for name in EVENT_FIELDS}, parsed.isNotNull())
 
 
 def parse_log_messages(messages: DataFrame) -> DataFrame:
@@ -97,14 +96,18 @@ def parse_log_messages(messages: DataFrame) -> DataFrame:
 
     A ``time_local`` that is present but no 64-bit integer, quoted or not, is malformed too.
     """
-    rows = with_shared(messages, "_object", json_objects.read_object(F.col("payload"), LOG_FIELDS))
-    parsed = F.col("_object")
+    rows, parsed = _with_object(messages, LOG_FIELDS), F.col("_object")
     time_text = parsed["time_local"]
     time = F.when(time_text.rlike(r"\A-?[0-9]+\z"), time_text.try_cast("bigint"))
-    well_formed = json_objects.is_well_formed(parsed) & (time_text.isNull() | time.isNotNull())
+    well_formed = parsed.isNotNull() & (time_text.isNull() | time.isNotNull())
     return _unpack(rows, {name: parsed[name] for name in LOG_FIELDS} | {"time_local": time}, well_formed)
 
 
+def _with_object(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    rows = with_shared(messages, "_object", json_objects.read_fields(F.col("payload"), fields))
+    return rows.withColumn("_object", json_objects.unseal(F.col("_object")))
+
+
 def _unpack(rows: DataFrame, fields: dict[str, Column], well_formed: Column) -> DataFrame:
     checked = rows.withColumn("fault", F.when(~well_formed, MALFORMED))
     values = {name: F.when(F.col("fault").isNull(), value) for name, value in fields.items()}

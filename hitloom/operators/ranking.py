@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitloom.functions.clock import floor_to
 from hitloom.functions.text import column
 from hitloom.operators.joins import lookup
 from hitloom.operators.ordered import with_preceding
@@ -44,7 +45,8 @@ def with_total(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
 
 def with_rank_range(histogram: DataFrame, keys: Sequence[str], value: str, slice_width: int) -> DataFrame:
     """To rows of a ``value`` and its ``count``, add the group's count ``below`` it and in ``total``."""
-    ranked = with_preceding(histogram, "below", F.sum, F.col("count"), keys, [value], slice_width)
+    sliced = histogram.withColumn("slice", floor_to(value, slice_width))
+    ranked = with_preceding(sliced, "below", F.sum, F.col("count"), keys, [value])
     return _join_totals(ranked.fillna({"below": 0}), histogram, "count", keys)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hitloom.functions.clock import MINUTE, floor_to
 from hitloom.functions.text import non_empty
 from hitloom.operators.events import is_click, is_view, visitor_events
-from hitloom.operators.ordered import with_neighbours
+from hitloom.operators.ordered import with_balanced_slices, with_neighbours
 
 SESSION_GAP = 30 * MINUTE
 VISITOR = ("app", "uid")
@@ -52,9 +52,9 @@ def sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
 
 def page_visits(events: DataFrame, *kept: str) -> DataFrame:
-    """The timed views that name an app, a visitor and a page, each ``msg_id`` once."""
+    """The timed views that name an app, a visitor and a page, each ``msg_id`` once, in slices."""
     views = visitor_events(events.where(is_view() & non_empty("url")))
-    return views.select(*VISITOR, "ts", "msg_id", "url", *kept).distinct()
+    return with_balanced_slices(views.select(*VISITOR, "ts", "msg_id", "url", *kept), "ts", "msg_id").distinct()
 
 
 def with_moves(visits: DataFrame, keys: Sequence[str] = VISITOR, gap: int = SESSION_GAP) -> DataFrame:
@@ -62,7 +62,7 @@ def with_moves(visits: DataFrame, keys: Sequence[str] = VISITOR, gap: int = SESS
 
     Consecutive visits less than ``gap`` apart make a move; both columns are null where none leaves.
     """
-    linked = with_neighbours(visits, keys, ["ts", "msg_id"], F.struct("ts", "url"), slice_width=gap)
+    linked = with_neighbours(visits, keys, ["ts", "msg_id"], F.struct("ts", "url"))
     dwell = F.col("next.ts") - F.col("ts")
     return linked.withColumns(
         {
@@ -76,13 +76,13 @@ def with_moves(visits: DataFrame, keys: Sequence[str] = VISITOR, gap: int = SESS
 def session_openings(visits: DataFrame, depth: int, gap: int = SESSION_GAP) -> DataFrame:
     """One row per session of visits with its ``path``: the first ``depth`` pages, reloads aside.
 
-    A ``gap``-wide slice of time lies within one session and can contribute no more than its own
+    A slice no longer than ``gap`` lies within one session and can contribute no more than its own
     first ``depth`` pages, so only those are put in order across slices.
     """
-    same_slice = Window.partitionBy(*VISITOR, "slice")
+    same_slice = Window.partitionBy(*VISITOR, "slice", "period")
     in_slice = same_slice.orderBy("ts", "msg_id")
     heads = (
-        visits.withColumn("slice", floor_to("ts", gap))
+        visits.withColumn("period", floor_to("ts", gap))
         .withColumns({"slice_end": F.max("ts").over(same_slice), "before": F.lag("url").over(in_slice)})
         .where(~F.col("url").eqNullSafe(F.col("before")))
         .withColumn("step", F.row_number().over(in_slice))

@@ -11,17 +11,18 @@ from hitloom.operators.events import is_view
 from hitloom.operators.ranking import commonest
 from hitloom.schemas import EVENT_FIELDS, LOG_FIELDS
 
+# Lines without an event are removed after grouping, as a WHERE clause would parse every line twice.
 BEACON_REPORT = """
-    SELECT beacon.app, beacon.evt, line.status,
-           count(*) AS beacons,
+    WITH lines AS (SELECT parse_access_log(log, to_millis(received_at)) AS line FROM {lines}),
+         events AS (SELECT line.status, line.time_local, parse_beacon(line.request) AS beacon FROM lines)
+    SELECT beacon.app, beacon.evt, status,
+           count_if(beacon.evt <> '') AS beacons,
            count(DISTINCT nullif(beacon.uid, '')) AS visitors,
-           min(line.time_local) AS first_ms,
-           max(line.time_local) AS last_ms
-    FROM (SELECT log, to_millis(received_at) AS arrival_ms FROM {lines}),
-         LATERAL access_log_fields(log, arrival_ms) AS line,
-         LATERAL beacon_fields(line.request) AS beacon
-    WHERE beacon.evt <> ''
-    GROUP BY beacon.app, beacon.evt, line.status
+           min(time_local) AS first_ms,
+           max(time_local) AS last_ms
+    FROM events
+    GROUP BY beacon.app, beacon.evt, status
+    HAVING beacons > 0
 """
 
 
@@ -81,13 +82,14 @@ def decoded_logs(messages: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame, zone: Zone = SITE_ZONE) -> DataFrame:
     """The keys and JSON types in each day's well-formed event messages, and which keys are declared."""
-    well_formed = parsing.accepted(parsing.parse_event_messages(messages))
-    typed = parsing.with_shared(well_formed, "fields", F.reverse(json_objects.field_types(F.col("payload"))))
-    names = F.col("fields.field")
-    last_repeats = F.filter("fields", lambda entry, index: F.array_position(names, entry["field"]) == index + 1)
+    sealed = parsing.with_shared(messages, "sealed", json_objects.read_tagged(F.col("payload")))
+    members, key = F.col("members"), F.col("key")
+    is_last_repeat = F.array_position(F.reverse(F.map_keys(members)), key) == F.size(members) - F.col("pos")
     return (
-        typed.select("msg_id", zone.day(arrival_millis()).alias("day"), F.inline(last_repeats))
-        .groupBy("day", "field", "json_type")
+        sealed.withColumns({"members": json_objects.unseal(F.col("sealed")), "day": zone.day(arrival_millis())})
+        .select("msg_id", "day", members, F.posexplode(members))
+        .where(is_last_repeat)
+        .groupBy("day", json_objects.untag(key).alias("field"), json_objects.json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("messages"), F.min("msg_id").alias("first_msg_id"))
         .withColumn("declared", F.col("field").isin(*EVENT_FIELDS))
     )

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions.clock import MINUTE, SECOND, SITE_ZONE, Zone, arrival_millis, floor_to, parse_millis
+from hitloom.functions.clock import HOUR, MINUTE, SECOND, SITE_ZONE, Zone, arrival_millis, floor_to, parse_millis
 from hitloom.functions.text import non_empty
 from hitloom.operators.events import is_view, timed_events, timed_records
-from hitloom.operators.ordered import with_neighbours, with_preceding
+from hitloom.operators.ordered import with_balanced_slices, with_neighbours, with_preceding
 from hitloom.operators.parsing import parse_requests
 from hitloom.operators.ranking import percentiles, with_rank_range
 from hitloom.schemas import EVENT_FIELDS
@@ -27,16 +27,9 @@ def late_views(
     view is late if its minute ends at least the delay before the newest clock seen until then.
     """
     trusted = timed_events(events).where(F.col("ts") <= arrival_millis() + max_ahead)
-    arrivals = trusted.select("received_at", "msg_id", "ts", is_view().alias("is_view")).distinct()
-    marked = with_preceding(
-        arrivals.withColumn("arrival_ms", arrival_millis()),
-        "high_mark",
-        F.max,
-        F.col("ts"),
-        keys=[],
-        order=["arrival_ms", "received_at", "msg_id"],
-        slice_width=MINUTE,
-    )
+    arrivals = trusted.select(F.unix_micros("received_at").alias("arrival_us"), "msg_id", "ts", is_view().alias("is_view"))
+    order = ["arrival_us", "msg_id"]
+    marked = with_preceding(with_balanced_slices(arrivals, *order).distinct(), "high_mark", F.max, F.col("ts"), [], order)
     overdue = F.col("high_mark") - floor_to("ts", MINUTE) - MINUTE
     by_delay = [
         F.struct(F.lit(delay).alias("delay_s"), F.count_if(overdue >= delay * SECOND).alias("late_views"))
@@ -44,7 +37,7 @@ def late_views(
     ]
     return (
         marked.where("is_view")
-        .groupBy(zone.day("arrival_ms").alias("day"))
+        .groupBy(zone.day(F.unix_millis(F.timestamp_micros("arrival_us"))).alias("day"))
         .agg(F.count("*").alias("views"), F.array(*by_delay).alias("by_delay"))
         .select("day", "views", F.inline("by_delay"))
         .select("day", "delay_s", "views", "late_views")
@@ -54,7 +47,7 @@ def late_views(
 def idle_gaps(messages: DataFrame, timeout: int = IDLE_TIMEOUT, zone: Zone = SITE_ZONE) -> DataFrame:
     """How often and how long each shard stayed silent beyond ``timeout``, by the day the silence ended."""
     instants = messages.groupBy("shard", arrival_millis().alias("ms")).count()
-    linked = with_neighbours(instants, ["shard"], ["ms"], F.col("ms"), slice_width=30 * MINUTE)
+    linked = with_neighbours(instants.withColumn("slice", floor_to("ms", HOUR)), ["shard"], ["ms"], F.col("ms"))
     gap = F.coalesce(F.col("ms") - F.col("previous"), F.when(F.col("count") > 1, 0))
     return linked.groupBy("shard", zone.day("ms").alias("day")).agg(
         F.sum("count").alias("messages"),

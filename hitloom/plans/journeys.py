@@ -12,7 +12,7 @@ from hitloom.functions.clock import HOUR
 from hitloom.functions.text import non_empty
 from hitloom.operators.events import is_click, is_view, visitor_events
 from hitloom.operators.joins import lookup
-from hitloom.operators.ordered import with_lookback_slices, with_preceding
+from hitloom.operators.ordered import with_balanced_slices, with_lookback_slices, with_preceding
 from hitloom.operators.ranking import top_per_group
 from hitloom.operators.sessions import SESSION_GAP, VISITOR, page_visits, session_openings, with_moves
 from hitloom.schemas import CLICK, PAGE_VIEW
@@ -66,10 +66,19 @@ def attributed_clicks(events: DataFrame, max_delay: int = SESSION_GAP) -> DataFr
 
     This is an as-of join done as a running maximum, so views and clicks are never paired up.
     """
-    relevant = visitor_events(events.where(is_click() | (is_view() & non_empty("url"))))
-    rows = relevant.select(*VISITOR, "ts", is_click().alias("is_click"), "msg_id", F.when(is_click(), F.col("action")).otherwise(F.col("url")).alias("detail")).distinct()
+    rows = visitor_events(events.where(is_click() | (is_view() & non_empty("url")))).select(
+        *VISITOR,
+        "ts",
+        "msg_id",
+        is_click().alias("is_click"),
+        F.when(is_click(), F.col("action")).otherwise(F.col("url")).alias("detail"),
+        # Within a millisecond, views come before clicks.
+        (F.col("ts") * 2 + is_click().cast("int")).alias("moment"),
+    )
+    order = ["moment", "msg_id"]
+    unique = with_balanced_slices(rows, *order).distinct()
     view = F.when(~F.col("is_click"), F.struct("ts", "msg_id", "detail"))
-    clicks = with_preceding(rows, "view", F.max, view, VISITOR, ["ts", "is_click"], slice_width=max_delay).where("is_click")
+    clicks = with_preceding(unique, "view", F.max, view, VISITOR, order).where("is_click")
     delay = F.col("ts") - F.col("view.ts")
     return clicks.withColumn("view", F.when(delay < max_delay, F.col("view"))).select(
         "msg_id",

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitloom.operators import documents
+from hitloom.operators.events import minute_counts, timed_events, timed_records
 from hitloom.operators.sessions import sessions
 from hitloom.plans import audience, content, decoding, delivery, estimates, journeys, navigation, traffic
+from hitloom.schemas import ACCESS_DOCUMENT, EVENT_DOCUMENT
 from hitloom.sources.tables import read_table
 from hitloom.workspace import materialize
 
@@ -23,6 +26,23 @@ def beacon_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoding.beacons(read_table(spark, data_dir, "access_records"))
 
 
+def access_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log records as the documents that the daily log indices would hold."""
+    shaped = documents.access_documents(timed_records(read_table(spark, data_dir, "access_records")))
+    return shaped.select(*ACCESS_DOCUMENT.names, "index_name")
+
+
+def event_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored events that have a clock, as the documents that the daily event indices would hold."""
+    shaped = documents.event_documents(timed_events(read_table(spark, data_dir, "tracked_events")))
+    return shaped.select(*EVENT_DOCUMENT.names, "index_name")
+
+
+def page_views_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored events counted per minute, app and url, as the daily page-view indices would hold them."""
+    return documents.page_view_documents(minute_counts(read_table(spark, data_dir, "tracked_events")))
+
+
 def request_query_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the query parameters of every path."""
     return decoding.query_parameters(read_table(spark, data_dir, "access_records"))

@@ -7,7 +7,7 @@ arrival of its lines.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitloom.operators.parsing import MALFORMED, fail_on, parse_event_messages, parse_log_messages
+from hitloom.operators.parsing import accepted, fail_on_rejects, parse_event_messages, parse_log_messages
 
 
 def read_lines(spark: SparkSession, path: str, column: str = "log") -> DataFrame:
@@ -46,6 +46,4 @@ def read_event_records(spark: SparkSession, path: str, strict: bool = True) -> D
 
 
 def _well_formed(parsed: DataFrame, strict: bool) -> DataFrame:
-    if strict:
-        return fail_on(parsed, F.col("fault") == MALFORMED, "payload")
-    return parsed.where(F.col("fault").isNull())
+    return fail_on_rejects(parsed, "payload") if strict else accepted(parsed)

@@ -15,7 +15,8 @@ class KafkaSource:
     """A topic and how to consume it.
 
     The read position lives in the job's checkpoint. ``group`` is the prefix of the consumer group
-    that the brokers see, and ``starting_offsets`` applies only without saved progress.
+    that the brokers see, and ``starting_offsets`` applies only without saved progress. A partition
+    with more than ``messages_per_task`` new messages is read by several tasks.
     ``client_options`` are Kafka client settings such as ``security.protocol``; they may hold
     secrets and are not shown when the source is printed.
     """
@@ -25,6 +26,7 @@ class KafkaSource:
     group: str | None = None
     starting_offsets: str = "earliest"
     messages_per_batch: int | None = None
+    messages_per_task: int = 1_000_000
     client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def options(self) -> dict[str, str]:
@@ -35,6 +37,7 @@ class KafkaSource:
             "groupIdPrefix": self.group,
             "startingOffsets": self.starting_offsets,
             "maxOffsetsPerTrigger": self.messages_per_batch,
+            "maxRecordsPerPartition": self.messages_per_task,
             **{f"kafka.{name}": value for name, value in self.client_options.items()},
         }
         return {name: str(value) for name, value in options.items() if value is not None}

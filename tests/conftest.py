@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.samples import AwkwardTables, write_tables
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -29,3 +31,27 @@ def spark() -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder of made-up edge cases."""
+    return AwkwardTables(seed=1).write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> str:
+    """A data folder of ordinary traffic."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Ordinary traffic, then the edge cases."""
+    return request.getfixturevalue(request.param)
