@@ -22,12 +22,12 @@ def raw_query(request: str) -> str:
 
 
 def decode(query: str) -> str:
-    """The decoded query with ``&`` before and ``=`` after every piece.
+    """The decoded query with ``&`` before and ``==`` after every piece.
 
-    In that form every key reads ``&key=`` and every value ends at an ``=``, so parameters can be
-    looked up by plain substring search.
+    In that form every key, even a bare one, reads ``&key=`` and has a value that ends at an ``=``,
+    so parameters can be looked up by plain substring search.
     """
-    return f"concat('&', replace(try_url_decode({query}), '&', '=&'), '=')"
+    return f"concat('&', replace(try_url_decode({query}), '&', '==&'), '==')"
 
 
 def fault(query: str, decoded: str) -> str:
@@ -35,7 +35,7 @@ def fault(query: str, decoded: str) -> str:
     return (
         f"CASE WHEN {query} IS NULL THEN '{NULL_REQUEST}' "
         f"WHEN contains({query}, '%') AND {query} RLIKE '%(?![0-9A-Fa-f]{{2}})' THEN '{BAD_ESCAPE}' "
-        rf"WHEN contains({decoded}, '&==') AND {decoded} RLIKE r'&==++(&|\z)' THEN '{BAD_PARAMETER}' END"
+        rf"WHEN contains({decoded}, '&===') AND {decoded} RLIKE r'&===++(&|\z)' THEN '{BAD_PARAMETER}' END"
     )
 
 

@@ -4,7 +4,9 @@ Every job here ends in one atomic commit, so an interrupted run changes nothing
 repeated.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.functions.clock import SITE_ZONE, Zone, is_millis
@@ -14,8 +16,7 @@ from hitloom.operators.events import minute_counts, timed_events
 from hitloom.schemas import EVENT_DOCUMENT, EVENT_FIELDS, LOG_FIELDS
 from hitloom.sinks.indices import IndexStore
 from hitloom.sinks.keyed import KeyedTable
-from hitloom.sinks.versioned import Batch, VersionedTable, partitions_in
-from hitloom.workspace import persisted
+from hitloom.sinks.versioned import Batch, Manifest, VersionedTable, partition_of, partitions_in
 
 
 class PageViewCounts:
@@ -63,16 +64,20 @@ def update_event_indices(
     """
     unique = timed_events(events).select("msg_id", *EVENT_FIELDS).distinct()
     document = message(F.col("index_name"), EVENT_DOCUMENT.names, F.col("msg_id"))
-    manifest = store.table.manifest()
-    with persisted(route(documents.event_documents(unique, prefix, zone), document)) as arrivals:
-        stored = store.table.read(manifest.folders_of(partitions_in(arrivals, "target")))
-        unseen = arrivals.join(stored.select("target", _stored_id().alias("doc_id")), ["target", "doc_id"], "anti")
-        with persisted(unseen.drop("doc_id")) as gained:
-            rebuilt = partitions_in(gained, "target")
-            if rebuilt:
-                replaced = manifest.folders_of(rebuilt)
-                store.table.commit(store.stage(store.table.read(replaced).unionByName(gained)), replaced)
-    return sorted(rebuilt)
+    arrived = Manifest(folders=store.stage(route(documents.event_documents(unique, prefix, zone), document)))
+    stored = store.table.manifest()
+    known = arrived.partitions() & stored.partitions()
+    created = arrived.partitions() - known
+
+    def unseen(indices: Collection[str]) -> DataFrame:
+        new, old = (_with_ids(store.table.read(state.folders_of(indices))) for state in (arrived, stored))
+        return new.join(old, ["target", "doc_id"], "anti").drop("doc_id")
+
+    grown = partitions_in(unseen(known), "target") if known else []
+    replaced = stored.folders_of(grown)
+    rewritten = store.stage(store.table.read(replaced).unionByName(unseen(grown))) if grown else []
+    store.table.commit(arrived.folders_of(created) + rewritten, replaced)
+    return sorted([*created, *grown])
 
 
 def load_access_records(
@@ -87,21 +92,24 @@ def compact_indices(store: IndexStore, prefix: str = documents.ACCESS_LOG_PREFIX
     """Rewrite the indices whose names start with ``prefix``, with one document per ``msg_id``.
 
     An index gets as many files of about ``file_bytes`` as it needs, but never more than it had.
-    Documents that are appended meanwhile stay.
+    One that hasn't changed since its last compaction is skipped, and documents that are appended
+    meanwhile stay.
     """
-    folders = store.folders(prefix)
+    manifest = store.table.manifest()
+    compact = set(manifest.progress.get("compact", [])).intersection(manifest.folders)
+    due = {partition_of(folder) for folder in manifest.folders if folder not in compact}
+    folders = manifest.folders_of([index for index in due if index.startswith(prefix)])
     if not folders:
         return
-    files = {
-        index: min(len(sizes), sum(sizes) // file_bytes + 1) for index, sizes in store.table.file_sizes(folders).items()
-    }
-    files_of = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))
-    unique = store.table.read(folders).groupBy("target", _stored_id().alias("doc_id")).agg(F.min("value").alias("value"))
-    file_number = F.pmod(F.xxhash64("doc_id"), files_of[F.col("target")])
-    store.table.commit(store.table.stage(unique.repartition(sum(files.values()), "target", file_number)), folders)
+    sizes = store.table.file_sizes(folders)
+    files = [min(len(existing), sum(existing) // file_bytes + 1) for existing in sizes.values()]
+    file_number = F.pmod(F.xxhash64("doc_id"), F.map_from_arrays(F.lit(list(sizes)), F.lit(files))[F.col("target")])
+    unique = _with_ids(store.table.read(folders)).groupBy("target", "doc_id").agg(F.min("value").alias("value"))
+    staged = store.table.stage(unique.repartition(sum(files), "target", file_number))
+    store.table.commit(staged, folders, progress={"compact": sorted(compact.difference(folders)) + staged})
 
 
-def _stored_id() -> Column:
-    """A stored document's ``msg_id``. Copies can't be told from separate hits without one."""
+def _with_ids(stored: DataFrame) -> DataFrame:
+    """Add each stored document's ``msg_id`` as ``doc_id``. Without one, copies look like separate hits."""
     missing = F.raise_error(F.concat(F.lit("a document has no msg_id in index "), "target"))
-    return F.coalesce(F.get_json_object("value", "$.msg_id"), missing)
+    return stored.withColumn("doc_id", F.coalesce(F.get_json_object("value", "$.msg_id"), missing))

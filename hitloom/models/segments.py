@@ -1,5 +1,6 @@
 """Cluster visitors by how much and how widely they use the apps."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -39,13 +40,18 @@ def segment_visitors(events: DataFrame, segments: int = 4, seed: int = 0) -> Dat
     usage = materialize(visitor_usage(events), "usage")
     point = [F.log1p(name) for name in _MEASURES]
     weighted = usage.groupBy(*_MEASURES).count().sortWithinPartitions(*_MEASURES)
-    with persisted(weighted.select(array_to_vector(F.array(*point)).alias("features"), "count")) as points:
-        if points.isEmpty():
-            return usage.withColumn("segment", F.lit(0))
-        model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=1e-2).fit(points)
-    distances = [
-        sum((value - float(middle)) ** 2 for value, middle in zip(point, centre))
-        for centre in sorted(model.clusterCenters(), key=sum)
-    ]
-    nearest = F.array_position(F.array(*distances), F.array_min(F.array(*distances))) - 1
-    return usage.withColumn("segment", nearest.cast("int"))
+    centres = _centres(weighted.select(array_to_vector(F.array(*point)).alias("features"), "count"), segments, seed)
+    distances = F.array(
+        *[sum((value - float(middle)) ** 2 for value, middle in zip(point, centre)) for centre in centres]
+    ).cast("array<double>")
+    return usage.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+
+
+def _centres(weighted_points: DataFrame, segments: int, seed: int) -> list[np.ndarray]:
+    """The cluster centres, lightest first. With too few points to cluster, each is its own."""
+    with persisted(weighted_points) as points:
+        centres = [row.features.toArray() for row in points.take(segments + 1)]
+        if len(centres) > segments:
+            clustering = KMeans(k=segments, weightCol="count", initMode="random", seed=seed, maxIter=50, tol=1e-2)
+            centres = clustering.fit(points).clusterCenters()
+    return sorted(centres, key=sum)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hitloom.operators import graph_kernels
 from hitloom.operators.joins import lookup
-from hitloom.workspace import materialize
+from hitloom.workspace import IterationState
 
 # Tasks carry that small module with them, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(graph_kernels)
@@ -22,8 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     That smallest node is called ``root``, and has no row of its own.
     """
+    state = IterationState(edges.sparkSession, "components")
     while True:
-        edges = materialize(edges.hint("rebalance", "node").mapInPandas(graph_kernels.contract, edges.schema), "components")
+        edges = state.advance(edges.hint("rebalance", "node").mapInPandas(graph_kernels.contract, edges.schema))
         if _only_stars(edges):
             return edges.withColumnRenamed("other", "root")
         edges = _small_star(_large_star(edges))

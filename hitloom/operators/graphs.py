@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from hitloom.operators import graph_kernels
 from hitloom.operators.joins import lookup
-from hitloom.operators.ranking import with_total
-from hitloom.workspace import materialize
+from hitloom.workspace import IterationState, materialize
 
 TASK_LIMIT = 500_000
 
@@ -37,13 +36,13 @@ def page_rank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     """
     settings = {"damping": damping, "tolerance": tolerance}
     in_task, by_joins = partial(graph_kernels.page_rank, **settings), partial(_page_rank_by_joins, **settings)
-    return _solve_by_size(graph, task_limit, in_task, by_joins, "app string, url string, score double")
+    return _solve_by_size(graph, task_limit, in_task, by_joins, "score double")
 
 
 def depths(graph: DataFrame, root: str, task_limit: int = TASK_LIMIT) -> DataFrame:
     """The fewest links, as ``depth``, from its app's page ``root`` to every page that can be reached."""
     in_task, by_joins = partial(graph_kernels.depths, root=root), partial(_depths_by_joins, root=root)
-    return _solve_by_size(graph, task_limit, in_task, by_joins, "app string, url string, depth int")
+    return _solve_by_size(graph, task_limit, in_task, by_joins, "depth int")
 
 
 def hitting_chances(graph: DataFrame, goal: str, max_moves: int, task_limit: int = TASK_LIMIT) -> DataFrame:
@@ -53,64 +52,80 @@ def hitting_chances(graph: DataFrame, goal: str, max_moves: int, task_limit: int
     """
     settings = {"goal": goal, "max_moves": max_moves}
     in_task, by_joins = partial(graph_kernels.hitting_chances, **settings), partial(_chances_by_joins, **settings)
-    return _solve_by_size(graph, task_limit, in_task, by_joins, "app string, url string, chance double")
+    return _solve_by_size(graph, task_limit, in_task, by_joins, "chance double")
 
 
 def _solve_by_size(
     graph: DataFrame,
     task_limit: int,
     in_task: Callable[[pd.DataFrame], pd.DataFrame],
-    by_joins: Callable[[DataFrame], DataFrame],
-    schema: str,
+    by_joins: Callable[[DataFrame, DataFrame], DataFrame],
+    value: str,
 ) -> DataFrame:
+    """Every solved page with its ``value``, given as a name and a type."""
     large_apps = [row.app for row in graph.groupBy("app").count().where(F.col("count") > task_limit).collect()]
     is_large = F.col("app").isin(large_apps)
+    schema = f"app string, url string, {value}"
     solved = graph.where(~is_large).groupBy("app").applyInPandas(lambda rows: in_task(rows), schema)
-    return solved.unionByName(by_joins(graph.where(is_large))) if large_apps else solved
+    if not large_apps:
+        return solved
+    pages, links = _numbered(graph.where(is_large))
+    return solved.union(pages.join(by_joins(pages, links), "page").select(*solved.columns))
 
 
-def _page_rank_by_joins(graph: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    share = damping * F.col("weight") / F.col("total")
-    links = with_total(graph.where(F.col("to_url").isNotNull()), "weight", _PAGE)
-    links = materialize(links.select(*_PAGE, "to_url", share.alias("share")), "links")
-    state = graph.select(*_PAGE, F.lit(0.0).alias("inflow"), F.lit(0.0).alias("previous")).distinct()
+def _numbered(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pages with a number each, and the links between those numbers, so that no url is shuffled twice.
+
+    A link has its ``share`` of the page's links, and its ``odds`` among all the page's rows.
+    """
+    link_weight = F.when(F.col("to_url").isNotNull(), F.col("weight"))
+    pages = graph.groupBy(*_PAGE).agg(F.sum("weight").alias("total"), F.sum(link_weight).alias("linked"))
+    # Numbers are taken from a stored table, so that a recomputed task hands out the same ones.
+    pages = materialize(materialize(pages, "pages").withColumn("page", F.monotonically_increasing_id()), "pages")
+    targets = pages.select("app", F.col("url").alias("to_url"), F.col("page").alias("to_page"))
+    links = lookup(lookup(graph, targets, ["app", "to_url"]), pages, _PAGE).select(
+        "app",
+        "page",
+        "to_page",
+        (F.col("weight") / F.col("linked")).alias("share"),
+        (F.col("weight") / F.col("total")).alias("odds"),
+    )
+    return pages.select("page", *_PAGE), materialize(links, "links")
+
+
+def _page_rank_by_joins(pages: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    state = IterationState(pages.sparkSession, "page-rank")
+    flows = pages.select("app", "page", F.lit(0.0).alias("inflow"), F.lit(1.0).alias("earlier_inflow"))
+    moved = F.sum(F.abs(F.col("inflow") - F.col("earlier_inflow")))
     while True:
-        state = materialize(state, "page-rank")
-        spread = state.groupBy("app").agg(((1 - F.sum("inflow")) / F.count("*")).alias("spread"))
-        scores = lookup(state, spread, ["app"]).withColumn("score", F.col("inflow") + F.col("spread"))
-        changes = scores.groupBy("app").agg(F.sum(F.abs(F.col("score") - F.col("previous"))).alias("change"))
-        scores = scores.select(*_PAGE, "score")
-        if changes.where(F.col("change") > tolerance).isEmpty():
+        # One row per large app: what its links did not pass on, per page, and how much has changed.
+        apps = flows.groupBy("app").agg((1 - F.sum("inflow")) / F.count("*"), moved).collect()
+        spread = F.create_map(*[F.lit(entry) for app, rest, _ in apps for entry in (app, rest)])
+        scores = flows.select("page", (F.col("inflow") + spread[F.col("app")]).alias("score"))
+        if 2 * max(change for _, _, change in apps) <= tolerance:
             return scores
-        passed = lookup(links, scores, _PAGE).select(
-            "app", F.col("to_url").alias("url"), (F.col("share") * F.col("score")).alias("inflow")
-        )
-        state = (
-            passed.unionByName(scores.withColumn("inflow", F.lit(0.0)), allowMissingColumns=True)
-            .groupBy(*_PAGE)
-            .agg(F.sum("inflow").alias("inflow"), F.max("score").alias("previous"))
-        )
-
-
-def _depths_by_joins(graph: DataFrame, root: str) -> DataFrame:
-    links = graph.where(F.col("to_url").isNotNull())
-    reached = graph.where(F.col("url") == root).select(*_PAGE, F.lit(0).alias("depth")).distinct()
-    level = 0
+        passed = links.join(scores, "page").select("app", "to_page", damping * F.col("share") * F.col("score"), F.lit(0.0))
+        kept = flows.select("app", "page", F.lit(0.0).alias("inflow"), F.col("inflow").alias("earlier_inflow"))
+        sums = [F.sum(name).alias(name) for name in ("inflow", "earlier_inflow")]
+        flows = state.advance(kept.union(passed).groupBy("app", "page").agg(*sums))
+
+
+def _depths_by_joins(pages: DataFrame, links: DataFrame, root: str) -> DataFrame:
+    state = IterationState(pages.sparkSession, "depths")
+    reached, level = pages.where(F.col("url") == root).select("page", F.lit(0).alias("depth")), 0
     while not (frontier := reached.where(F.col("depth") == level)).isEmpty():
         level += 1
-        onward = lookup(links, frontier, _PAGE).select("app", F.col("to_url").alias("url"), F.lit(level).alias("depth"))
-        reached = materialize(reached.union(onward).groupBy(*_PAGE).agg(F.min("depth").alias("depth")), "depths")
+        onward = links.join(frontier, "page").select("to_page", F.lit(level))
+        reached = state.advance(reached.union(onward).groupBy("page").agg(F.min("depth").alias("depth")))
     return reached
 
 
-def _chances_by_joins(graph: DataFrame, goal: str, max_moves: int) -> DataFrame:
-    odds = with_total(graph, "weight", _PAGE).select(*_PAGE, "to_url", (F.col("weight") / F.col("total")).alias("odds"))
-    links = materialize(odds.where(F.col("to_url").isNotNull() & (F.col("url") != goal)), "links")
-    pages = graph.select(*_PAGE, (F.col("url") == goal).cast("double").alias("chance")).distinct()
-    chances = goals = pages.where(F.col("url") == goal)
-    # Only pages with some chance are carried along; the others are added at the end.
+def _chances_by_joins(pages: DataFrame, links: DataFrame, goal: str, max_moves: int) -> DataFrame:
+    state = IterationState(pages.sparkSession, "chances")
+    chances = at_goal = pages.select("page", (F.col("url") == goal).cast("double").alias("chance"))
     for _ in range(max_moves):
-        onward = lookup(links, chances.withColumnRenamed("url", "to_url"), ["app", "to_url"])
-        summed = onward.groupBy(*_PAGE).agg(F.sum(F.col("odds") * F.col("chance")).alias("chance"))
-        chances = materialize(summed.union(goals), "chances")
-    return chances.union(pages).groupBy(*_PAGE).agg(F.least(F.max("chance"), F.lit(1.0)).alias("chance"))
+        hopeful = chances.where(F.col("chance") > 0).withColumnRenamed("page", "to_page")
+        onward = links.join(hopeful, "to_page").select("page", F.col("odds") * F.col("chance"))
+        summed = at_goal.union(onward).groupBy("page").agg(F.least(F.sum("chance"), F.lit(1.0)).alias("chance"))
+        chances = state.advance(summed)
+    return chances

@@ -14,13 +14,13 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitloom.functions.clock import floor_to
 from hitloom.workspace import materialize
 
-_SLICES_PER_PARTITION = 16
+_SLICES_PER_CORE = 16
 _MAX_SLICES = 10_000
 _SAMPLED_FOR_CUTS = 0.05
 
@@ -32,9 +32,9 @@ def with_balanced_slices(rows: DataFrame, position: str, tiebreak: str) -> DataF
     on its own, such as the clock of an event that is resent without end, is cut by ``tiebreak``.
     Finding the cuts costs a scan of ``rows``, so call this before anything that shuffles them.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
-    sample = rows.select(position, tiebreak).sample(_SAMPLED_FOR_CUTS, seed=0)
+    slices = _slice_count(rows.sparkSession)
+    # The sample only places the cuts; every row gets a slice.
+    sample = rows.select(position, tiebreak).sample(_SAMPLED_FOR_CUTS, seed=0).coalesce(slices)
 
     def quantiles(of: DataFrame, name: str) -> list[float]:
         return of.approxQuantile(name, [cut / slices for cut in range(1, slices)], 1 / (4 * slices))
@@ -48,6 +48,11 @@ def with_balanced_slices(rows: DataFrame, position: str, tiebreak: str) -> DataF
     return rows.withColumn("slice", number.cast("bigint")).drop("_coarse", "_fine")
 
 
+def _slice_count(spark: SparkSession) -> int:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(partitions, spark.sparkContext.defaultParallelism * _SLICES_PER_CORE), _MAX_SLICES)
+
+
 def _with_bucket(rows: DataFrame, name: str, source: str, cuts: Sequence[float]) -> DataFrame:
     """Add how many of the cuts are at or below the ``source`` column."""
     if not cuts:

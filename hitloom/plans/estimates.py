@@ -30,10 +30,13 @@ def unique_visitors(sketches: DataFrame) -> DataFrame:
     """Estimated visitors per day, per week from Monday and overall, from daily sketches alone."""
     starts = {"day": F.col("day"), "week": F.trunc("day", "week"), "all": F.lit(None).cast("date")}
     periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
+    # A sketch that was never merged with another uses an estimator that depends on the order of its
+    # rows. Merging each with itself makes the estimate a function of the visitors alone.
+    merged = F.hll_union(F.hll_union_agg("sketch"), F.hll_union_agg("sketch"))
     return (
         sketches.select("*", F.inline(F.array(*periods)))
         .groupBy("app", "grain", "period_start")
-        .agg(F.sum("events").alias("events"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors"))
+        .agg(F.sum("events").alias("events"), F.hll_sketch_estimate(merged).alias("visitors"))
     )
 
 

@@ -133,7 +133,7 @@ def page_sets(events: DataFrame, min_percent: int = 2, min_baskets: int = 2, max
     baskets = lookup(viewed, frequent, ["url"], "left").groupBy(*VISITOR).agg(
         F.array(F.collect_list(F.when(F.col("count").isNotNull(), F.col("url")))).alias("sequence")
     )
-    # PrefixSpan, unlike FP-growth, can stop at a size. It rounds its threshold up to whole baskets.
+    # PrefixSpan, unlike FP-growth, can stop at a size. Half a basket of slack absorbs float error.
     miner = PrefixSpan(minSupport=(needed - 0.5) / max(total, needed), maxPatternLength=max_size)
     found = miner.findFrequentSequentialPatterns(baskets).select(F.array_sort(F.flatten("sequence")).alias("urls"), F.col("freq").alias("baskets"))
     members = found.where((F.size("urls") > 1) & (F.col("baskets") >= needed)).withColumn("url", F.explode("urls"))

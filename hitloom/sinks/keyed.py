@@ -38,9 +38,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        folders = self.table.manifest().folders
-        rows = self.table.read(folders)
-        is_layered = len(set(map(partition_of, folders))) < len(folders)
+        manifest = self.table.manifest()
+        rows = self.table.read(manifest.folders)
+        is_layered = len(manifest.partitions()) < len(manifest.folders)
         return self.merge(rows) if is_layered else rows
 
     def _stage(self, rows: DataFrame) -> list[str]:

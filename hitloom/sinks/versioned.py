@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hitloom.sinks.filesystem import Folder
+from hitloom.filesystem import Folder
 
 _MANIFESTS = "_manifests"
 
@@ -51,6 +51,10 @@ class Manifest:
         """Whether the batch has been committed before."""
         return batch is not None and batch.number <= self.applied.get(batch.writer, -1)
 
+    def partitions(self) -> set[str]:
+        """The partitions that have a live folder."""
+        return set(map(partition_of, self.folders))
+
     def folders_of(self, partitions: Collection[str]) -> list[str]:
         """The live folders of some partitions."""
         wanted = set(partitions)
@@ -79,6 +83,7 @@ class VersionedTable:
         self.partition_by = partition_by
         self.file_format = file_format
         self._folder = Folder(spark, path)
+        self._staged: set[str] = set()
         self._retired: deque[set[str]] = deque()
 
     def manifest(self) -> Manifest:
@@ -106,6 +111,7 @@ class VersionedTable:
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return their folders."""
         name = self._folder.new_name("write=")
+        self._staged.add(name)
         writer = rows.select(*self.schema.names).write.format(self.file_format)
         writer.partitionBy(self.partition_by).save(f"{self.path}/{name}")
         return [f"{name}/{child}" for child in self._folder.names(name) if child.startswith(f"{self.partition_by}=")]
@@ -151,9 +157,11 @@ class VersionedTable:
 
     def _retire(self, previous: Manifest, current: Manifest) -> None:
         """Free what this object wrote earlier and nothing has needed for ``GRACE_COMMITS`` commits."""
-        self._retired.append(_writes(previous) - _writes(current) | {_manifest_name(previous)})
+        unused = (_writes(previous) | self._staged) - _writes(current)
+        self._retired.append(unused | {_manifest_name(previous)})
+        self._staged.clear()
         if len(self._retired) > GRACE_COMMITS:
-            for name in self._retired.popleft():
+            for name in self._retired.popleft() - _writes(current):
                 self._folder.discard(name)
 
     def unreferenced(self) -> list[str]:

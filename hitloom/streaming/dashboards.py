@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitloom.functions import http
-from hitloom.functions.clock import HOUR, MINUTE, SITE_ZONE, Zone, interval
+from hitloom.functions.clock import HOUR, MINUTE, SITE_ZONE, Zone, floor_to, interval, near_arrival
 from hitloom.functions.text import non_empty
 from hitloom.operators.events import is_click, timed_events, timed_views, visitor_events
 from hitloom.operators.parsing import parse_lines
@@ -20,7 +20,7 @@ from hitloom.operators.ranking import top_per_group
 from hitloom.sinks.keyed import KeyedTable
 from hitloom.sinks.versioned import Batch, VersionedTable
 from hitloom.streaming.runner import start
-from hitloom.streaming.timeliness import CLOCK_TOLERANCE, count_arrivals, on_time
+from hitloom.streaming.timeliness import CLOCK_TOLERANCE, count_arrivals, disorder, on_time
 
 
 class Dashboard(ABC):
@@ -94,14 +94,20 @@ class RecentVisitors(Dashboard):
     span = 5 * MINUTE
 
     def aggregate(self, feed: DataFrame) -> DataFrame:
-        events = on_time(visitor_events(feed), "ts", self.tolerance)
-        windowed = events.select(F.window("event_time", interval(self.span), interval(MINUTE)), "app", "uid")
-        return count_arrivals(windowed.withColumn("uid", F.explode(F.array("uid", F.lit(None)))), "window", "app", "uid")
+        events = visitor_events(feed).where(near_arrival("ts", self.tolerance))
+        ends = [floor_to("ts", MINUTE) + ahead for ahead in range(MINUTE, self.span + 1, MINUTE)]
+        windowed = (
+            events.select("app", "uid", F.explode(F.array(*map(F.timestamp_millis, ends))).alias("end"))
+            .withWatermark("end", interval(disorder(self.tolerance) + self.span))
+            .withColumn("uid", F.explode(F.array("uid", F.lit(""))))
+        )
+        return count_arrivals(windowed, "end", "app", "uid")
 
     def changes(self, updated: DataFrame) -> DataFrame:
-        return updated.groupBy("app", F.unix_millis("window.end").alias("end_ms")).agg(
-            F.count(F.when(F.col("is_new"), F.col("uid"))).alias("visitors"),
-            F.max(F.when(F.col("uid").isNull(), F.col("count"))).alias("events"),
+        is_visitor = F.col("uid") != ""
+        return updated.groupBy("app", F.unix_millis("end").alias("end_ms")).agg(
+            F.count_if(is_visitor & F.col("is_new")).alias("visitors"),
+            F.max(F.when(~is_visitor, F.col("count"))).alias("events"),
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitloom.filesystem import Folder
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
@@ -40,10 +42,28 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and later joins are planned
     from the table's real size instead of an estimate.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
+
+
+class IterationState:
+    """Materializes the state of a loop after each iteration, and frees the state before it."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._path = new_folder(spark, purpose)
+        self._folder = Folder(spark, self._path)
+        self._current = ""
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state. What an earlier call returned can't be read any more."""
+        previous, self._current = self._current, self._folder.new_name("state-")
+        stored = _write_and_read(rows, f"{self._path}/{self._current}")
+        self._folder.discard(previous)
+        return stored
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -1,7 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -18,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -55,3 +57,24 @@ def sample_dir(data_root: Path) -> str:
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Ordinary traffic, then the edge cases."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def session_settings(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
+    """A function that gives unset session settings a value until the test ends."""
+    changed = []
+
+    def apply(settings: dict) -> None:
+        for name, value in settings.items():
+            changed.append(name)
+            spark.conf.set(name, value)
+
+    yield apply
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def checkpoint(tmp_path: Path) -> str:
+    """A fresh checkpoint location."""
+    return str(tmp_path / "checkpoint")

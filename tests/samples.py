@@ -70,7 +70,9 @@ class Inbox:
 
     def deliver(self, rows: Iterable[dict]) -> DataFrame:
         """Add a file and return the stream."""
-        pq.write_table(as_arrow(self._table, rows), self._folder / f"{next(self._numbers)}.parquet")
+        hidden = self._folder / ".incoming"
+        pq.write_table(as_arrow(self._table, rows), hidden)
+        hidden.rename(self._folder / f"{next(self._numbers)}.parquet")
         return self.stream
 
     def replay(self, data_dir: str, deliveries: int) -> Iterator[DataFrame]:
@@ -80,6 +82,14 @@ class Inbox:
             yield self.deliver(rows[part * len(rows) // deliveries : (part + 1) * len(rows) // deliveries])
 
 
+def forget_last_commit(checkpoint: str) -> None:
+    """Make a stopped stream look as if it had crashed just after writing its last micro-batch."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(file.name) for file in commits.glob("[0-9]*") if file.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 class AwkwardTables:
     """Random tables crowded with ties, exact boundaries, nulls, copies and damaged text."""
 
@@ -92,7 +102,7 @@ class AwkwardTables:
         *("a/b", "/a//b/c?x=/y", "/", "～", "😀", 'say "hi"', "é", "é", "two\nlines", "", None)
     ]
     EXTRAS = [""] * 9 + [
-        *("&evt", "&app=", "&url=a=b", "&app==x", "&EVT=pv", "&&=x&", "&x=%zz", "&x=%", "&==", "&%3D", "&url=%E9"),
+        *("&evt", "&uid&app=", "&url=a=b", "&app==x", "&EVT=pv", "&&=x&", "&x=%zz", "&x=%", "&==", "&%3D", "&url=%E9"),
         *("&url=a%3Fx%3D1%26evt%3Dpv", "?uid=late", "&utm_source=a+b", "&utm_source=a%20b&utm_medium=", "&url=%252F"),
     ]
     REQUESTS = ["GET /", "GET /?evt=pv", "GET /item/7/8x/09", "GET /item/12/", "HEAD /a?", "GET 5", "-", "", None]
