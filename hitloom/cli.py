@@ -38,8 +38,8 @@ class Job(NamedTuple):
 
 
 JOBS = {
-    "index-access-logs": Job(ingest.index_access_logs, "log", ["prefix", "zone", "honour_offsets"]),
-    "publish-events": Job(ingest.publish_events, "log", ["topic"]),
+    "index-access-logs": Job(ingest.index_access_logs, "log", ["prefix", "zone", "honour_offsets", "lenient"]),
+    "publish-events": Job(ingest.publish_events, "log", ["topic", "lenient"]),
     "index-events": Job(ingest.index_events, "payload", ["prefix", "zone"]),
     "index-page-views": Job(ingest.index_page_views, "payload", ["prefix", "zone", "delay", "max_ahead"]),
     "index-logged-events": Job(ingest.index_logged_events, "payload", ["index"]),
@@ -57,6 +57,7 @@ _JOB_OPTIONS = {
     "index": {"help": "the index to write to"},
     "zone": {"type": Zone.of, "help": "the servers' offset from UTC, which also cuts the days (default: +08:00)"},
     "honour_offsets": {"action": "store_true", "help": "read each line's clock with the offset that it prints"},
+    "lenient": {"action": "store_true", "help": "also accept '-' as size, empty referers and forwarder chains"},
     "delay": {"type": int, "metavar": "MS", "help": "how long a minute stays open for late events (default: 5000)"},
     "max_ahead": {"type": int, "metavar": "MS", "help": "quarantine events dated more than this after their arrival"},
 }
@@ -72,9 +73,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         REPORTS[arguments.name](spark, arguments.data).write.parquet(arguments.output)
         return
     job = JOBS[arguments.command]
-    options = {name: value for name in job.options if (value := getattr(arguments, name)) is not None}
+    given = {name: getattr(arguments, name) for name in [*job.options, "strict", "every"]}
+    options = {name: value for name, value in given.items() if value is not None}
     source, sink = open_source(spark, arguments, job.column), open_sink(spark, arguments)
-    job.start(source, sink, arguments.checkpoint, strict=arguments.strict, every=arguments.every, **options).awaitTermination()
+    job.start(source, sink, arguments.checkpoint, **options).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -16,14 +16,18 @@ BAD_TIME = "bad_time"
 
 # The format may sit anywhere in a line, behind a syslog prefix or before extra fields. A match is
 # only tried where a word begins, and whole words are never given back, which keeps junk cheap.
-LINE_PATTERN = (
+_UP_TO_STATUS = (
     r"(?<!\S)(?<addr>\S++) - (?<user>\S++) \[(?<clock>\S++)(?<timeGap>\s)(?<offset>\S+)\] "
-    r'"(?<method>\S++)(?<requestGap>\s)(?<target>\S++)\s\S+" (?<status>\d++) (?<bytes>\d++) '
-    r'"(?<referer>\S+)" "(?<agent>[^"]*+)" "(?<forwarded>\S+)"'
+    r'"(?<method>\S++)(?<requestGap>\s)(?<target>\S++)\s\S+" (?<status>\d++) '
+)
+LINE_PATTERN = _UP_TO_STATUS + r'(?<bytes>\d++) "(?<referer>\S+)" "(?<agent>[^"]*+)" "(?<forwarded>\S+)"'
+# Servers also log '-' as the size, empty referers, and a chain of forwarders or none at all.
+LENIENT_PATTERN = (
+    _UP_TO_STATUS + r'(?<bytes>\d++|-) "(?<referer>[^"]*+)" "(?<agent>[^"]*+)"(?: "(?<forwarded>[^"]*+)")?'
 )
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
-_GROUPS = re.findall(r"\(\?<(\w+)>", LINE_PATTERN)
+_GROUPS = {group: number for number, group in enumerate(re.findall(r"\(\?<(\w+)>", LINE_PATTERN), start=1)}
 _SPACED = ("timeGap", "requestGap", "agent")
 _WORDS = tuple(group for group in _GROUPS if group not in _SPACED)
 _CLOCK_LENGTH = len("29/Feb/2024:13:05:09")
@@ -35,12 +39,18 @@ def split_line(line: str) -> str:
     Spark extracts one group per run. So the line is rewritten to its groups, with those that can
     hold white space at the end, and split once. An unmatched line gives empty parts.
     """
-    refer = {group: f"${number}" for number, group in enumerate(_GROUPS, start=1)}
+    refer = {group: f"${number}" for group, number in _GROUPS.items()}
     layout = " ".join([*map(refer.get, _WORDS), "".join(map(refer.get, _SPACED))])
     whole_line = rf"(?s)\A(?:.*?{LINE_PATTERN})?.*+"
     return f"split(regexp_replace({line}, r'{whole_line}', '{layout}'), ' ', {len(_WORDS) + 1})"
 
 
+def split_line_leniently(line: str) -> str:
+    """The same array by the lenient pattern, with one run per group; meant for the few unmatched lines."""
+    found = {group: f"regexp_extract({line}, r'{LENIENT_PATTERN}', {number})" for group, number in _GROUPS.items()}
+    return f"array({', '.join(map(found.get, _WORDS))}, concat({', '.join(map(found.get, _SPACED))}))"
+
+
 def _groups(parts: str) -> dict[str, str]:
     words = {word: f"{parts}[{position}]" for position, word in enumerate(_WORDS)}
     spaced = f"{parts}[{len(_WORDS)}]"

@@ -9,7 +9,7 @@ Each takes a streaming feed (see ``hitloom.sources``), a sink (see ``hitloom.sin
 checkpoint location, and returns the started query. ``every`` is the interval between
 micro-batches; without it a job works off its backlog and ends. Input that a job can't use goes,
 with its text and the reason, to the target ``quarantine-<name>`` of the same sink; a ``strict``
-job fails on it instead.
+job fails on it instead. A ``lenient`` job accepts common variations of the log format.
 """
 
 from pyspark.sql import DataFrame
@@ -36,6 +36,7 @@ def index_access_logs(
     *,
     zone: Zone = SITE_ZONE,
     honour_offsets: bool = False,
+    lenient: bool = False,
     strict: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -44,7 +45,7 @@ def index_access_logs(
     Clocks are read in ``zone`` unless ``honour_offsets`` is set. An unmatched line is reported, and
     also indexed as a placeholder at its arrival time so that hit counts stay complete.
     """
-    records = _checked(parsing.parse_lines(lines, None if honour_offsets else zone), "log", strict)
+    records = _checked(parsing.parse_lines(lines, None if honour_offsets else zone, lenient=lenient), "log", strict)
     document = message(F.col("index_name"), ACCESS_DOCUMENT.names, F.col("msg_id"))
     messages = route_or_quarantine(documents.access_documents(records, prefix, zone), document, prefix, "log")
     return _deliver(messages, sink, checkpoint, every)
@@ -56,11 +57,12 @@ def publish_events(
     checkpoint: str,
     topic: str = EVENT_TOPIC,
     *,
+    lenient: bool = False,
     strict: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
     """Publish the tracking event of every raw ``log`` line; a line that carries none gives an empty one."""
-    events = _checked(parsing.parse_requests(parsing.parse_lines(lines)), "log", strict)
+    events = _checked(parsing.parse_requests(parsing.parse_lines(lines, lenient=lenient)), "log", strict)
     messages = route_or_quarantine(events, message(F.lit(topic), EVENT_FIELDS), topic, "log")
     return _deliver(messages, sink, checkpoint, every)
 

@@ -9,11 +9,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitloom.functions.clock import SITE_ZONE, Zone, is_millis
+from hitloom.functions.clock import MINUTE, SITE_ZONE, Zone, floor_to, is_millis
 from hitloom.operators import documents
 from hitloom.operators.documents import message, route
 from hitloom.operators.events import minute_counts, timed_events
-from hitloom.schemas import EVENT_DOCUMENT, EVENT_FIELDS, LOG_FIELDS
+from hitloom.schemas import EVENT_DOCUMENT, EVENT_FIELDS, LOG_FIELDS, PAGE_VIEW_DOCUMENT
 from hitloom.sinks.indices import IndexStore
 from hitloom.sinks.keyed import KeyedTable
 from hitloom.sinks.versioned import Batch, Manifest, VersionedTable, partition_of, partitions_in
@@ -54,6 +54,29 @@ def _add_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def add_late_views(
+    late_views: DataFrame, store: IndexStore, prefix: str = documents.PAGE_VIEWS_PREFIX, zone: Zone = SITE_ZONE
+) -> None:
+    """Add the rows of a ``LateViews`` table to the page-view indices that were closed without them.
+
+    The store remembers the last delivery that was added, so this can run on a schedule beside the
+    stream. Only the days that gain views are rewritten.
+    """
+    writer = f"late-views-of-{prefix}"
+    manifest = store.table.manifest()
+    due = late_views.where(F.col("delivery") > manifest.applied.get(writer, 0))
+    index = documents.daily_index(prefix, "ts", zone)
+    last_delivery, indices = due.agg(F.max("delivery"), F.collect_set(index)).first()
+    if not indices:
+        return
+    replaced = manifest.folders_of(indices)
+    added = due.select(floor_to("ts", MINUTE).alias("ts"), "app", "url", F.lit(1).alias("count"))
+    stored = store.decode(replaced, PAGE_VIEW_DOCUMENT).select(*added.columns)
+    counts = stored.union(added).groupBy("ts", "app", "url").agg(F.sum("count").alias("count"))
+    staged = store.stage(route(documents.page_view_documents(counts, prefix, zone), documents.page_view_message()))
+    store.table.commit(staged, replaced, Batch(writer, last_delivery))
+
+
 def update_event_indices(
     events: DataFrame, store: IndexStore, prefix: str = documents.EVENTS_PREFIX, zone: Zone = SITE_ZONE
 ) -> list[str]:

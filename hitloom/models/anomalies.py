@@ -58,12 +58,12 @@ def score_minutes(records: DataFrame, unusual_share: float = 0.005, zone: Zone =
         *[F.percentile_approx(signal, _QUANTILES).alias(f"usual_{name}") for name, signal in signals.items()]
     )
     deviations = {name: _deviation(signal, F.col(f"usual_{name}")) for name, signal in signals.items()}
-    leading = F.greatest(*[F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in deviations.items()])
+    named = [F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in deviations.items()]
     scored = minutes.join(normal, "hour").select(
         zone.wall_clock("minute_ms").alias("minute_start"),
         *signals,
         F.sqrt(sum(size**2 for size in deviations.values())).alias("anomaly_score"),
-        leading["name"].alias("leading_signal"),
+        F.greatest(*named)["name"].alias("leading_signal"),
     )
     threshold = scored.agg(F.percentile_approx("anomaly_score", 1 - unusual_share)).scalar()
     return scored.withColumn("is_unusual", F.col("anomaly_score") > threshold)

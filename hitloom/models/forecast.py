@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitloom.functions.clock import DAY, HOUR, SITE_ZONE, Zone, arrival_millis
+from hitloom.functions.clock import HOUR, SITE_ZONE, Zone, arrival_millis
 from hitloom.functions.text import non_empty
 from hitloom.models.scoring import Evaluated
 from hitloom.operators.events import is_view
@@ -26,31 +26,7 @@ def forecast_views(events: DataFrame, target_day: str, history_days: int = 13, z
     The forecast is the app's recent daily volume, spread over the hours by its own rhythm blended
     with that of all apps. It is judged against spreading the app's past views evenly.
     """
-    hour = F.floor((arrival_millis() - zone.millis(target_day)) / HOUR)
-    age, count = F.col("age"), F.col("count")
-    counts = (
-        events.where(is_view() & non_empty("app") & (arrival_millis() < zone.millis(target_day) + DAY))
-        .groupBy("app", F.pmod(hour, F.lit(_HOURS)).cast("int").alias("hour_of_day"), (-F.floor(hour / _HOURS)).alias("age"))
-        .count()
-    )
-    in_history = F.when(age.between(1, history_days), count)
-    usual = F.median(in_history).over(Window.partitionBy("app", "hour_of_day"))
-    weight = F.pow(F.lit(_DAILY_DECAY), age) / sum(_DAILY_DECAY**days for days in range(1, history_days + 1))
-    observed = (
-        counts.withColumn("ceiling", usual * _CROWD_FACTOR + _CROWD_ALLOWANCE)
-        .groupBy("app", "hour_of_day")
-        .agg(
-            F.max(age).alias("oldest"),
-            F.sum(F.when(age == 0, count)).alias("actual"),
-            F.sum(in_history).alias("past"),
-            F.sum(F.when(in_history.isNotNull(), F.least(count, "ceiling") * weight)).alias("typical"),
-        )
-    )
-    observed = materialize(observed, "hourly-views")
-    apps = observed.where(F.col("oldest") > 0).select("app").distinct()
-    hours = apps.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(_HOURS - 1))))
-    hours = hours.join(observed, ["app", "hour_of_day"], "left").fillna(0)
-
+    hours = _hourly_profiles(events, zone.millis(target_day), history_days)
     whole_day = Window.partitionBy("app")
     past_views = F.sum("past").over(whole_day)
     common = F.try_divide("total", F.sum("total").over(whole_day)) * F.sum("typical").over(whole_day)
@@ -67,3 +43,30 @@ def forecast_views(events: DataFrame, target_day: str, history_days: int = 13, z
         F.sum(F.abs(F.col("baseline") - F.col("actual"))).alias("baseline_error"),
     )
     return Evaluated(forecasts.select("app", "hour_of_day", "actual", "forecast"), metrics)
+
+
+def _hourly_profiles(events: DataFrame, target_ms: int, history_days: int) -> DataFrame:
+    """Per known app and hour of day: the target day's ``actual`` views, all ``past`` ones, and a ``typical`` day's."""
+    hour = F.floor((arrival_millis() - target_ms) / HOUR)
+    age, count = F.col("age"), F.col("count")
+    in_history = F.when(age.between(1, history_days), count)
+    usual = F.median(in_history).over(Window.partitionBy("app", "hour_of_day"))
+    weight = F.pow(F.lit(_DAILY_DECAY), age) / sum(_DAILY_DECAY**days for days in range(1, history_days + 1))
+    observed = (
+        events.where(is_view() & non_empty("app") & (hour < _HOURS))
+        .withColumns({"hour_of_day": F.pmod(hour, F.lit(_HOURS)).cast("int"), "age": -F.floor(hour / _HOURS)})
+        .groupBy("app", "hour_of_day", "age")
+        .count()
+        .withColumn("ceiling", usual * _CROWD_FACTOR + _CROWD_ALLOWANCE)
+        .groupBy("app", "hour_of_day")
+        .agg(
+            F.max(age).alias("oldest"),
+            F.sum(F.when(age == 0, count)).alias("actual"),
+            F.sum(in_history).alias("past"),
+            F.sum(F.when(in_history.isNotNull(), F.least(count, "ceiling") * weight)).alias("typical"),
+        )
+    )
+    observed = materialize(observed, "hourly-views")
+    apps = observed.where(F.col("oldest") > 0).select("app").distinct()
+    hours = apps.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(_HOURS - 1))))
+    return hours.join(observed, ["app", "hour_of_day"], "left").fillna(0)

@@ -41,7 +41,8 @@ def score_robots(records: DataFrame, labels: DataFrame) -> Evaluated:
     """Give every client a ``robot_score``, learned from the labels that aren't held out and judged on the rest."""
     behaviour = client_behaviour(records)
     features = behaviour.drop("client", "requests").columns
-    clients = materialize(behaviour.join(labels.withColumnRenamed("client_addr", "client"), "client", "left"), "clients")
+    labelled = behaviour.join(labels.withColumnRenamed("client_addr", "client"), "client", "left")
+    clients = materialize(labelled, "clients")
     scored = clients.withColumn("robot_score", fit_probability(clients.where(~F.col("held_out")), features, "is_robot"))
     return Evaluated(
         scored.select("client", "requests", "held_out", "robot_score"),

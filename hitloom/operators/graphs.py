@@ -28,7 +28,9 @@ _PAGE = ("app", "url")
 cloudpickle.register_pickle_by_value(graph_kernels)
 
 
-def page_rank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, task_limit: int = TASK_LIMIT) -> DataFrame:
+def page_rank(
+    graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, task_limit: int = TASK_LIMIT
+) -> DataFrame:
     """Every page's weighted PageRank ``score``; an app's scores sum to 1.
 
     Random jumps and the score of dead ends spread evenly over the app's pages. Iteration ends when
@@ -96,6 +98,7 @@ def _numbered(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _page_rank_by_joins(pages: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     state = IterationState(pages.sparkSession, "page-rank")
     flows = pages.select("app", "page", F.lit(0.0).alias("inflow"), F.lit(1.0).alias("earlier_inflow"))
+    along_link = damping * F.col("share") * F.col("score")
     moved = F.sum(F.abs(F.col("inflow") - F.col("earlier_inflow")))
     while True:
         # One row per large app: what its links did not pass on, per page, and how much has changed.
@@ -104,7 +107,7 @@ def _page_rank_by_joins(pages: DataFrame, links: DataFrame, damping: float, tole
         scores = flows.select("page", (F.col("inflow") + spread[F.col("app")]).alias("score"))
         if 2 * max(change for _, _, change in apps) <= tolerance:
             return scores
-        passed = links.join(scores, "page").select("app", "to_page", damping * F.col("share") * F.col("score"), F.lit(0.0))
+        passed = links.join(scores, "page").select("app", "to_page", along_link, F.lit(0.0))
         kept = flows.select("app", "page", F.lit(0.0).alias("inflow"), F.col("inflow").alias("earlier_inflow"))
         sums = [F.sum(name).alias(name) for name in ("inflow", "earlier_inflow")]
         flows = state.advance(kept.union(passed).groupBy("app", "page").agg(*sums))

@@ -46,15 +46,19 @@ def fail_on_rejects(parsed: DataFrame, text: str) -> DataFrame:
 
 
 def parse_lines(
-    lines: DataFrame, server_zone: Zone | None = SITE_ZONE, fallback_ms: Column | None = None
+    lines: DataFrame, server_zone: Zone | None = SITE_ZONE, fallback_ms: Column | None = None, lenient: bool = False
 ) -> DataFrame:
     """Add the nine log fields of ``log``, with ``utc_offset`` and ``printed_ms`` as printed.
 
     ``time_local`` is the clock read in ``server_zone``, or with its printed offset if that is
     ``None``. Unmatched lines get empty fields and ``fallback_ms``, by default their arrival.
+    If ``lenient``, they first get a second chance with a pattern that allows common variations.
     """
     rows = lines.withColumn("_fallback", arrival_millis() if fallback_ms is None else fallback_ms)
     rows = with_shared(rows, "_parts", F.expr(log_line.split_line("log")))
+    if lenient:
+        second_chance = f"if(_parts[0] = '', {log_line.split_line_leniently('log')}, _parts)"
+        rows = with_shared(rows, "_parts", F.expr(second_chance))
     rows = with_shared(rows, "printed_ms", F.expr(log_line.printed_millis("_parts")))
     added = log_line.fields("_parts", "printed_ms", "_fallback", server_zone) | {
         "utc_offset": log_line.printed_offset("_parts"),

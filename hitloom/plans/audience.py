@@ -105,7 +105,8 @@ def _online_changes(events: DataFrame, presence: int, zone: Zone) -> DataFrame:
     midnight = zone.floor("end", DAY)
     steps = [(F.col("start"), 1), (F.when(midnight > F.col("start"), midnight), 1), (F.col("end"), -1)]
     changes = F.array(*[F.struct(ms.alias("ms"), F.lit(change).alias("change")) for ms, change in steps])
-    return spans.select("app", F.inline(changes)).dropna(subset="ms").groupBy("app", "ms").agg(F.sum("change").alias("change"))
+    moments = spans.select("app", F.inline(changes)).where(F.col("ms").isNotNull())
+    return moments.groupBy("app", "ms").agg(F.sum("change").alias("change"))
 
 
 def identity_groups(records: DataFrame, max_shared: int = 10) -> DataFrame:
@@ -122,7 +123,8 @@ def identity_groups(records: DataFrame, max_shared: int = 10) -> DataFrame:
         .agg(F.collect_list("uid").alias("uids"))
         .where(F.size("uids").between(2, max_shared))
     )
-    members = connected_components(households.select(F.explode("uids").alias("node"), F.array_min("uids").alias("other")))
+    edges = households.select(F.explode("uids").alias("node"), F.array_min("uids").alias("other"))
+    members = connected_components(edges)
     sizes = members.groupBy(F.col("root").alias("group_uid")).agg((F.count("*") + 1).alias("group_size"))
     grouped = (
         sightings.select("uid", F.col("uid").alias("root"))

@@ -37,6 +37,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("fault").isNotNull()).select("msg_id", "log", F.col("fault").alias("reason"))
 
 
+def salvaged_lines(lines: DataFrame, server_zone: Zone | None = SITE_ZONE) -> DataFrame:
+    """The real hits among the unmatched lines: the nine fields of those that a lenient reading accepts."""
+    unmatched = parsing.parse_lines(lines).where(F.col("fault") == log_line.NO_MATCH).select(*lines.columns)
+    reread = parsing.parse_lines(unmatched, server_zone, lenient=True)
+    return reread.where(F.col("fault").isNull()).select("msg_id", *LOG_FIELDS)
+
+
 def true_times(lines: DataFrame, zone: Zone = SITE_ZONE) -> DataFrame:
     """Each line's instant by its printed offset (``ts``) beside its clock read in ``zone``.
 
@@ -77,7 +84,8 @@ def decoded_events(messages: DataFrame, zone: Zone = SITE_ZONE) -> DataFrame:
 
 def decoded_logs(messages: DataFrame) -> DataFrame:
     """Every structured log message as a typed row, flagged if it is ``malformed``."""
-    return parsing.parse_log_messages(messages).select("msg_id", *LOG_FIELDS, F.col("fault").isNotNull().alias("malformed"))
+    records = parsing.parse_log_messages(messages)
+    return records.select("msg_id", *LOG_FIELDS, F.col("fault").isNotNull().alias("malformed"))
 
 
 def schema_drift(messages: DataFrame, zone: Zone = SITE_ZONE) -> DataFrame:
@@ -89,7 +97,8 @@ def schema_drift(messages: DataFrame, zone: Zone = SITE_ZONE) -> DataFrame:
         sealed.withColumns({"members": json_objects.unseal(F.col("sealed")), "day": zone.day(arrival_millis())})
         .select("msg_id", "day", members, F.posexplode(members))
         .where(is_last_repeat)
-        .groupBy("day", json_objects.untag(key).alias("field"), json_objects.json_type(F.col("value")).alias("json_type"))
+        .withColumns({"field": json_objects.untag(key), "json_type": json_objects.json_type(F.col("value"))})
+        .groupBy("day", "field", "json_type")
         .agg(F.count("*").alias("messages"), F.min("msg_id").alias("first_msg_id"))
         .withColumn("declared", F.col("field").isin(*EVENT_FIELDS))
     )

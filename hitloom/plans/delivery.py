@@ -9,41 +9,78 @@ from hitloom.functions.clock import HOUR, MINUTE, SECOND, SITE_ZONE, Zone, arriv
 from hitloom.functions.text import non_empty
 from hitloom.operators.events import is_view, timed_events, timed_records
 from hitloom.operators.ordered import with_balanced_slices, with_neighbours, with_preceding
-from hitloom.operators.parsing import parse_requests
+from hitloom.operators.parsing import parse_lines, parse_requests
 from hitloom.operators.ranking import percentiles, with_rank_range
 from hitloom.schemas import EVENT_FIELDS
-from hitloom.streaming.page_views import IDLE_TIMEOUT, WATERMARK_DELAY
+from hitloom.streaming.page_views import IDLE_TIMEOUT, MAX_AHEAD, WATERMARK_DELAY
 
-# About the square root of the range of clock skews, which bounds both the slices and their number.
-_SKEW_SLICE = 1 << 22
+# About the square root of the range of clock differences, which bounds both the slices and their number.
+_VALUE_SLICE = 1 << 22
 
 
 def late_views(
-    events: DataFrame, delays_s: Sequence[int] = (5, 60, 600, 3600), max_ahead: int = MINUTE, zone: Zone = SITE_ZONE
+    events: DataFrame,
+    delays_s: Sequence[int] = (5, 60, 600, 3600),
+    max_ahead: int = MAX_AHEAD,
+    zone: Zone = SITE_ZONE,
 ) -> DataFrame:
-    """How many of each day's page views a watermark of each delay would have dropped.
-
-    The feed is replayed in arrival order, without clocks more than ``max_ahead`` in the future. A
-    view is late if its minute ends at least the delay before the newest clock seen until then.
-    """
-    trusted = timed_events(events).where(F.col("ts") <= arrival_millis() + max_ahead)
-    arrivals = trusted.select(F.unix_micros("received_at").alias("arrival_us"), "msg_id", "ts", is_view().alias("is_view"))
-    order = ["arrival_us", "msg_id"]
-    marked = with_preceding(with_balanced_slices(arrivals, *order).distinct(), "high_mark", F.max, F.col("ts"), [], order)
-    overdue = F.col("high_mark") - floor_to("ts", MINUTE) - MINUTE
+    """How many of each day's page views a watermark of each delay would have dropped."""
     by_delay = [
-        F.struct(F.lit(delay).alias("delay_s"), F.count_if(overdue >= delay * SECOND).alias("late_views"))
+        F.struct(F.lit(delay).alias("delay_s"), F.count_if(F.col("overdue") >= delay * SECOND).alias("late_views"))
         for delay in delays_s
     ]
     return (
-        marked.where("is_view")
-        .groupBy(zone.day(F.unix_millis(F.timestamp_micros("arrival_us"))).alias("day"))
+        _replayed_views(events, max_ahead, zone)
+        .groupBy("day")
         .agg(F.count("*").alias("views"), F.array(*by_delay).alias("by_delay"))
         .select("day", "views", F.inline("by_delay"))
         .select("day", "delay_s", "views", "late_views")
     )
 
 
+def needed_delays(events: DataFrame, max_ahead: int = MAX_AHEAD, zone: Zone = SITE_ZONE) -> DataFrame:
+    """For each day, the shortest watermark delays, in whole seconds, that keep 90, 95, 99 and 100% of the views."""
+    needed = F.greatest(F.floor(F.col("overdue") / SECOND) + 1, F.lit(0))
+    histogram = _replayed_views(events, max_ahead, zone).groupBy("day", needed.alias("delay_s")).count()
+    kept = {f"keeps_{percent}_s": percent for percent in (90, 95, 99, 100)}
+    ranked = with_rank_range(histogram, ["day"], "delay_s", _VALUE_SLICE)
+    return ranked.groupBy("day").agg(F.sum("count").alias("views"), *percentiles("delay_s", kept))
+
+
+def _replayed_views(events: DataFrame, max_ahead: int, zone: Zone) -> DataFrame:
+    """Every page view once, with its ``day`` of arrival and how ``overdue`` its minute was by then.
+
+    The feed is replayed in arrival order, without clocks more than ``max_ahead`` in the future.
+    ``overdue`` is how far the newest clock seen before a view is past the end of the view's minute.
+    """
+    trusted = timed_events(events).where(F.col("ts") <= arrival_millis() + max_ahead)
+    order = ["arrival_us", "msg_id"]
+    arrivals = trusted.withColumns({"arrival_us": F.unix_micros("received_at"), "is_view": is_view()})
+    unique = with_balanced_slices(arrivals.select(*order, "ts", "is_view"), *order).distinct()
+    views = with_preceding(unique, "high_mark", F.max, F.col("ts"), [], order).where("is_view")
+    return views.select(
+        zone.day(F.unix_millis(F.timestamp_micros("arrival_us"))).alias("day"),
+        (F.col("high_mark") - floor_to("ts", MINUTE) - MINUTE).alias("overdue"),
+    )
+
+
+def delivery_lag(lines: DataFrame, zone: Zone = SITE_ZONE) -> DataFrame:
+    """How long each shard's raw lines took from the server to the broker, per hour of arrival.
+
+    Clocks are read with their printed offsets, so a server in another zone doesn't look delayed.
+    """
+    histogram = (
+        parse_lines(lines, server_zone=None)
+        .where(F.col("fault").isNull())
+        .withColumn("hour_start", zone.wall_clock(zone.floor(arrival_millis(), HOUR)))
+        .groupBy("shard", "hour_start", (arrival_millis() - F.col("time_local")).alias("lag"))
+        .count()
+    )
+    lags = percentiles("lag", {"median_lag_ms": 50, "p99_lag_ms": 99, "max_lag_ms": 100})
+    ranked = with_rank_range(histogram, ["shard", "hour_start"], "lag", _VALUE_SLICE)
+    return ranked.groupBy("shard", "hour_start").agg(F.sum("count").alias("lines"), *lags)
+
+
 def idle_gaps(messages: DataFrame, timeout: int = IDLE_TIMEOUT, zone: Zone = SITE_ZONE) -> DataFrame:
     """How often and how long each shard stayed silent beyond ``timeout``, by the day the silence ended."""
     instants = messages.groupBy("shard", arrival_millis().alias("ms")).count()
@@ -63,7 +100,7 @@ def clock_skew(records: DataFrame, allowed: int = WATERMARK_DELAY) -> DataFrame:
     histogram = events.groupBy("app", (F.col("ts") - F.col("time_local")).alias("skew")).count()
     skew, count = F.col("skew"), F.col("count")
     return (
-        with_rank_range(histogram, ["app"], "skew", _SKEW_SLICE)
+        with_rank_range(histogram, ["app"], "skew", _VALUE_SLICE)
         .groupBy("app")
         .agg(
             F.sum(count).alias("events"),

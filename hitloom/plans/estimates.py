@@ -52,7 +52,8 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     numbered = sketches.join(numbers, "app")
     first = numbered.toDF("app_a", "sketch_a", "number_a")
     second = numbered.where(F.col("number") > 1).toDF("app_b", "sketch_b", "number_b")
-    pairs = second.withColumn("number_a", F.explode(F.sequence(F.lit(1), F.col("number_b") - 1))).join(first, "number_a")
+    earlier_apps = F.sequence(F.lit(1), F.col("number_b") - 1)
+    pairs = second.withColumn("number_a", F.explode(earlier_apps)).join(first, "number_a")
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _THETA_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return pairs.select("app_a", "app_b", either.alias("either"), F.least(shared, either).alias("shared"))
@@ -68,7 +69,10 @@ def heavy_clients(records: DataFrame, one_in: int = 200) -> DataFrame:
     candidates = clients.stat.freqItems(["client"], support=1 / (2 * one_in)).first()[0]
     counts = clients.groupBy(F.when(F.col("client").isin(candidates), F.col("client")).alias("client")).count()
     return (
-        counts.agg(F.collect_list(F.struct("client", F.col("count").alias("requests"))).alias("counts"), F.sum("count").alias("total_requests"))
+        counts.agg(
+            F.collect_list(F.struct("client", F.col("count").alias("requests"))).alias("counts"),
+            F.sum("count").alias("total_requests"),
+        )
         .select(F.inline("counts"), "total_requests")
         .where(F.col("client").isNotNull() & (F.col("requests") * one_in >= F.col("total_requests")))
     )

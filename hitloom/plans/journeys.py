@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.ml.fpm import PrefixSpan
@@ -58,7 +60,8 @@ def engagement(events: DataFrame) -> DataFrame:
 def entry_paths(events: DataFrame, depth: int = 4, limit: int = 20) -> DataFrame:
     """The most common ways in which each app's sessions begin, up to ``depth`` pages."""
     paths = session_openings(page_visits(events), depth).groupBy("app", "path").agg(F.count("*").alias("sessions"))
-    return top_per_group(paths, ["app"], [F.desc("sessions"), "path"], limit).select("app", "position", "path", "sessions")
+    ranked = top_per_group(paths, ["app"], [F.desc("sessions"), "path"], limit)
+    return ranked.select("app", "position", "path", "sessions")
 
 
 def attributed_clicks(events: DataFrame, max_delay: int = SESSION_GAP) -> DataFrame:
@@ -93,30 +96,39 @@ def attributed_clicks(events: DataFrame, max_delay: int = SESSION_GAP) -> DataFr
 def funnel(events: DataFrame, steps: Sequence[Step] = CHECKOUT, within: int = HOUR) -> DataFrame:
     """How many visitors of each app pass the ``steps`` in order, all ``within`` the time of the first.
 
-    Any attempt counts. For each instant and step it is enough to know the latest start of an
-    attempt that gets there, which is a running maximum over the step before.
+    Any attempt counts, and other events may lie between the steps.
     """
-    numbers = range(1, len(steps) + 1)
+    passed = [F.count_if(F.col("reached") > index) for index in range(len(steps))]
+    return (
+        _furthest_steps(events, steps, within)
+        .groupBy("app")
+        .agg(F.array(*passed).alias("passed"))
+        .select("app", "passed", F.posexplode("passed").alias("step", "visitors"))
+        .withColumns({"step": F.col("step") + 1, "conversion": F.col("visitors") / F.col("passed")[0]})
+        .drop("passed")
+    )
+
+
+def _furthest_steps(events: DataFrame, steps: Sequence[Step], within: int) -> DataFrame:
+    """The number of the last step ``reached`` by each visitor who took the first.
+
+    For each instant and step it is enough to know the latest start of an attempt that gets there,
+    which is a running maximum over the step before.
+    """
+    matches = [step.matches() for step in steps]
     instants = (
-        visitor_events(events.where(F.array_contains(F.array(*[step.matches() for step in steps]), True)))
+        visitor_events(events.where(reduce(or_, matches)))
         .groupBy(*VISITOR, "ts")
-        .agg(*[F.bool_or(step.matches()).alias(f"is_step_{number}") for number, step in zip(numbers, steps)])
+        .agg(F.array(*map(F.bool_or, matches)).alias("is_step"))
     )
     earlier = Window.partitionBy(*VISITOR, "slice").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
     attempts = with_lookback_slices(instants, "ts", within, slice_width=2 * within).withColumn("reached", F.lit(0))
-    for number in numbers:
-        start = F.col("ts") if number == 1 else F.max("start").over(earlier)
-        attempts = attempts.withColumn("start", F.when(F.col(f"is_step_{number}") & (F.col("ts") - start <= within), start))
-        attempts = attempts.withColumn("reached", F.when(F.col("start").isNotNull(), number).otherwise(F.col("reached")))
-    return (
-        attempts.where(F.col("reached") > 0)
-        .groupBy(*VISITOR)
-        .agg(F.max("reached").alias("reached"))
-        .groupBy("app")
-        .agg(F.array(*[F.count_if(F.col("reached") >= number) for number in numbers]).alias("counts"))
-        .select("app", "counts", F.posexplode("counts").alias("index", "visitors"))
-        .select("app", (F.col("index") + 1).alias("step"), "visitors", (F.col("visitors") / F.col("counts")[0]).alias("conversion"))
-    )
+    for index in range(len(steps)):
+        start = F.max("start").over(earlier) if index else F.col("ts")
+        gets_here = F.col("is_step")[index] & (F.col("ts") - start <= within)
+        reached = F.when(F.col("start").isNotNull(), index + 1).otherwise(F.col("reached"))
+        attempts = attempts.withColumn("start", F.when(gets_here, start)).withColumn("reached", reached)
+    return attempts.where(F.col("reached") > 0).groupBy(*VISITOR).agg(F.max("reached").alias("reached"))
 
 
 def page_sets(events: DataFrame, min_percent: int = 2, min_baskets: int = 2, max_size: int = 3) -> DataFrame:
@@ -126,17 +138,21 @@ def page_sets(events: DataFrame, min_percent: int = 2, min_baskets: int = 2, max
     before baskets are built, so none is larger than the number of frequent pages, and mining only
     extends sets that are already frequent.
     """
-    viewed = materialize(events.where(is_view() & non_empty(*VISITOR, "url")).select(*VISITOR, "url").distinct(), "baskets")
+    views = events.where(is_view() & non_empty(*VISITOR, "url"))
+    viewed = materialize(views.select(*VISITOR, "url").distinct(), "baskets")
     total = viewed.select(*VISITOR).distinct().count()
     needed = max(min_baskets, math.ceil(total * min_percent / 100))
-    frequent = viewed.groupBy("url").count().where(F.col("count") >= needed)
-    baskets = lookup(viewed, frequent, ["url"], "left").groupBy(*VISITOR).agg(
-        F.array(F.collect_list(F.when(F.col("count").isNotNull(), F.col("url")))).alias("sequence")
-    )
+    frequent = materialize(viewed.groupBy("url").count().where(F.col("count") >= needed), "frequent-pages")
+    basket = F.collect_list(F.when(F.col("count").isNotNull(), F.col("url")))
+    baskets = lookup(viewed, frequent, ["url"], "left").groupBy(*VISITOR).agg(F.array(basket).alias("sequence"))
     # PrefixSpan, unlike FP-growth, can stop at a size. Half a basket of slack absorbs float error.
     miner = PrefixSpan(minSupport=(needed - 0.5) / max(total, needed), maxPatternLength=max_size)
-    found = miner.findFrequentSequentialPatterns(baskets).select(F.array_sort(F.flatten("sequence")).alias("urls"), F.col("freq").alias("baskets"))
-    members = found.where((F.size("urls") > 1) & (F.col("baskets") >= needed)).withColumn("url", F.explode("urls"))
+    members = (
+        miner.findFrequentSequentialPatterns(baskets)
+        .select(F.array_sort(F.flatten("sequence")).alias("urls"), F.col("freq").alias("baskets"))
+        .where((F.size("urls") > 1) & (F.col("baskets") >= needed))
+        .withColumn("url", F.explode("urls"))
+    )
     support = F.col("baskets") / total
     return (
         lookup(members, frequent, ["url"])

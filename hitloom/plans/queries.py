@@ -16,6 +16,11 @@ def access_log_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoding.structured_lines(read_table(spark, data_dir, "access_lines"))
 
 
+def access_log_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real hits that the strict log format leaves unmatched."""
+    return decoding.salvaged_lines(read_table(spark, data_dir, "access_lines"))
+
+
 def access_log_true_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines on one time axis, by their printed offsets."""
     return decoding.true_times(read_table(spark, data_dir, "access_lines"))
@@ -78,6 +83,16 @@ def late_view_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.late_views(read_table(spark, data_dir, "tracked_events"))
 
 
+def watermark_delay_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watermark delays that would have kept most or all of each day's page views."""
+    return delivery.needed_delays(read_table(spark, data_dir, "tracked_events"))
+
+
+def shard_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each shard's lines took to reach the broker, hour by hour."""
+    return delivery.delivery_lag(read_table(spark, data_dir, "access_lines"))
+
+
 def shard_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of each shard of the event topic."""
     return delivery.idle_gaps(read_table(spark, data_dir, "event_messages"))

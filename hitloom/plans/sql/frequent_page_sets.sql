@@ -1,7 +1,9 @@
 WITH viewed AS (
-    SELECT DISTINCT (app, uid) AS basket, url FROM tracked_events WHERE evt = 'pv' AND app <> '' AND uid <> '' AND url <> ''
+    SELECT DISTINCT (app, uid) AS basket, url FROM tracked_events
+    WHERE evt = 'pv' AND app <> '' AND uid <> '' AND url <> ''
 ), items AS (
-    SELECT *, count(DISTINCT basket) OVER () AS total, count(*) OVER (PARTITION BY url) AS holders, holders / total AS alone
+    SELECT *, count(DISTINCT basket) OVER () AS total, count(*) OVER (PARTITION BY url) AS holders,
+           holders / total AS alone
     FROM viewed QUALIFY holders >= 2 AND holders * 50 >= total
 ), held AS (
     SELECT [a.url, b.url] AS urls, a.total, a.alone * b.alone AS by_chance

@@ -108,8 +108,8 @@ def user_agents(records: DataFrame) -> DataFrame:
         .groupBy(http.agent_product().alias("product"), http.agent_major().alias("major"))
         .agg(F.count("*").alias("requests"), F.count_distinct(http.client()).alias("client_count"))
     )
-    share = F.col("requests") / F.col("total")
-    return with_total(agents, "requests", []).select("product", "major", "requests", share.alias("share"), "client_count")
+    shares = with_total(agents, "requests", []).withColumn("share", F.col("requests") / F.col("total"))
+    return shares.select("product", "major", "requests", "share", "client_count")
 
 
 def missing_paths(records: DataFrame) -> DataFrame:

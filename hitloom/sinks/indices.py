@@ -44,12 +44,13 @@ class IndexStore:
 
     def documents(self, prefix: str, schema: StructType) -> DataFrame:
         """The current documents of those indices, with their ``index_name``."""
-        return self._decode(self.folders(prefix), schema).withColumnRenamed("target", "index_name")
+        return self.decode(self.folders(prefix), schema).withColumnRenamed("target", "index_name")
 
     def quarantined(self, name: str) -> DataFrame:
         """The text and reason of every input that the index family ``name`` reported."""
-        return self._decode(self.folders(quarantine_of(name)), QUARANTINED).drop("target")
+        return self.decode(self.folders(quarantine_of(name)), QUARANTINED).drop("target")
 
-    def _decode(self, folders: Collection[str], schema: StructType) -> DataFrame:
+    def decode(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        """The documents in some folders, with their index as ``target``."""
         stored = StructType([*schema, StructField("target", StringType())])
         return VersionedTable(self.table.spark, self.table.path, stored, "target", "json").read(folders)

@@ -97,7 +97,8 @@ class VersionedTable:
         """The current rows, or those of some folders. Later commits don't change the result."""
         folders = self.manifest().folders if folders is None else folders
         if not folders:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]).limit(0)
+            columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
+            return self.spark.range(0).select(*columns)
         reader = self.spark.read.format(self.file_format).schema(self.schema).option("basePath", self.path)
         return reader.load([f"{self.path}/{folder}" for folder in folders]).select(*self.schema.names)
 
@@ -146,7 +147,7 @@ class VersionedTable:
         """Wrap ``apply`` for ``foreachBatch``, so that a replayed micro-batch changes nothing."""
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            batch = Batch(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+            batch = Batch(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "stream", number)
             if self.manifest().includes(batch):
                 # The rows must still be computed, or the stream's own state would miss this batch.
                 rows.write.format("noop").mode("append").save()

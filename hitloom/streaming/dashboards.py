@@ -1,15 +1,13 @@
 """Tables for live dashboards, corrected in place as delayed rows arrive.
 
-Each class owns a stored table. ``start`` keeps it current from a stream in arrival order, and
-``read`` gives its content at any time. Window state is dropped once nothing can change it any
+They expect their feed in arrival order. Window state is dropped once nothing can change it any
 more, and the tables are split by day, so a micro-batch rewrites only the days that it touches.
 """
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from hitloom.functions import http
 from hitloom.functions.clock import HOUR, MINUTE, SITE_ZONE, Zone, floor_to, interval, near_arrival
@@ -19,11 +17,11 @@ from hitloom.operators.parsing import parse_lines
 from hitloom.operators.ranking import top_per_group
 from hitloom.sinks.keyed import KeyedTable
 from hitloom.sinks.versioned import Batch, VersionedTable
-from hitloom.streaming.runner import start
+from hitloom.streaming.live_view import TableView
 from hitloom.streaming.timeliness import CLOCK_TOLERANCE, count_arrivals, disorder, on_time
 
 
-class Dashboard(ABC):
+class Dashboard(TableView):
     """A windowed streaming aggregate whose changes are upserted into a stored table.
 
     Rows whose clock is more than ``tolerance`` from their arrival are left out.
@@ -32,25 +30,19 @@ class Dashboard(ABC):
     schema: str
     time_column: str
 
-    def __init__(self, spark: SparkSession, path: str, tolerance: int = CLOCK_TOLERANCE, zone: Zone = SITE_ZONE) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, tolerance: int = CLOCK_TOLERANCE, zone: Zone = SITE_ZONE
+    ) -> None:
+        super().__init__(VersionedTable(spark, path, f"{self.schema}, day date", "day"))
         self.tolerance = tolerance
         self.zone = zone
-        table = VersionedTable(spark, path, f"{self.schema}, day date", "day")
-        self._stored = KeyedTable(table, lambda rows: self._dated(self.merge(rows)))
+        self._keyed = KeyedTable(self.table, lambda rows: self._dated(self.merge(rows)))
 
-    def start(self, feed: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Keep the table current from a stream."""
-        writer = self.aggregate(feed).writeStream.outputMode("update")
-        upsert = self._stored.table.once_per_batch(self._upsert)
-        return start(feed.sparkSession, writer.foreachBatch(upsert), checkpoint, every, emits_on_watermark=False)
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        self._keyed.upsert(self._dated(self.changes(rows)), batch)
 
     def read(self) -> DataFrame:
-        """The table's current content."""
-        return self._stored.read().drop("day")
-
-    @abstractmethod
-    def aggregate(self, feed: DataFrame) -> DataFrame:
-        """The streaming aggregate over the feed."""
+        return self._keyed.read().drop("day")
 
     def changes(self, updated: DataFrame) -> DataFrame:
         """Table rows, one per key, from the groups that a micro-batch updated."""
@@ -60,9 +52,6 @@ class Dashboard(ABC):
     def merge(self, rows: DataFrame) -> DataFrame:
         """The new table rows, given the stored and the changed ones."""
 
-    def _upsert(self, updated: DataFrame, batch: Batch) -> None:
-        self._stored.upsert(self._dated(self.changes(updated)), batch)
-
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("day", self.zone.day(self.time_column))
 
@@ -73,10 +62,10 @@ class ClickCounts(Dashboard):
     schema = "minute_ms bigint, app string, action string, click_count bigint"
     time_column = "minute_ms"
 
-    def aggregate(self, feed: DataFrame) -> DataFrame:
+    def prepare(self, feed: DataFrame) -> DataFrame:
         clicks = on_time(timed_events(feed.where(is_click())), "ts", self.tolerance)
         counts = clicks.groupBy(F.window("event_time", interval(MINUTE)), "app", "action").count()
-        return counts.select(F.unix_millis("window.start").alias("minute_ms"), "app", "action", F.col("count").alias("click_count"))
+        return counts.withColumns({"minute_ms": F.unix_millis("window.start"), "click_count": F.col("count")})
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("minute_ms", "app", "action").agg(F.max("click_count").alias("click_count"))
@@ -93,7 +82,7 @@ class RecentVisitors(Dashboard):
     time_column = "end_ms"
     span = 5 * MINUTE
 
-    def aggregate(self, feed: DataFrame) -> DataFrame:
+    def prepare(self, feed: DataFrame) -> DataFrame:
         events = visitor_events(feed).where(near_arrival("ts", self.tolerance))
         ends = [floor_to("ts", MINUTE) + ahead for ahead in range(MINUTE, self.span + 1, MINUTE)]
         windowed = (
@@ -125,11 +114,11 @@ class TopPages(Dashboard):
     time_column = "hour_ms"
     size = 5
 
-    def aggregate(self, feed: DataFrame) -> DataFrame:
+    def prepare(self, feed: DataFrame) -> DataFrame:
         views = on_time(timed_views(feed.where(non_empty("app", "url"))), "ts", self.tolerance)
         hour = F.window("event_time", interval(HOUR), startTime=interval(-self.zone.offset % HOUR))
         counts = views.groupBy(hour, "app", "url").count()
-        return counts.select("app", F.unix_millis("window.start").alias("hour_ms"), "url", F.col("count").alias("views"))
+        return counts.withColumns({"hour_ms": F.unix_millis("window.start"), "views": F.col("count")})
 
     def changes(self, updated: DataFrame) -> DataFrame:
         return top_per_group(updated, ["app", "hour_ms"], [F.desc("views"), "url"], self.size)
@@ -155,7 +144,7 @@ class ErrorAlerts(Dashboard):
         """The alerts that currently stand."""
         return super().read().where("alert").drop("alert")
 
-    def aggregate(self, feed: DataFrame) -> DataFrame:
+    def prepare(self, feed: DataFrame) -> DataFrame:
         lines = on_time(parse_lines(feed, self.zone).where(F.col("fault").isNull()), "time_local", self.tolerance)
         counts = lines.groupBy(F.window("event_time", interval(self.span))).agg(
             F.count("*").alias("requests"), F.count_if(http.is_server_error()).alias("errors")

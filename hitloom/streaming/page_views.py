@@ -1,17 +1,13 @@
 """Minute page-view counts in event time, and what becomes of views that come too late."""
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from hitloom.functions.clock import MINUTE, SECOND, arrival_millis, floor_to, interval
 from hitloom.operators.events import is_view
 from hitloom.operators.parsing import accepted, parse_timed_messages
 from hitloom.sinks.versioned import Batch, VersionedTable
-from hitloom.streaming.runner import start
+from hitloom.streaming.live_view import TableView
 from hitloom.workspace import persisted
 
 WATERMARK_DELAY = 5 * SECOND
@@ -25,99 +21,111 @@ _NO_WATERMARK = 0
 def closed_minutes(events: DataFrame, delay: int = WATERMARK_DELAY) -> DataFrame:
     """Page views per minute (``ts``), ``app`` and ``url``, emitted once the watermark passes its end.
 
-    Events of every kind move the watermark. A filter on the kind would be pushed below it, so the
-    others are folded into one uncounted group per minute instead.
+    Timed events of every kind move the watermark. A filter on the kind would be pushed below it, so
+    the others are folded into one uncounted group per minute instead.
     """
-    timed = events.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", interval(delay))
     page = [F.when(is_view(), F.col(name)).alias(name) for name in ("app", "url")]
-    counts = timed.groupBy(F.window("event_time", interval(MINUTE)), *page).agg(F.count_if(is_view()).alias("count"))
-    return counts.where(F.col("count") > 0).select(F.unix_millis("window.start").alias("ts"), "app", "url", "count")
+    return (
+        events.withColumn("event_time", F.timestamp_millis("ts"))
+        .withWatermark("event_time", interval(delay))
+        .groupBy(F.window("event_time", interval(MINUTE)), *page)
+        .agg(F.count_if(is_view()).alias("count"))
+        .where(F.col("count") > 0)
+        .select(F.unix_millis("window.start").alias("ts"), "app", "url", "count")
+    )
 
 
-class LateViews:
-    """The page views that ``closed_minutes`` drops, kept so that they can be merged in afterwards.
+class LateViews(TableView):
+    """The page views that ``closed_minutes`` drops from a stream of event messages, kept for a backfill.
 
-    Spark only counts the rows that it drops. This stream follows the same watermark, which it
-    commits together with its output. ``delivery`` numbers the micro-batches from 1.
+    Spark only counts the rows that it drops. This view follows the same watermark, which it commits
+    together with its output. ``delivery`` numbers the micro-batches from 1.
     """
 
-    def __init__(self, spark: SparkSession, path: str, delay: int = WATERMARK_DELAY, max_ahead: int | None = MAX_AHEAD) -> None:
-        schema = "msg_id bigint, delivery int, app string, url string, ts bigint, watermark_ms bigint"
-        self._table = VersionedTable(spark, path, schema, "delivery")
+    schema = "msg_id bigint, delivery int, app string, url string, ts bigint, watermark_ms bigint"
+
+    def __init__(
+        self, spark: SparkSession, path: str, delay: int = WATERMARK_DELAY, max_ahead: int | None = MAX_AHEAD
+    ) -> None:
+        super().__init__(VersionedTable(spark, path, self.schema, "delivery"))
         self._delay = delay
         self._max_ahead = max_ahead
 
-    def start(self, event_messages: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Append the late views of each micro-batch."""
-        events = accepted(parse_timed_messages(event_messages, self._max_ahead))
-        writer = events.select("msg_id", "evt", "app", "url", "ts").writeStream
-        return start(events.sparkSession, writer.foreachBatch(self._table.once_per_batch(self._keep)), checkpoint, every)
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return accepted(parse_timed_messages(feed, self._max_ahead)).select("msg_id", "evt", "app", "url", "ts")
 
-    def read(self) -> DataFrame:
-        """All late views so far."""
-        return self._table.read()
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        watermark = self.table.manifest().progress.get("watermark_ms", _NO_WATERMARK)
+        marks = {"delivery": F.lit(batch.number + 1), "watermark_ms": F.lit(watermark).cast("bigint")}
+        with persisted(rows):
+            late = rows.where(is_view() & (floor_to("ts", MINUTE) + MINUTE <= watermark))
+            staged = self.table.stage(late.withColumns(marks))
+            newest = rows.agg(F.max("ts")).first()[0] or _NO_WATERMARK
+        self.table.commit(staged, batch=batch, progress={"watermark_ms": max(watermark, newest - self._delay)})
 
-    def _keep(self, events: DataFrame, batch: Batch) -> None:
-        watermark = self._table.manifest().progress.get("watermark_ms", _NO_WATERMARK)
-        with persisted(events):
-            late = events.where(is_view() & (floor_to("ts", MINUTE) + MINUTE <= watermark))
-            marks = {"delivery": F.lit(batch.number + 1), "watermark_ms": F.lit(watermark).cast("bigint")}
-            staged = self._table.stage(late.withColumns(marks))
-            newest = events.agg(F.max("ts")).first()[0] or _NO_WATERMARK
-        self._table.commit(staged, batch=batch, progress={"watermark_ms": max(watermark, newest - self._delay)})
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
-class ShardAlignedCounts:
+class ShardAlignedCounts(TableView):
     """Minute page-view counts under a watermark that waits for slow shards but not for silent ones.
 
     Spark's own watermark follows the fastest shard, so the views of a shard that lags are dropped.
-    Here a minute closes only when every active shard has passed it. A shard stops being active
-    once its last message is more than ``idle_timeout`` older than the newest of the whole topic.
+    Here a minute closes only when every active shard of the event topic has passed it. A shard
+    stops being active once its last event arrived more than ``idle_timeout`` before the newest of
+    all. Each closed minute carries the ``watermark_ms`` that closed it.
     """
 
+    schema = "ts bigint, app string, url string, count bigint, watermark_ms bigint, state string"
+
     def __init__(
-        self, spark: SparkSession, path: str, delay: int = WATERMARK_DELAY, idle_timeout: int = IDLE_TIMEOUT, max_ahead: int | None = MAX_AHEAD
+        self,
+        spark: SparkSession,
+        path: str,
+        delay: int = WATERMARK_DELAY,
+        idle_timeout: int = IDLE_TIMEOUT,
+        max_ahead: int | None = MAX_AHEAD,
     ) -> None:
-        schema = "ts bigint, app string, url string, count bigint, watermark_ms bigint, state string"
-        self._table = VersionedTable(spark, path, schema, "state")
-        self._watermark = partial(aligned_watermark, delay=delay, idle_timeout=idle_timeout)
+        super().__init__(VersionedTable(spark, path, self.schema, "state"))
+        self._delay = delay
+        self._idle_timeout = idle_timeout
         self._max_ahead = max_ahead
 
-    def start(self, event_messages: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Append the minutes that each micro-batch closes, and carry the open ones on."""
-        events = accepted(parse_timed_messages(event_messages, self._max_ahead))
-        writer = events.select("shard", "received_at", "evt", "app", "url", "ts").writeStream
-        return start(events.sparkSession, writer.foreachBatch(self._table.once_per_batch(self._advance)), checkpoint, every)
-
-    def read(self) -> DataFrame:
-        """The closed minutes, each with the watermark that closed it."""
-        return self._table.read(self._table.manifest().folders_of(["closed"])).drop("state")
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        events = accepted(parse_timed_messages(feed, self._max_ahead))
+        return events.select("shard", "received_at", "evt", "app", "url", "ts")
 
-    def _advance(self, events: DataFrame, batch: Batch) -> None:
-        manifest = self._table.manifest()
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        manifest = self.table.manifest()
         previous = manifest.progress.get("watermark_ms", _NO_WATERMARK)
-        shards = dict(manifest.progress.get("shards", {}))
-        open_folders = manifest.folders_of(["open"])
-        with persisted(events):
-            for shard, *seen in events.groupBy("shard").agg(F.max("ts"), F.max(arrival_millis())).collect():
-                shards[str(shard)] = list(map(max, seen, shards.get(str(shard), seen)))
+        still_open = manifest.folders_of(["open"])
+        with persisted(rows):
+            shards = _advanced(manifest.progress.get("shards", {}), rows)
             watermark = max(previous, self._watermark(shards))
-            views = events.where(is_view()).select(floor_to("ts", MINUTE).alias("ts"), "app", "url", F.lit(1).alias("count"))
+            views = rows.where(is_view()).select(floor_to("ts", MINUTE).alias("ts"), "app", "url")
             counts = (
                 views.where(F.col("ts") + MINUTE > previous)
-                .unionByName(self._table.read(open_folders).select(*views.columns))
-                .groupBy("ts", "app", "url")
+                .withColumn("count", F.lit(1))
+                .unionByName(self.table.read(still_open).select(*views.columns, "count"))
+                .groupBy(*views.columns)
                 .agg(F.sum("count").alias("count"))
                 .withColumn("watermark_ms", F.lit(watermark).cast("bigint"))
                 .withColumn("state", F.when(F.col("ts") + MINUTE <= watermark, "closed").otherwise("open"))
             )
-            staged = self._table.stage(counts)
-        self._table.commit(staged, open_folders, batch, {"watermark_ms": watermark, "shards": shards})
+            staged = self.table.stage(counts)
+        self.table.commit(staged, still_open, batch, {"watermark_ms": watermark, "shards": shards})
+
+    def read(self) -> DataFrame:
+        return self.table.read(self.table.manifest().folders_of(["closed"])).drop("state")
+
+    def _watermark(self, shards: dict[str, list[int]]) -> int:
+        if not shards:
+            return _NO_WATERMARK
+        now = max(arrival for _, arrival in shards.values())
+        return min(newest for newest, arrival in shards.values() if now - arrival <= self._idle_timeout) - self._delay
 
 
-def aligned_watermark(shards: Mapping[str, list[int]], delay: int, idle_timeout: int) -> int:
-    """The watermark of the slowest active shard, given each shard's newest clock and last arrival."""
-    if not shards:
-        return _NO_WATERMARK
-    now = max(arrival for _, arrival in shards.values())
-    return min(newest for newest, arrival in shards.values() if now - arrival <= idle_timeout) - delay
+def _advanced(shards: dict[str, list[int]], events: DataFrame) -> dict[str, list[int]]:
+    """Each shard's newest clock and last arrival, after some more events."""
+    latest = events.groupBy("shard").agg(F.max("ts"), F.max(arrival_millis())).collect()
+    return shards | {str(shard): list(map(max, seen, shards.get(str(shard), seen))) for shard, *seen in latest}

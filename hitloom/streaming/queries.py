@@ -1,27 +1,16 @@
 """Run a live view over the tables of a data folder, in a fresh working folder, and return its content."""
 
 from collections.abc import Callable
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from hitloom.operators.parsing import parse_event_messages
 from hitloom.sources.tables import stream_table
-from hitloom.streaming import dashboards, visitors
+from hitloom.streaming import dashboards, engagement, visitors
+from hitloom.streaming.live_view import LiveView
 from hitloom.workspace import new_folder
 
 
-class LiveView(Protocol):
-    """A stored result that a stream keeps current."""
-
-    def start(self, feed: DataFrame, checkpoint: str, every: str | None = None, /) -> StreamingQuery:
-        """Start the stream."""
-
-    def read(self) -> DataFrame:
-        """The result so far."""
-
-
 def stream_clicks_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per minute, app and action in the event messages."""
     return _catch_up(dashboards.ClickCounts, parse_event_messages(stream_table(spark, data_dir, "event_messages")))
@@ -54,7 +43,7 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_view_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page views that a click follows within a minute."""
-    return _catch_up(visitors.EngagedViews, stream_table(spark, data_dir, "tracked_events"))
+    return _catch_up(engagement.EngagedViews, stream_table(spark, data_dir, "tracked_events"))
 
 
 def stream_visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

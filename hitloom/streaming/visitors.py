@@ -1,53 +1,51 @@
-"""Streams that follow individual visitors: unique events, sessions, engaged views and profiles.
-
-Each class owns its output. ``start`` feeds it from a stream of tracked events, and ``read`` gives
-what has been stored so far.
-"""
+"""Live views that follow individual visitors through a stream of tracked events."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType
+from pyspark.sql.types import LongType
 
-from hitloom.functions.clock import HOUR, MINUTE, SITE_ZONE, arrival_millis, floor_to, interval, near_arrival, parse_millis
+from hitloom.functions.clock import HOUR, interval, parse_millis
 from hitloom.functions.text import non_empty
 from hitloom.operators.events import is_click, is_view, visitor_events
-from hitloom.operators.joins import lookup
-from hitloom.operators.sessions import SESSION_GAP
+from hitloom.operators.sessions import SESSION_GAP, VISITOR
 from hitloom.schemas import EVENT_FIELDS, record
 from hitloom.sinks.keyed import KeyedTable
 from hitloom.sinks.versioned import Batch, VersionedTable
-from hitloom.streaming.runner import start
+from hitloom.streaming import runner
+from hitloom.streaming.live_view import LiveView, TableView
 from hitloom.streaming.timeliness import CLOCK_TOLERANCE, count_arrivals, disorder, on_time
-from hitloom.workspace import persisted
+
+# Buckets only decide which profiles are rewritten together; a large one is written by many tasks.
+_PROFILE_BUCKETS = 8
 
 
-class UniqueEvents:
-    """Every event once, appended in the micro-batch in which its first copy arrives."""
+class UniqueEvents(TableView):
+    """Every event of a known visitor once, appended in the micro-batch that brings its first copy.
+
+    An event is forgotten when its clock is too old for another copy to be within ``tolerance``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, tolerance: int = CLOCK_TOLERANCE) -> None:
-        self._table = VersionedTable(spark, path, record(*EVENT_FIELDS, "day", day=DateType()), "day")
+        super().__init__(VersionedTable(spark, path, record(*EVENT_FIELDS, "batch", batch=LongType()), "batch"))
         self._tolerance = tolerance
 
-    def start(self, events: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Pass on the events of known visitors, and forget each when no copy can come any more."""
-        timed = events.where(non_empty("uid")).withColumn("millis", parse_millis("ts"))
-        arrivals = count_arrivals(on_time(timed, "millis", self._tolerance), "event_time", *EVENT_FIELDS)
-        writer = arrivals.where("is_new").writeStream.outputMode("update")
-        append = self._table.once_per_batch(self._append)
-        return start(events.sparkSession, writer.foreachBatch(append), checkpoint, every, emits_on_watermark=False)
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        timed = feed.where(non_empty("uid")).withColumn("millis", parse_millis("ts"))
+        return count_arrivals(on_time(timed, "millis", self._tolerance), "event_time", *EVENT_FIELDS).where("is_new")
+
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        self.table.append(rows.withColumn("batch", F.lit(batch.number)), batch)
 
     def read(self) -> DataFrame:
-        """The events passed on so far."""
-        return self._table.read().drop("day")
+        return self.table.read().drop("batch")
 
-    def _append(self, events: DataFrame, batch: Batch) -> None:
-        dated = events.withColumn("day", SITE_ZONE.day(F.unix_millis("event_time")))
-        self._table.append(dated.hint("rebalance", "day"), batch)
 
+class EndedSessions(LiveView):
+    """Each visitor's sessions, appended once the newest event is ``settle`` past their last one.
 
-class EndedSessions:
-    """Each visitor's sessions, appended once the newest event is ``settle`` past their last one."""
+    Open sessions are kept in the checkpoint, where a delayed event can still join two of them.
+    """
 
     schema = "app string, uid string, start_ms bigint, end_ms bigint, events bigint, views bigint"
 
@@ -68,88 +66,22 @@ class EndedSessions:
         self._path = path
         self._tolerance = tolerance
 
-    def start(self, events: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Publish sessions as they end; the open ones are kept in the checkpoint."""
-        timely = on_time(visitor_events(events), "ts", self._tolerance, self._delay)
-        sessions = timely.groupBy("app", "uid", F.session_window("event_time", interval(self._reach))).agg(
+    def start(self, feed: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+        timely = on_time(visitor_events(feed), "ts", self._tolerance, self._delay)
+        sessions = timely.groupBy(*VISITOR, F.session_window("event_time", interval(self._reach))).agg(
             F.min("ts").alias("start_ms"),
             F.max("ts").alias("end_ms"),
             F.count("*").alias("events"),
             F.count_if(is_view()).alias("views"),
         )
         writer = sessions.drop("session_window").writeStream.format("parquet").option("path", self._path)
-        return start(events.sparkSession, writer, checkpoint, every)
+        return runner.start(feed.sparkSession, writer, checkpoint, every)
 
     def read(self) -> DataFrame:
-        """The sessions published so far."""
         return self._spark.read.schema(self.schema).parquet(self._path)
 
 
-class EngagedViews:
-    """Each page view that the same visitor follows with a click within ``reaction``, appended once.
-
-    A stream-stream join would compare every view of a visitor with every click, in one task. But
-    cut time into slots of ``reaction``, and two clicks decide for all views of a slot: the last of
-    that slot and the first of the next. So only those clicks are kept, beside the recent views, in
-    a ``recent`` partition that is committed together with the output.
-    """
-
-    schema = "msg_id bigint, app string, uid string, url string, ts bigint, is_click boolean, engaged boolean, part string"
-
-    def __init__(self, spark: SparkSession, path: str, reaction: int = MINUTE, tolerance: int = CLOCK_TOLERANCE) -> None:
-        self._table = VersionedTable(spark, path, self.schema, "part")
-        self._reaction = reaction
-        self._tolerance = tolerance
-
-    def start(self, events: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Publish a view in the micro-batch that brings it or its click, whichever comes later."""
-        timely = visitor_events(events.where(is_view() | is_click())).where(near_arrival("ts", self._tolerance))
-        rows = timely.select("msg_id", "app", "uid", "url", "ts", is_click().alias("is_click"), "received_at")
-        writer = rows.writeStream.foreachBatch(self._table.once_per_batch(self._advance))
-        return start(events.sparkSession, writer, checkpoint, every)
-
-    def read(self) -> DataFrame:
-        """The engaged views published so far."""
-        published = self._table.read(self._table.manifest().folders_of(["published"]))
-        return published.select("msg_id", "app", "uid", "url", "ts")
-
-    def remembered(self) -> DataFrame:
-        """The views and clicks that are still recent enough to match or to come again."""
-        return self._table.read(self._table.manifest().folders_of(["recent"])).drop("part")
-
-    def _advance(self, arrived: DataFrame, batch: Batch) -> None:
-        manifest = self._table.manifest()
-        with persisted(arrived):
-            now = max(manifest.progress.get("now_ms", 0), arrived.agg(F.max(arrival_millis())).first()[0] or 0)
-            known = self.remembered().unionByName(arrived.drop("received_at").withColumn("engaged", F.lit(False)))
-            staged = self._table.stage(self._match(known, horizon=now - self._tolerance - self._reaction))
-        self._table.commit(staged, manifest.folders_of(["recent"]), batch, {"now_ms": now})
-
-    def _match(self, known: DataFrame, horizon: int) -> DataFrame:
-        """The newly engaged views, and what has to be remembered from ``horizon`` on."""
-        slot = ["app", "uid", "slot"]
-        slotted = known.withColumn("slot", floor_to("ts", self._reaction))
-        clicks = slotted.where("is_click").groupBy(*slot).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-        for_own_slot = clicks.drop("first")
-        for_slot_before = clicks.drop("last").withColumn("slot", F.col("slot") - self._reaction)
-        deciding = (
-            for_own_slot.unionByName(for_slot_before, allowMissingColumns=True)
-            .groupBy(*slot)
-            .agg(F.max("last").alias("last"), F.min("first").alias("next"))
-        )
-        views = slotted.where(~F.col("is_click")).groupBy(*slot, "msg_id", "url", "ts").agg(F.max("engaged").alias("sent"))
-        is_followed = (F.col("last") >= F.col("ts")) | (F.col("next") <= F.col("ts") + self._reaction)
-        judged = lookup(views, deciding, slot, "left").withColumn("engaged", F.col("sent") | is_followed.eqNullSafe(True))
-
-        recent = F.when(F.col("ts") >= horizon, "recent")
-        published = F.when(F.col("engaged") & ~F.col("sent"), "published")
-        view_rows = judged.withColumn("part", F.explode(F.array(published, recent))).withColumn("is_click", F.lit(False))
-        click_rows = clicks.select("app", "uid", F.explode(F.array_distinct(F.array("first", "last"))).alias("ts"))
-        click_rows = click_rows.withColumns({"is_click": F.lit(True), "part": recent})
-        return view_rows.unionByName(click_rows, allowMissingColumns=True).where(F.col("part").isNotNull())
-
-
-class VisitorProfiles:
+class VisitorProfiles(TableView):
     """One row per app and visitor, however late their events come.
 
     A profile can be merged from partial ones in any order, so the table is the only state. Each
@@ -162,40 +94,32 @@ class VisitorProfiles:
     )
 
     def __init__(self, spark: SparkSession, path: str, max_layers: int = 16) -> None:
-        self._stored = KeyedTable(VersionedTable(spark, path, self.schema, "bucket"), _merge_profiles, max_layers)
+        super().__init__(VersionedTable(spark, path, self.schema, "bucket"))
+        self._profiles = KeyedTable(self.table, _merge_profiles, max_layers)
 
-    def start(self, events: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Keep the profiles current."""
-        partial_profiles = visitor_events(events).select(
-            "app",
-            "uid",
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return visitor_events(feed).select(
+            *VISITOR,
             F.col("ts").alias("first_ms"),
             F.col("ts").alias("last_ms"),
             F.when(is_view(), 1).otherwise(0).alias("views"),
             F.when(is_click(), 1).otherwise(0).alias("click_count"),
             F.when(is_view() & non_empty("url"), F.struct("ts", "msg_id", "url")).alias("last_view"),
         )
-        writer = partial_profiles.writeStream.foreachBatch(self._stored.table.once_per_batch(self._upsert))
-        return start(events.sparkSession, writer, checkpoint, every)
-
-    def read(self) -> DataFrame:
-        """The current profiles."""
-        return self._stored.read().withColumn("last_url", F.col("last_view.url")).drop("last_view", "bucket")
-
-    def _upsert(self, partial_profiles: DataFrame, batch: Batch) -> None:
-        self._stored.upsert(_merge_profiles(partial_profiles), batch)
 
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        self._profiles.upsert(_merge_profiles(rows), batch)
 
-# Buckets only decide which profiles are rewritten together; a large one is written by many tasks.
-_PROFILE_BUCKETS = 8
+    def read(self) -> DataFrame:
+        return self._profiles.read().withColumn("last_url", F.col("last_view.url")).drop("last_view", "bucket")
 
 
 def _merge_profiles(profiles: DataFrame) -> DataFrame:
-    merged = profiles.groupBy("app", "uid").agg(
+    merged = profiles.groupBy(*VISITOR).agg(
         F.min("first_ms").alias("first_ms"),
         F.max("last_ms").alias("last_ms"),
         F.sum("views").alias("views"),
         F.sum("click_count").alias("click_count"),
         F.max("last_view").alias("last_view"),
     )
-    return merged.withColumn("bucket", F.pmod(F.xxhash64("app", "uid"), F.lit(_PROFILE_BUCKETS)).cast("int"))
+    return merged.withColumn("bucket", F.pmod(F.xxhash64(*VISITOR), F.lit(_PROFILE_BUCKETS)).cast("int"))

@@ -159,7 +159,9 @@ class AwkwardTables:
             "request": self._pick([f"POST /collect?{query}{self._pick(self.EXTRAS)}"] * 20 + self.REQUESTS),
             "status": self._pick(["200"] * 6 + ["404", "404", "500", "503", "302", "000", "5000", "-", "", None]),
             "body_bytes_sent": self._pick(["0", "17", "0042", "9" * 12, "9" * 13, str(household), "-", None]),
-            "http_referer": self._pick(["-", "HTTPS://A.example:8/x", "http://É.example#x", "http://", "a:b", "", None]),
+            "http_referer": self._pick(
+                ["-", "HTTPS://A.example:8/x", "http://É.example#x", "http://", "a:b", "", None]
+            ),
             "http_user_agent": self._pick(["Fox/12.1 (x)", "Fox/x", "Fox 1/2", "/3", "-/4", "bot", "-", "", None]),
             "http_x_forwarded_for": self._pick([f"192.0.2.{household}"] * 4 + ["192.0.2.4, 10.0.0.1", "-", "", None]),
         }

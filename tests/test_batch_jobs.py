@@ -104,6 +104,17 @@ def test_an_increment_counts_once_however_often_it_is_tried(spark, tmp_path, int
     assert rows_of(counts.read(), "url", "previous_count", "count") == ordered(expected)
 
 
+def test_each_delivery_of_late_views_is_added_once(spark, store, interrupted):
+    rows = [(2, None, NOON), (2, None, NOON + 1), (3, None, NOON + 2), (3, "", NOON), (3, "shop", NOON + DAY)]
+    late = spark.createDataFrame(rows, "delivery int, app string, ts bigint").withColumn("url", F.lit("home"))
+    upkeep.add_late_views(late.where("delivery = 2"), store)
+    interrupted(upkeep.add_late_views, late, store)
+    upkeep.add_late_views(late, store)
+    upkeep.add_late_views(late, store)
+    expected = [(None, NOON, 3), ("", NOON, 1), ("shop", NOON + DAY, 1)]
+    assert rows_of(store.documents("page-views", PAGE_VIEW_DOCUMENT), "app", "ts", "count") == ordered(expected)
+
+
 def test_only_indices_that_gain_documents_are_rebuilt(spark, store, interrupted):
     yesterday, today, late, tomorrow = event(-DAY), event(0), event(1), event(DAY)
     upkeep.update_event_indices(events(spark, yesterday, today, today), store)

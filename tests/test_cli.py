@@ -16,7 +16,10 @@ def run(command):
 def test_jobs_chain_from_log_files_through_a_topic_folder(spark, tmp_path):
     (tmp_path / "logs").mkdir()
     (tmp_path / "logs" / "access.log").write_text(LINE.replace("evt=pv", f"evt=pv&ts={NOON}"))
-    run(f"publish-events --source {tmp_path}/logs --destination {tmp_path}/topics --checkpoint {tmp_path}/a --topic hits")
+    run(
+        f"publish-events --source {tmp_path}/logs --destination {tmp_path}/topics "
+        f"--checkpoint {tmp_path}/a --topic hits"
+    )
     run(
         f"index-events --source {tmp_path}/topics --source-topic hits --destination {tmp_path}/indices --rewritable "
         f"--checkpoint {tmp_path}/b --prefix site --zone=-05:00"
@@ -27,7 +30,10 @@ def test_jobs_chain_from_log_files_through_a_topic_folder(spark, tmp_path):
 
 def test_a_table_is_a_source_and_offsets_can_be_honoured(spark, tmp_path):
     data = write_tables(tmp_path, access_lines=[message(log=LINE.replace("+0800", "-0500"))])
-    run(f"index-access-logs --source {data}/access_lines.parquet --destination {data}/out --checkpoint {data}/a --honour-offsets")
+    run(
+        f"index-access-logs --source {data}/access_lines.parquet --destination {data}/out "
+        f"--checkpoint {data}/a --honour-offsets"
+    )
     stored = MessageFolder(spark, f"{data}/out").documents("access-log", ACCESS_DOCUMENT)
     assert rows_of(stored, "index_name") == [("access-log-2021-03-26",)]
 
@@ -39,9 +45,17 @@ def test_a_report_is_written_as_parquet(spark, tmp_path):
 
 def test_remote_destinations(spark, tmp_path):
     def sink(options):
-        return cli.open_sink(spark, cli.build_parser().parse_args(f"index-events --source s --checkpoint c {options}".split()))
+        return cli.open_sink(
+            spark, cli.build_parser().parse_args(f"index-events --source s --checkpoint c {options}".split())
+        )
 
     assert sink("--destination kafka://a:9092,b:9092") == KafkaSink("a:9092,b:9092")
     (tmp_path / "secret").write_text("made-up\n")
-    client = sink(f"--destination https://a.invalid,https://b.invalid --username me --password-file {tmp_path}/secret").client
-    assert (client.hosts, client.username, client.password) == (["https://a.invalid", "https://b.invalid"], "me", "made-up")
+    client = sink(
+        f"--destination https://a.invalid,https://b.invalid --username me --password-file {tmp_path}/secret"
+    ).client
+    assert (client.hosts, client.username, client.password) == (
+        ["https://a.invalid", "https://b.invalid"],
+        "me",
+        "made-up",
+    )

@@ -92,12 +92,20 @@ def test_a_sample_keeps_whole_visitors_whatever_else_is_there(events):
     assert chosen.items() <= everyone.items()
     assert abs(len(chosen) - len(everyone) / 10) <= 1.5 * math.sqrt(len(everyone))
     part = events.where("app = 'app-1'")
-    assert set(rows_of(estimates.sample_visitors(part), "uid")) == {row for row in rows_of(part, "uid") if row[0] in chosen}
+    assert set(rows_of(estimates.sample_visitors(part), "uid")) == {
+        row for row in rows_of(part, "uid") if row[0] in chosen
+    }
 
 
 @pytest.mark.parametrize(
     "query",
-    [queries.approx_unique_visitors, queries.approx_audience_overlap, queries.approx_heavy_clients, queries.approx_response_size_quantiles, queries.page_rank],
+    [
+        queries.approx_unique_visitors,
+        queries.approx_audience_overlap,
+        queries.approx_heavy_clients,
+        queries.approx_response_size_quantiles,
+        queries.page_rank,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

@@ -21,7 +21,9 @@ both_ways = pytest.mark.parametrize("task_limit", [graphs.TASK_LIMIT, 10])
 def links():
     pick = random.Random(3)
     pages = ["home", "goal", *"abcdefghij"]
-    shop = {(pick.choice(pages[:-2]), pick.choice(pages)) for _ in range(30)} | {(page, None) for page in [*pages, "lost"]}
+    shop = {
+        (pick.choice(pages[:-2]), pick.choice(pages)) for _ in range(30)
+    } | {(page, None) for page in [*pages, "lost"]}
     small = [("news", "x", "home", 1), ("news", "home", None, 2), ("blank", "x", None, 1)]
     return [("shop", *link, pick.randint(1, 9)) for link in sorted(shop, key=repr)] + small
 
@@ -50,12 +52,16 @@ def solved_ranks(links):
 @both_ways
 def test_page_rank_is_the_fixed_point(spark, links, task_limit):
     ranks = graphs.page_rank(spark.createDataFrame(links, GRAPH), tolerance=1e-4, task_limit=task_limit)
-    assert {(app, url): score for app, url, score in ranks.collect()} == pytest.approx(dict(solved_ranks(links)), abs=1e-4)
+    assert {
+        (app, url): score for app, url, score in ranks.collect()
+    } == pytest.approx(dict(solved_ranks(links)), abs=1e-4)
 
 
 def test_page_rank_of_the_tables_ignores_reloads(spark, data_dir):
     graph = rows_of(navigation.navigation_graph(read_table(spark, data_dir, "tracked_events")))
-    expected = solved_ranks([(app, url, None if to_url == url else to_url, weight) for app, url, to_url, weight in graph])
+    expected = solved_ranks(
+        [(app, url, None if to_url == url else to_url, weight) for app, url, to_url, weight in graph]
+    )
     ranks = {(app, url): score for app, url, score in queries.page_rank(spark, data_dir).collect()}
     assert ranks == pytest.approx(dict(expected), abs=1e-9)
 
@@ -83,7 +89,9 @@ def test_hitting_chances_equal_an_absorbing_chain(spark, links, task_limit):
         is_goal = np.array([page == "goal" for page in pages])
         walk = np.where(is_goal[:, None], np.eye(len(pages)), weights / totals[:, None])
         expected += [(app, page, float(p)) for page, p in zip(pages, np.linalg.matrix_power(walk, 4) @ is_goal)]
-    assert_same_rows(rows_of(graphs.hitting_chances(spark.createDataFrame(links, GRAPH), "goal", 4, task_limit)), expected)
+    assert_same_rows(
+        rows_of(graphs.hitting_chances(spark.createDataFrame(links, GRAPH), "goal", 4, task_limit)), expected
+    )
 
 
 def test_components_of_long_chains_and_a_hub_spread_over_tasks(spark, session_settings):

@@ -40,10 +40,19 @@ def minutes(counts):
         ("job_access_log_index", ingest.index_access_logs, "access_lines", MessageFolder, "access", ACCESS_DOCUMENT),
         ("job_event_index", ingest.index_events, "event_messages", IndexStore, "events", EVENT_DOCUMENT),
         ("job_log_to_events", ingest.publish_events, "access_lines", MessageFolder, "events", EVENT),
-        ("job_parsed_log_to_events", ingest.index_logged_events, "parsed_log_messages", MessageFolder, "event", LOGGED_EVENT_DOCUMENT),
+        (
+            "job_parsed_log_to_events",
+            ingest.index_logged_events,
+            "parsed_log_messages",
+            MessageFolder,
+            "event",
+            LOGGED_EVENT_DOCUMENT,
+        ),
     ],
 )
-def test_stops_and_crashes_lose_and_repeat_nothing(spark, tmp_path, checkpoint, awkward_dir, name, job, table, sink_type, prefix, schema):
+def test_stops_and_crashes_lose_and_repeat_nothing(
+    spark, tmp_path, checkpoint, awkward_dir, name, job, table, sink_type, prefix, schema
+):
     sink = sink_type(spark, str(tmp_path / "output"))
     for stream in Inbox(spark, tmp_path, table).replay(awkward_dir, 3):
         job(stream, sink, checkpoint).awaitTermination()
@@ -66,7 +75,9 @@ def test_published_events_have_exactly_six_fields_with_explicit_nulls(spark, tmp
     logs = [LINE.replace("evt=pv", "evt=pv&app="), LINE.replace("evt=pv", "evt=%")]
     stream = Inbox(spark, tmp_path, "access_lines").deliver(message(log=log) for log in logs)
     ingest.publish_events(stream, sink, checkpoint).awaitTermination()
-    assert stored_json(sink, "events") == [{"evt": "pv", "app": "", "uid": None, "ts": None, "url": None, "action": None}]
+    assert stored_json(sink, "events") == [
+        {"evt": "pv", "app": "", "uid": None, "ts": None, "url": None, "action": None}
+    ]
     assert rows_of(sink.quarantined("events"), "reason") == [("bad_escape",)]
 
 

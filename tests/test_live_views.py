@@ -5,7 +5,7 @@ import pytest
 from hitloom.functions.clock import DAY, HOUR, MINUTE, SECOND
 from hitloom.operators.parsing import parse_event_messages
 from hitloom.specification import statements
-from hitloom.streaming import dashboards, visitors
+from hitloom.streaming import dashboards, engagement, visitors
 from tests.compare import assert_matches_sql, rows_of
 from tests.samples import LINE, NOON, Inbox, event, forget_last_commit, message
 
@@ -16,7 +16,7 @@ VIEWS = {
     "stream_error_alerts": (dashboards.ErrorAlerts, "access_lines"),
     "stream_event_dedup": (visitors.UniqueEvents, "tracked_events"),
     "stream_sessions": (visitors.EndedSessions, "tracked_events"),
-    "stream_view_click_through": (visitors.EngagedViews, "tracked_events"),
+    "stream_view_click_through": (engagement.EngagedViews, "tracked_events"),
     "stream_visitor_profiles": (visitors.VisitorProfiles, "tracked_events"),
 }
 
@@ -64,7 +64,7 @@ def test_a_delayed_event_joins_two_sessions_and_publishing_waits_three_hours(spa
 
 
 def test_views_and_clicks_match_in_either_order_and_are_then_forgotten(spark, tmp_path):
-    run = Run(spark, tmp_path, visitors.EngagedViews)
+    run = Run(spark, tmp_path, engagement.EngagedViews)
     early, too_early, delayed = event(SECOND), event(SECOND - 1), event(9 * MINUTE, arrival=HOUR)
     assert run.deliver(early, too_early, event(10 * MINUTE, "cli")).isEmpty()
     run.deliver(event(MINUTE + SECOND, "cli", arrival=HOUR), delayed)

@@ -46,7 +46,9 @@ def test_empty_tables_give_no_rows(spark, empty_dir, model):
 
 
 def test_area_under_the_curve_counts_ties_as_half(spark):
-    scored = spark.createDataFrame([(0.9, True), (0.5, True), (0.5, False), (0.1, False)], "score double, label boolean")
+    scored = spark.createDataFrame(
+        [(0.9, True), (0.5, True), (0.5, False), (0.1, False)], "score double, label boolean"
+    )
     assert rows_of(scoring.ranking_quality(scored, "score", "label")) == [(2, 2, 0.875)]
 
 
@@ -186,7 +188,9 @@ def test_what_is_unusual_depends_on_the_time_of_day(spark):
         surprises = {3 * 1440 + 100: 0, 4 * 1440 + 900: 30}
         return surprises.get(minute, 30 if minute % 1440 < 720 else 1)
 
-    plan = spark.createDataFrame([(NOON + minute * MINUTE, requests(minute)) for minute in range(7 * 1440)], "time_local bigint, requests int")
+    plan = spark.createDataFrame(
+        [(NOON + minute * MINUTE, requests(minute)) for minute in range(7 * 1440)], "time_local bigint, requests int"
+    )
     records = plan.select("time_local", F.explode(F.array_repeat(F.lit("GET /"), "requests")).alias("request"))
     scored = anomalies.score_minutes(records.withColumns({"status": F.lit("200"), "body_bytes_sent": F.lit("-")}))
     unusual = scored.where("is_unusual").select(F.col("minute_start").cast("string"), "requests", "leading_signal")

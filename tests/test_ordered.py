@@ -23,7 +23,10 @@ def rows(spark):
     """A third of the rows share one key and one instant, and another third come in a short burst."""
     pick = random.Random(0)
     times = [lambda: 5_000, lambda: pick.randrange(9_000, 9_200), lambda: pick.randrange(-(10**6), 10**6)]
-    data = [("hot" if n % 3 < 2 else pick.choice(["hot", "a", None]), times[n % 3](), n, pick.randrange(99)) for n in range(30_000)]
+    data = [
+        ("hot" if n % 3 < 2 else pick.choice(["hot", "a", None]), times[n % 3](), n, pick.randrange(99))
+        for n in range(30_000)
+    ]
     return spark.createDataFrame(data, "key string, time bigint, id bigint, value bigint")
 
 
@@ -42,7 +45,9 @@ def test_neighbours_equal_lag_and_lead(rows):
 @pytest.mark.parametrize("aggregate", [F.sum, F.max])
 def test_preceding_equals_a_running_window(rows, aggregate):
     value = F.when(F.col("value") > 90, F.col("id"))
-    running = ordered.with_preceding(ordered.with_balanced_slices(rows, *ORDER), "so_far", aggregate, value, ["key"], ORDER)
+    running = ordered.with_preceding(
+        ordered.with_balanced_slices(rows, *ORDER), "so_far", aggregate, value, ["key"], ORDER
+    )
     expected = rows.select("id", aggregate(value).over(whole_key().rowsBetween(Window.unboundedPreceding, -1)))
     assert rows_of(running, "id", "so_far") == rows_of(expected)
 
@@ -62,6 +67,8 @@ def test_lookup_lets_spark_split_a_hot_key(spark, session_settings):
         }
     )
     skewed = spark.range(0, 100_000, 1, 8).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")))
-    joined = lookup(skewed, skewed.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max(F.col("id") + F.col("count")))
+    joined = lookup(
+        skewed, skewed.groupBy("key").count(), ["key"]
+    ).groupBy("key").agg(F.max(F.col("id") + F.col("count")))
     assert dict(joined.collect())[None] == 99_999 + 90_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

@@ -3,6 +3,7 @@
 import json
 import re
 from datetime import datetime
+from functools import partial
 from urllib.parse import unquote_plus
 
 import pytest
@@ -74,6 +75,18 @@ def test_line_variants(spark):
     assert parse_lines(spark, cases, *LOG_FIELDS) == list(cases.values())
 
 
+def test_a_lenient_reading_accepts_common_variations_but_no_junk(spark):
+    cases = {
+        LINE: FIELDS,
+        LINE.replace('0 "-"', '- ""'): (*FIELDS[:5], "-", "", *FIELDS[7:]),
+        LINE.replace('"192.0.2.1"', '"192.0.2.1, 192.0.2.2"'): (*FIELDS[:8], "192.0.2.1, 192.0.2.2"),
+        LINE.removesuffix(' "192.0.2.1"'): (*FIELDS[:8], ""),
+        LINE[:70]: PLACEHOLDER,
+    }
+    lenient = partial(parsing.parse_lines, lenient=True)
+    assert parse(spark, lenient, "access_lines", "log", cases, *LOG_FIELDS) == list(cases.values())
+
+
 def test_null_lines_and_unreal_times_are_rejected(spark):
     times = ["31/Feb/2021", "5/Mar/2021", "25/March/2021", "25/Mar/+999999999"]
     lines = [None, LINE.replace("+0800", "local"), *[LINE.replace("25/Mar/2021", time) for time in times]]
@@ -122,7 +135,12 @@ def test_query_variants(spark):
         "GET /c?url=a=b&app==x": {"url": "a", "app": ""},
         "GET /c?url=a%3Fx%3D1%26evt%3Dpv": {"url": "a?x", "evt": "pv"},
         "GET /c?evt=pv&url=a?app=z": {"app": "z"},
-        "GET /c?action=a+b&url=%252F&app=%E4%B8%AD&uid=%E9": {"action": "a b", "url": "%2F", "app": "中", "uid": "\ufffd"},
+        "GET /c?action=a+b&url=%252F&app=%E4%B8%AD&uid=%E9": {
+            "action": "a b",
+            "url": "%2F",
+            "app": "中",
+            "uid": "\ufffd",
+        },
         "GET /c?EVT=pv&&=x&uid=1&": {"uid": "1"},
     }
     assert parse_requests(spark, cases) == [(None, *map(found.get, EVENT_FIELDS)) for found in cases.values()]

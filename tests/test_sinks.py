@@ -83,8 +83,13 @@ def test_upserts_merge_by_key_and_leave_other_partitions_alone(table, counts, ma
 
 def test_requests_stay_within_both_limits(spark):
     sizes = [3] * 12 + [100, 100, 900, 3]
-    rows = [("logs", str(n) if n else None, json.dumps({"x": "中" * size}, ensure_ascii=False)) for n, size in enumerate(sizes)]
-    requests = bulk_requests(spark.createDataFrame(rows, MESSAGES).coalesce(2), max_documents=5, max_bytes=700).collect()
+    rows = [
+        ("logs", str(n) if n else None, json.dumps({"x": "中" * size}, ensure_ascii=False))
+        for n, size in enumerate(sizes)
+    ]
+    requests = bulk_requests(
+        spark.createDataFrame(rows, MESSAGES).coalesce(2), max_documents=5, max_bytes=700
+    ).collect()
     assert len({request.request_id for request in requests}) == len(requests)
     for _, body in requests:
         assert body.count("\n") == 2 or (body.count("\n") <= 10 and len(body.encode()) <= 700)
