@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 from tests.samples import AwkwardTables, write_tables
 
+# Tests run thousands of tiny jobs, which never repay a large heap or the optimising compiler.
+_SHORT_RUN_JVM = "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -18,9 +21,8 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
-        .config(
-            "spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        )
+        .config("spark.driver.extraJavaOptions", _SHORT_RUN_JVM)
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -63,17 +65,26 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture
 def session_settings(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
-    """A function that gives unset session settings a value until the test ends."""
-    changed = []
+    """A function that changes session settings until the test ends."""
+    before = {}
 
     def apply(settings: dict) -> None:
         for name, value in settings.items():
-            changed.append(name)
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield apply
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def few_state_stores(session_settings: Callable[[dict], None]) -> None:
+    """For tests that restart streams many times, each of which opens one store per shuffle partition."""
+    session_settings({"spark.sql.shuffle.partitions": 2})
 
 
 @pytest.fixture

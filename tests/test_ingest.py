@@ -18,6 +18,8 @@ from hitloom.streaming.page_views import LateViews, ShardAlignedCounts
 from tests.compare import assert_matches_sql, ordered, rows_of
 from tests.samples import LINE, NOON, Inbox, as_payload, event, forget_last_commit, message
 
+pytestmark = pytest.mark.usefixtures("few_state_stores")
+
 
 @pytest.fixture
 def sink(spark, tmp_path):

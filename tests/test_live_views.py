@@ -9,6 +9,8 @@ from hitloom.streaming import dashboards, engagement, visitors
 from tests.compare import assert_matches_sql, rows_of
 from tests.samples import LINE, NOON, Inbox, event, forget_last_commit, message
 
+pytestmark = pytest.mark.usefixtures("few_state_stores")
+
 VIEWS = {
     "stream_clicks_per_minute": (dashboards.ClickCounts, "event_messages"),
     "stream_sliding_visitors": (dashboards.RecentVisitors, "tracked_events"),

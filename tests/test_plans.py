@@ -1,6 +1,7 @@
 """The shape of physical plans: what is read, what is parsed how often, and what is shuffled."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -51,11 +52,11 @@ def test_rankings_are_cut_before_their_shuffle(plan_of, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query))
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_or_calls_python_per_row(plan_of, name):
-    plan = plan_of(REPORTS[name])
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-    assert "InPandas" not in plan or name in GRAPH_REPORTS
+def test_no_report_pairs_all_rows_or_calls_python_per_row(plan_of):
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        plans = dict(zip(REPORTS, pool.map(plan_of, REPORTS.values())))
+    assert [name for name, plan in plans.items() if re.search("CartesianProduct|NestedLoop|EvalPython", plan)] == []
+    assert {name for name, plan in plans.items() if "InPandas" in plan} <= GRAPH_REPORTS
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -1,5 +1,6 @@
 """Every query that has a SQL statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -7,14 +8,29 @@ import pytest
 from hitloom.specification import statements
 from tests.compare import assert_matches_sql
 
-STATED = [
-    pytest.param(getattr(import_module(f"{package}.queries"), name), statement, id=name)
+STATED = {
+    name: (getattr(import_module(f"{package}.queries"), name), statement)
     for package in ("hitloom.jobs", "hitloom.plans", "hitloom.streaming")
     for name, statement in statements(package).items()
-]
+}
 
 
-@pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir", "empty_dir"], indirect=True)
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_query_matches_its_statement(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir).drop("request_id"), statement, data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, running a few at a time because none can keep all cores busy."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(name, tables):
+        query, statement = STATED[name]
+        assert_matches_sql(query(spark, folders[tables]).drop("request_id"), statement, folders[tables])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
