@@ -8,12 +8,14 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from hitloom.functions.clock import MINUTE, SITE_ZONE, Zone, floor_to, is_millis
+from hitloom.functions.text import empty_to_null
 from hitloom.operators import documents
 from hitloom.operators.documents import message, route
 from hitloom.operators.events import minute_counts, timed_events
-from hitloom.schemas import EVENT_DOCUMENT, EVENT_FIELDS, LOG_FIELDS, PAGE_VIEW_DOCUMENT
+from hitloom.schemas import EVENT_DOCUMENT, EVENT_FIELDS, LOG_FIELDS, PAGE_VIEW_DOCUMENT, record
 from hitloom.sinks.indices import IndexStore
 from hitloom.sinks.keyed import KeyedTable
 from hitloom.sinks.versioned import Batch, Manifest, VersionedTable, partition_of, partitions_in
@@ -99,10 +101,22 @@ def update_event_indices(
     grown = partitions_in(unseen(known), "target") if known else []
     replaced = stored.folders_of(grown)
     rewritten = store.stage(store.table.read(replaced).unionByName(unseen(grown))) if grown else []
-    store.table.commit(arrived.folders_of(created) + rewritten, replaced)
+    store.table.commit(arrived.folders_of(created) + rewritten, replaced, scratch=arrived.folders)
     return sorted([*created, *grown])
 
 
+def update_report(store: IndexStore, before: Collection[str], prefix: str = documents.EVENTS_PREFIX) -> DataFrame:
+    """Each event index's stored documents and visitors, against the folders that it had ``before``."""
+    rebuilt = {partition_of(folder) for folder in set(store.folders(prefix)).difference(before)}
+    after = (
+        store.documents(prefix, EVENT_DOCUMENT)
+        .groupBy("index_name")
+        .agg(F.count("*").alias("documents_after"), F.count_distinct(empty_to_null("uid")).alias("visitors"))
+        .withColumn("rebuilt", F.col("index_name").isin(rebuilt))
+    )
+    return _with_documents_before(after, store, before)
+
+
 def load_access_records(
     records: DataFrame, store: IndexStore, prefix: str = documents.ACCESS_LOG_PREFIX, zone: Zone = SITE_ZONE
 ) -> None:
@@ -132,6 +146,29 @@ def compact_indices(store: IndexStore, prefix: str = documents.ACCESS_LOG_PREFIX
     store.table.commit(staged, folders, progress={"compact": sorted(compact.difference(folders)) + staged})
 
 
+def compaction_report(
+    store: IndexStore, before: Collection[str], prefix: str = documents.ACCESS_LOG_PREFIX
+) -> DataFrame:
+    """Each index's stored documents, span of ids and files, against the folders that it had ``before``."""
+    after = (
+        store.documents(prefix, record("msg_id", msg_id=LongType()))
+        .withColumn("file", F.input_file_name())
+        .groupBy("index_name")
+        .agg(
+            F.count("*").alias("documents_after"),
+            F.min("msg_id").alias("min_msg_id"),
+            F.max("msg_id").alias("max_msg_id"),
+            F.count_distinct("file").alias("files_after"),
+        )
+    )
+    return _with_documents_before(after, store, before)
+
+
+def _with_documents_before(after: DataFrame, store: IndexStore, before: Collection[str]) -> DataFrame:
+    counts = store.table.read(before).groupBy("target").count().toDF("index_name", "documents_before")
+    return counts.join(after, "index_name", "right").fillna({"documents_before": 0})
+
+
 def _with_ids(stored: DataFrame) -> DataFrame:
     """Add each stored document's ``msg_id`` as ``doc_id``. Without one, copies look like separate hits."""
     missing = F.raise_error(F.concat(F.lit("a document has no msg_id in index "), "target"))

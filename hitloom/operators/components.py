@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     state = IterationState(edges.sparkSession, "components")
     while True:
-        edges = state.advance(edges.hint("rebalance", "node").mapInPandas(graph_kernels.contract, edges.schema))
+        edges = state.advance(edges.hint("rebalance", "node").mapInPandas(graph_kernels.collapse, edges.schema))
         if _only_stars(edges):
             return edges.withColumnRenamed("other", "root")
         edges = _small_star(_large_star(edges))

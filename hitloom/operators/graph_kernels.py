@@ -43,7 +43,7 @@ def hitting_chances(graph: pd.DataFrame, goal: str, max_moves: int) -> pd.DataFr
     return pd.DataFrame({"app": graph["app"].iloc[0], "url": urls, "chance": chances})
 
 
-def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace edges by one from each node to the smallest node that a bounded lot of them connects it with."""
     while lot := list(islice(batches, _BATCHES_PER_LOT)):
         edges = pd.concat(lot)

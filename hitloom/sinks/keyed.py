@@ -34,7 +34,7 @@ class KeyedTable:
         if overflow:
             merged = self._stage(self.merge(self.table.read(replaced + overflow)))
             staged = sorted(set(staged) - set(overflow)) + merged
-        self.table.commit(staged, replaced, batch)
+        self.table.commit(staged, replaced, batch, scratch=overflow)
 
     def read(self) -> DataFrame:
         """The current row of every key."""

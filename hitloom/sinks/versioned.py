@@ -9,6 +9,7 @@ small manifest that lists the live folders has been published::
 """
 
 import json
+import threading
 from collections import defaultdict, deque
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
@@ -83,7 +84,7 @@ class VersionedTable:
         self.partition_by = partition_by
         self.file_format = file_format
         self._folder = Folder(spark, path)
-        self._staged: set[str] = set()
+        self._committing = threading.Lock()
         self._retired: deque[set[str]] = deque()
 
     def manifest(self) -> Manifest:
@@ -112,7 +113,6 @@ class VersionedTable:
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return their folders."""
         name = self._folder.new_name("write=")
-        self._staged.add(name)
         writer = rows.select(*self.schema.names).write.format(self.file_format)
         writer.partitionBy(self.partition_by).save(f"{self.path}/{name}")
         return [f"{name}/{child}" for child in self._folder.names(name) if child.startswith(f"{self.partition_by}=")]
@@ -123,21 +123,27 @@ class VersionedTable:
         removed: Collection[str] = (),
         batch: Batch | None = None,
         progress: dict[str, Any] | None = None,
+        scratch: Collection[str] = (),
     ) -> None:
-        """Swap staged folders in and others out in one step, keeping what others added meanwhile."""
+        """Swap staged folders in and others out in one step, keeping what others added meanwhile.
+
+        ``scratch`` names folders that were staged only as input for this change.
+        """
         gone = set(removed)
-        while not (current := self.manifest()).includes(batch):
-            if not gone.issubset(current.folders):
-                raise ConflictError(f"{self.path} changed while it was being rewritten")
-            updated = Manifest(
-                version=current.version + 1,
-                folders=[folder for folder in current.folders if folder not in gone] + sorted(added),
-                applied=current.applied | (dict([batch]) if batch else {}),
-                progress=current.progress | (progress or {}),
-            )
-            if self._folder.publish(_manifest_name(updated), json.dumps(asdict(updated))):
-                self._retire(current, updated)
-                return
+        with self._committing:
+            while not (current := self.manifest()).includes(batch):
+                if not gone.issubset(current.folders):
+                    raise ConflictError(f"{self.path} changed while it was being rewritten")
+                updated = Manifest(
+                    version=current.version + 1,
+                    folders=[folder for folder in current.folders if folder not in gone] + sorted(added),
+                    applied=current.applied | (dict([batch]) if batch else {}),
+                    progress=current.progress | (progress or {}),
+                )
+                if self._folder.publish(_manifest_name(updated), json.dumps(asdict(updated))):
+                    unused = _writes([*removed, *scratch]) - _writes(updated.folders)
+                    self._retire(unused | {_manifest_name(current)})
+                    return
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
@@ -156,24 +162,22 @@ class VersionedTable:
 
         return on_batch
 
-    def _retire(self, previous: Manifest, current: Manifest) -> None:
-        """Free what this object wrote earlier and nothing has needed for ``GRACE_COMMITS`` commits."""
-        unused = (_writes(previous) | self._staged) - _writes(current)
-        self._retired.append(unused | {_manifest_name(previous)})
-        self._staged.clear()
-        if len(self._retired) > GRACE_COMMITS:
-            for name in self._retired.popleft() - _writes(current):
-                self._folder.discard(name)
-
     def unreferenced(self) -> list[str]:
         """Paths of writes without a live folder, for retention tooling. One under way is among them."""
         writes = {name for name in self._folder.names(".") if name.startswith("write=")}
-        return [f"{self.path}/{name}" for name in sorted(writes - _writes(self.manifest()))]
+        return [f"{self.path}/{name}" for name in sorted(writes - _writes(self.manifest().folders))]
+
+    def _retire(self, names: set[str]) -> None:
+        """Free those of the names that this object wrote, ``GRACE_COMMITS`` commits from now."""
+        self._retired.append(names)
+        if len(self._retired) > GRACE_COMMITS:
+            for name in self._retired.popleft():
+                self._folder.discard(name)
 
 
 def _manifest_name(manifest: Manifest) -> str:
     return f"{_MANIFESTS}/{manifest.version:012d}.json"
 
 
-def _writes(manifest: Manifest) -> set[str]:
-    return {folder.partition("/")[0] for folder in manifest.folders}
+def _writes(folders: Collection[str]) -> set[str]:
+    return {folder.partition("/")[0] for folder in folders}

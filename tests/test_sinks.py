@@ -69,6 +69,14 @@ def test_only_own_replaced_writes_are_freed(spark, table, counts, monkeypatch):
     assert [Path(table.path, folder).exists() for folder in folders] == [True, False, True, True]
 
 
+def test_a_slow_rewrite_is_not_freed_by_commits_that_overtake_it(table, counts, monkeypatch):
+    monkeypatch.setattr(versioned, "GRACE_COMMITS", 0)
+    slow = table.stage(counts(("slow", 1, "p")))
+    table.append(counts(("fast", 1, "p")))
+    table.commit(slow)
+    assert rows_of(table.read(), "key") == [("fast",), ("slow",)]
+
+
 @pytest.mark.parametrize("max_layers", [1, 3])
 def test_upserts_merge_by_key_and_leave_other_partitions_alone(table, counts, max_layers):
     keyed = KeyedTable(table, add_totals, max_layers)
