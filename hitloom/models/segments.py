@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hitloom.functions.clock import SITE_ZONE, Zone, arrival_millis
 from hitloom.functions.text import non_empty
 from hitloom.operators.events import is_click, is_view
-from hitloom.workspace import materialize, persisted
+from hitloom.workspace import materialize
 
 _MEASURES = ("views", "click_count", "distinct_urls", "active_days")
 
@@ -39,7 +39,7 @@ def segment_visitors(events: DataFrame, segments: int = 4, seed: int = 0) -> Dat
     """
     usage = materialize(visitor_usage(events), "usage")
     point = [F.log1p(name) for name in _MEASURES]
-    weighted = usage.groupBy(*_MEASURES).count().sortWithinPartitions(*_MEASURES)
+    weighted = materialize(usage.groupBy(*_MEASURES).count().sortWithinPartitions(*_MEASURES), "usage-points")
     centres = _centres(weighted.select(array_to_vector(F.array(*point)).alias("features"), "count"), segments, seed)
     distances = F.array(
         *[sum((value - float(middle)) ** 2 for value, middle in zip(point, centre)) for centre in centres]
@@ -47,11 +47,10 @@ def segment_visitors(events: DataFrame, segments: int = 4, seed: int = 0) -> Dat
     return usage.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
-def _centres(weighted_points: DataFrame, segments: int, seed: int) -> list[np.ndarray]:
+def _centres(points: DataFrame, segments: int, seed: int) -> list[np.ndarray]:
     """The cluster centres, lightest first. With too few points to cluster, each is its own."""
-    with persisted(weighted_points) as points:
-        centres = [row.features.toArray() for row in points.take(segments + 1)]
-        if len(centres) > segments:
-            clustering = KMeans(k=segments, weightCol="count", initMode="random", seed=seed, maxIter=50, tol=1e-2)
-            centres = clustering.fit(points).clusterCenters()
+    centres = [row.features.toArray() for row in points.take(segments + 1)]
+    if len(centres) > segments:
+        clustering = KMeans(k=segments, weightCol="count", initMode="random", seed=seed, maxIter=50, tol=1e-2)
+        centres = clustering.fit(points).clusterCenters()
     return sorted(centres, key=sum)
