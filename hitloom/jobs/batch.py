@@ -65,8 +65,9 @@ def backfill_page_views(
 ) -> None:
     """Replace the page-view index of every day on which the raw lines have a view.
 
-    Faulty lines go to one quarantine index per day of arrival, which a rerun replaces as well. The
-    lines are parsed once: only views and faults are kept for the two outputs.
+    Faulty lines go to one quarantine index per day of arrival, which a rerun replaces as well;
+    equal ones without a ``msg_id`` are reported once. The lines are parsed once, and only the counts
+    and the faults are cached for the two outputs.
     """
     events = parsing.parse_requests(parsing.parse_lines(lines))
     is_faulty = F.col("fault").isNotNull()
