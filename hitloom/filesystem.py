@@ -15,6 +15,11 @@ class Folder:
         self._system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._own: set[str] = set()
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._system.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """What a subfolder holds; nothing if it doesn't exist."""
         path = self._path(folder)

@@ -11,14 +11,14 @@ Otherwise ``with_balanced_slices`` finds the cuts from the data.
 
 import math
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitloom.functions.clock import floor_to
-from hitloom.workspace import materialize
+from hitloom.workspace import materialize, shuffle_partitions
 
 _SLICES_PER_CORE = 16
 _MAX_SLICES = 10_000
@@ -49,8 +49,7 @@ def with_balanced_slices(rows: DataFrame, position: str, tiebreak: str) -> DataF
 
 
 def _slice_count(spark: SparkSession) -> int:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(partitions, spark.sparkContext.defaultParallelism * _SLICES_PER_CORE), _MAX_SLICES)
+    return min(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism * _SLICES_PER_CORE), _MAX_SLICES)
 
 
 def _with_bucket(rows: DataFrame, name: str, source: str, cuts: Sequence[float]) -> DataFrame:
@@ -110,16 +109,24 @@ def with_preceding(
     )
 
 
-def with_row_number(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows of each key from 1, in any ``order``. This one makes its own slices.
+def with_sums_before(
+    rows: DataFrame, sums: Mapping[str, Column], keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add, by name, sums over all earlier rows of the key in any ``order``. This one makes its own slices.
 
     A distributed sort gives the rows rising ids. They are stored at once, so that a recomputed task
-    can't hand out different ones, and then serve as the order to slice.
+    can't hand out different ones, and then serve as the order to slice. The sort reads ``rows`` twice.
     """
     placed = materialize(rows.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id()), "sorted")
     sliced = placed.withColumn("slice", F.shiftright("_place", 20))
-    counted = with_preceding(sliced, name, F.sum, F.lit(1), keys, ["_place"])
-    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1).drop("_place", "slice")
+    for name, value in sums.items():
+        sliced = with_preceding(sliced, name, F.sum, value, keys, ["_place"]).fillna({name: 0})
+    return sliced.drop("_place", "slice")
+
+
+def with_row_number(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows of each key from 1, in any ``order``."""
+    return with_sums_before(rows, {name: F.lit(1)}, keys, order).withColumn(name, F.col(name) + 1)
 
 
 def with_lookback_slices(rows: DataFrame, time: str, lookback: int, slice_width: int) -> DataFrame:
