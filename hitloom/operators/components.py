@@ -9,12 +9,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.operators import graph_kernels
+from hitloom.operators import union_find
 from hitloom.operators.joins import lookup
 from hitloom.workspace import IterationState
 
 # Tasks carry that small module with them, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(graph_kernels)
+cloudpickle.register_pickle_by_value(union_find)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     state = IterationState(edges.sparkSession, "components")
     while True:
-        edges = state.advance(edges.hint("rebalance", "node").mapInPandas(graph_kernels.collapse, edges.schema))
+        edges = state.advance(edges.hint("rebalance", "node").mapInPandas(union_find.collapse, edges.schema))
         if _only_stars(edges):
             return edges.withColumnRenamed("other", "root")
         edges = _small_star(_large_star(edges))

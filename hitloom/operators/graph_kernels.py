@@ -1,14 +1,8 @@
 """What a single task does with a piece of a graph whose size has been checked."""
 
-from collections.abc import Iterator
-from itertools import islice
-
 import numpy as np
 import pandas as pd
 
-# A million edges, at Spark's default batch size.
-_BATCHES_PER_LOT = 100
-
 
 def page_rank(graph: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
     """Power iteration on one app's graph."""
@@ -43,20 +37,6 @@ def hitting_chances(graph: pd.DataFrame, goal: str, max_moves: int) -> pd.DataFr
     return pd.DataFrame({"app": graph["app"].iloc[0], "url": urls, "chance": chances})
 
 
-def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace edges by one from each node to the smallest node that a bounded lot of them connects it with."""
-    while lot := list(islice(batches, _BATCHES_PER_LOT)):
-        edges = pd.concat(lot)
-        names, codes = np.unique(np.concatenate([edges["node"], edges["other"]]), return_inverse=True)
-        left, right = np.split(codes, 2)
-        root = np.arange(len(names))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pd.DataFrame({"node": names, "other": names[root]})[root != np.arange(len(names))]
-
-
 def _indexed(graph: pd.DataFrame) -> tuple[pd.Index, np.ndarray, np.ndarray, np.ndarray]:
     urls = pd.Index(sorted(set(graph["url"])))
     links = graph[graph["to_url"].notna()]
