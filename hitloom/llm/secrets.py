@@ -122,7 +122,7 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
     def slide(symbols: Column) -> Column:
         def step(state: Column, at: Column) -> Column:
             counts, entering, leaving = state["counts"], symbols[at], F.get(symbols, at - window)
-            lost = F.coalesce(gains[counts[leaving] - 1], F.lit(0.0))
+            lost = F.when(at >= window, gains[counts[leaving] - 1]).otherwise(0.0)
             mass = state["mass"] - lost + gains[counts[entering] - leaving.eqNullSafe(entering).cast("int")]
             return _named(
                 counts=F.transform(
