@@ -23,6 +23,12 @@ from hitloom.llm.corpus import bounded_sample, text_hash, texts
 from hitloom.workspace import materialize
 
 _FEATURES = "doc_id long, text_hash long, terms array<long>, values array<double>"
+_STEPS = 600
+_FIRST_RATE = 0.1
+_WEIGHT_DECAY = 1e-6
+# Among n terms, chance alone gives about one a log likelihood ratio of log(n). The bar is this share
+# of that, as training can still discard a term but can't bring one back.
+_EVIDENCE_BAR = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -47,10 +53,9 @@ class ToxicityModel:
             raise ValueError("prior must lie between 0 and 1")
         toxic, unlabelled = texts(toxic), texts(unlabelled)
         prior = min(max(prior, 1e-9), 1 - 1e-9)
-        n_toxic, n_unlabelled = toxic.count(), unlabelled.count()
-        if not n_toxic or not n_unlabelled:
+        if toxic.isEmpty() or unlabelled.isEmpty():
             return cls(np.zeros(0, np.int64), np.zeros(0), math.log(prior / (1 - prior)))
-        terms = _telling_terms(toxic, unlabelled, n_toxic / (n_toxic + n_unlabelled), max_terms)
+        terms = _telling_terms(toxic, unlabelled, max_terms)
         positives, mixture = (_Examples.sample(rows, terms, max_examples) for rows in (toxic, unlabelled))
         parameters = _minimise_risk(positives, mixture, prior, len(terms))
         return cls(terms, parameters[:-1], float(parameters[-1]))
@@ -83,50 +88,47 @@ class _Examples(NamedTuple):
         rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["terms"]).to_numpy())
         return cls(len(table), rows, *(pc.list_flatten(table[name]).to_numpy() for name in ("terms", "values")))
 
-    def loss(self, parameters: np.ndarray, label: int) -> tuple[float, np.ndarray]:
-        """The mean logistic loss if all had the label 1 or -1, and its gradient. The bias is the last parameter."""
-        margins = label * (np.bincount(self.rows, parameters[self.terms] * self.values, self.size) + parameters[-1])
-        losses = np.logaddexp(0, -margins)
-        slopes = label * np.expm1(-losses) / self.size
+    def mean_score(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean score, which is the sigmoid loss if all were clean, and its gradient. The bias comes last."""
+        margins = np.bincount(self.rows, parameters[self.terms] * self.values, self.size) + parameters[-1]
+        scores = 0.5 + 0.5 * np.tanh(margins / 2)
+        slopes = scores * (1 - scores) / self.size
         by_term = np.bincount(self.terms, slopes[self.rows] * self.values, len(parameters) - 1)
-        return losses.mean(), np.append(by_term, slopes.sum())
+        return scores.mean(), np.append(by_term, slopes.sum())
 
 
 def _minimise_risk(positives: _Examples, mixture: _Examples, prior: float, terms: int) -> np.ndarray:
     """Adam on the non-negative risk. Weights stay at or above zero, so no padding can hide a toxic term."""
-    steps, rate, decay = 400, 0.1, 1e-4
     parameters = np.append(np.zeros(terms), math.log(prior / (1 - prior)))
     mean, square = np.zeros(terms + 1), np.zeros(terms + 1)
-    for step in range(1, steps + 1):
-        mixture_risk, mixture_slope = mixture.loss(parameters, -1)
-        toxic_risk, toxic_slope = positives.loss(parameters, -1)
-        clean_risk, clean_slope = mixture_risk - prior * toxic_risk, mixture_slope - prior * toxic_slope
-        slope = prior * positives.loss(parameters, 1)[1] + clean_slope if clean_risk >= 0 else -clean_slope
-        slope[:-1] += decay * parameters[:-1]
+    for step in range(1, _STEPS + 1):
+        mixture_score, mixture_slope = mixture.mean_score(parameters)
+        toxic_score, toxic_slope = positives.mean_score(parameters)
+        clean_risk, clean_slope = mixture_score - prior * toxic_score, mixture_slope - prior * toxic_slope
+        slope = clean_slope - prior * toxic_slope if clean_risk >= 0 else -clean_slope
+        slope[:-1] += _WEIGHT_DECAY * parameters[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-12)
-        parameters -= rate * (1 - step / steps) * move
+        parameters -= _FIRST_RATE * (1 - step / _STEPS) * move
         parameters[:-1] = np.maximum(parameters[:-1], 0)
     return parameters
 
 
-def _telling_terms(toxic: DataFrame, unlabelled: DataFrame, toxic_share: float, max_terms: int) -> np.ndarray:
+def _telling_terms(toxic: DataFrame, unlabelled: DataFrame, max_terms: int) -> np.ndarray:
     """The terms that more toxic documents hold than chance explains, by the likelihood ratio of Dunning (1993)."""
 
     def counted(documents: DataFrame, name: str) -> DataFrame:
         return documents.mapInArrow(_count_documents, "term long, count long").withColumnRenamed("count", name)
 
-    both = counted(toxic, "toxic").unionByName(counted(unlabelled, "others"), allowMissingColumns=True)
-    counts = both.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("others").alias("others")).fillna(0)
     hits, others = F.col("toxic"), F.col("others")
+    both = counted(toxic, "toxic").unionByName(counted(unlabelled, "others"), allowMissingColumns=True).fillna(0)
+    counts = materialize(both.groupBy("term").agg(F.sum(hits).alias("toxic"), F.sum(others).alias("others")), "terms")
     total = hits + others
-    evidence = hits * F.log(hits / (total * toxic_share))
-    evidence += F.when(others > 0, others * F.log(others / (total * (1 - toxic_share)))).otherwise(0.0)
-    enriched = counts.where(hits > total * toxic_share).select("term", evidence.alias("evidence"))
-    enriched = materialize(enriched, "enriched-terms")
-    # Among n terms, chance alone gives about one a log likelihood ratio of log(n).
-    telling = enriched.where(F.col("evidence") >= math.log(max(enriched.count(), 1)))
-    return telling.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()["term"].to_numpy()
+    share, candidates = counts.agg(F.sum(hits) / F.sum(total), F.count_if(hits > 0)).fillna(0).first()
+    evidence = hits * F.log(F.try_divide(hits, total * share))
+    evidence += F.when(others > 0, others * F.log(F.try_divide(others, total * (1 - share)))).otherwise(0.0)
+    telling = counts.where((hits > total * share) & (evidence >= _EVIDENCE_BAR * math.log(max(candidates, 1))))
+    return telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy()
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
