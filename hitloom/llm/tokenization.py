@@ -22,9 +22,10 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 48
 _WORDS_PER_CALL = 512
-_PROBE_PARTS = ("the", "Éé", "中", "7", "'s", ".", "!?", " ", "  ", "\n", " ", "́")
+_PROBE_PARTS = ("the", "Éé", "中", "7", "'s", ".", "!?", " ", "  ", "\n", "\u00a0", "\u0301")
 
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_ENDS_WORD = np.array([byte in b' \n.,;:!?)"' for byte in range(256)])
 # The first bytes, in UTF-8, of the white space beyond ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _STARTS_NO_SPACE = np.array([byte > 0x20 and byte not in _SPACE_LEADS for byte in range(256)])
@@ -87,10 +88,9 @@ def _encode(
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cuts between texts, before the space that precedes a word, and between a letter and other ASCII."""
-    is_letter = _IS_LETTER[data]
+    """Cuts between texts, before the space that precedes a word, and between a letter and punctuation."""
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_cut[1:-1] = _IS_LETTER[data[:-1]] & _ENDS_WORD[data[1:]]
     is_cut[:-2] |= (data[:-1] == 0x20) & _STARTS_NO_SPACE[data[1:]]
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
