@@ -1,78 +1,116 @@
-"""Iterative algorithms on each app's navigation graph.
+"""Iterative algorithms on each app's navigation graph, by joins, for graphs of any size.
 
 A *graph* has rows of ``app``, ``url``, ``to_url`` and ``weight``. Every page occurs as a ``url``;
 a row whose ``to_url`` is null is no link and stands for the visits that end there.
 
-Most apps have a small graph, on which a Spark job per iteration is all overhead. So graphs are
-measured first: each of up to ``task_limit`` rows is solved in one task, and the larger ones by
-joins, with a table in the shared folder after every iteration.
+Links are partitioned and cached once, those of a hub page over several tasks, so a step shuffles
+only one value per page. Steps are chained, and every few end in a table in the shared folder.
 """
 
-from collections.abc import Callable
-from functools import partial
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
+from itertools import combinations_with_replacement, pairwise
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.operators import graph_kernels
-from hitloom.operators.joins import lookup
-from hitloom.workspace import IterationState, materialize
+from hitloom.operators.joins import lookup, mapped
+from hitloom.workspace import IterationState, materialize, persisted
 
-TASK_LIMIT = 500_000
+LINKS_PER_TASK = 1_000_000
 
 _PAGE = ("app", "url")
-
-# Tasks carry that small module with them, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(graph_kernels)
+_STEPS_PER_WRITE = 10
 
 
 def page_rank(
-    graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, task_limit: int = TASK_LIMIT
+    graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
-    """Every page's weighted PageRank ``score``; an app's scores sum to 1.
+    """Every page's weighted PageRank ``score``; an app's scores sum to 1 and are off by ``tolerance`` in all.
 
-    Random jumps and the score of dead ends spread evenly over the app's pages. Iteration ends when
-    no app's scores move by more than ``tolerance`` in total.
+    Random jumps and the score of dead ends spread evenly over the app's pages, which makes the scores
+    proportional to the solution of ``x = 1 + damping * inflow(x)``. After each chain of such steps, an
+    app continues from the blend of them that leaves the least to change (Sidi, *Vector extrapolation
+    methods with applications to PageRank*, 2008). Apps drop out as they converge.
     """
-    settings = {"damping": damping, "tolerance": tolerance}
-    in_task, by_joins = partial(graph_kernels.page_rank, **settings), partial(_page_rank_by_joins, **settings)
-    return _solve_by_size(graph, task_limit, in_task, by_joins, "score double")
-
-
-def depths(graph: DataFrame, root: str, task_limit: int = TASK_LIMIT) -> DataFrame:
-    """The fewest links, as ``depth``, from its app's page ``root`` to every page that can be reached."""
-    in_task, by_joins = partial(graph_kernels.depths, root=root), partial(_depths_by_joins, root=root)
-    return _solve_by_size(graph, task_limit, in_task, by_joins, "depth int")
-
-
-def hitting_chances(graph: DataFrame, goal: str, max_moves: int, task_limit: int = TASK_LIMIT) -> DataFrame:
+    pages, links = _numbered(graph)
+    # A loop without weight keeps every page in the result, and carries its earlier values along.
+    loops = pages.select("app", "page", F.col("page").alias("to_page"), F.lit(0.0).alias("share"))
+    steps = [F.col(f"x{step}") for step in range(_STEPS_PER_WRITE + 1)]
+    moves = [after - before for before, after in pairwise(steps)]
+    products = F.array(*(F.sum(left * right) for left, right in combinations_with_replacement(moves, 2)))
+    values, solved = pages.select("app", "page", F.lit(1.0).alias("x0")), []
+    changes, unblended = {}, set()
+    with _following(links.select(*loops.columns).union(loops), links_per_task) as follow:
+        while True:
+            chain = materialize(_rank_steps(values, follow, damping), "page-rank")
+            apps = chain.groupBy("app").agg(F.sum(steps[-1]), F.sum(F.abs(moves[-1])), products).collect()
+            totals, blends = {}, {}
+            for app, total, change, gram in apps:
+                # Plain steps are sure to shrink the change until only rounding is left; blends are not.
+                is_stuck = change > changes.get(app, math.inf) * damping ** (_STEPS_PER_WRITE / 2)
+                if 2 * change <= tolerance * (1 - damping) * total or (is_stuck and app in unblended):
+                    totals[app] = total
+                    continue
+                if is_stuck:
+                    unblended.add(app)
+                changes[app], blends[app] = change, _blend(gram, is_plain=app in unblended)
+            score = steps[-1] / mapped("app", totals, "map<string, double>")
+            solved.append(chain.where(F.col("app").isin(*totals)).select("page", score.alias("score")))
+            if not blends:
+                return pages.join(reduce(DataFrame.union, solved), "page").drop("page")
+            blend = mapped("app", blends, "map<string, array<double>>")
+            blended = sum(blend[place] * step for place, step in enumerate(steps[1:]))
+            values = chain.where(F.col("app").isin(*blends)).select("app", "page", blended.alias("x0"))
+
+
+def depths(graph: DataFrame, root: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """The fewest links, as ``depth``, from its app's page ``root`` to every page that can be reached.
+
+    Most pages can be entered from only one other, which fixes their depth. The search visits just the
+    rest, the junctions, and each of its steps stores only the junctions that it has brought nearer.
+    """
+    pages, links = _numbered(graph)
+    links = links.where(F.col("page") != F.col("to_page")).select("page", "to_page")
+    anchors = _anchors(pages, links, root)
+    junctions = anchors.where("offset = 0").select(F.col("page").alias("to_page"))
+    between = lookup(lookup(links, junctions, ["to_page"]), anchors, ["page"])
+    between = between.groupBy(F.col("anchor").alias("page"), "to_page").agg((F.min("offset") + 1).alias("length"))
+
+    reached = frontier = pages.where(F.col("url") == root).select("page", F.lit(0).alias("depth"))
+    with _following(materialize(between, "junction-links"), links_per_task) as follow:
+        while not frontier.isEmpty():
+            offer = (F.col("depth") + F.col("length")).alias("offer")
+            offers = follow(frontier).select(F.col("to_page").alias("page"), offer)
+            best = offers.unionByName(reached, allowMissingColumns=True).groupBy("page")
+            best = best.agg(F.min("offer").alias("depth"), F.min("depth").alias("known"))
+            frontier = materialize(best.where("known IS NULL OR depth < known").drop("known"), "frontier")
+            reached = reached.union(frontier)
+    nearest = reached.groupBy(F.col("page").alias("anchor")).agg(F.min("depth").alias("depth"))
+    placed = pages.join(lookup(anchors, nearest, ["anchor"]), "page")
+    return placed.select(*_PAGE, (F.col("depth") + F.col("offset")).alias("depth"))
+
+
+def hitting_chances(graph: DataFrame, goal: str, max_moves: int, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Every page's ``chance`` that a walk from it reaches ``goal`` within ``max_moves``.
 
     A walk follows each of a page's rows in proportion to its weight, and ends on one that is no link.
     """
-    settings = {"goal": goal, "max_moves": max_moves}
-    in_task, by_joins = partial(graph_kernels.hitting_chances, **settings), partial(_chances_by_joins, **settings)
-    return _solve_by_size(graph, task_limit, in_task, by_joins, "chance double")
-
-
-def _solve_by_size(
-    graph: DataFrame,
-    task_limit: int,
-    in_task: Callable[[pd.DataFrame], pd.DataFrame],
-    by_joins: Callable[[DataFrame, DataFrame], DataFrame],
-    value: str,
-) -> DataFrame:
-    """Every solved page with its ``value``, given as a name and a type."""
-    large_apps = [row.app for row in graph.groupBy("app").count().where(F.col("count") > task_limit).collect()]
-    is_large = F.col("app").isin(large_apps)
-    schema = f"app string, url string, {value}"
-    solved = graph.where(~is_large).groupBy("app").applyInPandas(lambda rows: in_task(rows), schema)
-    if not large_apps:
-        return solved
-    pages, links = _numbered(graph.where(is_large))
-    return solved.union(pages.join(by_joins(pages, links), "page").select(*solved.columns))
+    pages, links = _numbered(graph)
+    chances = pages.where(F.col("url") == goal).select("page", F.lit(1.0).alias("chance"))
+    backwards = links.select("to_page", "page", "odds").toDF("page", "to_page", "odds")
+    state = IterationState(graph.sparkSession, "chances")
+    chance = F.least(F.sum(F.col("odds") * F.col("chance")), F.lit(1.0)).alias("chance")
+    # A loop keeps the goal's own chance at 1.
+    with _following(backwards.union(chances.select("page", "page", "chance")), links_per_task) as follow:
+        for move in range(1, max_moves + 1):
+            chances = follow(chances).groupBy(F.col("to_page").alias("page")).agg(chance)
+            if move % _STEPS_PER_WRITE == 0 or move == max_moves:
+                chances = state.advance(chances)
+    return pages.join(chances, "page", "left").drop("page").fillna({"chance": 0.0})
 
 
 def _numbered(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,8 +120,8 @@ def _numbered(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     link_weight = F.when(F.col("to_url").isNotNull(), F.col("weight"))
     pages = graph.groupBy(*_PAGE).agg(F.sum("weight").alias("total"), F.sum(link_weight).alias("linked"))
-    # Numbers are taken from a stored table, so that a recomputed task hands out the same ones.
-    pages = materialize(materialize(pages, "pages").withColumn("page", F.monotonically_increasing_id()), "pages")
+    # Sorted first, so that a recomputed task hands out the same numbers.
+    pages = materialize(pages.sortWithinPartitions(*_PAGE).withColumn("page", F.monotonically_increasing_id()), "pages")
     targets = pages.select("app", F.col("url").alias("to_url"), F.col("page").alias("to_page"))
     links = lookup(lookup(graph, targets, ["app", "to_url"]), pages, _PAGE).select(
         "app",
@@ -95,40 +133,67 @@ def _numbered(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pages.select("page", *_PAGE), materialize(links, "links")
 
 
-def _page_rank_by_joins(pages: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    state = IterationState(pages.sparkSession, "page-rank")
-    flows = pages.select("app", "page", F.lit(0.0).alias("inflow"), F.lit(1.0).alias("earlier_inflow"))
-    along_link = damping * F.col("share") * F.col("score")
-    moved = F.sum(F.abs(F.col("inflow") - F.col("earlier_inflow")))
-    while True:
-        # One row per large app: what its links did not pass on, per page, and how much has changed.
-        apps = flows.groupBy("app").agg((1 - F.sum("inflow")) / F.count("*"), moved).collect()
-        spread = F.create_map(*[F.lit(entry) for app, rest, _ in apps for entry in (app, rest)])
-        scores = flows.select("page", (F.col("inflow") + spread[F.col("app")]).alias("score"))
-        if 2 * max(change for _, _, change in apps) <= tolerance:
-            return scores
-        passed = links.join(scores, "page").select("app", "to_page", along_link, F.lit(0.0))
-        kept = flows.select("app", "page", F.lit(0.0).alias("inflow"), F.col("inflow").alias("earlier_inflow"))
-        sums = [F.sum(name).alias(name) for name in ("inflow", "earlier_inflow")]
-        flows = state.advance(kept.union(passed).groupBy("app", "page").agg(*sums))
-
-
-def _depths_by_joins(pages: DataFrame, links: DataFrame, root: str) -> DataFrame:
-    state = IterationState(pages.sparkSession, "depths")
-    reached, level = pages.where(F.col("url") == root).select("page", F.lit(0).alias("depth")), 0
-    while not (frontier := reached.where(F.col("depth") == level)).isEmpty():
-        level += 1
-        onward = links.join(frontier, "page").select("to_page", F.lit(level))
-        reached = state.advance(reached.union(onward).groupBy("page").agg(F.min("depth").alias("depth")))
-    return reached
-
-
-def _chances_by_joins(pages: DataFrame, links: DataFrame, goal: str, max_moves: int) -> DataFrame:
-    state = IterationState(pages.sparkSession, "chances")
-    chances = at_goal = pages.select("page", (F.col("url") == goal).cast("double").alias("chance"))
-    for _ in range(max_moves):
-        hopeful = chances.where(F.col("chance") > 0).withColumnRenamed("page", "to_page")
-        onward = links.join(hopeful, "to_page").select("page", F.col("odds") * F.col("chance"))
-        summed = at_goal.union(onward).groupBy("page").agg(F.least(F.sum("chance"), F.lit(1.0)).alias("chance"))
-        chances = state.advance(summed)
-    return chances
+@contextmanager
+def _following(links: DataFrame, links_per_task: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins rows of a ``page`` to the links that leave it.
+
+    A hub's links are dealt into pieces of about ``links_per_task``, and its row is copied to each.
+    There is at most one hub for every so many links, so the list of hubs is short.
+    """
+    page = F.col("page")
+    degrees = links.groupBy("page").count().where(F.col("count") > links_per_task)
+    hubs = dict(degrees.select("page", F.ceil(F.col("count") / links_per_task)).collect())
+    pieces = F.when(page.isin(*hubs), mapped(page, hubs, "map<bigint, int>")).otherwise(1)
+    dealt = links.withColumn("piece", F.pmod(F.hash("to_page"), pieces)).repartition("page", "piece")
+    with persisted(dealt):
+
+        def follow(values: DataFrame) -> DataFrame:
+            copies = values.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+            return dealt.join(copies.hint("shuffle_hash"), ["page", "piece"])
+
+        yield follow
+
+
+def _rank_steps(values: DataFrame, follow: Callable[[DataFrame], DataFrame], damping: float) -> DataFrame:
+    """Add to each page's ``x0`` the values ``x1``, ``x2`` and so on after each further step."""
+    for step in range(1, _STEPS_PER_WRITE + 1):
+        earlier = [F.expr(f"max(if(share = 0, x{past}, NULL)) AS x{past}") for past in range(step)]
+        value = (1 + damping * F.sum(F.col("share") * F.col(f"x{step - 1}"))).alias(f"x{step}")
+        values = follow(values.drop("app")).groupBy("app", F.col("to_page").alias("page")).agg(*earlier, value)
+    return values
+
+
+def _blend(products: list[float], is_plain: bool) -> list[float]:
+    """Weights of the steps that sum to 1 and make the blend of their moves, given by inner ``products``, shortest."""
+    gram = np.zeros((_STEPS_PER_WRITE, _STEPS_PER_WRITE))
+    gram[np.triu_indices_from(gram)] = products
+    if is_plain:
+        return np.eye(len(gram))[-1].tolist()
+    lengths = np.sqrt(gram.diagonal())
+    cosines = (gram + np.triu(gram, 1).T) / np.outer(lengths, lengths)
+    weights = np.linalg.solve(cosines + 1e-13 * np.eye(len(gram)), 1 / lengths) / lengths
+    return (weights / weights.sum()).tolist()
+
+
+def _anchors(pages: DataFrame, links: DataFrame, root: str) -> DataFrame:
+    """Each ``page`` with the last junction (``anchor``) on every way to it, and the links (``offset``) since.
+
+    Pointer jumping doubles the distance covered in each pass. Pages on or behind a closed circle without
+    a junction can't be reached and get no row.
+    """
+    entries = links.groupBy("to_page").agg(F.when(F.min("page") == F.max("page"), F.min("page"))).toDF("page", "entry")
+    entry = F.when(F.col("url") != root, F.col("entry"))
+    anchors = pages.join(entries, "page", "left").select(
+        "page",
+        F.coalesce(entry, "page").alias("anchor"),
+        entry.isNotNull().cast("int").alias("offset"),
+        entry.isNull().alias("is_final"),
+    )
+    state, waiting = IterationState(pages.sparkSession, "anchors"), math.inf
+    anchors = state.advance(anchors)
+    while 0 < (still_waiting := anchors.where("NOT is_final").count()) < waiting:
+        ahead = anchors.toDF("anchor", "next_anchor", "further", "is_final")
+        jumped = lookup(anchors.where("NOT is_final").drop("is_final"), ahead, ["anchor"])
+        jumped = jumped.select("page", "next_anchor", F.col("offset") + F.col("further"), "is_final")
+        anchors, waiting = state.advance(anchors.where("is_final").union(jumped)), still_waiting
+    return anchors.where("is_final").drop("is_final")

@@ -1,10 +1,13 @@
 """Joins that keep a hot key out of a single task."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitloom.functions.text import column
+
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to the ``facts`` about their keys; null matches null.
@@ -16,3 +19,9 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     renamed = {key: f"_fact_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(fact_key)) for key, fact_key in renamed.items()]
     return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def mapped(key: Column | str, values: Mapping, map_type: str) -> Column:
+    """What a small dictionary, of a type such as ``map<int, bigint>``, holds for the key; null if nothing."""
+    value_type = map_type.partition(",")[2]
+    return F.from_json(F.lit(json.dumps(dict(values))), f"map<string,{value_type}").cast(map_type)[column(key)]

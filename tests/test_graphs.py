@@ -1,4 +1,4 @@
-"""Graph algorithms, both inside one task and by joins, against direct solutions."""
+"""Graph algorithms against direct solutions."""
 
 import random
 from itertools import pairwise
@@ -13,8 +13,8 @@ from hitloom.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
 
 GRAPH = "app string, url string, to_url string, weight bigint"
-# With this limit the app "shop" is solved by joins and the others in tasks.
-both_ways = pytest.mark.parametrize("task_limit", [graphs.TASK_LIMIT, 10])
+# With two links per task, most pages of the app "shop" are hubs.
+both_ways = pytest.mark.parametrize("links_per_task", [graphs.LINKS_PER_TASK, 2])
 
 
 @pytest.fixture(scope="module")
@@ -50,11 +50,11 @@ def solved_ranks(links):
 
 
 @both_ways
-def test_page_rank_is_the_fixed_point(spark, links, task_limit):
-    ranks = graphs.page_rank(spark.createDataFrame(links, GRAPH), tolerance=1e-4, task_limit=task_limit)
+def test_page_rank_is_the_fixed_point(spark, links, links_per_task):
+    ranks = graphs.page_rank(spark.createDataFrame(links, GRAPH), links_per_task=links_per_task)
     assert {
         (app, url): score for app, url, score in ranks.collect()
-    } == pytest.approx(dict(solved_ranks(links)), abs=1e-4)
+    } == pytest.approx(dict(solved_ranks(links)), abs=1e-10)
 
 
 def test_page_rank_of_the_tables_ignores_reloads(spark, data_dir):
@@ -67,13 +67,13 @@ def test_page_rank_of_the_tables_ignores_reloads(spark, data_dir):
 
 
 @both_ways
-def test_depths_are_shortest_ways(spark, links, task_limit):
+def test_depths_are_shortest_ways(spark, links, links_per_task):
     expected = []
     for app, pages, weights, _ in matrices(links):
         start = np.array([page == "home" for page in pages], float)
         reach = np.array([start @ np.linalg.matrix_power(weights, steps) > 0 for steps in range(len(pages))])
         expected += [(app, page, int(steps.argmax())) for page, steps in zip(pages, reach.T) if steps.any()]
-    assert_same_rows(rows_of(graphs.depths(spark.createDataFrame(links, GRAPH), "home", task_limit)), expected)
+    assert_same_rows(rows_of(graphs.depths(spark.createDataFrame(links, GRAPH), "home", links_per_task)), expected)
 
 
 def test_depth_has_no_limit(spark):
@@ -82,15 +82,23 @@ def test_depth_has_no_limit(spark):
     assert dict(rows_of(graphs.depths(chain, "home"), "url", "depth")) == {page: n for n, page in enumerate(pages)}
 
 
+def test_a_short_way_over_junctions_beats_a_long_corridor_and_closed_circles_stay_unreached(spark):
+    corridor, circle = pairwise(["home", *"abcd", "goal", "after", None]), pairwise("xyzx")
+    junctions = [("home", "j"), ("j", "k"), ("k", "j"), ("goal", "k"), ("k", "goal"), ("z", "after")]
+    graph = spark.createDataFrame([("shop", *link, 1) for link in [*corridor, *circle, *junctions]], GRAPH)
+    expected = {"home": 0, "a": 1, "b": 2, "c": 3, "d": 4, "j": 1, "k": 2, "goal": 3, "after": 4}
+    assert dict(rows_of(graphs.depths(graph, "home"), "url", "depth")) == expected
+
+
 @both_ways
-def test_hitting_chances_equal_an_absorbing_chain(spark, links, task_limit):
+def test_hitting_chances_equal_an_absorbing_chain(spark, links, links_per_task):
     expected = []
     for app, pages, weights, totals in matrices(links):
         is_goal = np.array([page == "goal" for page in pages])
         walk = np.where(is_goal[:, None], np.eye(len(pages)), weights / totals[:, None])
         expected += [(app, page, float(p)) for page, p in zip(pages, np.linalg.matrix_power(walk, 4) @ is_goal)]
     assert_same_rows(
-        rows_of(graphs.hitting_chances(spark.createDataFrame(links, GRAPH), "goal", 4, task_limit)), expected
+        rows_of(graphs.hitting_chances(spark.createDataFrame(links, GRAPH), "goal", 4, links_per_task)), expected
     )
 
 
