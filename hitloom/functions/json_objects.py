@@ -1,5 +1,6 @@
 """Strict reading and uniform writing of JSON messages."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -10,9 +11,8 @@ from hitloom.schemas import record
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_ENVELOPE = "_hitloom_envelope"
-_SEAL = "_hitloom_seal"
-_ERROR = "_hitloom_error"
+# Drawn anew in every run, so that no payload can forge them.
+_ENVELOPE, _SEAL, _ERROR = (f"_{uuid.uuid4().hex}" for _ in range(3))
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 

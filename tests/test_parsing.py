@@ -188,6 +188,7 @@ def test_damaged_requests_read_as_in_plain_python(spark, random):
 def test_only_one_standard_object_is_well_formed(spark):
     payloads = [None, "", " ", "null", "7", '""', "[]", '[{"evt":"pv"}]', "{'evt':'pv'}", '{"evt":"pv",}', '{"x":NaN}']
     payloads += ['{"evt":"pv"} x', "{}{}", "{},{}", '{}],"x":[{}', "{}]}", '{"evt":01}', '{"x":"a\tb"}', '{evt:"pv"}']
+    payloads += ['{"evt":"pv"},{"_hitloom_seal":""}]} junk', '{"evt":"pv"}],"_hitloom_envelope":[{"evt":"x"}']
     assert parse_events(spark, payloads) == [("malformed", *[None] * 6)] * len(payloads)
 
 
