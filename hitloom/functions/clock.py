@@ -1,5 +1,6 @@
 """Arithmetic on epoch milliseconds. Nothing here depends on the session's time zone."""
 
+import re
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -68,6 +69,10 @@ class Zone:
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         return F.timestamp_add("MILLISECOND", column(millis) + self.offset, epoch)
 
+    def instant_sql(self, wall_millis: str) -> str:
+        """SQL for the epoch milliseconds at which a clock here shows a time, itself given in milliseconds."""
+        return f"{wall_millis} - ({self.offset})"
+
     def floor(self, millis: Column | str, width: int) -> Column:
         """The epoch milliseconds at which the local hour, day or other period begins."""
         return floor_to(column(millis) + self.offset, width) - self.offset
@@ -81,4 +86,35 @@ class Zone:
         return F.date_from_unix_date(F.floor((column(millis) + self.offset) / DAY).cast("int"))
 
 
+@dataclass(frozen=True)
+class NamedZone:
+    """A zone such as ``Asia/Almaty``, whose offset changes. It can read and date logs; reports need a ``Zone``."""
+
+    name: str
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9/_+-]*", self.name):
+            raise ValueError(f"{self.name!r} is no zone name")
+
+    def wall_clock(self, millis: Column | str) -> Column:
+        """What a clock in this zone shows, as a timestamp without zone."""
+        return F.convert_timezone(F.lit("UTC"), F.lit(self.name), Zone(0).wall_clock(millis))
+
+    def instant_sql(self, wall_millis: str) -> str:
+        """SQL for the epoch milliseconds at which a clock here first shows a time, itself given in milliseconds."""
+        epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+        in_utc = f"convert_timezone('{self.name}', 'UTC', timestampadd(MILLISECOND, {wall_millis}, {epoch}))"
+        return f"cast(cast({in_utc} - {epoch} AS DECIMAL(18, 3)) * 1000 AS BIGINT)"
+
+    def day(self, millis: Column | str) -> Column:
+        """The local date."""
+        return self.wall_clock(millis).cast("date")
+
+
+AnyZone = Zone | NamedZone
 SITE_ZONE = Zone.of("+08:00")
+
+
+def zone_of(text: str) -> AnyZone:
+    """The zone written as an offset such as ``+08:00`` or as a name such as ``Europe/Berlin``."""
+    return Zone.of(text) if text.startswith(("+", "-")) else NamedZone(text)

@@ -8,7 +8,7 @@ to SQL users share one definition.
 
 import re
 
-from hitloom.functions.clock import HOUR, MINUTE, Zone
+from hitloom.functions.clock import HOUR, MINUTE, AnyZone
 
 NULL_LINE = "null_line"
 NO_MATCH = "no_match"
@@ -85,7 +85,7 @@ def fault(parts: str, printed: str) -> str:
     )
 
 
-def fields(parts: str, printed: str, fallback: str, server_zone: Zone | None) -> dict[str, str]:
+def fields(parts: str, printed: str, fallback: str, server_zone: AnyZone | None) -> dict[str, str]:
     """The nine log fields by name.
 
     The clock is read in ``server_zone`` whatever offset it prints, or with the printed offset if
@@ -95,7 +95,7 @@ def fields(parts: str, printed: str, fallback: str, server_zone: Zone | None) ->
     millis = printed
     if server_zone is not None:
         hhmm = f"try_cast({group['offset']} AS SMALLINT)"
-        millis += f" + ({hhmm} div 100) * {HOUR} + ({hhmm} % 100) * {MINUTE} - ({server_zone.offset})"
+        millis = server_zone.instant_sql(f"{printed} + ({hhmm} div 100) * {HOUR} + ({hhmm} % 100) * {MINUTE}")
     return {
         "remote_addr": group["addr"],
         "remote_user": group["user"],

@@ -10,17 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions.clock import SECOND, SITE_ZONE, Zone, floor_to
+from hitloom.functions.clock import SECOND, SITE_ZONE, AnyZone, floor_to, is_millis
 from hitloom.functions.json_objects import to_document
 from hitloom.operators.parsing import is_rejected
-from hitloom.schemas import PAGE_VIEW_DOCUMENT
+from hitloom.schemas import ACCESS_DOCUMENT, PAGE_VIEW_DOCUMENT
 
 ACCESS_LOG_PREFIX = "access-log"
 EVENTS_PREFIX = "events"
 PAGE_VIEWS_PREFIX = "page-views"
 
 
-def daily_index(prefix: str, millis: Column | str, zone: Zone = SITE_ZONE) -> Column:
+def daily_index(prefix: str, millis: Column | str, zone: AnyZone = SITE_ZONE) -> Column:
     """``<prefix>-yyyy-MM-dd`` for the local date of a time, or ``<prefix>-undated`` for null."""
     return F.concat(F.lit(f"{prefix}-"), F.coalesce(zone.day(millis).cast("string"), F.lit("undated")))
 
@@ -30,7 +30,12 @@ def quarantine_of(name: str) -> str:
     return f"quarantine-{name}"
 
 
-def access_documents(records: DataFrame, prefix: str = ACCESS_LOG_PREFIX, zone: Zone = SITE_ZONE) -> DataFrame:
+def is_quarantined() -> Column:
+    """Whether a message's target is a quarantine."""
+    return F.col("target").startswith(quarantine_of(""))
+
+
+def access_documents(records: DataFrame, prefix: str = ACCESS_LOG_PREFIX, zone: AnyZone = SITE_ZONE) -> DataFrame:
     """Move a record's epoch time to ``ts``, show it in ``time_local``, and name its index."""
     return records.withColumns(
         {
@@ -41,14 +46,27 @@ def access_documents(records: DataFrame, prefix: str = ACCESS_LOG_PREFIX, zone:
     )
 
 
-def event_documents(events: DataFrame, prefix: str = EVENTS_PREFIX, zone: Zone = SITE_ZONE) -> DataFrame:
+def stored_access_documents(
+    records: DataFrame, prefix: str = ACCESS_LOG_PREFIX, zone: AnyZone = SITE_ZONE
+) -> DataFrame:
+    """The same for records from elsewhere. One with an unusable time keeps it in ``ts`` and is undated."""
+    checked = records.withColumns({"_given": F.col("time_local"), "time_local": usable_time()})
+    return access_documents(checked, prefix, zone).withColumn("ts", F.col("_given")).drop("_given")
+
+
+def usable_time() -> Column:
+    """A stored record's ``time_local``, or null if that is no clock."""
+    return F.when(is_millis("time_local"), F.col("time_local"))
+
+
+def event_documents(events: DataFrame, prefix: str = EVENTS_PREFIX, zone: AnyZone = SITE_ZONE) -> DataFrame:
     """Show a timed event's clock in ``log_ts``, and name its index."""
     return events.withColumns(
         {"log_ts": zone.wall_clock(floor_to("ts", SECOND)), "index_name": daily_index(prefix, "ts", zone)}
     )
 
 
-def page_view_documents(counts: DataFrame, prefix: str = PAGE_VIEWS_PREFIX, zone: Zone = SITE_ZONE) -> DataFrame:
+def page_view_documents(counts: DataFrame, prefix: str = PAGE_VIEWS_PREFIX, zone: AnyZone = SITE_ZONE) -> DataFrame:
     """Show the start of a counted minute in ``wStart``, and name its index."""
     shaped = counts.withColumns({"wStart": zone.wall_clock("ts"), "index_name": daily_index(prefix, "ts", zone)})
     return shaped.select(*PAGE_VIEW_DOCUMENT.names, "index_name")
@@ -83,3 +101,9 @@ def route(rows: DataFrame, *messages: Column) -> DataFrame:
 def route_or_quarantine(parsed: DataFrame, outgoing: Column, name: str, text: str) -> DataFrame:
     """Emit ``outgoing`` for every row that isn't rejected, and report every row that has a fault."""
     return route(parsed, F.when(~is_rejected(), outgoing), quarantine_message(name, text))
+
+
+def access_messages(parsed_lines: DataFrame, prefix: str, zone: AnyZone) -> DataFrame:
+    """Parsed log lines as documents for their daily indices, and the faulty ones as reports."""
+    document = message(F.col("index_name"), ACCESS_DOCUMENT.names, F.col("msg_id"))
+    return route_or_quarantine(access_documents(parsed_lines, prefix, zone), document, prefix, "log")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions import json_objects, log_line, query_string
-from hitloom.functions.clock import SITE_ZONE, Zone, arrival_millis, parse_millis
+from hitloom.functions.clock import SITE_ZONE, AnyZone, arrival_millis, parse_millis
 from hitloom.schemas import EVENT_FIELDS, LOG_FIELDS
 
 MALFORMED = "malformed"
@@ -46,7 +46,7 @@ def fail_on_rejects(parsed: DataFrame, text: str) -> DataFrame:
 
 
 def parse_lines(
-    lines: DataFrame, server_zone: Zone | None = SITE_ZONE, fallback_ms: Column | None = None, lenient: bool = False
+    lines: DataFrame, server_zone: AnyZone | None = SITE_ZONE, fallback_ms: Column | None = None, lenient: bool = False
 ) -> DataFrame:
     """Add the nine log fields of ``log``, with ``utc_offset`` and ``printed_ms`` as printed.
 
