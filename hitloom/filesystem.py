@@ -60,11 +60,20 @@ class Folder:
         self._own.add(name)
         return name
 
+    def move_out(self, own: str, child: str, name: str) -> None:
+        """Give a ``child`` of a subfolder that this object made a new, unused name, which it may discard too."""
+        if own not in self._own or self._system.exists(self._path(name)):
+            raise ValueError(f"{own}/{child} may not be moved to {name}")
+        self._system.mkdirs(self._path(name).getParent())
+        if not self._system.rename(self._path(f"{own}/{child}"), self._path(name)):
+            raise OSError(f"{own}/{child} could not be moved to {name}")
+        self._own.add(name)
+
     def discard(self, name: str) -> None:
         """Remove a file or subfolder if this object made it; anything else is left alone."""
         if name in self._own:
-            self._own.remove(name)
             self._system.delete(self._path(name), True)
+            self._own.remove(name)
 
     def _path(self, name: str) -> JavaObject:
         return self._path_type(self._root, name)

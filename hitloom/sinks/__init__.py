@@ -11,3 +11,10 @@ class MessageSink(Protocol):
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer for the stream that lacks only its checkpoint and trigger."""
+
+
+class BatchSink(MessageSink, Protocol):
+    """A sink that can also be handed a part of each micro-batch."""
+
+    def write_batch(self, messages: DataFrame, number: int) -> None:
+        """Deliver the messages of the running stream's micro-batch of that number."""

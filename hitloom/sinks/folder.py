@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from hitloom.operators.documents import quarantine_of
 from hitloom.schemas import QUARANTINED
 from hitloom.sources.files import as_feed
+from hitloom.sources.tables import file_stream
 
 
 @dataclass(frozen=True)
@@ -44,10 +45,10 @@ class MessageFolder:
         """The text and reason of every input that the index family or topic ``name`` reported."""
         return self.read(quarantine_of(name), QUARANTINED)
 
-    def stream(self, topic: str, column: str) -> DataFrame:
+    def stream(self, topic: str, column: str, files_per_batch: int | None = None) -> DataFrame:
         """The committed messages of one target as a feed for another job."""
         # Without partition discovery the schema is the same whether or not the folder has files yet.
-        text = self.spark.readStream.option("recursiveFileLookup", True).text(self.path)
+        text = file_stream(self.spark, files_per_batch).option("recursiveFileLookup", True).text(self.path)
         parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
         return as_feed(text.where(parent == f"target={topic}"), column)
 

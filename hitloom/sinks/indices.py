@@ -1,5 +1,6 @@
 """JSON-lines indices in folders, each of which can be replaced as a whole while it is being read."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,17 +23,20 @@ class IndexStore:
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that appends every micro-batch exactly once."""
-        return messages.writeStream.foreachBatch(self.table.once_per_batch(self.table.append))
+        return messages.writeStream.foreachBatch(self.write_batch)
+
+    def write_batch(self, messages: DataFrame, number: int) -> None:
+        """Append a micro-batch, unless it has been appended before."""
+        self.table.once_per_batch(self.table.append)(messages, number)
 
     def append(self, messages: DataFrame) -> None:
         """Add documents."""
         self.table.append(messages)
 
-    def replace(self, messages: DataFrame) -> None:
-        """Make the messages the whole content of the indices they name; the others stay."""
+    def replace(self, messages: DataFrame, indices: Collection[str] = ()) -> None:
+        """Make the messages the whole content of ``indices`` and of the indices they name; the others stay."""
         staged = self.stage(messages)
-        replaced = self.table.manifest().folders_of([partition_of(folder) for folder in staged])
-        self.table.commit(staged, replaced)
+        self.table.commit(staged, self.table.manifest().folders_of([*indices, *map(partition_of, staged)]))
 
     def stage(self, messages: DataFrame) -> list[str]:
         """Write well-sized files, one for a small index and many for a large one, without committing."""
@@ -42,6 +46,15 @@ class IndexStore:
         """The live folders of the indices whose names start with ``prefix``."""
         return [folder for folder in self.table.manifest().folders if partition_of(folder).startswith(prefix)]
 
+    def family(self, prefix: str) -> list[str]:
+        """The live folders of exactly the daily indices ``<prefix>-<day>`` and ``<prefix>-undated``."""
+        name = re.compile(rf"{re.escape(prefix)}-(\d{{4}}-\d\d-\d\d|undated)")
+        return [folder for folder in self.folders(prefix) if name.fullmatch(partition_of(folder))]
+
+    def counts(self, folders: Collection[str], name: str) -> DataFrame:
+        """The number of documents, as ``name``, of each ``index_name`` in some folders."""
+        return self.table.read(folders).groupBy("target").count().toDF("index_name", name)
+
     def documents(self, prefix: str, schema: StructType) -> DataFrame:
         """The current documents of those indices, with their ``index_name``."""
         return self.decode(self.folders(prefix), schema).withColumnRenamed("target", "index_name")

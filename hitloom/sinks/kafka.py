@@ -28,6 +28,10 @@ class KafkaSink:
         """A writer that publishes the stream."""
         return as_records(messages).writeStream.format("kafka").options(**self.options())
 
+    def write_batch(self, messages: DataFrame, number: int) -> None:
+        """Publish a micro-batch."""
+        as_records(messages).write.format("kafka").options(**self.options()).save()
+
 
 def as_records(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records. They have no key, so no visitor or app can overload a partition."""

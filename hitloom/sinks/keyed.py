@@ -1,40 +1,48 @@
-"""Upserts by key into a versioned table."""
+"""Upserts and appends that keep the number of a versioned table's folders bounded."""
 
-from collections import Counter
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hitloom.sinks.versioned import Batch, VersionedTable, partition_of
+from hitloom.sinks.versioned import Batch, Manifest, VersionedTable, partitions_in
+from hitloom.workspace import persisted
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table whose ``merge`` function folds the old and new rows of a key into one.
+    """A table whose ``merge`` function folds the old and new rows of a key into one; by default all rows stay.
 
-    With ``max_layers`` of 1, every upsert rewrites the partitions it touches, which suits tables
-    split by time. Where changes scatter over all partitions, a larger number lets them pile up as
-    layers that readers merge, so that a partition is rewritten only once in that many upserts.
+    With ``max_layers`` of 1, every upsert rewrites the partitions it touches, which suits small
+    partitions. A larger number lets changes pile up as layers that readers merge. When a partition
+    has too many, its small layers are merged with each other, and a large one only once the others
+    have grown to half its size.
     """
 
     table: VersionedTable
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
     max_layers: int = 1
 
-    def upsert(self, changes: DataFrame, batch: Batch) -> None:
+    def upsert(self, changes: DataFrame, batch: Batch, progress: dict[str, Any] | None = None) -> None:
         """Merge rows, at most one per key, unless this batch has been merged before."""
         manifest = self.table.manifest()
         if manifest.includes(batch):
             return
-        staged = self._stage(changes)
-        layers = Counter(map(partition_of, manifest.folders))
-        overflow = [folder for folder in staged if layers[partition_of(folder)] >= self.max_layers]
-        replaced = manifest.folders_of([partition_of(folder) for folder in overflow])
-        if overflow:
-            merged = self._stage(self.merge(self.table.read(replaced + overflow)))
-            staged = sorted(set(staged) - set(overflow)) + merged
-        self.table.commit(staged, replaced, batch, scratch=overflow)
+        changes = changes.select(*self.table.schema.names)
+        full = {name for name, layers in manifest.layers().items() if len(layers) >= self.max_layers}
+        if not full:
+            self.table.commit(self._stage(changes), [], batch, progress)
+            return
+        with persisted(changes):
+            overflowing = sorted(full.intersection(partitions_in(changes, self.table.partition_by)))
+            replaced = self._layers_to_merge(manifest, overflowing)
+            overflows = F.col(self.table.partition_by).cast("string").isin(overflowing)
+            merged = self.merge(changes.where(overflows).unionByName(self.table.read(replaced)))
+            rows = merged.select(*changes.columns).union(changes.where(~overflows))
+            self.table.commit(self._stage(rows), replaced, batch, progress)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -43,5 +51,21 @@ class KeyedTable:
         is_layered = len(manifest.partitions()) < len(manifest.folders)
         return self.merge(rows) if is_layered else rows
 
+    def _layers_to_merge(self, manifest: Manifest, partitions: list[str]) -> list[str]:
+        """Only a share of the partitions may give up their oldest layer at once, which spreads the heavy merges."""
+        by_partition, chosen = manifest.layers(), []
+        heavy_merges = math.ceil(len(partitions) / self.max_layers)
+        for partition in partitions:
+            layers, gathered = by_partition[partition], 0
+            while len(layers) > (0 if heavy_merges else 1):
+                size = sum(self.table.file_sizes(layers[-1:])[partition])
+                if gathered and size > 2 * gathered:
+                    break
+                chosen.append(layers.pop())
+                gathered += size
+            heavy_merges -= not layers
+        return chosen
+
     def _stage(self, rows: DataFrame) -> list[str]:
-        return self.table.stage(rows.hint("rebalance", self.table.partition_by))
+        # A union is planned by the session of its first part. That of a stateful micro-batch doesn't size files.
+        return self.table.stage(self.table.read([]).union(rows).hint("rebalance", self.table.partition_by))

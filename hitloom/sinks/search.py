@@ -35,7 +35,11 @@ class SearchSink:
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that delivers every micro-batch before the stream moves on."""
-        return messages.writeStream.foreachBatch(lambda batch, _: self.write(batch))
+        return messages.writeStream.foreachBatch(self.write_batch)
+
+    def write_batch(self, messages: DataFrame, number: int) -> None:
+        """Deliver a micro-batch."""
+        self.write(messages)
 
 
 def bulk_requests(

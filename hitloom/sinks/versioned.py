@@ -4,8 +4,11 @@ Spark's partition overwrite deletes the old files before it moves the new ones i
 a repeated write from a new one. Here every write goes to a fresh folder, and counts only once a
 small manifest that lists the live folders has been published::
 
-    <path>/write=<id>/<partition column>=<value>/part-*
+    <path>/<partition column>=<value>/write=<id>/part-*
     <path>/_manifests/<version>.json
+
+A table object frees only what it has written itself. What it replaces of earlier runs' work stays
+on disk, and ``unreferenced`` lists it for whoever is entitled to delete there.
 """
 
 import json
@@ -23,6 +26,7 @@ from pyspark.sql.types import StructType
 from hitloom.filesystem import Folder
 
 _MANIFESTS = "_manifests"
+_DRAFTS = "_drafts"
 
 # How many commits a replaced folder outlives, so that readers under way can finish.
 GRACE_COMMITS = 20
@@ -56,6 +60,13 @@ class Manifest:
         """The partitions that have a live folder."""
         return set(map(partition_of, self.folders))
 
+    def layers(self) -> dict[str, list[str]]:
+        """The live folders of each partition, oldest first."""
+        layers = defaultdict(list)
+        for folder in self.folders:
+            layers[partition_of(folder)].append(folder)
+        return dict(layers)
+
     def folders_of(self, partitions: Collection[str]) -> list[str]:
         """The live folders of some partitions."""
         wanted = set(partitions)
@@ -64,7 +75,7 @@ class Manifest:
 
 def partition_of(folder: str) -> str:
     """The partition value, as text, that a folder holds."""
-    return unquote(folder.rpartition("=")[2])
+    return unquote(folder.partition("/")[0].partition("=")[2])
 
 
 def partitions_in(rows: DataFrame, partition_by: str) -> list[str]:
@@ -112,10 +123,14 @@ class VersionedTable:
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return their folders."""
-        name = self._folder.new_name("write=")
+        draft = self._folder.new_name(f"{_DRAFTS}/write=")
         writer = rows.select(*self.schema.names).write.format(self.file_format)
-        writer.partitionBy(self.partition_by).save(f"{self.path}/{name}")
-        return [f"{name}/{child}" for child in self._folder.names(name) if child.startswith(f"{self.partition_by}=")]
+        writer.partitionBy(self.partition_by).save(f"{self.path}/{draft}")
+        folders = {child: draft.replace(_DRAFTS, child, 1) for child in self._partition_folders(draft)}
+        for child, folder in folders.items():
+            self._folder.move_out(draft, child, folder)
+        self._folder.discard(draft)
+        return list(folders.values())
 
     def commit(
         self,
@@ -141,7 +156,7 @@ class VersionedTable:
                     progress=current.progress | (progress or {}),
                 )
                 if self._folder.publish(_manifest_name(updated), json.dumps(asdict(updated))):
-                    unused = _writes([*removed, *scratch]) - _writes(updated.folders)
+                    unused = {*removed, *scratch}.difference(updated.folders)
                     self._retire(unused | {_manifest_name(current)})
                     return
 
@@ -162,10 +177,22 @@ class VersionedTable:
 
         return on_batch
 
+    def release(self) -> None:
+        """Free at once the replaced folders that this object wrote. Reads begun before that may fail."""
+        with self._committing:
+            for names in self._retired:
+                for name in names:
+                    self._folder.discard(name)
+            self._retired.clear()
+
     def unreferenced(self) -> list[str]:
-        """Paths of writes without a live folder, for retention tooling. One under way is among them."""
-        writes = {name for name in self._folder.names(".") if name.startswith("write=")}
-        return [f"{self.path}/{name}" for name in sorted(writes - _writes(self.manifest().folders))]
+        """The folders on disk that are not live. A write that is under way is among them."""
+        parents = [_DRAFTS, *self._partition_folders(".")]
+        on_disk = {f"{parent}/{name}" for parent in parents for name in self._folder.names(parent)}
+        return sorted(on_disk.difference(self.manifest().folders))
+
+    def _partition_folders(self, parent: str) -> list[str]:
+        return [name for name in self._folder.names(parent) if name.startswith(f"{self.partition_by}=")]
 
     def _retire(self, names: set[str]) -> None:
         """Free those of the names that this object wrote, ``GRACE_COMMITS`` commits from now."""
@@ -177,7 +204,3 @@ class VersionedTable:
 
 def _manifest_name(manifest: Manifest) -> str:
     return f"{_MANIFESTS}/{manifest.version:012d}.json"
-
-
-def _writes(folders: Collection[str]) -> set[str]:
-    return {folder.partition("/")[0] for folder in folders}

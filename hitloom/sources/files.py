@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.operators.parsing import accepted, fail_on_rejects, parse_event_messages, parse_log_messages
+from hitloom.sources.tables import file_stream
 
 
 def read_lines(spark: SparkSession, path: str, column: str = "log") -> DataFrame:
@@ -19,10 +20,7 @@ def stream_lines(
     spark: SparkSession, path: str, column: str = "log", files_per_batch: int | None = None
 ) -> DataFrame:
     """The lines of a folder that keeps receiving files."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return as_feed(reader.text(path), column)
+    return as_feed(file_stream(spark, files_per_batch).text(path), column)
 
 
 def as_feed(text: DataFrame, column: str) -> DataFrame:

@@ -89,6 +89,16 @@ def test_upserts_merge_by_key_and_leave_other_partitions_alone(table, counts, ma
     assert table.manifest().folders_of(["quiet"]) == quiet
 
 
+def test_small_layers_are_merged_without_touching_a_large_one(spark, table, counts):
+    keyed = KeyedTable(table, add_totals, max_layers=2)
+    keyed.upsert(counts(*[(f"key {number}", number, "p") for number in range(5_000)]), Batch("test", 0))
+    large = table.manifest().folders
+    for number in range(1, 5):
+        keyed.upsert(counts(("key 0", 1, "p")), Batch("test", number))
+    assert table.manifest().folders[:-1] == large
+    assert keyed.read().where("key = 'key 0'").first().total == 4
+
+
 def test_requests_stay_within_both_limits(spark):
     sizes = [3] * 12 + [100, 100, 900, 3]
     rows = [
