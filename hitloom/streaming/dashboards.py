@@ -6,7 +6,7 @@ more, and the tables are split by day, so a micro-batch rewrites only the days t
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.functions import http
@@ -18,7 +18,7 @@ from hitloom.operators.ranking import top_per_group
 from hitloom.sinks.keyed import KeyedTable
 from hitloom.sinks.versioned import Batch, VersionedTable
 from hitloom.streaming.live_view import TableView
-from hitloom.streaming.timeliness import CLOCK_TOLERANCE, count_arrivals, disorder, on_time
+from hitloom.streaming.timeliness import CLOCK_TOLERANCE, disorder, on_time
 
 
 class Dashboard(TableView):
@@ -74,8 +74,9 @@ class ClickCounts(Dashboard):
 class RecentVisitors(Dashboard):
     """Each app's exact visitors and events in the five minutes up to every whole minute.
 
-    The stream keeps one small state row per window and visitor, never a set of visitors, and one
-    more per window, without a visitor, for its events.
+    The stream never keeps a set of visitors. A visitor has one small state row for five consecutive
+    windows, which notes when each first held them, so an event touches two at most. A row without a
+    visitor counts those windows' events. Only what has changed is expanded to windows.
     """
 
     schema = "app string, end_ms bigint, visitors bigint, events bigint"
@@ -84,19 +85,30 @@ class RecentVisitors(Dashboard):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         events = visitor_events(feed).where(near_arrival("ts", self.tolerance))
-        ends = [floor_to("ts", MINUTE) + ahead for ahead in range(MINUTE, self.span + 1, MINUTE)]
-        windowed = (
-            events.select("app", "uid", F.explode(F.array(*map(F.timestamp_millis, ends))).alias("end"))
-            .withWatermark("end", interval(disorder(self.tolerance) + self.span))
+        first_end, last_end = floor_to("ts", MINUTE) + MINUTE, floor_to("ts", MINUTE) + self.span
+        blocks = F.sequence(floor_to(first_end, self.span), floor_to(last_end, self.span), F.lit(self.span))
+
+        def window(ahead: int) -> Column:
+            is_inside = (F.col("block_ms") + ahead).between(first_end, last_end)
+            since = F.min(F.when(is_inside, F.col("seen")))
+            return F.struct(since.alias("since"), F.count_if(is_inside).alias("count"))
+
+        return (
+            events.withColumn("block_ms", F.explode(blocks))
             .withColumn("uid", F.explode(F.array("uid", F.lit(""))))
+            # A stream's current time is fixed per micro-batch, also when one is replayed.
+            .withColumns({"block": F.timestamp_millis("block_ms"), "seen": F.current_timestamp()})
+            .withWatermark("block", interval(disorder(self.tolerance) + 2 * self.span))
+            .groupBy("block", "app", "uid")
+            .agg(F.max("seen").alias("now"), F.array(*map(window, range(0, self.span, MINUTE))).alias("windows"))
         )
-        return count_arrivals(windowed, "end", "app", "uid")
 
     def changes(self, updated: DataFrame) -> DataFrame:
         is_visitor = F.col("uid") != ""
-        return updated.groupBy("app", F.unix_millis("end").alias("end_ms")).agg(
-            F.count_if(is_visitor & F.col("is_new")).alias("visitors"),
-            F.max(F.when(~is_visitor, F.col("count"))).alias("events"),
+        windows = updated.select("*", F.posexplode("windows").alias("minute", "window")).where("window.count > 0")
+        return windows.groupBy("app", (F.unix_millis("block") + F.col("minute") * MINUTE).alias("end_ms")).agg(
+            F.count_if(is_visitor & (F.col("window.since") == F.col("now"))).alias("visitors"),
+            F.max(F.when(~is_visitor, F.col("window.count"))).alias("events"),
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:

@@ -2,90 +2,71 @@
 
 A stream-stream join would compare every view of a visitor with every click, in one task. But cut
 time into slots as long as the reaction time, and two clicks decide for all views of a slot: the
-last click of that slot and the first of the next. Only such clicks are remembered.
+last click of that slot and the first of the next. So the match is a streaming aggregate per visitor
+and slot, and a micro-batch touches only the slots of its own rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitloom.functions.clock import MINUTE, arrival_millis, floor_to, near_arrival
+from hitloom.functions.clock import MINUTE, floor_to, interval, near_arrival
 from hitloom.operators.events import is_click, is_view, visitor_events
-from hitloom.operators.joins import lookup
-from hitloom.sinks.versioned import Batch, VersionedTable
-from hitloom.streaming.live_view import TableView
-from hitloom.streaming.timeliness import CLOCK_TOLERANCE
-from hitloom.workspace import persisted
+from hitloom.streaming.live_view import AppendingView
+from hitloom.streaming.timeliness import CLOCK_TOLERANCE, disorder
 
-_VIEW = ("msg_id", "app", "uid", "url", "ts")
-_SLOT = ("app", "uid", "slot")
-_PUBLISHED = "published"
-_RECENT = "recent"
 
-
-class EngagedViews(TableView):
+class EngagedViews(AppendingView):
     """Each page view that the same visitor follows with a click within ``reaction``, appended once.
 
-    A view is published in the micro-batch that brings it or its click, whichever comes later. The
-    views and clicks that may still be needed are a second partition, committed with the output.
+    A view is published in the micro-batch that brings it or its click, whichever comes later. The views
+    of a slot are dealt into ``lanes``, each of which gets the clicks, so a busy visitor's are spread
+    over tasks. The watermark drops slots that can't change any more.
     """
 
-    schema = "msg_id bigint, app string, uid string, url string, ts bigint, evt string, sent boolean, part string"
+    schema = "msg_id bigint, app string, uid string, url string, ts bigint"
 
     def __init__(
-        self, spark: SparkSession, path: str, reaction: int = MINUTE, tolerance: int = CLOCK_TOLERANCE
+        self, spark: SparkSession, path: str, reaction: int = MINUTE, tolerance: int = CLOCK_TOLERANCE, lanes: int = 4
     ) -> None:
-        super().__init__(VersionedTable(spark, path, self.schema, "part"))
+        super().__init__(spark, path)
         self._reaction = reaction
         self._tolerance = tolerance
+        self._lanes = lanes
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        timely = visitor_events(feed.where(is_view() | is_click())).where(near_arrival("ts", self._tolerance))
-        return timely.select(*_VIEW, "evt", F.lit(False).alias("sent"), "received_at")
-
-    def store(self, rows: DataFrame, batch: Batch) -> None:
-        manifest = self.table.manifest()
-        with persisted(rows):
-            now = max(manifest.progress.get("now_ms", 0), rows.agg(F.max(arrival_millis())).first()[0] or 0)
-            known = self.remembered().unionByName(rows.drop("received_at"))
-            staged = self.table.stage(self._next_state(known, horizon=now - self._tolerance - self._reaction))
-        self.table.commit(staged, manifest.folders_of([_RECENT]), batch, {"now_ms": now})
-
-    def read(self) -> DataFrame:
-        return self._part(_PUBLISHED).select(*_VIEW)
-
-    def remembered(self) -> DataFrame:
-        """The views and clicks that are still recent enough to match or to come again."""
-        return self._part(_RECENT)
-
-    def _part(self, name: str) -> DataFrame:
-        return self.table.read(self.table.manifest().folders_of([name])).drop("part")
-
-    def _next_state(self, known: DataFrame, horizon: int) -> DataFrame:
-        """The newly engaged views, and what has to be remembered from ``horizon`` on, by ``part``."""
-        slotted = known.withColumn("slot", floor_to("ts", self._reaction))
-        views = slotted.where(is_view()).groupBy(*_VIEW, "evt", "slot").agg(F.max("sent").alias("sent"))
-        bounds = [F.min("ts").alias("first"), F.max("ts").alias("last")]
-        clicks = slotted.where(is_click()).groupBy(*_SLOT, "evt").agg(*bounds)
-
-        recent = F.when(F.col("ts") >= horizon, _RECENT)
-        published = F.when(F.col("engaged") & ~F.col("sent"), _PUBLISHED)
-        view_rows = (
-            _with_engagement(views, clicks, self._reaction)
-            .withColumn("part", F.explode(F.array(published, recent)))
-            .withColumn("sent", F.col("sent") | F.col("engaged"))
+        own_slot, own_lane = floor_to("ts", self._reaction), F.pmod(F.hash("msg_id"), F.lit(self._lanes))
+        slots = F.when(is_view(), F.array(own_slot)).otherwise(F.array(own_slot, own_slot - self._reaction))
+        lanes = F.when(is_view(), F.array(own_lane)).otherwise(F.lit(list(range(self._lanes))))
+        return (
+            visitor_events(feed.where(is_view() | is_click()))
+            .where(near_arrival("ts", self._tolerance))
+            .withColumn("slot", F.explode(slots))
+            .withColumn("lane", F.explode(lanes))
+            # A stream's current time is fixed per micro-batch, also when one is replayed.
+            .withColumns({"slot": F.timestamp_millis("slot"), "seen": F.current_timestamp()})
+            .withWatermark("slot", interval(disorder(self._tolerance) + 2 * self._reaction))
+            .groupBy("slot", "app", "uid", "lane")
+            .agg(
+                F.collect_set(F.when(is_view(), F.struct("msg_id", "url", "ts", "seen"))).alias("views"),
+                F.collect_set(F.when(is_click(), F.struct("ts", "seen"))).alias("clicks"),
+                F.max("seen").alias("now"),
+            )
         )
-        click_rows = clicks.withColumn("ts", F.explode(F.array("first", "last"))).withColumn("part", recent)
-        return view_rows.unionByName(click_rows, allowMissingColumns=True).where(F.col("part").isNotNull())
 
+    def new_rows(self, updated: DataFrame) -> DataFrame:
+        earlier_clicks = F.filter("clicks", lambda click: click["seen"] < F.col("now"))
+        deciding = {"clicks": self._deciding(F.col("clicks")), "earlier_clicks": self._deciding(earlier_clicks)}
+        views = updated.withColumns(deciding).select("app", "uid", "now", *deciding, F.inline("views"))
+        was_published = (F.col("seen") < F.col("now")) & self._is_followed(F.col("earlier_clicks"))
+        engaged = views.where(self._is_followed(F.col("clicks"))).groupBy("msg_id", "app", "uid", "url", "ts")
+        return engaged.agg(F.count_if(was_published).alias("publications")).where("publications = 0")
+
+    def _deciding(self, clicks: Column) -> Column:
+        end = F.unix_millis("slot") + self._reaction
+        return F.struct(
+            F.array_max(F.filter(clicks["ts"], lambda ts: ts < end)).alias("last"),
+            F.array_min(F.filter(clicks["ts"], lambda ts: ts >= end)).alias("next"),
+        )
 
-def _with_engagement(views: DataFrame, clicks: DataFrame, reaction: int) -> DataFrame:
-    """Add whether each view is ``engaged``, given the ``first`` and ``last`` click of every slot."""
-    for_slot_before = clicks.drop("last").withColumn("slot", F.col("slot") - reaction)
-    deciding = (
-        clicks.drop("first")
-        .unionByName(for_slot_before, allowMissingColumns=True)
-        .groupBy(*_SLOT)
-        .agg(F.max("last").alias("last"), F.min("first").alias("next"))
-    )
-    is_followed = (F.col("last") >= F.col("ts")) | (F.col("next") <= F.col("ts") + reaction)
-    return lookup(views, deciding, _SLOT, "left").select(*views.columns, is_followed.eqNullSafe(True).alias("engaged"))
+    def _is_followed(self, deciding: Column) -> Column:
+        return (deciding["last"] >= F.col("ts")) | (deciding["next"] <= F.col("ts") + self._reaction)

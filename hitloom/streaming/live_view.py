@@ -2,9 +2,12 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hitloom.functions.clock import SITE_ZONE
+from hitloom.sinks.keyed import KeyedTable
 from hitloom.sinks.versioned import Batch, VersionedTable
 from hitloom.streaming import runner
 
@@ -38,3 +41,27 @@ class TableView(LiveView):
     @abstractmethod
     def store(self, rows: DataFrame, batch: Batch) -> None:
         """Commit one micro-batch of prepared rows."""
+
+
+class AppendingView(TableView):
+    """A view whose rows, of ``schema``, never change. They are kept by the day of their ``ts``.
+
+    A day's small appends are merged as they pile up, so it never has more than ``max_layers`` folders.
+    """
+
+    schema: str
+    max_layers = 8
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(VersionedTable(spark, path, f"{self.schema}, day date", "day"))
+
+    def new_rows(self, updated: DataFrame) -> DataFrame:
+        """What to append for a micro-batch of prepared rows."""
+        return updated
+
+    def store(self, rows: DataFrame, batch: Batch, progress: dict | None = None) -> None:
+        dated = self.new_rows(rows).withColumn("day", SITE_ZONE.day(F.col("ts").cast("bigint")))
+        KeyedTable(self.table, max_layers=self.max_layers).upsert(dated, batch, progress)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("day")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitloom.functions.clock import MINUTE, SECOND, arrival_millis, floor_to, interval
+from hitloom.functions.clock import MINUTE, SECOND, floor_to, interval
 from hitloom.operators.events import is_view
 from hitloom.operators.parsing import accepted, parse_timed_messages
-from hitloom.sinks.versioned import Batch, VersionedTable
-from hitloom.streaming.live_view import TableView
+from hitloom.sinks.versioned import Batch
+from hitloom.streaming.live_view import AppendingView
 from hitloom.workspace import persisted
 
 WATERMARK_DELAY = 5 * SECOND
@@ -35,11 +35,12 @@ def closed_minutes(events: DataFrame, delay: int = WATERMARK_DELAY) -> DataFrame
     )
 
 
-class LateViews(TableView):
-    """The page views that ``closed_minutes`` drops from a stream of event messages, kept for a backfill.
+class LateViews(AppendingView):
+    """The page views of a stream of event messages that came after their minute's end had passed the watermark.
 
-    Spark only counts the rows that it drops. This view follows the same watermark, which it commits
-    together with its output. ``delivery`` numbers the micro-batches from 1.
+    Spark only counts the rows that it drops. This view follows the watermark of ``closed_minutes``, and
+    so holds all views that those lack. It may hold more: Spark still counts a view in the micro-batch
+    that emits its minute. ``delivery`` numbers the micro-batches from 1.
     """
 
     schema = "msg_id bigint, delivery int, app string, url string, ts bigint, watermark_ms bigint"
@@ -47,7 +48,7 @@ class LateViews(TableView):
     def __init__(
         self, spark: SparkSession, path: str, delay: int = WATERMARK_DELAY, max_ahead: int | None = MAX_AHEAD
     ) -> None:
-        super().__init__(VersionedTable(spark, path, self.schema, "delivery"))
+        super().__init__(spark, path)
         self._delay = delay
         self._max_ahead = max_ahead
 
@@ -58,74 +59,6 @@ class LateViews(TableView):
         watermark = self.table.manifest().progress.get("watermark_ms", _NO_WATERMARK)
         marks = {"delivery": F.lit(batch.number + 1), "watermark_ms": F.lit(watermark).cast("bigint")}
         with persisted(rows):
-            late = rows.where(is_view() & (floor_to("ts", MINUTE) + MINUTE <= watermark))
-            staged = self.table.stage(late.withColumns(marks))
             newest = rows.agg(F.max("ts")).first()[0] or _NO_WATERMARK
-        self.table.commit(staged, batch=batch, progress={"watermark_ms": max(watermark, newest - self._delay)})
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-
-class ShardAlignedCounts(TableView):
-    """Minute page-view counts under a watermark that waits for slow shards but not for silent ones.
-
-    Spark's own watermark follows the fastest shard, so the views of a shard that lags are dropped.
-    Here a minute closes only when every active shard of the event topic has passed it. A shard
-    stops being active once its last event arrived more than ``idle_timeout`` before the newest of
-    all. Each closed minute carries the ``watermark_ms`` that closed it.
-    """
-
-    schema = "ts bigint, app string, url string, count bigint, watermark_ms bigint, state string"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        delay: int = WATERMARK_DELAY,
-        idle_timeout: int = IDLE_TIMEOUT,
-        max_ahead: int | None = MAX_AHEAD,
-    ) -> None:
-        super().__init__(VersionedTable(spark, path, self.schema, "state"))
-        self._delay = delay
-        self._idle_timeout = idle_timeout
-        self._max_ahead = max_ahead
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        events = accepted(parse_timed_messages(feed, self._max_ahead))
-        return events.select("shard", "received_at", "evt", "app", "url", "ts")
-
-    def store(self, rows: DataFrame, batch: Batch) -> None:
-        manifest = self.table.manifest()
-        previous = manifest.progress.get("watermark_ms", _NO_WATERMARK)
-        still_open = manifest.folders_of(["open"])
-        with persisted(rows):
-            shards = _advanced(manifest.progress.get("shards", {}), rows)
-            watermark = max(previous, self._watermark(shards))
-            views = rows.where(is_view()).select(floor_to("ts", MINUTE).alias("ts"), "app", "url")
-            counts = (
-                views.where(F.col("ts") + MINUTE > previous)
-                .withColumn("count", F.lit(1))
-                .unionByName(self.table.read(still_open).select(*views.columns, "count"))
-                .groupBy(*views.columns)
-                .agg(F.sum("count").alias("count"))
-                .withColumn("watermark_ms", F.lit(watermark).cast("bigint"))
-                .withColumn("state", F.when(F.col("ts") + MINUTE <= watermark, "closed").otherwise("open"))
-            )
-            staged = self.table.stage(counts)
-        self.table.commit(staged, still_open, batch, {"watermark_ms": watermark, "shards": shards})
-
-    def read(self) -> DataFrame:
-        return self.table.read(self.table.manifest().folders_of(["closed"])).drop("state")
-
-    def _watermark(self, shards: dict[str, list[int]]) -> int:
-        if not shards:
-            return _NO_WATERMARK
-        now = max(arrival for _, arrival in shards.values())
-        return min(newest for newest, arrival in shards.values() if now - arrival <= self._idle_timeout) - self._delay
-
-
-def _advanced(shards: dict[str, list[int]], events: DataFrame) -> dict[str, list[int]]:
-    """Each shard's newest clock and last arrival, after some more events."""
-    latest = events.groupBy("shard").agg(F.max("ts"), F.max(arrival_millis())).collect()
-    return shards | {str(shard): list(map(max, seen, shards.get(str(shard), seen))) for shard, *seen in latest}
+            late = rows.where(is_view() & (floor_to("ts", MINUTE) + MINUTE <= watermark))
+            super().store(late.withColumns(marks), batch, {"watermark_ms": max(watermark, newest - self._delay)})

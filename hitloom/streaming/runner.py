@@ -1,12 +1,16 @@
 """Start streaming queries with this library's defaults."""
 
+import json
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hitloom.filesystem import Folder
 from hitloom.workspace import is_local
 
 # Each applies only where the session has no value of its own.
@@ -40,6 +44,28 @@ def start(
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def committed_watermark(query: StreamingQuery) -> int:
+    """The watermark, in epoch milliseconds, of the last micro-batch that this run has finished; else 0."""
+    marks = [progress.eventTime.get("watermark") for progress in query.recentProgress]
+    return max((round(datetime.fromisoformat(mark).timestamp() * 1000) for mark in marks if mark), default=0)
+
+
+def pinned(spark: SparkSession, checkpoint: str, name: str, setting: dict) -> dict:
+    """The setting of that name with which a checkpoint was first used, as JSON gives it back."""
+    folder, file = Folder(spark, checkpoint), f"{name}.json"
+    folder.publish(file, json.dumps(setting))
+    return json.loads(folder.read_text(file))
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, for a stream that goes on in several branches and must not read its source in each.
+
+    A stream can't be cached, but its branches share a shuffle if that is the same in all. Packing
+    each row into one value keeps Catalyst from moving their different filters below the shuffle.
+    """
+    return rows.select(F.array(F.struct("*")).alias("packed")).repartition("packed").select(F.inline("packed"))
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment. A query keeps the settings that it was started with."""

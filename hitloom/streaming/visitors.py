@@ -3,43 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType
 
 from hitloom.functions.clock import HOUR, interval, parse_millis
 from hitloom.functions.text import non_empty
 from hitloom.operators.events import is_click, is_view, visitor_events
 from hitloom.operators.sessions import SESSION_GAP, VISITOR
-from hitloom.schemas import EVENT_FIELDS, record
+from hitloom.schemas import EVENT_FIELDS
 from hitloom.sinks.keyed import KeyedTable
 from hitloom.sinks.versioned import Batch, VersionedTable
 from hitloom.streaming import runner
-from hitloom.streaming.live_view import LiveView, TableView
+from hitloom.streaming.live_view import AppendingView, LiveView, TableView
 from hitloom.streaming.timeliness import CLOCK_TOLERANCE, count_arrivals, disorder, on_time
 
-# Buckets only decide which profiles are rewritten together; a large one is written by many tasks.
-_PROFILE_BUCKETS = 8
 
-
-class UniqueEvents(TableView):
+class UniqueEvents(AppendingView):
     """Every event of a known visitor once, appended in the micro-batch that brings its first copy.
 
     An event is forgotten when its clock is too old for another copy to be within ``tolerance``.
     """
 
+    schema = ", ".join(f"{name} string" for name in EVENT_FIELDS)
+
     def __init__(self, spark: SparkSession, path: str, tolerance: int = CLOCK_TOLERANCE) -> None:
-        super().__init__(VersionedTable(spark, path, record(*EVENT_FIELDS, "batch", batch=LongType()), "batch"))
+        super().__init__(spark, path)
         self._tolerance = tolerance
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         timed = feed.where(non_empty("uid")).withColumn("millis", parse_millis("ts"))
         return count_arrivals(on_time(timed, "millis", self._tolerance), "event_time", *EVENT_FIELDS).where("is_new")
 
-    def store(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.append(rows.withColumn("batch", F.lit(batch.number)), batch)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("batch")
-
 
 class EndedSessions(LiveView):
     """Each visitor's sessions, appended once the newest event is ``settle`` past their last one.
@@ -85,7 +77,8 @@ class VisitorProfiles(TableView):
     """One row per app and visitor, however late their events come.
 
     A profile can be merged from partial ones in any order, so the table is the only state. Each
-    micro-batch writes just the profiles that it changes.
+    micro-batch writes just the profiles that it changes. The ``buckets`` decide which profiles are
+    rewritten together, and must stay the same for the life of the table.
     """
 
     schema = (
@@ -93,9 +86,10 @@ class VisitorProfiles(TableView):
         "last_view struct<ts: bigint, msg_id: bigint, url: string>, bucket int"
     )
 
-    def __init__(self, spark: SparkSession, path: str, max_layers: int = 16) -> None:
+    def __init__(self, spark: SparkSession, path: str, max_layers: int = 16, buckets: int = 8) -> None:
         super().__init__(VersionedTable(spark, path, self.schema, "bucket"))
-        self._profiles = KeyedTable(self.table, _merge_profiles, max_layers)
+        self._buckets = buckets
+        self._profiles = KeyedTable(self.table, self._merge, max_layers)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return visitor_events(feed).select(
@@ -108,18 +102,17 @@ class VisitorProfiles(TableView):
         )
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        self._profiles.upsert(_merge_profiles(rows), batch)
+        self._profiles.upsert(self._merge(rows), batch)
 
     def read(self) -> DataFrame:
         return self._profiles.read().withColumn("last_url", F.col("last_view.url")).drop("last_view", "bucket")
 
-
-def _merge_profiles(profiles: DataFrame) -> DataFrame:
-    merged = profiles.groupBy(*VISITOR).agg(
-        F.min("first_ms").alias("first_ms"),
-        F.max("last_ms").alias("last_ms"),
-        F.sum("views").alias("views"),
-        F.sum("click_count").alias("click_count"),
-        F.max("last_view").alias("last_view"),
-    )
-    return merged.withColumn("bucket", F.pmod(F.xxhash64(*VISITOR), F.lit(_PROFILE_BUCKETS)).cast("int"))
+    def _merge(self, profiles: DataFrame) -> DataFrame:
+        merged = profiles.groupBy(*VISITOR).agg(
+            F.min("first_ms").alias("first_ms"),
+            F.max("last_ms").alias("last_ms"),
+            F.sum("views").alias("views"),
+            F.sum("click_count").alias("click_count"),
+            F.max("last_view").alias("last_view"),
+        )
+        return merged.withColumn("bucket", F.pmod(F.xxhash64(*VISITOR), F.lit(self._buckets)).cast("int"))

@@ -14,12 +14,13 @@ _SHORT_RUN_JVM = "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:Reserv
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a time zone with daylight saving, on which no result may depend."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", _SHORT_RUN_JVM)
         .config("spark.buffer.pageSize", "1m")
@@ -36,6 +37,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

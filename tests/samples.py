@@ -1,7 +1,9 @@
 """Builders of small inputs. Every address, id, line and damaged text here is made up for the tests."""
 
 import json
+import os
 import random
+import time
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -63,16 +65,19 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
 class Inbox:
     """A folder that a test fills one delivery at a time, and the stream that reads it."""
 
-    def __init__(self, spark: SparkSession, folder: Path, table: str) -> None:
+    def __init__(self, spark: SparkSession, folder: Path, table: str, files_per_batch: int | None = None) -> None:
         self._folder, self._table, self._numbers = folder / "inbox", table, count()
         self._folder.mkdir()
-        self.stream = stream_parquet(spark, str(self._folder), TABLES[table])
+        self.stream = stream_parquet(spark, str(self._folder), TABLES[table], files_per_batch)
+        self._opened = time.time()
 
     def deliver(self, rows: Iterable[dict]) -> DataFrame:
         """Add a file and return the stream."""
         hidden = self._folder / ".incoming"
         pq.write_table(as_arrow(self._table, rows), hidden)
-        hidden.rename(self._folder / f"{next(self._numbers)}.parquet")
+        number = next(self._numbers)
+        os.utime(hidden, (self._opened, self._opened + number))
+        hidden.rename(self._folder / f"{number}.parquet")
         return self.stream
 
     def replay(self, data_dir: str, deliveries: int) -> Iterator[DataFrame]:

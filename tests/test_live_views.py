@@ -1,5 +1,7 @@
 """Live views give the same result however the stream is cut, and forget what is too old to matter."""
 
+from itertools import pairwise
+
 import pytest
 
 from hitloom.functions.clock import DAY, HOUR, MINUTE, SECOND
@@ -47,6 +49,19 @@ def test_cuts_and_crashes_change_nothing(spark, tmp_path, checkpoint, awkward_di
     assert_matches_sql(view.read(), statements("hitloom.streaming")[name], awkward_dir)
 
 
+def test_consecutive_micro_batches_of_one_run_change_nothing(spark, tmp_path_factory, awkward_dir):
+    running = {}
+    for name, (view_type, table) in VIEWS.items():
+        folder = tmp_path_factory.mktemp(name)
+        *_, stream = Inbox(spark, folder, table, files_per_batch=1).replay(awkward_dir, 6)
+        view = view_type(spark, str(folder / "output"))
+        feed = parse_event_messages(stream) if table == "event_messages" else stream
+        running[name] = view, view.start(feed, str(folder / "checkpoint"))
+    for name, (view, query) in running.items():
+        query.awaitTermination()
+        assert_matches_sql(view.read(), statements("hitloom.streaming")[name], awkward_dir)
+
+
 def test_the_most_delayed_copy_is_recognised_and_old_events_are_forgotten(spark, tmp_path):
     run = Run(spark, tmp_path, visitors.UniqueEvents)
     run.deliver(event(0), event(2 * HOUR, arrival=HOUR))
@@ -72,7 +87,40 @@ def test_views_and_clicks_match_in_either_order_and_are_then_forgotten(spark, tm
     run.deliver(event(MINUTE + SECOND, "cli", arrival=HOUR), delayed)
     published = run.deliver(delayed, event(9 * MINUTE, "cli", arrival=HOUR), event(DAY))
     assert sorted(rows_of(published, "msg_id")) == [(early["msg_id"],), (delayed["msg_id"],)]
-    assert rows_of(run.view.remembered(), "ts") == [(NOON + DAY,)]
+    run.deliver(event(DAY, uid="bo"))
+    state = run.query.lastProgress.stateOperators[0]
+    assert (state.numRowsTotal, state.numRowsUpdated) == (2, 1)
+
+
+def test_a_visitor_takes_two_state_rows_for_five_windows(spark, tmp_path):
+    run = Run(spark, tmp_path, dashboards.RecentVisitors)
+    windows = run.deliver(*[event(MINUTE, uid=str(uid)) for uid in range(50)])
+    assert rows_of(windows) == [("shop", NOON + minutes * MINUTE, 50, 50) for minutes in range(2, 7)]
+    assert run.query.lastProgress.stateOperators[0].numRowsTotal == 2 * (50 + 1)
+
+
+def test_many_micro_batches_keep_folders_bounded_and_never_rewrite_all_profiles(spark, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path, "tracked_events", files_per_batch=1)
+    for number in range(24):
+        inbox.deliver(event(number, uid=str(uid)) for uid in range(30))
+    events = visitors.UniqueEvents(spark, str(tmp_path / "events"))
+    profiles = visitors.VisitorProfiles(spark, str(tmp_path / "profiles"), max_layers=4, buckets=3)
+    layers, store = [], profiles.store
+
+    def store_and_look(rows, batch):
+        store(rows, batch)
+        layers.append(profiles.table.manifest().layers())
+
+    monkeypatch.setattr(profiles, "store", store_and_look)
+    for query in [view.start(inbox.stream, f"{view.table.path}-checkpoint") for view in (events, profiles)]:
+        query.awaitTermination()
+
+    assert events.read().count() == 24 * 30
+    assert len(events.table.manifest().folders) <= events.max_layers
+    assert rows_of(profiles.read(), "views") == [(24,)] * 30
+    assert max(len(folders) for buckets in layers for folders in buckets.values()) == 4
+    bases = [{folders[0] for folders in buckets.values()} for buckets in layers]
+    assert max(len(before - after) for before, after in pairwise(bases)) == 1
 
 
 def test_a_page_returns_to_the_leaderboard_with_its_full_count(spark, tmp_path):
