@@ -127,3 +127,17 @@ def first_arrivals(events: DataFrame) -> DataFrame:
         )
         .select("msg_id", *EVENT_FIELDS, "copies", "messages")
     )
+
+
+def with_idle_shards(
+    minutes: DataFrame, messages: DataFrame, delay: int = WATERMARK_DELAY, timeout: int = IDLE_TIMEOUT
+) -> DataFrame:
+    """Add to closed minutes the number of ``idle_shards`` that they were closed without waiting for.
+
+    Those are the shards that delivered nothing in the ``timeout`` before the minute was due to close.
+    """
+    due_minute = floor_to(arrival_millis() - delay, MINUTE)
+    just_in_time = messages.where(due_minute + MINUTE + delay - arrival_millis() <= timeout)
+    active = just_in_time.groupBy(due_minute.alias("ts")).agg(F.count_distinct("shard").alias("active"))
+    idle = messages.agg(F.count_distinct("shard")).scalar() - F.zeroifnull("active")
+    return minutes.join(active, "ts", "left").select(*minutes.columns, idle.alias("idle_shards"))

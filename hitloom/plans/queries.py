@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.operators import documents
-from hitloom.operators.events import minute_counts, timed_events, timed_records
+from hitloom.operators.events import minute_counts, timed_events
 from hitloom.operators.sessions import sessions
-from hitloom.plans import audience, content, decoding, delivery, estimates, journeys, navigation, traffic
+from hitloom.plans import audience, content, conversions, decoding, delivery, estimates, journeys, navigation, traffic
 from hitloom.schemas import ACCESS_DOCUMENT, EVENT_DOCUMENT
 from hitloom.sources.tables import read_table
 from hitloom.workspace import materialize
@@ -33,7 +33,7 @@ def beacon_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log records as the documents that the daily log indices would hold."""
-    shaped = documents.access_documents(timed_records(read_table(spark, data_dir, "access_records")))
+    shaped = documents.stored_access_documents(read_table(spark, data_dir, "access_records"))
     return shaped.select(*ACCESS_DOCUMENT.names, "index_name")
 
 
@@ -143,6 +143,11 @@ def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.missing_paths(read_table(spark, data_dir, "access_records"))
 
 
+def campaign_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's orders by first touch, last touch and equal shares."""
+    return conversions.campaign_credit(read_table(spark, data_dir, "access_records"))
+
+
 def campaign_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily hits and clients of each campaign."""
     return traffic.campaigns(read_table(spark, data_dir, "access_records"))
