@@ -1,9 +1,11 @@
-"""Run an ingestion job, or write a report, from the command line."""
+"""Run an ingestion job or a bounded run, or write a report, from the command line."""
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import urlsplit
@@ -11,8 +13,8 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hitloom.functions.clock import Zone
-from hitloom.jobs import ingest
+from hitloom.functions.clock import zone_of
+from hitloom.jobs import batch, ingest, removal, takeover, upkeep
 from hitloom.models import queries as models
 from hitloom.plans import queries as reports
 from hitloom.schemas import feed
@@ -22,7 +24,8 @@ from hitloom.sinks.folder import MessageFolder
 from hitloom.sinks.indices import IndexStore
 from hitloom.sinks.kafka import KafkaSink
 from hitloom.sinks.search import SearchSink
-from hitloom.sources.files import stream_lines
+from hitloom.sinks.split import SplitSink
+from hitloom.sources.files import read_lines, stream_lines
 from hitloom.sources.kafka import KafkaSource
 from hitloom.sources.tables import stream_parquet
 
@@ -38,7 +41,7 @@ class Job(NamedTuple):
 
 
 JOBS = {
-    "index-access-logs": Job(ingest.index_access_logs, "log", ["prefix", "zone", "honour_offsets", "lenient"]),
+    "index-access-logs": Job(ingest.index_access_logs, "log", ["prefix", "zone", "server_zone", "lenient"]),
     "publish-events": Job(ingest.publish_events, "log", ["topic", "lenient"]),
     "index-events": Job(ingest.index_events, "payload", ["prefix", "zone"]),
     "index-page-views": Job(ingest.index_page_views, "payload", ["prefix", "zone", "delay", "max_ahead"]),
@@ -51,43 +54,121 @@ REPORTS = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-_JOB_OPTIONS = {
+_OPTIONS = {
+    "source": {"required": True, "help": "the files to read; a name that ends in .parquet is a table"},
+    "destination": {"required": True, "help": "the folder to write to"},
+    "store": {"required": True, "help": "the folder of an index store"},
+    "rejects": {"required": True, "help": "the folder for input that can't be used"},
     "prefix": {"help": "what the names of the daily indices start with"},
+    "prefixes": {"required": True, "nargs": "+", "help": "the families of daily indices"},
     "topic": {"help": "the topic to publish to"},
     "index": {"help": "the index to write to"},
-    "zone": {"type": Zone.of, "help": "the servers' offset from UTC, which also cuts the days (default: +08:00)"},
-    "honour_offsets": {"action": "store_true", "help": "read each line's clock with the offset that it prints"},
+    "zone": {"type": zone_of, "help": "the offset or named zone in which days are cut (default: +08:00)"},
+    "server_zone": {
+        "type": lambda text: None if text == "printed" else zone_of(text),
+        "help": "the offset or named zone of the logged clocks, or 'printed' to trust each line (default: +08:00)",
+    },
+    "days": {"type": date.fromisoformat, "nargs": "+", "help": "the days that the source covers (default: all)"},
+    "today": {"required": True, "type": date.fromisoformat, "help": "the day from which ages count"},
+    "max_age_days": {"required": True, "type": int, "help": "the age beyond which an index is dropped"},
+    "visitors": {"required": True, "help": "a Parquet table with the uid of each visitor to erase"},
     "lenient": {"action": "store_true", "help": "also accept '-' as size, empty referers and forwarder chains"},
     "delay": {"type": int, "metavar": "MS", "help": "how long a minute stays open for late events (default: 5000)"},
     "max_ahead": {"type": int, "metavar": "MS", "help": "quarantine events dated more than this after their arrival"},
 }
 
 
+def _count_event_files(spark: SparkSession, source: str, destination: str, **options: object) -> None:
+    """Count page views per minute in JSON lines of events, into a Parquet table."""
+    batch.count_event_files(spark, source, **options).write.parquet(destination)
+
+
+def _backfill(job: Callable[..., None]) -> Callable[..., None]:
+    def run(spark: SparkSession, source: str, destination: str, rejects: str, **options: object) -> None:
+        is_table = source.endswith(".parquet")
+        lines = spark.read.schema(feed("log")).parquet(source) if is_table else read_lines(spark, source)
+        job(lines, IndexStore(spark, destination), IndexStore(spark, rejects), **options)
+
+    run.__doc__ = job.__doc__
+    return run
+
+
+def _compact(spark: SparkSession, store: str, **options: object) -> None:
+    """Rewrite indices in few files, with one document per msg_id."""
+    upkeep.compact_indices(IndexStore(spark, store), **options)
+    _list_unreferenced(spark, store)
+
+
+def _drop_expired(spark: SparkSession, store: str, **options: object) -> None:
+    """Drop the daily indices beyond an age."""
+    removal.drop_expired_indices(IndexStore(spark, store), **options)
+    _list_unreferenced(spark, store)
+
+
+def _erase(spark: SparkSession, store: str, visitors: str) -> None:
+    """Rewrite the event and log indices without the documents of some visitors."""
+    removal.erase_visitors(IndexStore(spark, store), spark.read.parquet(visitors))
+    _list_unreferenced(spark, store)
+
+
+def _list_unreferenced(spark: SparkSession, store: str) -> None:
+    """Print the folders that an index store no longer uses, for their owner to delete."""
+    for folder in IndexStore(spark, store).table.unreferenced():
+        print(f"{store}/{folder}")
+
+
+_BACKFILL = ["source", "destination", "rejects", "prefix", "zone", "days"]
+BOUNDED_RUNS = {
+    "structure-log-files": (batch.structure_log_files, ["source", "destination", "server_zone"]),
+    "extract-event-files": (batch.extract_event_files, ["source", "destination"]),
+    "count-event-files": (_count_event_files, ["source", "destination", "zone"]),
+    "backfill-access-logs": (_backfill(batch.backfill_access_logs), [*_BACKFILL, "server_zone"]),
+    "backfill-page-views": (_backfill(batch.backfill_page_views), _BACKFILL),
+    "compact-indices": (_compact, ["store", "prefix"]),
+    "drop-expired-indices": (_drop_expired, ["store", "prefixes", "today", "max_age_days"]),
+    "erase-visitors": (_erase, ["store", "visitors"]),
+    "list-unreferenced": (_list_unreferenced, ["store"]),
+}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command to its end."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("hitloom").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"hitloom {arguments.command}").getOrCreate()
+
+    def given(names: Sequence[str]) -> dict[str, object]:
+        return {name: getattr(arguments, name) for name in names if name in arguments}
+
     if arguments.command == "report":
         REPORTS[arguments.name](spark, arguments.data).write.parquet(arguments.output)
-        return
-    job = JOBS[arguments.command]
-    given = {name: getattr(arguments, name) for name in [*job.options, "strict", "every"]}
-    options = {name: value for name, value in given.items() if value is not None}
-    source, sink = open_source(spark, arguments, job.column), open_sink(spark, arguments)
-    job.start(source, sink, arguments.checkpoint, **options).awaitTermination()
+    elif arguments.command in BOUNDED_RUNS:
+        run, options = BOUNDED_RUNS[arguments.command]
+        run(spark, **given(options))
+    else:
+        job = JOBS[arguments.command]
+        source = open_source(spark, arguments, job.column)
+        unread = takeover.after_positions(source, arguments.start_positions, arguments.checkpoint)
+        options = given([*job.options, "strict", "every"])
+        job.start(unread, open_sink(spark, arguments), arguments.checkpoint, **options).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser, with one subcommand per job and one for all reports."""
+    """The parser, with one subcommand per job and bounded run, and one for all reports."""
     parser = argparse.ArgumentParser(prog="hitloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
+
+    def add_command(name: str, function: Callable, options: Sequence[str]) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=function.__doc__.partition("\n")[0].replace("``", ""))
+        for option in options:
+            command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
+        return command
+
     for name, job in JOBS.items():
-        command = commands.add_parser(name, help=job.start.__doc__.partition("\n")[0].replace("``", ""))
-        _add_stream_arguments(command)
-        for option in job.options:
-            command.add_argument(f"--{option.replace('_', '-')}", **_JOB_OPTIONS[option])
+        _add_stream_arguments(add_command(name, job.start, job.options))
+    for name, (run, options) in BOUNDED_RUNS.items():
+        add_command(name, run, options)
     report = commands.add_parser("report", help="Write a report or a model's result as Parquet.")
     report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s")
     report.add_argument("--data", required=True, help="the folder that holds the tables")
@@ -101,33 +182,60 @@ def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
     add("--destination", required=True, help="kafka://SERVERS, search hosts as http(s) URLs with commas, or a folder")
     add("--checkpoint", required=True, help="the shared folder in which the job keeps its progress")
     add("--every", help="the interval between micro-batches, such as '1 minute' (default: work off the backlog)")
+    add("--batch-limit", type=int, help="the most Kafka messages, or files, in one micro-batch")
+    add("--starting-offsets", default="earliest", help="where a new job starts in Kafka: earliest, latest or JSON")
+    add("--start-positions", type=json.loads, default={}, help="JSON of the last msg_id that a new job skips, by shard")
+    add("--rejects", help="a folder for the quarantine, which then stays out of the destination; implies --rewritable")
     add("--strict", action="store_true", help="fail on rejected input instead of quarantining it")
     add("--source-topic", help="read this topic from a source folder that another job publishes to")
     add("--rewritable", action="store_true", help="keep a destination folder as an index store, for later upkeep")
     add("--group", help="the prefix of the Kafka consumer group")
+    add("--client-options", type=_json_file, default={}, help="a JSON file of Kafka client settings, such as logins")
     add("--username", help="the login for the search cluster")
     add("--password-file", type=Path, help="a file with its password, which so stays out of process lists")
 
 
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text("utf-8"))
+
+
+def kafka_source(arguments: argparse.Namespace) -> KafkaSource:
+    """The topic that ``--source`` names, and how to consume it."""
+    address = urlsplit(arguments.source)
+    return KafkaSource(
+        address.netloc,
+        address.path.strip("/"),
+        arguments.group,
+        arguments.starting_offsets,
+        arguments.batch_limit,
+        client_options=arguments.client_options,
+    )
+
+
 def open_source(spark: SparkSession, arguments: argparse.Namespace, column: str) -> DataFrame:
     """The stream that ``--source`` names."""
     source = arguments.source
     if source.startswith(_KAFKA):
-        address = urlsplit(source)
-        return KafkaSource(address.netloc, address.path.strip("/"), arguments.group).stream(spark, column)
+        return kafka_source(arguments).stream(spark, column)
     if arguments.source_topic:
-        return MessageFolder(spark, source).stream(arguments.source_topic, column)
+        return MessageFolder(spark, source).stream(arguments.source_topic, column, arguments.batch_limit)
     if source.endswith(".parquet"):
-        return stream_parquet(spark, source, feed(column))
-    return stream_lines(spark, source, column)
+        return stream_parquet(spark, source, feed(column), arguments.batch_limit)
+    return stream_lines(spark, source, column, arguments.batch_limit)
 
 
 def open_sink(spark: SparkSession, arguments: argparse.Namespace) -> MessageSink:
-    """The sink that ``--destination`` names."""
+    """The sink that ``--destination`` and ``--rejects`` name."""
+    results = _open_destination(spark, arguments)
+    return SplitSink(results, IndexStore(spark, arguments.rejects)) if arguments.rejects else results
+
+
+def _open_destination(spark: SparkSession, arguments: argparse.Namespace) -> MessageSink:
     destination = arguments.destination
     if destination.startswith(_KAFKA):
-        return KafkaSink(urlsplit(destination).netloc)
+        return KafkaSink(urlsplit(destination).netloc, arguments.client_options)
     if destination.startswith(("http://", "https://")):
         password = arguments.password_file.read_text().rstrip("\r\n") if arguments.password_file else ""
         return SearchSink(BulkClient(destination.split(","), arguments.username, password))
-    return IndexStore(spark, destination) if arguments.rewritable else MessageFolder(spark, destination)
+    folder = IndexStore if arguments.rewritable or arguments.rejects else MessageFolder
+    return folder(spark, destination)

@@ -4,20 +4,24 @@ They use the same parsing as the streams, but the input is finite, so nothing is
 stays open.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from hitloom.functions.clock import MINUTE, SITE_ZONE, Zone, arrival_millis, floor_to, parse_millis
+from hitloom.functions.clock import MINUTE, SITE_ZONE, AnyZone, arrival_millis, floor_to, parse_millis
 from hitloom.operators import documents, parsing
-from hitloom.operators.documents import message, route, route_or_quarantine
+from hitloom.operators.documents import is_quarantined, message, route, route_or_quarantine
 from hitloom.operators.events import is_view, minute_counts, timed_events
 from hitloom.schemas import EVENT_FIELDS, LOG_FIELDS, record
 from hitloom.sinks.folder import MessageFolder
 from hitloom.sinks.indices import IndexStore
 from hitloom.sinks.search import REQUEST, bulk_requests, unpack_requests
+from hitloom.sinks.versioned import partition_of
 from hitloom.sources.files import read_event_records, read_lines, read_log_records
-from hitloom.workspace import persisted
+from hitloom.workspace import materialize, persisted
 
 LOGS = "logs"
 EVENTS = "events"
@@ -30,7 +34,7 @@ def structure_log_files(
     source: str,
     destination: str,
     processing_ms: int | None = None,
-    server_zone: Zone | None = SITE_ZONE,
+    server_zone: AnyZone | None = SITE_ZONE,
 ) -> MessageFolder:
     """Convert raw log files into JSON lines of the nine log fields, under the target ``logs``.
 
@@ -54,37 +58,84 @@ def extract_event_files(spark: SparkSession, source: str, destination: str) -> M
     return output
 
 
-def count_event_files(spark: SparkSession, source: str, zone: Zone = SITE_ZONE) -> DataFrame:
+def count_event_files(spark: SparkSession, source: str, zone: AnyZone = SITE_ZONE) -> DataFrame:
     """Page views per minute, app and url in JSON lines of events; broken lines are skipped."""
     counts = minute_counts(read_event_records(spark, source, strict=False))
     return documents.page_view_documents(counts, zone=zone).drop("index_name")
 
 
+def backfill_access_logs(
+    lines: DataFrame,
+    store: IndexStore,
+    rejects: IndexStore,
+    prefix: str = documents.ACCESS_LOG_PREFIX,
+    server_zone: AnyZone | None = SITE_ZONE,
+    zone: AnyZone = SITE_ZONE,
+    days: Collection[date] | None = None,
+) -> None:
+    """Replace the log indices of ``days`` by the raw lines, whose clocks are read in ``server_zone``.
+
+    Days are cut in ``zone``. Without ``days`` the lines are the whole archive, and replace all indices.
+    ``rejects`` gets the faulty lines, and the documents of other days under ``outside-<prefix>``; a rerun
+    for the same days replaces both.
+    """
+    messages = documents.access_messages(parsing.parse_lines(lines, server_zone), prefix, zone)
+    _replace_days(materialize(messages, "backfill"), store, rejects, prefix, days)
+
+
 def backfill_page_views(
-    lines: DataFrame, store: IndexStore, prefix: str = documents.PAGE_VIEWS_PREFIX, zone: Zone = SITE_ZONE
+    lines: DataFrame,
+    store: IndexStore,
+    rejects: IndexStore | None = None,
+    prefix: str = documents.PAGE_VIEWS_PREFIX,
+    zone: AnyZone = SITE_ZONE,
+    days: Collection[date] | None = None,
 ) -> None:
-    """Replace the page-view index of every day on which the raw lines have a view.
+    """Replace the page-view indices of ``days`` by counts of the raw lines, which must hold all their views.
 
-    Faulty lines go to one quarantine index per day of arrival, which a rerun replaces as well;
-    equal ones without a ``msg_id`` are reported once. The lines are parsed once, and only the counts
-    and the faults are cached for the two outputs.
+    Other days stay as they are, whatever stray clocks say. Without ``days`` the lines are the whole
+    archive, and replace all indices. ``rejects``, by default the store itself, gets every faulty line,
+    and the minutes of other days under ``outside-<prefix>``; a rerun for the same days replaces both.
+    The lines are parsed once, and only the counts and the faults are cached.
     """
     events = parsing.parse_requests(parsing.parse_lines(lines))
     is_faulty = F.col("fault").isNotNull()
-    quarantine = documents.daily_index(documents.quarantine_of(prefix), arrival_millis(), zone)
     kept = events.where(is_faulty | is_view()).select(
         F.when(~is_faulty, floor_to(parse_millis("ts"), MINUTE)).alias("ts"),
         "app",
         "url",
-        documents.quarantine_message(prefix, "log").withField("target", quarantine).alias("report"),
+        documents.quarantine_message(prefix, "log").alias("report"),
+        F.when(is_faulty, F.spark_partition_id()).alias("origin"),
     )
     with persisted(kept.groupBy(*kept.columns).count()) as counted:
-        minutes = documents.page_view_documents(counted.where(F.col("ts").isNotNull()), prefix, zone)
-        store.replace(route(minutes, documents.page_view_message()).union(route(counted, F.col("report"))))
+        minutes = documents.page_view_documents(counted.where("ts IS NOT NULL"), prefix, zone)
+        faults = counted.where("ts IS NULL").withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        messages = route(minutes, documents.page_view_message()).union(route(faults, F.col("report")))
+        _replace_days(messages, store, rejects or store, prefix, days)
+
+
+def _replace_days(
+    messages: DataFrame, store: IndexStore, rejects: IndexStore, prefix: str, days: Collection[date] | None
+) -> None:
+    target = F.col("target")
+    if days is None:
+        covered, run, is_outside = set(map(partition_of, store.family(prefix))), "all", F.lit(False)
+    else:
+        covered, run = {f"{prefix}-{day}" for day in days}, f"{min(days)}-to-{max(days)}"
+        is_outside = ~target.isin(covered)
+    reports = [f"{documents.quarantine_of(prefix)}-{run}", f"outside-{prefix}-{run}"]
+    routed = messages.withColumn(
+        "target", F.when(is_quarantined(), reports[0]).when(is_outside, reports[1]).otherwise(target)
+    )
+    if rejects is store:
+        store.replace(routed, [*covered, *reports])
+    else:
+        rejects.replace(routed.where(target.isin(reports)), reports)
+        store.replace(routed.where(~target.isin(reports)), covered)
 
 
 def export_bulk_requests(
-    events: DataFrame, path: str, prefix: str = documents.EVENTS_PREFIX, zone: Zone = SITE_ZONE
+    events: DataFrame, path: str, prefix: str = documents.EVENTS_PREFIX, zone: AnyZone = SITE_ZONE
 ) -> None:
     """Write stored events as bulk requests for daily indices, one JSON line of id and body each.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
-from hitloom.functions.clock import SITE_ZONE, Zone
+from hitloom.functions.clock import SITE_ZONE, AnyZone
 from hitloom.jobs import ingest
 from hitloom.operators.documents import ACCESS_LOG_PREFIX, EVENTS_PREFIX, PAGE_VIEWS_PREFIX
 from hitloom.schemas import record
@@ -21,7 +21,14 @@ class Deployment:
     stopped and started again while the others run.
     """
 
-    def __init__(self, spark: SparkSession, root: str, zone: Zone = SITE_ZONE, every: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        zone: AnyZone = SITE_ZONE,
+        server_zone: AnyZone | None = SITE_ZONE,
+        every: str | None = None,
+    ) -> None:
         self.topic = MessageFolder(spark, f"{root}/topic")
         self.indices = {
             prefix: MessageFolder(spark, f"{root}/indices/{prefix}")
@@ -29,6 +36,7 @@ class Deployment:
         }
         self._checkpoints = f"{root}/checkpoints"
         self._zone = zone
+        self._server_zone = server_zone
         self._every = every
 
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
@@ -43,7 +51,8 @@ class Deployment:
 
     def start_access_log_index(self, lines: DataFrame) -> StreamingQuery:
         """Start the job from raw lines to the daily log indices."""
-        return ingest.index_access_logs(lines, *self._places(ACCESS_LOG_PREFIX), zone=self._zone, every=self._every)
+        zones = {"zone": self._zone, "server_zone": self._server_zone}
+        return ingest.index_access_logs(lines, *self._places(ACCESS_LOG_PREFIX), **zones, every=self._every)
 
     def start_event_topic(self, lines: DataFrame) -> StreamingQuery:
         """Start the job from raw lines to the event topic."""

@@ -8,21 +8,22 @@
 Each takes a streaming feed (see ``hitloom.sources``), a sink (see ``hitloom.sinks``) and a
 checkpoint location, and returns the started query. ``every`` is the interval between
 micro-batches; without it a job works off its backlog and ends. Input that a job can't use goes,
-with its text and the reason, to the target ``quarantine-<name>`` of the same sink; a ``strict``
-job fails on it instead. A ``lenient`` job accepts common variations of the log format.
+with its text and the reason, to the target ``quarantine-<name>`` of the sink, which a ``SplitSink``
+keeps elsewhere; a ``strict`` job fails on it instead. A ``lenient`` job accepts common variations of
+the log format. Days are cut, and wall-clock times shown, in ``zone``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hitloom.functions.clock import SITE_ZONE, Zone
+from hitloom.functions.clock import SITE_ZONE, AnyZone
 from hitloom.operators import documents, parsing
 from hitloom.operators.documents import message, quarantine_message, route, route_or_quarantine
-from hitloom.schemas import ACCESS_DOCUMENT, EVENT_DOCUMENT, EVENT_FIELDS, LOGGED_EVENT_DOCUMENT
+from hitloom.schemas import EVENT_DOCUMENT, EVENT_FIELDS, LOGGED_EVENT_DOCUMENT
 from hitloom.sinks import MessageSink
 from hitloom.streaming.page_views import WATERMARK_DELAY, closed_minutes
-from hitloom.streaming.runner import start
+from hitloom.streaming.runner import computed_once, start
 
 EVENT_TOPIC = "events"
 EVENT_LOG_INDEX = "event-log"
@@ -34,21 +35,19 @@ def index_access_logs(
     checkpoint: str,
     prefix: str = documents.ACCESS_LOG_PREFIX,
     *,
-    zone: Zone = SITE_ZONE,
-    honour_offsets: bool = False,
+    zone: AnyZone = SITE_ZONE,
+    server_zone: AnyZone | None = SITE_ZONE,
     lenient: bool = False,
     strict: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
     """Index every raw ``log`` line as a structured document, by day.
 
-    Clocks are read in ``zone`` unless ``honour_offsets`` is set. An unmatched line is reported, and
-    also indexed as a placeholder at its arrival time so that hit counts stay complete.
+    Clocks are read in ``server_zone``, or with their printed offset if that is ``None``. An unmatched line
+    is reported, and also indexed as a placeholder at its arrival time so that hit counts stay complete.
     """
-    records = _checked(parsing.parse_lines(lines, None if honour_offsets else zone, lenient=lenient), "log", strict)
-    document = message(F.col("index_name"), ACCESS_DOCUMENT.names, F.col("msg_id"))
-    messages = route_or_quarantine(documents.access_documents(records, prefix, zone), document, prefix, "log")
-    return _deliver(messages, sink, checkpoint, every)
+    records = _checked(parsing.parse_lines(lines, server_zone, lenient=lenient), "log", strict)
+    return _deliver(documents.access_messages(records, prefix, zone), sink, checkpoint, every)
 
 
 def publish_events(
@@ -73,7 +72,7 @@ def index_events(
     checkpoint: str,
     prefix: str = documents.EVENTS_PREFIX,
     *,
-    zone: Zone = SITE_ZONE,
+    zone: AnyZone = SITE_ZONE,
     strict: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -90,7 +89,7 @@ def index_page_views(
     checkpoint: str,
     prefix: str = documents.PAGE_VIEWS_PREFIX,
     *,
-    zone: Zone = SITE_ZONE,
+    zone: AnyZone = SITE_ZONE,
     delay: int = WATERMARK_DELAY,
     max_ahead: int | None = None,
     strict: bool = False,
@@ -103,9 +102,12 @@ def index_page_views(
     ``max_ahead`` quarantines events dated more than that after their arrival.
     """
     events = _checked(_with_timestamp(event_messages, max_ahead), "payload", strict)
-    counts = closed_minutes(parsing.accepted(events), delay)
+    report = quarantine_message(prefix, "payload").alias("report")
+    # The number of a message only helps to spread equal ones over the tasks.
+    decoded = computed_once(events.select("msg_id", "evt", "app", "url", "ts", report))
+    counts = closed_minutes(decoded.where("report IS NULL"), delay)
     minutes = route(documents.page_view_documents(counts, prefix, zone), documents.page_view_message())
-    return _deliver(minutes.union(route(events, quarantine_message(prefix, "payload"))), sink, checkpoint, every)
+    return _deliver(minutes.union(route(decoded, F.col("report"))), sink, checkpoint, every)
 
 
 def index_logged_events(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitloom.functions.clock import NamedZone
 from hitloom.jobs import batch, ingest
 from hitloom.jobs.deployment import Deployment
 from hitloom.operators.documents import ACCESS_LOG_PREFIX, EVENTS_PREFIX, PAGE_VIEWS_PREFIX
@@ -64,6 +65,15 @@ def raw_logs_to_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.documents(PAGE_VIEWS_PREFIX, PAGE_VIEW_DOCUMENT)
 
 
+def access_index_zoned_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the daily log indices from the raw lines, with days as they are in Almaty."""
+    folder = new_folder(spark, "backfill")
+    store, rejects = IndexStore(spark, f"{folder}/indices"), IndexStore(spark, f"{folder}/rejects")
+    lines = read_table(spark, data_dir, "access_lines")
+    batch.backfill_access_logs(lines, store, rejects, zone=NamedZone("Asia/Almaty"))
+    return store.documents(ACCESS_LOG_PREFIX, ACCESS_DOCUMENT)
+
+
 def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the faulty raw lines to a table."""
     return materialize(rejected_lines(read_table(spark, data_dir, "access_lines")), "rejects")

@@ -10,21 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from hitloom.functions.clock import MINUTE, SITE_ZONE, Zone, floor_to, is_millis
+from hitloom.functions.clock import MINUTE, SITE_ZONE, Zone, floor_to
 from hitloom.functions.text import empty_to_null
 from hitloom.operators import documents
 from hitloom.operators.documents import message, route
-from hitloom.operators.events import minute_counts, timed_events
+from hitloom.operators.events import is_view, minute_counts, timed_events
+from hitloom.operators.parsing import accepted, parse_timed_messages
 from hitloom.schemas import EVENT_DOCUMENT, EVENT_FIELDS, LOG_FIELDS, PAGE_VIEW_DOCUMENT, record
 from hitloom.sinks.indices import IndexStore
 from hitloom.sinks.keyed import KeyedTable
 from hitloom.sinks.versioned import Batch, Manifest, VersionedTable, partition_of, partitions_in
+from hitloom.streaming.page_views import MAX_AHEAD
+from hitloom.workspace import materialize
 
 
 class PageViewCounts:
     """A stored table of page views per minute, app and url that takes numbered increments."""
 
-    schema = "ts bigint, app string, url string, count bigint, added bigint, increment bigint, day date"
+    schema = "ts bigint, app string, url string, count bigint, added bigint, turn bigint, day date"
     _WRITER = "increments"
 
     def __init__(self, spark: SparkSession, path: str, zone: Zone = SITE_ZONE) -> None:
@@ -34,48 +37,78 @@ class PageViewCounts:
     def merge(self, events: DataFrame, increment: int) -> None:
         """Add the views among ``events``, rewriting only the days they fall on.
 
-        Increments are numbered in rising order; a number that isn't above the last changes nothing.
+        Increments may come in any order; a number that has been merged before changes nothing.
         """
-        changes = minute_counts(events).withColumns(
-            {"added": F.col("count"), "increment": F.lit(increment).cast("bigint"), "day": self._zone.day("ts")}
-        )
-        self._stored.upsert(changes, Batch(self._WRITER, increment))
+        # If another increment takes this one's turn meanwhile, it tries again with the next.
+        while True:
+            manifest = self._stored.table.manifest()
+            merged = manifest.progress.get("increments", [])
+            if any(first <= increment <= last for first, last in merged):
+                return
+            turn = manifest.applied.get(self._WRITER, -1) + 1
+            changes = minute_counts(events).withColumns(
+                {"added": F.col("count"), "turn": F.lit(turn).cast("bigint"), "day": self._zone.day("ts")}
+            )
+            self._stored.upsert(changes, Batch(self._WRITER, turn), {"increments": _with_number(merged, increment)})
 
     def read(self) -> DataFrame:
         """Each ``count``, and its ``previous_count`` before the last increment; null if that inserted it."""
         last = self._stored.table.manifest().applied.get(self._WRITER)
-        before = F.col("count") - F.when(F.col("increment") == last, F.col("added")).otherwise(0)
+        before = F.col("count") - F.when(F.col("turn") == last, F.col("added")).otherwise(0)
         return self._stored.read().select("ts", "app", "url", F.nullifzero(before).alias("previous_count"), "count")
 
 
+def _with_number(ranges: list[list[int]], number: int) -> list[list[int]]:
+    """Ranges of first and last numbers with one more; those that touch are joined, so the list stays short."""
+    joined = []
+    for first, last in sorted([*ranges, [number, number]]):
+        if joined and joined[-1][1] + 1 == first:
+            joined[-1][1] = last
+        else:
+            joined.append([first, last])
+    return joined
+
+
 def _add_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("day", "ts", "app", "url").agg(
         F.sum("count").alias("count"),
-        F.max_by("added", "increment").alias("added"),
-        F.max("increment").alias("increment"),
+        F.max_by("added", "turn").alias("added"),
+        F.max("turn").alias("turn"),
     )
 
 
-def add_late_views(
-    late_views: DataFrame, store: IndexStore, prefix: str = documents.PAGE_VIEWS_PREFIX, zone: Zone = SITE_ZONE
+def recount_late_minutes(
+    late_views: DataFrame,
+    event_messages: DataFrame,
+    store: IndexStore,
+    closed_until: int,
+    prefix: str = documents.PAGE_VIEWS_PREFIX,
+    zone: Zone = SITE_ZONE,
+    max_ahead: int | None = MAX_AHEAD,
 ) -> None:
-    """Add the rows of a ``LateViews`` table to the page-view indices that were closed without them.
+    """Count the minutes that the rows of a ``LateViews`` table fall in again, and replace them in their indices.
 
-    The store remembers the last delivery that was added, so this can run on a schedule beside the
-    stream. Only the days that gain views are rewritten.
+    The late views only say where to look, so it doesn't matter which of them the stream did count.
+    ``event_messages`` must hold all views of those minutes. ``closed_until`` is the watermark that the
+    counting stream has committed; deliveries beyond it wait for a later run. The store remembers the
+    last delivery that was repaired, so this can run on a schedule beside the stream.
     """
     writer = f"late-views-of-{prefix}"
     manifest = store.table.manifest()
-    due = late_views.where(F.col("delivery") > manifest.applied.get(writer, 0))
+    is_new = F.col("delivery") > manifest.applied.get(writer, 0)
+    due = late_views.where(is_new & (F.col("watermark_ms") <= closed_until))
     index = documents.daily_index(prefix, "ts", zone)
     last_delivery, indices = due.agg(F.max("delivery"), F.collect_set(index)).first()
     if not indices:
         return
+    minute = floor_to("ts", MINUTE).alias("ts")
+    minutes = materialize(due.select(minute).distinct(), "late-minutes")
+    views = accepted(parse_timed_messages(event_messages, max_ahead)).where(is_view())
+    recounted = views.groupBy(minute, "app", "url").count().join(minutes, "ts", "semi")
     replaced = manifest.folders_of(indices)
-    added = due.select(floor_to("ts", MINUTE).alias("ts"), "app", "url", F.lit(1).alias("count"))
-    stored = store.decode(replaced, PAGE_VIEW_DOCUMENT).select(*added.columns)
-    counts = stored.union(added).groupBy("ts", "app", "url").agg(F.sum("count").alias("count"))
-    staged = store.stage(route(documents.page_view_documents(counts, prefix, zone), documents.page_view_message()))
+    untouched = store.decode(replaced, PAGE_VIEW_DOCUMENT).join(minutes, "ts", "anti").select(*recounted.columns)
+    counts = documents.page_view_documents(untouched.union(recounted), prefix, zone)
+    staged = store.stage(route(counts, documents.page_view_message()))
     store.table.commit(staged, replaced, Batch(writer, last_delivery))
 
 
@@ -121,7 +154,7 @@ def load_access_records(
     records: DataFrame, store: IndexStore, prefix: str = documents.ACCESS_LOG_PREFIX, zone: Zone = SITE_ZONE
 ) -> None:
     """Append structured logs as they are to daily indices, or to ``<prefix>-undated`` without a usable time."""
-    index = documents.daily_index(prefix, F.when(is_millis("time_local"), F.col("time_local")), zone)
+    index = documents.daily_index(prefix, documents.usable_time(), zone)
     store.append(route(records, message(index, ["msg_id", *LOG_FIELDS], F.col("msg_id"))))
 
 
@@ -130,7 +163,7 @@ def compact_indices(store: IndexStore, prefix: str = documents.ACCESS_LOG_PREFIX
 
     An index gets as many files of about ``file_bytes`` as it needs, but never more than it had.
     One that hasn't changed since its last compaction is skipped, and documents that are appended
-    meanwhile stay.
+    meanwhile stay. The replaced files stay for readers under way: see ``VersionedTable.release``.
     """
     manifest = store.table.manifest()
     compact = set(manifest.progress.get("compact", [])).intersection(manifest.folders)
@@ -165,8 +198,7 @@ def compaction_report(
 
 
 def _with_documents_before(after: DataFrame, store: IndexStore, before: Collection[str]) -> DataFrame:
-    counts = store.table.read(before).groupBy("target").count().toDF("index_name", "documents_before")
-    return counts.join(after, "index_name", "right").fillna({"documents_before": 0})
+    return store.counts(before, "documents_before").join(after, "index_name", "right").fillna({"documents_before": 0})
 
 
 def _with_ids(stored: DataFrame) -> DataFrame:

@@ -1,20 +1,22 @@
 """File conversions, backfills and upkeep: reruns, interruptions and damaged input, which is made up."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from hitloom.functions.clock import DAY, MINUTE
-from hitloom.jobs import batch, upkeep
-from hitloom.schemas import ACCESS_LOG, EVENT, EVENT_DOCUMENT, LOG_FIELDS, PAGE_VIEW_DOCUMENT
+from hitloom.functions.clock import DAY, HOUR, MINUTE, NamedZone, Zone
+from hitloom.jobs import batch, removal, upkeep
+from hitloom.schemas import ACCESS_DOCUMENT, ACCESS_LOG, EVENT, EVENT_DOCUMENT, LOG_FIELDS, PAGE_VIEW_DOCUMENT
 from hitloom.sinks.indices import IndexStore
 from hitloom.sinks.versioned import VersionedTable
+from hitloom.sources.files import read_lines
 from hitloom.sources.tables import read_table
 from tests.compare import ordered, rows_of
-from tests.samples import LINE, NOON, event, frame, message
+from tests.samples import LINE, NOON, as_payload, event, frame, message
 
 
 @pytest.fixture
@@ -51,6 +53,12 @@ def events(spark, *rows):
     return frame(spark, "tracked_events", rows)
 
 
+def files_on_disk(store):
+    """The lines of every data file under the store, whether or not it is live."""
+    root = Path(store.table.path)
+    return {file.relative_to(root): file.read_text().splitlines() for file in root.rglob("part-*")}
+
+
 def test_log_files_become_json_with_placeholders_and_a_report(spark, tmp_path, files):
     source = files(LINE.replace("Agent", "代理"), "", LINE.replace("+0800", "local"))
     output = batch.structure_log_files(spark, source, str(tmp_path / "output"), processing_ms=7)
@@ -81,17 +89,47 @@ def test_event_files_are_counted_around_broken_lines(spark, files):
 
 
 def test_a_backfill_replaces_only_the_days_it_covers(spark, store):
-    def backfill(*queries):
+    def backfill(*queries, days=None):
         lines = [message(log=LINE.replace("evt=pv", f"evt=pv&{query}")) for query in queries]
-        batch.backfill_page_views(frame(spark, "access_lines", lines), store)
+        batch.backfill_page_views(frame(spark, "access_lines", lines), store, days=days)
         return rows_of(store.documents("page-views", PAGE_VIEW_DOCUMENT), "index_name", "count")
 
-    today, tomorrow = f"ts={NOON}", f"ts={NOON + DAY}"
+    today, tomorrow, second = f"ts={NOON}", f"ts={NOON + DAY}", [date(2024, 3, 2)]
     assert backfill(today, today, tomorrow, "%") == backfill(today, today, tomorrow, "%")
-    assert backfill(*[tomorrow] * 3) == [("page-views-2024-03-01", 2), ("page-views-2024-03-02", 3)]
+    with_a_stray_clock = backfill(*[tomorrow] * 3, today, days=second)
+    assert with_a_stray_clock == [("page-views-2024-03-01", 2), ("page-views-2024-03-02", 3)]
+    assert rows_of(store.documents("outside-page-views", PAGE_VIEW_DOCUMENT), "ts", "count") == [(NOON, 1)]
+    assert backfill(days=second) == [("page-views-2024-03-01", 2)]
     assert rows_of(store.quarantined("page-views"), "reason") == [("bad_escape",)]
 
 
+def test_a_backfill_reports_each_of_equal_faulty_lines(spark, store, files):
+    batch.backfill_page_views(read_lines(spark, files("junk", "junk", "junk")), store)
+    assert rows_of(store.quarantined("page-views"), "text") == [("junk",)] * 3
+
+
+def test_clocks_are_read_in_one_named_zone_and_dated_in_another(spark, tmp_path, store):
+    clocks = ["31/Mar/2024:01:30:00", "31/Mar/2024:03:30:00", "29/Feb/2024:19:59:59", "29/Feb/2024:20:00:00"]
+    lines = [message(log=LINE.replace("25/Mar/2021:14:47:36", clock)) for clock in clocks] + [message(log=None)]
+    rejects, zones = IndexStore(spark, str(tmp_path / "rejects")), map(NamedZone, ["Europe/Berlin", "Asia/Almaty"])
+    for server_zone, zone in [(Zone(0), Zone(DAY // 2)), zones]:
+        batch.backfill_access_logs(frame(spark, "access_lines", lines), store, rejects, "log", server_zone, zone)
+    stored = store.documents("log", ACCESS_DOCUMENT).orderBy("msg_id").collect()
+    assert (stored[0].ts, stored[1].ts - stored[0].ts) == (Zone(0).millis("2024-03-31 00:30"), HOUR)
+    assert [(str(row.time_local), row.index_name) for row in stored[2:]] == [
+        ("2024-02-29 23:59:59", "log-2024-02-29"),
+        ("2024-03-01 00:00:00", "log-2024-03-01"),
+    ]
+    assert rows_of(rejects.quarantined("log"), "reason") == [("null_line",)]
+
+
+def test_increments_count_in_any_order(spark, tmp_path):
+    counts = upkeep.PageViewCounts(spark, str(tmp_path))
+    for increment in (0, 2, 1, 2, 0):
+        counts.merge(events(spark, *[event(0)] * 10**increment), increment)
+    assert rows_of(counts.read(), "previous_count", "count") == [(101, 111)]
+
+
 def test_an_increment_counts_once_however_often_it_is_tried(spark, tmp_path, interrupted):
     counts = upkeep.PageViewCounts(spark, str(tmp_path))
     counts.merge(events(spark, event(0, url=None), event(MINUTE, url="kept"), event(-DAY, url="old")), 0)
@@ -104,15 +142,20 @@ def test_an_increment_counts_once_however_often_it_is_tried(spark, tmp_path, int
     assert rows_of(counts.read(), "url", "previous_count", "count") == ordered(expected)
 
 
-def test_each_delivery_of_late_views_is_added_once(spark, store, interrupted):
-    rows = [(2, None, NOON), (2, None, NOON + 1), (3, None, NOON + 2), (3, "", NOON), (3, "shop", NOON + DAY)]
-    late = spark.createDataFrame(rows, "delivery int, app string, ts bigint").withColumn("url", F.lit("home"))
-    upkeep.add_late_views(late.where("delivery = 2"), store)
-    interrupted(upkeep.add_late_views, late, store)
-    upkeep.add_late_views(late, store)
-    upkeep.add_late_views(late, store)
+def test_late_minutes_are_recounted_once_their_watermark_is_committed(spark, store, interrupted):
+    views = [event(at, app=None) for at in range(3)] + [event(0, app=""), event(DAY), event(MINUTE)]
+    archive = frame(spark, "event_messages", map(as_payload, views))
+    rows = [(2, NOON, NOON + HOUR), (3, NOON + 2, NOON + 2 * DAY), (3, NOON + DAY, NOON + 2 * DAY)]
+    late = spark.createDataFrame(rows, "delivery int, ts bigint, watermark_ms bigint")
+
+    def recount(closed_until):
+        upkeep.recount_late_minutes(late, archive, store, closed_until)
+        return rows_of(store.documents("page-views", PAGE_VIEW_DOCUMENT), "app", "ts", "count")
+
     expected = [(None, NOON, 3), ("", NOON, 1), ("shop", NOON + DAY, 1)]
-    assert rows_of(store.documents("page-views", PAGE_VIEW_DOCUMENT), "app", "ts", "count") == ordered(expected)
+    assert recount(NOON + HOUR) == ordered(expected[:2])
+    interrupted(recount, NOON + 2 * DAY)
+    assert recount(NOON + 2 * DAY) == recount(NOON + 2 * DAY) == ordered(expected)
 
 
 def test_only_indices_that_gain_documents_are_rebuilt(spark, store, interrupted):
@@ -161,3 +204,52 @@ def test_compaction_refuses_documents_that_it_cannot_tell_apart(spark, store):
     with pytest.raises(SparkRuntimeException, match="no msg_id in index access-log-undated"):
         upkeep.compact_indices(store)
     assert store.table.read().count() == 2
+
+
+def test_compaction_frees_its_own_files_and_lists_those_of_earlier_runs(spark, store):
+    records = frame(spark, "access_records", [message(time_local=NOON)] * 2).coalesce(1)
+    upkeep.load_access_records(records, IndexStore(spark, store.table.path))
+    earlier = store.folders("access-log")
+    upkeep.load_access_records(records, store)
+    upkeep.compact_indices(store)
+    store.table.release()
+    assert store.table.unreferenced() == earlier
+    on_disk = files_on_disk(store)
+    assert {file.parts[0] for file in on_disk} == {"target=access-log-2024-03-01"}
+    assert [len(lines) for file, lines in on_disk.items() if str(file.parent) not in earlier] == [1]
+
+
+def test_only_expired_indices_of_the_named_families_are_dropped(spark, store, interrupted):
+    def load(into, prefix, *ages):
+        clocks = [None if age is None else NOON - age * DAY for age in ages]
+        upkeep.load_access_records(frame(spark, "access_records", [message(time_local=ms) for ms in clocks]), into, prefix)
+
+    def drop():
+        report = removal.drop_expired_indices(store, ["log"], date(2024, 3, 1), 7)
+        return {row.age_days: (row.dropped, row.documents_after, row.bytes_freed > 0) for row in report.collect()}
+
+    load(IndexStore(spark, store.table.path), "log", 9)
+    load(store, "log", -1, 7, 8, None)
+    load(store, "log-archive", 8)
+    before, kept = files_on_disk(store), dict.fromkeys([-1, 7, None], (False, 1, False))
+    interrupted(drop)
+    assert drop() == kept | {8: (True, 0, True), 9: (True, 0, False)}
+    assert drop() == kept
+    assert [file.parts[0] for file in before.keys() - files_on_disk(store).keys()] == ["target=log-2024-02-22"]
+    assert [folder.partition("/")[0] for folder in store.table.unreferenced()] == ["target=log-2024-02-21"]
+
+
+def test_erased_visitors_leave_no_trace_and_other_documents_no_change(spark, store, interrupted):
+    requests = ["GET /c?uid=%61nn", "GET /c?uid=Ann", "GET /c?uid=ann&=", None]
+    upkeep.load_access_records(frame(spark, "access_records", [message(request=text) for text in requests]), store)
+    upkeep.update_event_indices(events(spark, event(0), event(DAY, uid=None), event(DAY, uid="")), store)
+    before, unaffected = sum(files_on_disk(store).values(), []), store.folders("events-2024-03-02")
+    visitors = spark.createDataFrame([("ann",), ("ann",), ("",), (None,)], "uid string")
+    report = [("access-log-undated", 4, 3, 1), ("events-2024-03-01", 1, 0, 1), ("events-2024-03-02", 2, 2, 0)]
+    assert rows_of(removal.erase_visitors(store, visitors)) == report
+    kept = [line for line in before if "%61nn" not in line and '"ann"' not in line]
+    assert sorted(sum(files_on_disk(store).values(), [])) == sorted(kept)
+    assert store.folders("events-2024-03-02") == unaffected
+    assert rows_of(removal.erase_visitors(store, visitors), "erased_visitors") == [(0,), (0,)]
+    interrupted(removal.erase_visitors, store, spark.createDataFrame([("Ann",)], "uid string"))
+    assert store.table.read().count() == len(kept)

@@ -6,7 +6,7 @@ from hitloom.sinks.folder import MessageFolder
 from hitloom.sinks.indices import IndexStore
 from hitloom.sinks.kafka import KafkaSink
 from tests.compare import rows_of
-from tests.samples import LINE, NOON, event, message, write_tables
+from tests.samples import LINE, NOON, as_payload, event, message, write_tables
 
 
 def run(command):
@@ -32,7 +32,7 @@ def test_a_table_is_a_source_and_offsets_can_be_honoured(spark, tmp_path):
     data = write_tables(tmp_path, access_lines=[message(log=LINE.replace("+0800", "-0500"))])
     run(
         f"index-access-logs --source {data}/access_lines.parquet --destination {data}/out "
-        f"--checkpoint {data}/a --honour-offsets"
+        f"--checkpoint {data}/a --server-zone printed"
     )
     stored = MessageFolder(spark, f"{data}/out").documents("access-log", ACCESS_DOCUMENT)
     assert rows_of(stored, "index_name") == [("access-log-2021-03-26",)]
@@ -59,3 +59,48 @@ def test_remote_destinations(spark, tmp_path):
         "me",
         "made-up",
     )
+
+
+def test_kafka_start_batch_limit_and_client_settings(tmp_path):
+    (tmp_path / "client.json").write_text('{"security.protocol": "SSL"}')
+    command = (
+        "index-events --source kafka://a:9092/hits --destination d --checkpoint c "
+        f"--starting-offsets latest --batch-limit 500 --client-options {tmp_path}/client.json"
+    )
+    options = cli.kafka_source(cli.build_parser().parse_args(command.split())).options()
+    expected = {"startingOffsets": "latest", "maxOffsetsPerTrigger": "500", "kafka.security.protocol": "SSL"}
+    assert expected.items() <= options.items()
+
+
+def test_a_takeover_skips_to_its_positions_and_keeps_rejects_apart(spark, tmp_path):
+    skipped, taken = as_payload(event(0)), as_payload(event(1))
+    data = write_tables(tmp_path, event_messages=[skipped, taken, message(payload="{")])
+    run(
+        f"index-events --source {data}/event_messages.parquet --destination {data}/out --rejects {data}/bad "
+        f'--checkpoint {data}/a --batch-limit 1 --start-positions {{"0":{skipped["msg_id"]}}}'
+    )
+    assert rows_of(IndexStore(spark, f"{data}/out").documents("", EVENT_DOCUMENT), "msg_id") == [(taken["msg_id"],)]
+    assert rows_of(IndexStore(spark, f"{data}/bad").quarantined("events"), "text") == [("{",)]
+
+
+def test_bounded_runs_chain_from_log_files_to_counts(spark, tmp_path):
+    (tmp_path / "access.log").write_text(LINE.replace("evt=pv", f"evt=pv&ts={NOON}"))
+    run(f"structure-log-files --source {tmp_path}/access.log --destination {tmp_path}/a")
+    run(f"extract-event-files --source {tmp_path}/a/target=logs --destination {tmp_path}/b")
+    run(f"count-event-files --source {tmp_path}/b/target=events --destination {tmp_path}/c")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/c"), "ts", "count") == [(NOON, 1)]
+
+
+def test_backfills_and_upkeep_of_a_store(spark, tmp_path, capsys):
+    lines = [message(log=LINE.replace("evt=pv", f"evt=pv&ts={NOON}&uid={uid}")) for uid in ("ann", "bo")]
+    data = write_tables(tmp_path, access_lines=lines, tracked_events=[event(0)])
+    store = IndexStore(spark, f"{data}/out")
+    places = f"--source {data}/access_lines.parquet --destination {data}/out --rejects {data}/bad"
+    run(f"backfill-access-logs {places} --server-zone +08:00 --zone Pacific/Honolulu")
+    run(f"backfill-page-views {places} --days 2024-03-01")
+    assert store.table.manifest().partitions() == {"access-log-2021-03-24", "page-views-2024-03-01"}
+    run(f"compact-indices --store {data}/out")
+    run(f"erase-visitors --store {data}/out --visitors {data}/tracked_events.parquet")
+    run(f"drop-expired-indices --store {data}/out --prefixes page-views --today 2024-03-09 --max-age-days 7")
+    assert rows_of(store.documents("", ACCESS_DOCUMENT), "msg_id") == [(lines[1]["msg_id"],)]
+    assert len(set(capsys.readouterr().out.split())) == len(store.table.unreferenced()) == 3

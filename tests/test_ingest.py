@@ -8,15 +8,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hitloom.functions.clock import DAY, HOUR, MINUTE, SECOND
-from hitloom.jobs import ingest
+from hitloom.jobs import ingest, takeover, upkeep
 from hitloom.jobs.deployment import Deployment
+from hitloom.plans.delivery import with_idle_shards
 from hitloom.schemas import ACCESS_DOCUMENT, EVENT, EVENT_DOCUMENT, LOGGED_EVENT_DOCUMENT, PAGE_VIEW_DOCUMENT
 from hitloom.sinks.folder import MessageFolder
 from hitloom.sinks.indices import IndexStore
+from hitloom.sinks.split import SplitSink
 from hitloom.specification import statements
-from hitloom.streaming.page_views import LateViews, ShardAlignedCounts
+from hitloom.streaming.page_views import LateViews
+from hitloom.streaming.runner import committed_watermark
 from tests.compare import assert_matches_sql, ordered, rows_of
-from tests.samples import LINE, NOON, Inbox, as_payload, event, forget_last_commit, message
+from tests.samples import LINE, NOON, Inbox, as_payload, event, forget_last_commit, frame, message
 
 pytestmark = pytest.mark.usefixtures("few_state_stores")
 
@@ -116,19 +119,55 @@ def test_minutes_close_once_and_late_views_are_kept_apart(spark, tmp_path, sink,
     assert rows_of(sink.quarantined("page-views"), "reason") == [("ts_ahead",)]
 
 
-def test_a_lagging_shard_holds_minutes_open_until_it_falls_idle(spark, tmp_path, checkpoint):
-    inbox, counts = Inbox(spark, tmp_path, "event_messages"), ShardAlignedCounts(spark, str(tmp_path / "counts"))
-    now = 5 * MINUTE
-
-    def deliver(*events):
-        counts.start(inbox.deliver(map(as_payload, events)), checkpoint).awaitTermination()
+def test_minutes_close_while_a_shard_is_silent(spark, tmp_path, sink, checkpoint):
+    events = [event(0, shard=1), event(55 * SECOND, shard=1), event(64 * SECOND), event(115 * SECOND - 1, shard=1)]
+    messages = [as_payload(row) for row in [*events, event(124 * SECOND), event(125 * SECOND)]]
+    ingest.index_page_views(Inbox(spark, tmp_path, "event_messages").deliver(messages), sink, checkpoint).awaitTermination()
+    closed = with_idle_shards(sink.documents("page-views", PAGE_VIEW_DOCUMENT), frame(spark, "event_messages", messages))
+    assert rows_of(closed, "ts", "count", "idle_shards") == [(NOON, 2, 0), (NOON + MINUTE, 2, 1)]
+
+
+def test_counts_and_quarantine_share_one_reading_of_each_message(spark, tmp_path, sink, checkpoint):
+    messages = [as_payload(event(0)), as_payload(event(HOUR)), message(payload="{")]
+    query = ingest.index_page_views(Inbox(spark, tmp_path, "event_messages").deliver(messages), sink, checkpoint)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(messages)
+    assert minutes(sink.documents("page-views", PAGE_VIEW_DOCUMENT)) == [(0, 1)]
+    assert sink.quarantined("page-views").count() == 1
+
+
+@pytest.mark.parametrize("stops", [False, True])
+def test_repaired_minutes_equal_a_count_of_all_views(spark, tmp_path, checkpoint, stops):
+    inbox = Inbox(spark, tmp_path, "event_messages", files_per_batch=1)
+    store, late = IndexStore(spark, str(tmp_path / "indices")), LateViews(spark, str(tmp_path / "late"))
+    deliveries = [[event(0), event(70 * SECOND, "cli")], [event(3 * SECOND)], [event(HOUR, "cli")], [event(MINUTE)]]
+    for events in deliveries:
+        inbox.deliver(map(as_payload, events))
+        if stops or events is deliveries[-1]:
+            counting = ingest.index_page_views(inbox.stream, store, checkpoint)
+            late.start(inbox.stream, f"{checkpoint}-late").awaitTermination()
+            counting.awaitTermination()
+    archive = frame(spark, "event_messages", map(as_payload, sum(deliveries, [])))
+    upkeep.recount_late_minutes(late.read(), archive, store, committed_watermark(counting))
+    assert minutes(store.documents("page-views", PAGE_VIEW_DOCUMENT)) == [(0, 2), (1, 1)]
+
+
+def test_a_takeover_keeps_its_first_positions_and_accounts_for_every_message(spark, tmp_path, checkpoint):
+    inbox = Inbox(spark, tmp_path, "event_messages", files_per_batch=1)
+    indices, rejects = IndexStore(spark, str(tmp_path / "indices")), IndexStore(spark, str(tmp_path / "rejects"))
+    first = [message(payload="{"), as_payload(event(0)), as_payload(event(1, shard=1)), message(payload="{}")]
+    second = [as_payload(event(2)), message(payload="[", shard=1)]
+    positions = {0: first[1]["msg_id"]}
+    for messages, given in [(first, positions), (second, {0: 2**62, 1: 2**62})]:
+        unread = takeover.after_positions(inbox.deliver(messages), given, checkpoint)
+        ingest.index_events(unread, SplitSink(indices, rejects), checkpoint).awaitTermination()
         forget_last_commit(checkpoint)
-        return minutes(counts.read())
-
-    assert deliver(event(now), event(SECOND, arrival=now, shard=1)) == []
-    assert deliver(event(2 * SECOND, arrival=now, shard=1), event(now + 10 * SECOND)) == []
-    assert deliver(event(now + 10 * SECOND + 1)) == [(0, 2)]
-    assert deliver(event(3 * SECOND, arrival=now + MINUTE, shard=1), event(HOUR)) == [(0, 2), (5, 3)]
+    accounts = takeover.account_for_shards(frame(spark, "event_messages", first + second), positions, indices, rejects)
+    assert rows_of(accounts) == [
+        (0, positions[0], second[0]["msg_id"], 2, 1, 1, 0),
+        (1, None, second[1]["msg_id"], 0, 1, 0, 1),
+    ]
+    assert indices.table.manifest().partitions() == {"events-2024-03-01"}
 
 
 def test_a_running_deployment_hands_events_on_through_the_topic(spark, tmp_path):
