@@ -4,29 +4,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions import http
-from hitloom.functions.clock import DAY, HOUR, MINUTE, SITE_ZONE, Zone, floor_to
-from hitloom.operators.events import timed_records
+from hitloom.functions.clock import DAY, HOUR, MINUTE, SITE_ZONE, Zone, arrival_millis, floor_to
+from hitloom.models.scoring import ranking_quality
 from hitloom.operators.ordered import with_neighbours
 from hitloom.workspace import materialize
 
-_COUNTS = ("requests", "server_errors", "client_errors", "routes")
+_COUNTS = ("requests", "server_errors", "client_errors", "routes", "stray_clocks")
 # The quantiles that lie one standard deviation below, at and above the middle of a normal distribution.
 _QUANTILES = (0.16, 0.5, 0.84)
 # The square root of a random count varies by this much, even where the count is mostly zero.
 _MIN_SPREAD = 0.5
+# The mean size of so few responses says little, and its deviation counts half.
+_FEW_RESPONSES = 10
 
 
-def minute_signals(records: DataFrame) -> DataFrame:
-    """Volume, errors, different routes and mean response size of every minute.
+def minute_signals(records: DataFrame, max_ahead: int = DAY, max_delay: int = 7 * DAY) -> DataFrame:
+    """Volume, errors, different routes, stray clocks and mean response size of every minute.
 
-    A silence is a signal too, so minutes without requests get a row, unless the gap is longer than
-    a day and thus more likely a stray clock than an outage.
+    Every record counts. One whose clock is missing, over ``max_ahead`` after its arrival or over
+    ``max_delay`` before it is a stray clock, and counts in the minute of its arrival. A silence is a
+    signal too, so minutes without requests get a row, however long it lasts.
     """
+    is_trusted = F.col("time_local").between(arrival_millis() - max_delay, arrival_millis() + max_ahead)
+    clock = F.when(is_trusted, F.col("time_local"))
     busy = (
-        timed_records(records)
-        .groupBy(floor_to("time_local", MINUTE).alias("busy_ms"))
+        records.withColumn("busy_ms", floor_to(F.coalesce(clock, arrival_millis()), MINUTE))
+        .groupBy("busy_ms")
         .agg(
             F.count("*").alias("requests"),
+            F.count_if(clock.isNull()).alias("stray_clocks"),
             F.count_if(http.is_server_error()).alias("server_errors"),
             F.count_if(http.status_class() == 4).alias("client_errors"),
             F.count_distinct(http.route()).alias("routes"),
@@ -35,7 +41,7 @@ def minute_signals(records: DataFrame) -> DataFrame:
     )
     busy = with_neighbours(busy.withColumn("slice", floor_to("busy_ms", DAY)), [], ["busy_ms"], F.col("busy_ms"))
     start = F.col("busy_ms")
-    until = F.when(F.col("next") - start <= DAY, F.col("next") - MINUTE).otherwise(start)
+    until = F.coalesce(F.col("next") - MINUTE, start)
     is_busy = F.col("minute_ms") == start
     return busy.withColumn("minute_ms", F.explode(F.sequence(start, until, F.lit(MINUTE)))).select(
         "minute_ms",
@@ -44,20 +50,22 @@ def minute_signals(records: DataFrame) -> DataFrame:
     )
 
 
-def score_minutes(records: DataFrame, unusual_share: float = 0.005, zone: Zone = SITE_ZONE) -> DataFrame:
-    """Every minute's signals, its ``anomaly_score``, the signal that deviates most, and a flag.
+def score_minutes(minutes: DataFrame, spreads: float = 5.0, zone: Zone = SITE_ZONE) -> DataFrame:
+    """The rows of ``minute_signals`` with their ``anomaly_score``, the signal that deviates most, and a flag.
 
     For each hour of the day, a signal's normal level and spread are learned from quantiles, which
     the anomalies themselves hardly move. The score is the length of the vector of deviations in
-    units of spread, and the top ``unusual_share`` of all minutes is flagged ``is_unusual``.
+    units of spread. A minute ``is_unusual`` if its score lies that many ``spreads`` of the scores above
+    their middle, so a calm period raises no alarm and a long incident is flagged in full.
     """
-    minutes = materialize(minute_signals(records), "minutes")
+    minutes = materialize(minutes, "minutes")
     minutes = minutes.withColumn("hour", floor_to(zone.time_of_day("minute_ms"), HOUR))
     signals = {name: F.sqrt(name) for name in _COUNTS} | {"mean_bytes": F.log1p("mean_bytes")}
     normal = minutes.groupBy("hour").agg(
         *[F.percentile_approx(signal, _QUANTILES).alias(f"usual_{name}") for name, signal in signals.items()]
     )
     deviations = {name: _deviation(signal, F.col(f"usual_{name}")) for name, signal in signals.items()}
+    deviations["mean_bytes"] *= F.col("requests") / (F.col("requests") + _FEW_RESPONSES)
     named = [F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in deviations.items()]
     scored = minutes.join(normal, "hour").select(
         zone.wall_clock("minute_ms").alias("minute_start"),
@@ -65,10 +73,23 @@ def score_minutes(records: DataFrame, unusual_share: float = 0.005, zone: Zone =
         F.sqrt(sum(size**2 for size in deviations.values())).alias("anomaly_score"),
         F.greatest(*named)["name"].alias("leading_signal"),
     )
-    threshold = scored.agg(F.percentile_approx("anomaly_score", 1 - unusual_share)).scalar()
+    scores = F.percentile_approx("anomaly_score", _QUANTILES)
+    threshold = scored.agg(scores[1] + spreads * _spread(scores)).scalar()
     return scored.withColumn("is_unusual", F.col("anomaly_score") > threshold)
 
 
+def judge_minutes(scored: DataFrame, verdicts: DataFrame, zone: Zone = SITE_ZONE) -> DataFrame:
+    """How well the scores rank the minutes that operators' held-out ``verdicts`` call incidents."""
+    held_out = verdicts.where("held_out").select(
+        zone.wall_clock("minute_ms").alias("minute_start"), (F.col("kind") != "normal").alias("is_incident")
+    )
+    return ranking_quality(held_out.join(scored, "minute_start"), "anomaly_score", "is_incident")
+
+
 def _deviation(signal: Column, usual: Column) -> Column:
-    low, middle, high = (usual[index] for index in range(len(_QUANTILES)))
-    return F.coalesce(F.abs(signal - middle) / F.greatest((high - low) / 2, F.lit(_MIN_SPREAD)), F.lit(0.0))
+    return F.coalesce(F.abs(signal - usual[1]) / _spread(usual), F.lit(0.0))
+
+
+def _spread(quantiles: Column) -> Column:
+    """The nearer outer quantile's distance from the middle; a long incident moves only the other."""
+    return F.greatest(F.least(quantiles[2] - quantiles[1], quantiles[1] - quantiles[0]), F.lit(_MIN_SPREAD))

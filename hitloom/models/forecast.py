@@ -15,18 +15,16 @@ _HOURS = 24
 _RHYTHM_PRIOR_VIEWS = 5_000
 # Each day of age leaves this much of a day's weight in the forecast.
 _DAILY_DECAY = 0.95
-# A crowd doesn't recur, so an hour counts for at most this many times its usual views, plus a few.
-_CROWD_FACTOR = 3
-_CROWD_ALLOWANCE = 20
 
 
-def forecast_views(events: DataFrame, target_day: str, history_days: int = 13, zone: Zone = SITE_ZONE) -> Evaluated:
+def forecast_views(events: DataFrame, target_day: str, baseline_days: int = 13, zone: Zone = SITE_ZONE) -> Evaluated:
     """The ``forecast`` and ``actual`` views in each hour of ``target_day``, for every app seen before it.
 
-    The forecast is the app's recent daily volume, spread over the hours by its own rhythm blended
-    with that of all apps. It is judged against spreading the app's past views evenly.
+    The forecast is the app's daily volume over its whole history, with recent days weighing more,
+    spread over the hours by its own rhythm blended with that of all apps. It is judged against
+    spreading the views of the last ``baseline_days`` evenly.
     """
-    hours = _hourly_profiles(events, zone.millis(target_day), history_days)
+    hours = _hourly_profiles(events, zone.millis(target_day), baseline_days)
     whole_day = Window.partitionBy("app")
     past_views = F.sum("past").over(whole_day)
     common = F.try_divide("total", F.sum("total").over(whole_day)) * F.sum("typical").over(whole_day)
@@ -34,7 +32,7 @@ def forecast_views(events: DataFrame, target_day: str, history_days: int = 13, z
     forecasts = with_total(hours, "typical", ["hour_of_day"]).withColumns(
         {
             "forecast": trust * F.col("typical") + (1 - trust) * F.coalesce(common, F.lit(0.0)),
-            "baseline": past_views / (history_days * _HOURS),
+            "baseline": F.sum("recent").over(whole_day) / (baseline_days * _HOURS),
         }
     )
     metrics = forecasts.agg(
@@ -45,28 +43,24 @@ def forecast_views(events: DataFrame, target_day: str, history_days: int = 13, z
     return Evaluated(forecasts.select("app", "hour_of_day", "actual", "forecast"), metrics)
 
 
-def _hourly_profiles(events: DataFrame, target_ms: int, history_days: int) -> DataFrame:
-    """Per known app and hour of day: the target day's ``actual`` views, all ``past`` ones, and a ``typical`` day's."""
+def _hourly_profiles(events: DataFrame, target_ms: int, baseline_days: int) -> DataFrame:
+    """Per known app and hour of day, the views: ``actual`` on the target day, ``past``, ``recent`` and ``typical``."""
     hour = F.floor((arrival_millis() - target_ms) / HOUR)
-    age, count = F.col("age"), F.col("count")
-    in_history = F.when(age.between(1, history_days), count)
-    usual = F.median(in_history).over(Window.partitionBy("app", "hour_of_day"))
-    weight = F.pow(F.lit(_DAILY_DECAY), age) / sum(_DAILY_DECAY**days for days in range(1, history_days + 1))
+    age = -F.floor(hour / _HOURS)
     observed = (
         events.where(is_view() & non_empty("app") & (hour < _HOURS))
-        .withColumns({"hour_of_day": F.pmod(hour, F.lit(_HOURS)).cast("int"), "age": -F.floor(hour / _HOURS)})
-        .groupBy("app", "hour_of_day", "age")
-        .count()
-        .withColumn("ceiling", usual * _CROWD_FACTOR + _CROWD_ALLOWANCE)
-        .groupBy("app", "hour_of_day")
+        .groupBy("app", F.pmod(hour, F.lit(_HOURS)).cast("int").alias("hour_of_day"))
         .agg(
             F.max(age).alias("oldest"),
-            F.sum(F.when(age == 0, count)).alias("actual"),
-            F.sum(in_history).alias("past"),
-            F.sum(F.when(in_history.isNotNull(), F.least(count, "ceiling") * weight)).alias("typical"),
+            F.count_if(age == 0).alias("actual"),
+            F.count_if(age > 0).alias("past"),
+            F.count_if(age.between(1, baseline_days)).alias("recent"),
+            F.sum(F.when(age > 0, F.pow(F.lit(_DAILY_DECAY), age - 1))).alias("decayed"),
         )
     )
     observed = materialize(observed, "hourly-views")
-    apps = observed.where(F.col("oldest") > 0).select("app").distinct()
+    decayed_days = (1 - F.pow(F.lit(_DAILY_DECAY), F.max("oldest"))) / (1 - _DAILY_DECAY)
+    apps = observed.where(F.col("oldest") > 0).groupBy("app").agg(decayed_days.alias("days"))
     hours = apps.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(_HOURS - 1))))
-    return hours.join(observed, ["app", "hour_of_day"], "left").fillna(0)
+    hours = hours.join(observed, ["app", "hour_of_day"], "left").fillna(0)
+    return hours.withColumn("typical", F.col("decayed") / F.col("days"))

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.functions.clock import SITE_ZONE
-from hitloom.models.anomalies import score_minutes
+from hitloom.models.anomalies import minute_signals, score_minutes
 from hitloom.models.forecast import forecast_views
 from hitloom.models.next_page import predict_next_pages
 from hitloom.models.recommendations import recommend_pages
@@ -57,7 +57,7 @@ def page_recommendations(spark: SparkSession, data_dir: str, cut: str = TRAINING
 
 def traffic_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each minute's traffic is for its time of day."""
-    return score_minutes(read_table(spark, data_dir, "access_records"))
+    return score_minutes(minute_signals(read_table(spark, data_dir, "access_records")))
 
 
 def _report(name: str, model: Evaluated) -> DataFrame:

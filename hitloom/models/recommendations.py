@@ -3,7 +3,7 @@
 Inside this module a page is its ``rank``: its place in its app by number of visitors.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.clock import HOUR, arrival_millis, floor_to
@@ -17,17 +17,15 @@ from hitloom.operators.sessions import VISITOR
 from hitloom.workspace import materialize
 
 _PAGE = ("app", "rank")
-# One page leads to another if at least two of its visitors, and this share of them, went on there.
-_MIN_CONFIDENCE = 0.05
 
 
 def recommend_pages(events: DataFrame, cut_ms: int, size: int = 10) -> Evaluated:
     """For every visitor of an app before ``cut_ms``, the ``size`` best ``urls`` that they haven't viewed.
 
-    A page's score is its popularity, raised by every page of the visitor's that leads to it. Any
-    page that nothing leads to scores below the visitor's ``size`` most popular unseen ones, so the
-    best pages of the whole app are found without scoring it all. The model is judged by later
-    views, against recommending just those popular pages.
+    A page leads to another with the share of its visitors that discovered the other next. A page's
+    score is its popularity, raised by the strongest lead from any page of the visitor's. Every lead
+    counts, and the best pages of the whole app are found exactly, without scoring them all. The
+    model is judged by later views, against recommending the most popular unseen pages.
     """
     arrival = arrival_millis()
     viewed = events.where(is_view() & non_empty(*VISITOR, "url")).groupBy(*VISITOR, "url")
@@ -36,12 +34,11 @@ def recommend_pages(events: DataFrame, cut_ms: int, size: int = 10) -> Evaluated
 
     pages = viewed.where(is_training).groupBy("app", "url").agg(F.count("*").alias("visitors"))
     pages = materialize(with_row_number(pages, "rank", ["app"], [F.desc("visitors"), "url"]), "pages")
-    seen = lookup(viewed.where(is_training), pages, ["app", "url"]).drop("url")
+    seen = materialize(lookup(viewed.where(is_training), pages, ["app", "url"]).drop("url"), "seen")
     visitors = viewed.where(is_training).groupBy(*VISITOR).agg(F.count("*").alias("seen_urls"))
 
     candidates = materialize(lookup(_unseen_candidates(seen, visitors, size), pages, _PAGE), "candidates")
-    score = F.col("visitors") * (1 + F.col("confidence"))
-    chosen = top_per_group(candidates, VISITOR, [score.desc(), "rank"], size)
+    chosen = top_per_group(candidates, VISITOR, [_score("visitors").desc(), "rank"], size)
     popular = top_per_group(candidates, VISITOR, ["rank"], size)
 
     lists = chosen.groupBy(*VISITOR).agg(in_position_order("url").alias("urls"))
@@ -53,32 +50,40 @@ def recommend_pages(events: DataFrame, cut_ms: int, size: int = 10) -> Evaluated
     return Evaluated(result, metrics)
 
 
+def _score(visitors: str) -> Column:
+    return F.col(visitors) * (1 + F.col("confidence"))
+
+
 def _leads(seen: DataFrame) -> DataFrame:
-    """The pages (``to_rank``) that a page's visitors discover right after it, and the share that does."""
+    """The pages (``to_rank``) that a page leads to, with their ``confidence`` and ``position`` by score."""
     sliced = seen.withColumn("slice", floor_to("first_ms", HOUR))
-    ordered = with_neighbours(sliced, VISITOR, ["first_ms", "rank"], F.col("rank"))
-    return (
+    ordered = with_neighbours(sliced, VISITOR, ["first_ms", "rank"], F.struct("rank", "visitors"))
+    leads = (
         ordered.where(F.col("next").isNotNull())
-        .groupBy(*_PAGE, "visitors", F.col("next").alias("to_rank"))
-        .count()
-        .where((F.col("count") > 1) & (F.col("count") >= F.col("visitors") * _MIN_CONFIDENCE))
-        # Decimals add up to the same sum in any order, so reruns rank alike.
-        .select(*_PAGE, "to_rank", (F.col("count") / F.col("visitors")).cast("decimal(5, 4)").alias("confidence"))
+        .groupBy(*_PAGE, "visitors", F.col("next.rank").alias("to_rank"), F.col("next.visitors").alias("to_visitors"))
+        .agg((F.count("*") / F.col("visitors")).alias("confidence"))
     )
+    return with_row_number(leads, "position", _PAGE, [_score("to_visitors").desc(), "to_rank"])
 
 
 def _unseen_candidates(seen: DataFrame, visitors: DataFrame, size: int) -> DataFrame:
-    """Each visitor's unseen pages that are led to or among their ``size`` most popular, with ``confidence``."""
-    led_to = lookup(seen, _leads(seen), _PAGE).select(*VISITOR, F.col("to_rank").alias("rank"), "confidence")
+    """The unseen pages that can be among each visitor's best or most popular ``size``, with ``confidence``."""
+    seen = lookup(seen, visitors, VISITOR)
+    # Any list's first ``size`` unseen pages lie within its first ``reach``. Leads are fetched in bands of
+    # doubling width, so that a visitor of a hub page doesn't meet all of its leads.
+    reach = F.col("seen_urls") + size
+    asking = seen.withColumn("band", F.explode(F.sequence(F.lit(1), F.length(F.bin(reach)))))
+    leads = _leads(seen).select(*_PAGE, "to_rank", "confidence", F.length(F.bin("position")).alias("band"))
+    led_to = lookup(asking, leads, [*_PAGE, "band"]).select(*VISITOR, F.col("to_rank").alias("rank"), "confidence")
     # Each of the first unseen ranks closely follows the top of the list or a seen rank near it.
-    near_top = lookup(seen, visitors, VISITOR).where(F.col("rank") < F.col("seen_urls") + size)
+    near_top = seen.where(F.col("rank") < reach)
     anchors = near_top.select(*VISITOR, "rank").union(visitors.select(*VISITOR, F.lit(0)))
     popular = anchors.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + size)))
     return (
         led_to.unionByName(popular, allowMissingColumns=True)
         .unionByName(seen.select(*VISITOR, "rank", F.lit(True).alias("is_seen")), allowMissingColumns=True)
         .groupBy(*VISITOR, "rank")
-        .agg(F.coalesce(F.sum("confidence"), F.lit(0)).alias("confidence"), F.count("is_seen").alias("sightings"))
+        .agg(F.coalesce(F.max("confidence"), F.lit(0.0)).alias("confidence"), F.count("is_seen").alias("sightings"))
         .where(F.col("sightings") == 0)
         .drop("sightings")
     )

@@ -64,4 +64,7 @@ TABLES = {
     "robot_labels": record(
         "client_addr", "is_robot", "held_out", is_robot=BooleanType(), held_out=BooleanType()
     ),
+    "incident_labels": record(
+        "label_id", "minute_ms", "kind", "held_out", label_id=LongType(), minute_ms=LongType(), held_out=BooleanType()
+    ),
 }

@@ -1,6 +1,8 @@
 """Models beat their baselines on held-out data, never look at it, and cope with odd or missing rows."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -109,7 +111,15 @@ def test_the_forecast_uses_only_the_past_and_covers_every_hour(events):
 def test_an_app_with_only_old_views_is_forecast_and_a_new_one_is_not(spark):
     events = frame(spark, "tracked_events", [event(-30 * DAY), event(0), event(1), event(DAY), event(0, app="new")])
     found = rows_of(forecast.forecast_views(events, "2024-03-01").result)
-    assert_same_rows(found, [("shop", hour, 2 if hour == 12 else 0, 0.0) for hour in range(24)])
+    expected = 0.95**29 / sum(0.95**age for age in range(30))
+    assert_same_rows(found, [("shop", hour, *((2, expected) if hour == 12 else (0, 0.0))) for hour in range(24)])
+
+
+def test_a_crowd_counts_in_full(spark):
+    views = [event(-days * DAY) for days in (2, 3, 4)] + [event(-DAY)] * 500
+    found = forecast.forecast_views(frame(spark, "tracked_events", views), "2024-03-01").result
+    weights = [0.95**age for age in range(4)]
+    assert found.where("hour_of_day = 12").first().forecast == pytest.approx(np.average([500, 1, 1, 1], 0, weights))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -175,23 +185,63 @@ def test_a_page_that_similar_visitors_went_on_to_outranks_a_more_popular_one(spa
     assert (found["ann"], found["d"]) == (["stove", "home"], ["tent", "stove"])
 
 
+def test_recommendations_equal_scoring_every_page_and_beat_popularity_where_tastes_differ(spark):
+    pick = random.Random(1)
+    tastes = {str(uid): pick.sample([f"{uid % 12}-{page}" for page in range(6)], 4) for uid in range(300)}
+    paths = {uid: ["home", *pages[:3]] for uid, pages in tastes.items()}
+    views = [event(at, url=url, uid=uid) for uid, path in paths.items() for at, url in enumerate(path)]
+    later = [event(CUT - NOON, url=pages[3], uid=uid) for uid, pages in tastes.items()]
+    model = recommendations.recommend_pages(frame(spark, "tracked_events", views + later), CUT, size=3)
+
+    visitors = Counter(url for path in paths.values() for url in path)
+    leads = Counter(lead for path in paths.values() for lead in pairwise(path))
+
+    def best(path):
+        scores = {url: n * (1 + max(leads[seen, url] / visitors[seen] for seen in path)) for url, n in visitors.items()}
+        return sorted(set(visitors) - set(path), key=lambda url: (-scores[url], -visitors[url], url))[:3]
+
+    assert dict(rows_of(model.result, "uid", "urls")) == {uid: best(path) for uid, path in paths.items()}
+    metrics = model.metrics.first()
+    assert metrics.hits > 4 * metrics.baseline_hits
+
+
 def test_minutes_of_an_outage_score_above_the_others(large):
     records = large("access_records")
     outages = rows_of(traffic.outages(records).select(SITE_ZONE.wall_clock("start_ms"), SITE_ZONE.wall_clock("end_ms")))
-    minutes = anomalies.score_minutes(records).toPandas()
+    minutes = anomalies.score_minutes(anomalies.minute_signals(records)).toPandas()
     failing = minutes["minute_start"].map(lambda minute: any(start <= minute < end for start, end in outages))
     assert minutes["anomaly_score"].rank(pct=True)[failing].mean() >= 0.9
 
 
-def test_what_is_unusual_depends_on_the_time_of_day(spark):
-    def requests(minute):
-        surprises = {3 * 1440 + 100: 0, 4 * 1440 + 900: 30}
-        return surprises.get(minute, 30 if minute % 1440 < 720 else 1)
-
+def scored_week(spark, requests):
+    """The scored minutes of a week in which ``requests`` gives each minute's volume."""
     plan = spark.createDataFrame(
         [(NOON + minute * MINUTE, requests(minute)) for minute in range(7 * 1440)], "time_local bigint, requests int"
     )
     records = plan.select("time_local", F.explode(F.array_repeat(F.lit("GET /"), "requests")).alias("request"))
-    scored = anomalies.score_minutes(records.withColumns({"status": F.lit("200"), "body_bytes_sent": F.lit("-")}))
+    rest = {"status": F.lit("200"), "body_bytes_sent": F.lit("-"), "received_at": F.timestamp_millis("time_local")}
+    return anomalies.score_minutes(anomalies.minute_signals(records.withColumns(rest)))
+
+
+def test_what_is_unusual_depends_on_the_time_of_day(spark):
+    surprises = {3 * 1440 + 100: 0, 4 * 1440 + 900: 30}
+    scored = scored_week(spark, lambda minute: surprises.get(minute, 30 if minute % 1440 < 720 else 1))
     unusual = scored.where("is_unusual").select(F.col("minute_start").cast("string"), "requests", "leading_signal")
     assert rows_of(unusual) == [("2024-03-04 13:40:00", 0, "requests"), ("2024-03-06 03:00:00", 30, "requests")]
+
+
+def test_every_minute_of_a_25_hour_outage_is_flagged_and_no_calm_one(spark):
+    volumes = np.random.default_rng(0).poisson(30, 7 * 1440).tolist()
+    scored = scored_week(spark, lambda minute: 0 if 3_000 <= minute < 4_500 else volumes[minute])
+    assert rows_of(scored.where("is_unusual"), "requests") == [(0,)] * 1_500
+
+
+def test_stray_clocks_count_when_they_arrive(spark):
+    clocks = [NOON - MINUTE, None, 0, NOON + 900 * DAY, -(2**63)]
+    minutes = anomalies.minute_signals(frame(spark, "access_records", [message(time_local=ms) for ms in clocks]))
+    assert rows_of(minutes, "minute_ms", "requests", "stray_clocks") == [(NOON - MINUTE, 1, 0), (NOON, 4, 4)]
+
+
+def test_held_out_incidents_rank_above_normal_minutes(large):
+    scored = anomalies.score_minutes(anomalies.minute_signals(large("access_records")))
+    assert anomalies.judge_minutes(scored, large("incident_labels")).first().area_under_roc >= 0.8
