@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from hitloom.functions.clock import MINUTE, SITE_ZONE, AnyZone, arrival_millis, floor_to, parse_millis
+from hitloom.functions.clock import MINUTE, SITE_ZONE, AnyZone, floor_to, parse_millis
 from hitloom.operators import documents, parsing
 from hitloom.operators.documents import is_quarantined, message, route, route_or_quarantine
 from hitloom.operators.events import is_view, minute_counts, timed_events

@@ -221,8 +221,8 @@ def test_compaction_frees_its_own_files_and_lists_those_of_earlier_runs(spark, s
 
 def test_only_expired_indices_of_the_named_families_are_dropped(spark, store, interrupted):
     def load(into, prefix, *ages):
-        clocks = [None if age is None else NOON - age * DAY for age in ages]
-        upkeep.load_access_records(frame(spark, "access_records", [message(time_local=ms) for ms in clocks]), into, prefix)
+        records = [message(time_local=None if age is None else NOON - age * DAY) for age in ages]
+        upkeep.load_access_records(frame(spark, "access_records", records), into, prefix)
 
     def drop():
         report = removal.drop_expired_indices(store, ["log"], date(2024, 3, 1), 7)

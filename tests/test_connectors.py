@@ -35,11 +35,13 @@ def test_the_search_sink_receives_what_a_folder_would_store(
         Path(tmp_path, f"{uuid.uuid4().hex}.json").write_text(json.dumps({"body": body.decode()}))
         return 200, json.dumps({"items": [{"index": {"status": 201}}] * (body.count(b"\n") // 2)}).encode()
 
-    records = stream_table(spark, awkward_dir, table).select(F.col(column).cast("binary"), "shard", "msg_id", "received_at")
+    messages = stream_table(spark, awkward_dir, table)
+    records = messages.select(F.col(column).cast("binary"), "shard", "msg_id", "received_at")
     feed = records_as_feed(records.toDF("value", "partition", "offset", "timestamp"), column)
     sink = SearchSink(BulkClient(["https://search.invalid"], "indexer", "made-up", transport=file_and_accept))
     job(feed, sink, checkpoint).awaitTermination()
 
     received = unpack_requests(spark.read.schema(REQUEST).json(f"{tmp_path}/*.json"), record("ts"))
     documents = received.where(~F.col("index_name").startswith("quarantine-")).select("index_name", "doc_id").distinct()
-    assert_matches_sql(documents.drop("doc_id"), f"SELECT index_name FROM ({statements('hitloom.jobs')[name]})", awkward_dir)
+    stored = statements("hitloom.jobs")[name]
+    assert_matches_sql(documents.drop("doc_id"), f"SELECT index_name FROM ({stored})", awkward_dir)

@@ -122,8 +122,10 @@ def test_minutes_close_once_and_late_views_are_kept_apart(spark, tmp_path, sink,
 def test_minutes_close_while_a_shard_is_silent(spark, tmp_path, sink, checkpoint):
     events = [event(0, shard=1), event(55 * SECOND, shard=1), event(64 * SECOND), event(115 * SECOND - 1, shard=1)]
     messages = [as_payload(row) for row in [*events, event(124 * SECOND), event(125 * SECOND)]]
-    ingest.index_page_views(Inbox(spark, tmp_path, "event_messages").deliver(messages), sink, checkpoint).awaitTermination()
-    closed = with_idle_shards(sink.documents("page-views", PAGE_VIEW_DOCUMENT), frame(spark, "event_messages", messages))
+    stream = Inbox(spark, tmp_path, "event_messages").deliver(messages)
+    ingest.index_page_views(stream, sink, checkpoint).awaitTermination()
+    stored = sink.documents("page-views", PAGE_VIEW_DOCUMENT)
+    closed = with_idle_shards(stored, frame(spark, "event_messages", messages))
     assert rows_of(closed, "ts", "count", "idle_shards") == [(NOON, 2, 0), (NOON + MINUTE, 2, 1)]
 
 

@@ -27,7 +27,8 @@ def check(spark, tmp_path):
 
 
 def hit(at, request="GET /", status="200", **fields):
-    return message(NOON + at, **{"time_local": NOON + at, "request": request, "status": status, "remote_addr": "a"} | fields)
+    defaults = {"time_local": NOON + at, "request": request, "status": status, "remote_addr": "a"}
+    return message(NOON + at, **defaults | fields)
 
 
 def test_exactly_half_an_hour_parts_sessions_and_midnight_does_not(check):
@@ -151,7 +152,8 @@ def test_odd_statuses_and_sizes_count_as_other_and_as_nothing(check):
 
 
 def test_routes_fold_numbers_and_ties_go_to_route_then_method(check):
-    rows = [hit(0, "GET /a/1/22?x", "503"), hit(0, "GET /a/3/4"), *(hit(0, r) for r in ("PUT /1a", "GET /b", "GET /1a"))]
+    rows = [hit(0, "GET /a/1/22?x", "503"), hit(0, "GET /a/3/4")]
+    rows += [hit(0, request) for request in ("PUT /1a", "GET /b", "GET /1a")]
     routes = [("GET", "/a/:id/:id", 2, 1), ("GET", "/1a", 1, 0), ("PUT", "/1a", 1, 0), ("GET", "/b", 1, 0)]
     check(queries.top_routes_daily, rows, [(FIRST, place, *route) for place, route in enumerate(routes, 1)])
 
