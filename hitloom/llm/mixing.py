@@ -64,7 +64,8 @@ def mix_sources(
         raise ValueError("budget_share must not be negative, and max_epochs must be at least 1")
     text_words = words(whole_text())
     size = F.size(text_words) if size is None else size
-    quality = F.size(F.array_distinct(text_words)) / F.greatest(F.size(text_words), F.lit(1)) if quality is None else quality
+    if quality is None:
+        quality = F.size(F.array_distinct(text_words)) / F.greatest(F.size(text_words), F.lit(1))
     measures = (
         F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
         F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY)).alias("quality"),

@@ -45,9 +45,10 @@ def nearest_neighbours(
     """Each query's ``k`` best rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
     Both tables have ``vec_id`` and ``embedding``, and a row with the query's own id is no candidate.
-    Every row is indexed on every curve; at most ``sampled_rows`` only place the grids. A ``window``
-    reaches that many rows to each side. By default it is the narrowest with which at most
-    ``sampled_queries`` queries reach the ``target_recall``.
+    Every distinct vector is indexed on every curve, under its ``k + 1`` smallest ids, as no other can
+    be in an answer. At most ``sampled_rows`` only place the grids. A ``window`` reaches that many rows
+    to each side. By default it is the narrowest with which at most ``sampled_queries`` queries reach
+    the ``target_recall``.
 
     Ties go to the smaller ``vec_id``. Rows without an id, and vectors that are null, empty, zero or
     hold a null or non-finite number, take no part. Rows that share an id count once, with the smallest
@@ -55,9 +56,9 @@ def nearest_neighbours(
     """
     if k < 1 or curves < 1 or not 0 < target_recall <= 1 or (window is not None and window < 1):
         raise ValueError("k, curves and window must be positive, and target_recall a share")
-    # Of equal vectors only the k + 1 smallest ids can be in any answer, and equal queries share theirs.
     rows = materialize(top_per_group(_usable(corpus), ["embedding"], ["vec_id"], k + 1).drop("position"), "vectors")
     asked = materialize(_usable(queries), "queries")
+    # Equal queries are searched once, as one probe.
     probes = materialize(asked.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")), "probes")
     if rows.isEmpty() or probes.isEmpty():
         return corpus.sparkSession.createDataFrame([], _RESULT)

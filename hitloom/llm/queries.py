@@ -1,4 +1,4 @@
-"""The operators with their production settings, bound to a data folder of ``documents``, ``labels`` and ``embeddings``."""
+"""The operators with their production settings, bound to the tables of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

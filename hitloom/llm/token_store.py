@@ -52,8 +52,8 @@ class TokenStore:
         # The partition that a row comes from spreads the copies of one row over several shards.
         order = ("doc_id", "text_hash", "origin")
         rows = texts(documents, text_hash(), F.spark_partition_id().alias("origin"))
-        shards = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
-        written = shards.mapInArrow(
+        shards = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        written = shards.withColumn("shard", F.spark_partition_id()).mapInArrow(
             partial(_write_shard, files, encoder), "doc_id long, shard long, offset long, n_tokens long"
         )
         _numbered(materialize(written, "shard-contents")).write.parquet(f"{path}/contents")

@@ -74,7 +74,8 @@ def test_a_roomy_filter_gives_the_scores_of_exact_counts(spark, order):
     texts = [prose(number, 3 * number) for number in range(16)]
     documents = frame(spark, [document(number, text) for number, text in enumerate(texts)])
     model = LanguageModel.train(documents.where("doc_id < 12"), order, base=1.01, bits_per_entry=2_000)
-    assert_same_rows(rows_of(model.score(documents), "doc_id", "score"), enumerate(exact_scores(texts[:12], texts, order)))
+    expected = exact_scores(texts[:12], texts, order)
+    assert_same_rows(rows_of(model.score(documents), "doc_id", "score"), enumerate(expected))
 
 
 def test_what_is_too_large_to_broadcast_gives_the_same_scores(spark):

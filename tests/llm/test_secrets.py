@@ -35,7 +35,8 @@ def plain_row(doc_id, text):
         each.kind: [
             match
             for match in re.finditer(f"[{re.escape(each.alphabet)}]{{{each.window},}}", text)
-            if plain_entropy(match[0], each.window) >= each.min_entropy and not re.fullmatch("|".join(ALLOWED), match[0])
+            if plain_entropy(match[0], each.window) >= each.min_entropy
+            and not re.fullmatch("|".join(ALLOWED), match[0])
         ]
         for each in CHARACTER_CLASSES
     }

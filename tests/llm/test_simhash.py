@@ -48,7 +48,9 @@ def test_odd_rows_and_drifting_copies_equal_brute_force(spark, tmp_path):
     assert rows_of(queries.simhash_groups(spark, write_folder(tmp_path, rows))) == ordered(expected)
 
 
-@pytest.mark.parametrize(("distance", "key_bytes", "tile_size"), [(3, 4, 1024), (3, 1, 9), (3, 5, 4), (6, 4, 50), (0, 4, 9)])
+@pytest.mark.parametrize(
+    ("distance", "key_bytes", "tile_size"), [(3, 4, 1024), (3, 1, 9), (3, 5, 4), (6, 4, 50), (0, 4, 9)]
+)
 def test_the_index_loses_no_link_and_invents_none(spark, distance, key_bytes, tile_size):
     pick, prints = random.Random(10), set()
     for flipped in [*combinations(range(8), 3), *combinations(range(8), 4), *combinations(range(8), 6)]:

@@ -36,7 +36,8 @@ def checksum(ids):
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 def test_encoding_word_by_word_equals_encoding_whole_texts(spark, name, special_as_text):
     pick = random.Random(6)
-    parts = [*"aZs    \n\t\r'.,<|>09é中😀Σİ\u0301\u0338\u00a0\u0085\u1680\u2003\u3000\x1c\x00\x7f", "'ll", "<|endoftext|>"]
+    marks_and_spaces = "\u0301\u0338\u00a0\u0085\u1680\u2003\u3000\x1c\x00\x7f"
+    parts = [*"aZs    \n\t\r'.,;!)<|>09é中😀Σİ", *marks_and_spaces, "'ll", "<|endoftext|>"]
     texts = ["".join(pick.choices(parts, k=pick.randint(0, 14))) for _ in range(20_000)]
     encoder = Encoder(spark, vocabulary_file(name), 1, special_as_text)
     ids, bounds = encoder.encode(pa.array(["skipped", *texts])[1:])
