@@ -10,7 +10,7 @@ from hitloom.functions.clock import HOUR, arrival_millis, floor_to
 from hitloom.functions.text import non_empty
 from hitloom.models.scoring import Evaluated
 from hitloom.operators.events import is_view
-from hitloom.operators.joins import lookup
+from hitloom.operators.joins import lookup, salted_lookup
 from hitloom.operators.ordered import with_neighbours, with_row_number
 from hitloom.operators.ranking import in_position_order, top_per_group
 from hitloom.operators.sessions import VISITOR
@@ -34,8 +34,10 @@ def recommend_pages(events: DataFrame, cut_ms: int, size: int = 10) -> Evaluated
 
     pages = viewed.where(is_training).groupBy("app", "url").agg(F.count("*").alias("visitors"))
     pages = materialize(with_row_number(pages, "rank", ["app"], [F.desc("visitors"), "url"]), "pages")
-    seen = materialize(lookup(viewed.where(is_training), pages, ["app", "url"]).drop("url"), "seen")
+    seen = salted_lookup(viewed.where(is_training), pages, ["app", "url"], "visitors").drop("url")
     visitors = viewed.where(is_training).groupBy(*VISITOR).agg(F.count("*").alias("seen_urls"))
+    visitors = materialize(visitors, "visitors")
+    seen = materialize(salted_lookup(seen, visitors, VISITOR, "seen_urls"), "seen")
 
     candidates = materialize(lookup(_unseen_candidates(seen, visitors, size), pages, _PAGE), "candidates")
     chosen = top_per_group(candidates, VISITOR, [_score("visitors").desc(), "rank"], size)
@@ -68,13 +70,13 @@ def _leads(seen: DataFrame) -> DataFrame:
 
 def _unseen_candidates(seen: DataFrame, visitors: DataFrame, size: int) -> DataFrame:
     """The unseen pages that can be among each visitor's best or most popular ``size``, with ``confidence``."""
-    seen = lookup(seen, visitors, VISITOR)
     # Any list's first ``size`` unseen pages lie within its first ``reach``. Leads are fetched in bands of
     # doubling width, so that a visitor of a hub page doesn't meet all of its leads.
     reach = F.col("seen_urls") + size
     asking = seen.withColumn("band", F.explode(F.sequence(F.lit(1), F.length(F.bin(reach)))))
-    leads = _leads(seen).select(*_PAGE, "to_rank", "confidence", F.length(F.bin("position")).alias("band"))
-    led_to = lookup(asking, leads, [*_PAGE, "band"]).select(*VISITOR, F.col("to_rank").alias("rank"), "confidence")
+    leads = _leads(seen).select(*_PAGE, "visitors", "to_rank", "confidence", F.length(F.bin("position")).alias("band"))
+    led_to = salted_lookup(asking.drop("visitors"), materialize(leads, "leads"), [*_PAGE, "band"], "visitors")
+    led_to = led_to.select(*VISITOR, F.col("to_rank").alias("rank"), "confidence")
     # Each of the first unseen ranks closely follows the top of the list or a seen rank near it.
     near_top = seen.where(F.col("rank") < reach)
     anchors = near_top.select(*VISITOR, "rank").union(visitors.select(*VISITOR, F.lit(0)))

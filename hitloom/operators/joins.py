@@ -21,6 +21,30 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    how: str = "inner",
+    rows_per_task: int = 2_000_000,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """A ``lookup`` that splits hot keys itself, for facts whose ``size`` column counts the rows of their key.
+
+    The rows of a key are dealt into pieces of about ``rows_per_task``, and its facts are copied to each.
+    Only the keys with several pieces are broadcast, of which there is at most one for every so many rows.
+    They are read from ``facts``, or from a cheaper table with the same ``sizes``.
+    """
+    pieces = F.greatest(F.ceil(F.col(size) / rows_per_task), F.lit(1))
+    hot = (facts if sizes is None else sizes).where(F.col(size) > rows_per_task)
+    hot = hot.select(*keys, pieces.alias("_pieces")).distinct()
+    salt = F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), "_pieces"))
+    salted = lookup(rows, F.broadcast(hot), keys, "left").select(*rows.columns, salt.alias("_salt"))
+    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def mapped(key: Column | str, values: Mapping, map_type: str) -> Column:
     """What a small dictionary, of a type such as ``map<int, bigint>``, holds for the key; null if nothing."""
     value_type = map_type.partition(",")[2]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hitloom.functions.clock import HOUR
 from hitloom.functions.text import non_empty
 from hitloom.operators.events import is_click, is_view, visitor_events
-from hitloom.operators.joins import lookup
+from hitloom.operators.joins import lookup, salted_lookup
 from hitloom.operators.ordered import with_balanced_slices, with_lookback_slices, with_preceding
 from hitloom.operators.ranking import top_per_group
 from hitloom.operators.sessions import SESSION_GAP, VISITOR, page_visits, session_openings, with_moves
@@ -144,7 +144,8 @@ def page_sets(events: DataFrame, min_percent: int = 2, min_baskets: int = 2, max
     needed = max(min_baskets, math.ceil(total * min_percent / 100))
     frequent = materialize(viewed.groupBy("url").count().where(F.col("count") >= needed), "frequent-pages")
     basket = F.collect_list(F.when(F.col("count").isNotNull(), F.col("url")))
-    baskets = lookup(viewed, frequent, ["url"], "left").groupBy(*VISITOR).agg(F.array(basket).alias("sequence"))
+    counted = salted_lookup(viewed, frequent, ["url"], "count", "left")
+    baskets = counted.groupBy(*VISITOR).agg(F.array(basket).alias("sequence"))
     # PrefixSpan, unlike FP-growth, can stop at a size. Half a basket of slack absorbs float error.
     miner = PrefixSpan(minSupport=(needed - 0.5) / max(total, needed), maxPatternLength=max_size)
     members = (

@@ -5,12 +5,13 @@ from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from hitloom import workspace
 from hitloom.cli import REPORTS
+from hitloom.operators.joins import lookup, salted_lookup
 from hitloom.plans import queries
-
-GRAPH_REPORTS = {"page_rank", "page_click_depth", "page_conversion_chance"}
+from tests.compare import rows_of
 
 
 @pytest.fixture
@@ -56,7 +57,16 @@ def test_no_report_pairs_all_rows_or_calls_python_per_row(plan_of):
     with ThreadPoolExecutor(max_workers=4) as pool:
         plans = dict(zip(REPORTS, pool.map(plan_of, REPORTS.values())))
     assert [name for name, plan in plans.items() if re.search("CartesianProduct|NestedLoop|EvalPython", plan)] == []
-    assert {name for name, plan in plans.items() if "InPandas" in plan} <= GRAPH_REPORTS
+    assert [name for name, plan in plans.items() if "InPandas" in plan] == []
+
+
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, session_settings):
+    session_settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, NULL, id % 1000) AS key")
+    facts = rows.groupBy("key").count().where("key IS NULL OR key < 900")
+    joined = salted_lookup(rows, facts, ["key"], "count", "left", rows_per_task=100)
+    assert rows_of(joined) == rows_of(lookup(rows, facts, ["key"], "left"))
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 5_000
 
 
 def test_a_cluster_must_name_a_shared_folder():
