@@ -14,16 +14,18 @@ from functools import reduce
 from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.operators.joins import lookup, mapped
-from hitloom.workspace import IterationState, materialize, persisted
+from hitloom.workspace import IterationState, in_session, materialize, persisted
 
 LINKS_PER_TASK = 1_000_000
 
 _PAGE = ("app", "url")
 _STEPS_PER_WRITE = 10
+# Fewer links than this don't repay starting a task.
+_LINKS_WORTH_A_TASK = 25_000
 
 
 def page_rank(
@@ -38,7 +40,7 @@ def page_rank(
     """
     pages, links = _numbered(graph)
     # A loop without weight keeps every page in the result, and carries its earlier values along.
-    loops = pages.select("app", "page", F.col("page").alias("to_page"), F.lit(0.0).alias("share"))
+    loops = pages.select("page", F.col("page").alias("to_page"), F.lit(0.0).alias("share"))
     steps = [F.col(f"x{step}") for step in range(_STEPS_PER_WRITE + 1)]
     moves = [after - before for before, after in pairwise(steps)]
     products = F.array(*(F.sum(left * right) for left, right in combinations_with_replacement(moves, 2)))
@@ -124,7 +126,6 @@ def _numbered(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
     pages = materialize(pages.sortWithinPartitions(*_PAGE).withColumn("page", F.monotonically_increasing_id()), "pages")
     targets = pages.select("app", F.col("url").alias("to_url"), F.col("page").alias("to_page"))
     links = lookup(lookup(graph, targets, ["app", "to_url"]), pages, _PAGE).select(
-        "app",
         "page",
         "to_page",
         (F.col("weight") / F.col("linked")).alias("share"),
@@ -140,27 +141,35 @@ def _following(links: DataFrame, links_per_task: int) -> Iterator[Callable[[Data
     A hub's links are dealt into pieces of about ``links_per_task``, and its row is copied to each.
     There is at most one hub for every so many links, so the list of hubs is short.
     """
-    page = F.col("page")
+    page, size, spark = F.col("page"), links.count(), links.sparkSession
+    cores = min(spark.sparkContext.defaultParallelism, size // _LINKS_WORTH_A_TASK)
+    # Sizes and skew are settled here, so planning anew after every shuffle of a chain would only cost time.
+    steady = spark.newSession()
+    steady.conf.set("spark.sql.adaptive.enabled", False)
+    steady.conf.set("spark.sql.shuffle.partitions", max(cores, size // links_per_task + 1))
     degrees = links.groupBy("page").count().where(F.col("count") > links_per_task)
     hubs = dict(degrees.select("page", F.ceil(F.col("count") / links_per_task)).collect())
     pieces = F.when(page.isin(*hubs), mapped(page, hubs, "map<bigint, int>")).otherwise(1)
-    dealt = links.withColumn("piece", F.pmod(F.hash("to_page"), pieces)).repartition("page", "piece")
-    with persisted(dealt):
+    dealt = in_session(steady, links).withColumn("piece", F.pmod(F.hash("to_page"), pieces))
+    # Without hubs, sums by page already lie where their links are.
+    keys = ["page", "piece"] if hubs else ["page"]
+    with persisted(dealt.repartition(*keys)) as dealt:
 
         def follow(values: DataFrame) -> DataFrame:
             copies = values.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-            return dealt.join(copies.hint("shuffle_hash"), ["page", "piece"])
+            return dealt.join(copies.hint("shuffle_hash"), keys)
 
         yield follow
 
 
 def _rank_steps(values: DataFrame, follow: Callable[[DataFrame], DataFrame], damping: float) -> DataFrame:
     """Add to each page's ``x0`` the values ``x1``, ``x2`` and so on after each further step."""
+    chain = values.drop("app")
     for step in range(1, _STEPS_PER_WRITE + 1):
         earlier = [F.expr(f"max(if(share = 0, x{past}, NULL)) AS x{past}") for past in range(step)]
         value = (1 + damping * F.sum(F.col("share") * F.col(f"x{step - 1}"))).alias(f"x{step}")
-        values = follow(values.drop("app")).groupBy("app", F.col("to_page").alias("page")).agg(*earlier, value)
-    return values
+        chain = follow(chain).groupBy(F.col("to_page").alias("page")).agg(*earlier, value)
+    return chain.join(values.select("page", "app"), "page")
 
 
 def _blend(products: list[float], is_plain: bool) -> list[float]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.sinks.versioned import Batch, Manifest, VersionedTable, partitions_in
-from hitloom.workspace import persisted
+from hitloom.workspace import in_session, persisted
 
 
 @dataclass(frozen=True)
@@ -67,5 +67,5 @@ class KeyedTable:
         return chosen
 
     def _stage(self, rows: DataFrame) -> list[str]:
-        # A union is planned by the session of its first part. That of a stateful micro-batch doesn't size files.
-        return self.table.stage(self.table.read([]).union(rows).hint("rebalance", self.table.partition_by))
+        # The session of a stateful micro-batch has no adaptive execution, and would ignore the hint.
+        return self.table.stage(in_session(self.table.spark, rows).hint("rebalance", self.table.partition_by))

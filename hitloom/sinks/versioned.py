@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitloom.filesystem import Folder
+from hitloom.workspace import no_rows
 
 _MANIFESTS = "_manifests"
 _DRAFTS = "_drafts"
@@ -109,8 +110,7 @@ class VersionedTable:
         """The current rows, or those of some folders. Later commits don't change the result."""
         folders = self.manifest().folders if folders is None else folders
         if not folders:
-            columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(0).select(*columns)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.format(self.file_format).schema(self.schema).option("basePath", self.path)
         return reader.load([f"{self.path}/{folder}" for folder in folders]).select(*self.schema.names)
 

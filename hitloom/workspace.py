@@ -6,6 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hitloom.filesystem import Folder
 
@@ -50,6 +52,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, planned from here on with the settings of another session of the same application."""
+    return no_rows(spark, rows.schema).union(rows)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that Catalyst removes from any plan."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
 class IterationState:
     """Materializes the state of a loop after each iteration, and frees the state before it."""
 
