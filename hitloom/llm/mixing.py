@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.llm.corpus import text_hash, uniform, whole_text, words
-from hitloom.operators.joins import lookup
+from hitloom.operators.joins import salted_lookup
 from hitloom.operators.ordered import with_sums_before
 from hitloom.workspace import materialize
 
@@ -72,7 +72,8 @@ def mix_sources(
     )
     measured = materialize(documents.select("doc_id", text_hash(), "source", *measures), "measured")
 
-    sources = materialize(measured.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
+    totals = F.sum("size").alias("source_size"), F.count("*").alias("documents")
+    sources = materialize(measured.groupBy("source").agg(*totals), "sources")
     targets = materialize(_targets(weights(sources), budget_share, max_epochs), "targets")
 
     key = -F.log(uniform("mix", seed, "doc_id", "text_hash")) / F.col("quality")
@@ -80,7 +81,7 @@ def mix_sources(
     epochs = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0)))
     is_drawn = F.col("before") + F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
     copies = epochs + is_drawn.cast("bigint")
-    return lookup(drawn, targets, ["source"]).select(
+    return salted_lookup(drawn, targets, ["source"], "documents").select(
         *measured.columns,
         "source_size",
         "target",
@@ -103,4 +104,4 @@ def _targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFr
     levels = F.try_divide(all_sizes * budget_share - F.col("full"), all_weight - F.col("full_weight"))
     level = filling.agg(F.max(levels)).first()[0] or 0.0
     target = F.when(weight > 0, F.least(cap, weight * level)).otherwise(0.0)
-    return sources.select("source", "source_size", target.alias("target"))
+    return sources.select("source", "source_size", "documents", target.alias("target"))

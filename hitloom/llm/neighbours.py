@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hitloom.llm.batches import groups
 from hitloom.llm.corpus import bounded_sample
 from hitloom.llm.hilbert import Curves
-from hitloom.operators.joins import lookup
+from hitloom.operators.joins import salted_lookup
 from hitloom.operators.ordered import with_sums_before
 from hitloom.operators.ranking import top_per_group
 from hitloom.workspace import materialize, shuffle_partitions
@@ -59,7 +59,9 @@ def nearest_neighbours(
     rows = materialize(top_per_group(_usable(corpus), ["embedding"], ["vec_id"], k + 1).drop("position"), "vectors")
     asked = materialize(_usable(queries), "queries")
     # Equal queries are searched once, as one probe.
-    probes = materialize(asked.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")), "probes")
+    equal = asked.groupBy("embedding").agg(F.min("vec_id").alias("probe_id"), F.count("*").alias("askers"))
+    equal = materialize(equal, "probes")
+    probes = equal.select(F.col("probe_id").alias("vec_id"), "embedding")
     if rows.isEmpty() or probes.isEmpty():
         return corpus.sparkSession.createDataFrame([], _RESULT)
 
@@ -73,12 +75,14 @@ def nearest_neighbours(
     if window is None:
         tried = bounded_sample(probes, sampled_queries, "vec_id").toArrow()
         window = _narrowest_window(places, _brute_force(tried, rows, width, k), target_recall)
-    found = _best(_search(points, places, width, window, k + 1), k + 1)
-
-    askers = lookup(asked.withColumnRenamed("vec_id", "query_id"), probes.toDF("embedding", "probe_id"), ["embedding"])
-    answers = lookup(askers.drop("embedding"), found, ["probe_id"]).where(F.col("vec_id") != F.col("query_id"))
-    ranked = top_per_group(answers, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+    found = _best(_search(points, places, width, window, k + 1), k + 1).groupBy("probe_id")
+    lists = found.agg(F.sort_array(F.collect_list(F.struct(-F.col("score"), "vec_id", "score"))).alias("nearest"))
+
+    askers, answers = asked.withColumnRenamed("vec_id", "query_id"), equal.join(lists, "probe_id")
+    answered = salted_lookup(askers, answers, ["embedding"], "askers", sizes=equal)
+    others = F.slice(F.filter("nearest", lambda row: row["vec_id"] != F.col("query_id")), 1, k)
+    ranked = answered.select("query_id", F.posexplode(others).alias("place", "row"))
+    return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "row.vec_id", "row.score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hitloom.llm.arrays import indices, let
 from hitloom.llm.corpus import WORD, text_hash, texts, words
-from hitloom.operators.joins import lookup
+from hitloom.operators.joins import lookup, salted_lookup
 from hitloom.workspace import materialize
 
 _GROUP = ("lang", "source")
@@ -70,14 +70,14 @@ def apply_quality_rules(
     n_words = F.col("n_words")
     base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     measured = materialize(measure(documents), "measures").withColumn("base_failed", base_failed)
-    quartiles = materialize(_quartiles(measured.where(~base_failed), rules, min_group), "quartiles")
+    quartiles = materialize(_quartiles(measured, rules, min_group), "quartiles")
 
     def breach(rule: Rule) -> Column:
         lower, upper = (F.col("quartiles")[rule.name][side] for side in (0, 1))
         margin = fence * F.greatest(upper - lower, F.lit(rule.least_spread))
         return F.when((rule.value() > upper + margin) | ((rule.value() < lower - margin) & rule.two_sided), rule.name)
 
-    judged = lookup(measured, quartiles, _GROUP, "left")
+    judged = salted_lookup(measured, quartiles, _GROUP, "documents")
     judged = judged.select(*measured.columns, F.array_compact(F.array(*map(breach, rules))).alias("failed_rules"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
@@ -143,13 +143,22 @@ def _window(text_words: Column, at: Column) -> list[Column]:
 
 def _quartiles(measured: DataFrame, rules: Sequence[Rule], min_group: int) -> DataFrame:
     """Each group's ``quartiles`` by rule. Tasks send sketches, so a large group costs no more than a small one."""
-    sketches = [F.percentile_approx(rule.value(), [0.25, 0.75], _SKETCH_ACCURACY).alias(rule.name) for rule in rules]
-    summaries = [F.grouping_id().alias("merged"), F.count("*").alias("size"), F.struct(*sketches).alias("quartiles")]
-    levels = materialize(measured.rollup(*_GROUP).agg(*summaries), "quartile-levels")
-    trusted = F.when(F.col("size") >= min_group, F.col("quartiles"))
-    groups = levels.where("merged = 0").select(*_GROUP, trusted.alias("own"))
+    passes = ~F.col("base_failed")
+    sketches = [
+        F.percentile_approx(F.when(passes, rule.value()), [0.25, 0.75], _SKETCH_ACCURACY).alias(rule.name)
+        for rule in rules
+    ]
+    levels = measured.rollup(*_GROUP).agg(
+        F.grouping_id().alias("merged"),
+        F.count("*").alias("documents"),
+        F.count_if(passes).alias("passing"),
+        F.struct(*sketches).alias("quartiles"),
+    )
+    levels = materialize(levels, "quartile-levels")
+    trusted = F.when(F.col("passing") >= min_group, F.col("quartiles"))
+    groups = levels.where("merged = 0").select(*_GROUP, "documents", trusted.alias("own"))
     languages = levels.where("merged = 1").select("lang", trusted.alias("of_language"))
     of_corpus = levels.where("merged = 3").select("quartiles").scalar()
     return lookup(groups, languages, ["lang"]).select(
-        *_GROUP, F.coalesce("own", "of_language", of_corpus).alias("quartiles")
+        *_GROUP, "documents", F.coalesce("own", "of_language", of_corpus).alias("quartiles")
     )

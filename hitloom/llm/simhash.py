@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hitloom.llm.batches import bounds_of, hash_all, lots
 from hitloom.llm.corpus import apply_decisions, text_hash, texts
 from hitloom.operators.components import connected_components
-from hitloom.operators.joins import lookup
+from hitloom.operators.joins import lookup, salted_lookup
 from hitloom.operators.union_find import collapse
 from hitloom.workspace import materialize
 
@@ -49,13 +49,15 @@ def group_near_duplicates(
     schema = "doc_id long, text_hash long, fingerprint long"
     printed = texts(documents, text_hash()).mapInArrow(partial(_fingerprints, shingle_words), schema)
     printed = materialize(printed, "fingerprints")
-    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
+    distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    distinct = materialize(distinct, "distinct")
 
     links = linked_fingerprints(distinct.select("fingerprint"), max_distance, key_bytes, tile_size)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return lookup(printed, lookup(rooted.drop("first_id"), components, ["root"]), ["fingerprint"])
+    named = lookup(rooted.drop("first_id"), components, ["root"])
+    return salted_lookup(printed, named, ["fingerprint"], "copies", sizes=distinct).drop("copies")
 
 
 def drop_near_duplicates(documents: DataFrame, groups: DataFrame) -> DataFrame:
@@ -78,13 +80,14 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int, key_bytes: int,
     postings = distinct.select("fingerprint", F.explode(masks).alias("mask")).select(
         "fingerprint", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("list")
     )
-    shared = postings.groupBy("list").count().where("count > 1")
-    shared = materialize(shared.select("list", F.ceil(F.col("count") / tile_size).alias("tiles")), "shared-lists")
+    shared = materialize(postings.groupBy("list").count().where("count > 1"), "shared-lists")
 
-    own, other = F.pmod(F.xxhash64("fingerprint"), "tiles"), F.col("other")
-    tiled = lookup(postings, shared, ["list"]).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    tiles = F.ceil(F.col("count") / tile_size)
+    own, other = F.pmod(F.xxhash64("fingerprint"), tiles), F.col("other")
+    listed = salted_lookup(postings, shared, ["list"], "count")
+    tiled = listed.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
     searches = (
-        tiled.where((own != other) | (F.col("tiles") == 1))
+        tiled.where((own != other) | (tiles == 1))
         .groupBy("list", F.least(own, other), F.greatest(own, other))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
