@@ -33,7 +33,7 @@ class Tokens(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """The hash of each distinct token."""
-        return hash_all(self.distinct.to_pylist())
+        return hash_all(as_list(self.distinct))
 
 
 def spans_of_size(sizes: np.ndarray) -> Iterator[slice]:
@@ -73,6 +73,11 @@ def byte_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
 
 
+def as_list(values: pa.Array) -> list[bytes]:
+    """The byte strings as a list; for short ones this is many times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def unpacked(values: pa.ChunkedArray, dtype: np.dtype | type) -> np.ndarray:
     """The numbers that a column of byte strings holds, back to back."""
     return np.frombuffer(b"".join(values.to_pylist()), dtype)

@@ -2,10 +2,13 @@
 
 Subword tokenizers cut a text into words and encode each on its own. Most words of a corpus are repeats,
 so texts are cut here at places where the tokenizer cuts too, and every worker remembers the ids of
-the words that it has met. A tokenizer that fails a probe of these cuts is given whole texts.
+the words that it has met. A new word of plain letters goes straight to the tokenizer's model, as the
+steps before that cost five times as much. A tokenizer that fails a probe of these short cuts is
+given whole texts.
 """
 
 import os
+import re
 from array import array
 from itertools import product
 from pathlib import Path
@@ -15,13 +18,16 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from hitloom.llm.batches import byte_strings, raw_bytes
+from hitloom.llm.batches import as_list, byte_strings, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
+# A remembered word takes about 150 bytes.
+_REMEMBERED_WORDS = 1_200_000
 _LONGEST_REMEMBERED = 48
 _WORDS_PER_CALL = 512
+# Latin, Greek and Cyrillic letters, none of which combines with its neighbours.
+_ALPHABET = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 _PROBE_PARTS = ("the", "Éé", "中", "7", "'s", ".", "!?", " ", "  ", "\n", "\u00a0", "\u0301")
 
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -49,16 +55,16 @@ class Encoder:
         tokenizer = self._load(definition)
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
         self._by_word = _encodes_words_alone(tokenizer)
-        self._shared = spark.sparkContext.broadcast({"definition": definition, "words": {}})
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and the bounds of each text's among them."""
         # A worker keeps its copy of a broadcast value from task to task, and with it what is added here.
         worker = self._shared.value
-        if "tokenizer" not in worker:
+        if "words" not in worker:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            worker["tokenizer"] = self._load(worker["definition"])
-        ids, bounds = _encode(worker["tokenizer"], texts, self._by_word, worker["words"])
+            worker["words"] = _WordEncoder(self._load(worker["definition"]), self._by_word)
+        ids, bounds = worker["words"].encode(texts)
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _load(self, definition: str) -> Tokenizer:
@@ -69,43 +75,68 @@ class Encoder:
         return tokenizer
 
 
+class _WordEncoder:
+    """A tokenizer with a bounded memory of words. Unless it goes ``by_word``, each text is one word."""
+
+    def __init__(self, tokenizer: Tokenizer, by_word: bool) -> None:
+        self._tokenizer, self._by_word = tokenizer, by_word
+        self._remembered: dict[bytes, bytes] = {}
+        self._spellings = _spellings(tokenizer) if by_word else {}
+        letters = "".join(map(chr, self._spellings)).strip()
+        self._plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)")
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = raw_bytes(texts)
+        cuts = _word_cuts(data, bounds) if self._by_word else np.unique(bounds)
+        coded = byte_strings(data, cuts).dictionary_encode()
+        distinct_ids = pa.array(self._ids_of(as_list(coded.dictionary)), pa.large_binary())
+        ids, id_bounds = raw_bytes(distinct_ids.take(coded.indices))
+        return ids.view(np.uint32).astype(ID_TYPE, copy=False), id_bounds[np.searchsorted(cuts, bounds)] // 4
+
+    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+        ids = list(map(self._remembered.get, words))
+        new, others = [place for place, known in enumerate(ids) if known is None], []
+        tokenize, is_plain = self._tokenizer.model.tokenize, self._plain_word.fullmatch
+        for place in new:
+            if is_plain(word := words[place].decode()):
+                ids[place] = array("I", [token.id for token in tokenize(word.translate(self._spellings))]).tobytes()
+            else:
+                others.append(place)
+        for start in range(0, len(others), _WORDS_PER_CALL):
+            places = others[start : start + _WORDS_PER_CALL]
+            asked = [words[place].decode() for place in places]
+            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)):
+                ids[place] = array("I", encoding.ids).tobytes()
+        if len(self._remembered) + len(new) > _REMEMBERED_WORDS:
+            self._remembered.clear()
+        self._remembered.update((words[place], ids[place]) for place in new if len(words[place]) <= _LONGEST_REMEMBERED)
+        return ids
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How a leading space, and each letter within a word, reach the tokenizer's model."""
+
+    def spelled(text: str, pattern: str) -> re.Match | None:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else []
+        return re.fullmatch(pattern, pieces[0][0]) if len(pieces) == 1 else None
+
+    found = {" ": spelled(" x", "(.*)x")} | {letter: spelled(f"x{letter}x", "x(.+)x") for letter in _ALPHABET}
+    return {ord(character): match[1] for character, match in found.items() if match} if found[" "] else {}
+
+
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     probes = ["".join(parts) for parts in product(_PROBE_PARTS, repeat=3)]
-    texts = pa.array(probes + [f"a{token}a  {token} a" for token in added])
-    return all(map(np.array_equal, _encode(tokenizer, texts, True, {}), _encode(tokenizer, texts, False, {})))
-
-
-def _encode(
-    tokenizer: Tokenizer, texts: pa.Array, by_word: bool, remembered: dict[bytes, bytes]
-) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = raw_bytes(texts)
-    cuts = _word_cuts(data, bounds) if by_word else np.unique(bounds)
-    coded = byte_strings(data, cuts).dictionary_encode()
-    distinct_ids = pa.array(_ids_of(tokenizer, coded.dictionary.to_pylist(), remembered), pa.large_binary())
-    ids, id_bounds = raw_bytes(distinct_ids.take(coded.indices))
-    return ids.view(np.uint32).astype(ID_TYPE, copy=False), id_bounds[np.searchsorted(cuts, bounds)] // 4
+    texts = pa.array(probes + [f"{part}a  {part} a{part}" for part in added + _ALPHABET])
+    return all(map(np.array_equal, *(_WordEncoder(tokenizer, by_word).encode(texts) for by_word in (True, False))))
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cuts between texts, before the space that precedes a word, and between a letter and punctuation."""
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = _IS_LETTER[data[:-1]] & _ENDS_WORD[data[1:]]
-    is_cut[:-2] |= (data[:-1] == 0x20) & _STARTS_NO_SPACE[data[1:]]
+    """Cuts between texts, between a letter and punctuation, before a word's space and after a lone line feed."""
+    is_cut, starts_word = np.zeros(len(data) + 1, bool), _STARTS_NO_SPACE.take(data)
+    is_cut[1:-1] = _IS_LETTER.take(data[:-1]) & _ENDS_WORD.take(data[1:])
+    is_cut[:-2] |= (data[:-1] == ord(" ")) & starts_word[1:]
+    is_cut[2:-1] |= starts_word[:-2] & (data[:-2] < 0x80) & (data[1:-1] == ord("\n")) & starts_word[2:]
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
-
-
-def _ids_of(tokenizer: Tokenizer, words: list[bytes], remembered: dict[bytes, bytes]) -> list[bytes]:
-    if len(remembered) > _REMEMBERED_WORDS:
-        remembered.clear()
-    ids = list(map(remembered.get, words))
-    new = [place for place, known in enumerate(ids) if known is None]
-    for start in range(0, len(new), _WORDS_PER_CALL):
-        places = new[start : start + _WORDS_PER_CALL]
-        encodings = tokenizer.encode_batch_fast([words[place].decode() for place in places], add_special_tokens=False)
-        for place, encoding in zip(places, encodings):
-            ids[place] = array("I", encoding.ids).tobytes()
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                remembered[words[place]] = ids[place]
-    return ids
