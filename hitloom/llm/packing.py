@@ -10,13 +10,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom.llm.batches import bounds_of, byte_strings, lots
 from hitloom.llm.corpus import texts
 from hitloom.llm.tokenization import Encoder
-from hitloom.operators.ordered import with_sums_before
+from hitloom.operators.joins import mapped
 from hitloom.workspace import materialize
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, writer long, serial long"
@@ -41,17 +41,21 @@ def pack(documents: DataFrame, encoder: Encoder, max_length: int = 2048, batch_t
     lengths = max_length >> np.arange(max_length.bit_length())
     pieces = materialize(texts(documents).mapInArrow(partial(_decompose, encoder, lengths), _PIECES), "sequences")
 
-    counts = pieces.groupBy("length", "writer").count()
-    firsts = with_sums_before(counts, {"first": F.col("count")}, [], [F.desc("length"), "writer"])
-    by_length = F.map_from_entries(F.collect_list(F.struct("length", "first")))
-    bucket_firsts = firsts.groupBy("length").agg(F.min("first").alias("first")).agg(by_length).scalar()
-    writers = firsts.groupBy("writer").agg(by_length.alias("firsts"))
-    if writers.count() <= _MAX_BROADCAST_WRITERS:
+    length = F.col("length")
+    buckets = pieces.groupBy(length).agg(F.count("*"), F.max("writer")).collect()
+    bucket_starts = {own: sum(size for other, size, _ in buckets if other > own) for own in lengths.tolist()}
+
+    # A bucket has one count for each task that wrote to it.
+    earlier = F.sum("count").over(Window.partitionBy(length).orderBy("writer")) - F.col("count")
+    counts = pieces.groupBy(length, "writer").count().withColumn("earlier", earlier)
+    writers = counts.groupBy("writer").agg(F.map_from_entries(F.collect_list(F.struct(length, "earlier"))))
+    writers = writers.toDF("writer", "earlier")
+    if all(last_writer < _MAX_BROADCAST_WRITERS for *_, last_writer in buckets):
         writers = F.broadcast(writers)
 
-    length = F.col("length")
-    sequence_id = F.col("firsts")[length] + F.col("serial")
-    batch = F.call_function("div", (sequence_id - bucket_firsts[length]) * length, F.lit(batch_tokens))
+    place = F.col("earlier")[length] + F.col("serial")
+    sequence_id = mapped(length, bucket_starts, "map<bigint, bigint>") + place
+    batch = F.call_function("div", place * length, F.lit(batch_tokens))
     return pieces.join(writers, "writer").select(
         "doc_id", "start", "length", "doc_tokens", sequence_id.alias("sequence_id"), batch.alias("batch"), "ids"
     )
