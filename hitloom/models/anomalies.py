@@ -56,7 +56,8 @@ def score_minutes(minutes: DataFrame, spreads: float = 5.0, zone: Zone = SITE_ZO
     For each hour of the day, a signal's normal level and spread are learned from quantiles, which
     the anomalies themselves hardly move. The score is the length of the vector of deviations in
     units of spread. A minute ``is_unusual`` if its score lies that many ``spreads`` of the scores above
-    their middle, so a calm period raises no alarm and a long incident is flagged in full.
+    their middle, and beyond what chance gives in so many minutes. A calm period then seldom raises an
+    alarm, and a long incident is flagged in full.
     """
     minutes = materialize(minutes, "minutes")
     minutes = minutes.withColumn("hour", floor_to(zone.time_of_day("minute_ms"), HOUR))
@@ -74,7 +75,9 @@ def score_minutes(minutes: DataFrame, spreads: float = 5.0, zone: Zone = SITE_ZO
         F.greatest(*named)["name"].alias("leading_signal"),
     )
     scores = F.percentile_approx("anomaly_score", _QUANTILES)
-    threshold = scored.agg(scores[1] + spreads * _spread(scores)).scalar()
+    # The largest of n normal deviations is about the square root of 2 log(n).
+    by_chance = F.sqrt(scores[1] ** 2 + 2 * F.log(F.count("*")))
+    threshold = scored.agg(F.greatest(scores[1] + spreads * _spread(scores), by_chance)).scalar()
     return scored.withColumn("is_unusual", F.col("anomaly_score") > threshold)
 
 
