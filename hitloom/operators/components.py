@@ -2,7 +2,7 @@
 
 Large-star and small-star steps (Kiveris et al., *Connected Components in MapReduce and Beyond*,
 2014) shorten chains exponentially. Between them every task collapses the edges that it happens to
-hold, which saves most of the iterations.
+hold, and fuller tasks save more iterations, so their number follows the number of edges.
 """
 
 from pyspark import cloudpickle
@@ -17,14 +17,16 @@ from hitloom.workspace import IterationState
 cloudpickle.register_pickle_by_value(union_find)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = union_find.EDGES_AT_ONCE) -> DataFrame:
     """For undirected edges of ``node`` and ``other``, each ``node`` and the smallest of its component.
 
     That smallest node is called ``root``, and has no row of its own.
     """
     state = IterationState(edges.sparkSession, "components")
+    edges = stored = state.advance(edges)
     while True:
-        edges = state.advance(edges.hint("rebalance", "node").mapInPandas(union_find.collapse, edges.schema))
+        filled = edges.coalesce(stored.count() // edges_per_task + 1)
+        edges = stored = state.advance(filled.mapInPandas(union_find.collapse, edges.schema))
         if _only_stars(edges):
             return edges.withColumnRenamed("other", "root")
         edges = _small_star(_large_star(edges))

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 
-_EDGES_AT_ONCE = 1_000_000
+EDGES_AT_ONCE = 1_000_000
 
 
 def collapse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -14,7 +14,7 @@ def collapse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         lot.append(batch)
         size += len(batch)
-        if size >= _EDGES_AT_ONCE:
+        if size >= EDGES_AT_ONCE:
             yield _forest(pd.concat(lot))
             lot, size = [], 0
     if lot:

@@ -107,5 +107,5 @@ def test_components_of_long_chains_and_a_hub_spread_over_tasks(spark, session_se
     names = random.Random(5).sample([f"n{number}" for number in range(3_000)], 3_000)
     groups = [names[:2_000], names[2_000:2_002], names[2_002:]]
     edges = [*pairwise(groups[0]), *pairwise(groups[1]), *[(groups[2][0], leaf) for leaf in groups[2]]]
-    found = connected_components(spark.createDataFrame(edges + edges[:50], "node string, other string"))
+    found = connected_components(spark.createDataFrame(edges + edges[:50], "node string, other string"), 400)
     assert_same_rows(rows_of(found), [(node, min(group)) for group in groups for node in sorted(group)[1:]])
