@@ -74,7 +74,7 @@ def mix_sources(
 
     totals = F.sum("size").alias("source_size"), F.count("*").alias("documents")
     sources = materialize(measured.groupBy("source").agg(*totals), "sources")
-    targets = materialize(_targets(weights(sources), budget_share, max_epochs), "targets")
+    targets = _targets(materialize(weights(sources), "weights"), budget_share, max_epochs)
 
     key = -F.log(uniform("mix", seed, "doc_id", "text_hash")) / F.col("quality")
     drawn = with_sums_before(measured, {"before": F.col("size")}, ["source"], [key, "doc_id", "text_hash", "size"])
@@ -94,14 +94,14 @@ def mix_sources(
 def _targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
     """Fill the sources to a common level of words per unit of weight, each up to its cap.
 
-    Sources reach their caps in the order of cap over weight. Supposing that exactly those before a
-    given one are full gives a level that is never too high, and for one of them it is right.
+    Each pass shares what the full sources leave among the others, until that fills no further one.
     """
-    weight, cap = F.col("weight"), (F.col("source_size") * max_epochs).cast("double")
-    wanted = sources.where(weight > 0)
-    all_sizes, all_weight = sources.agg(F.sum("source_size"), F.sum(F.greatest(weight, F.lit(0.0)))).fillna(0).first()
-    filling = with_sums_before(wanted, {"full": cap, "full_weight": weight}, [], [cap / weight, "source"])
-    levels = F.try_divide(all_sizes * budget_share - F.col("full"), all_weight - F.col("full_weight"))
-    level = filling.agg(F.max(levels)).first()[0] or 0.0
-    target = F.when(weight > 0, F.least(cap, weight * level)).otherwise(0.0)
+    weight, cap = F.greatest("weight", F.lit(0.0)), (F.col("source_size") * max_epochs).cast("double")
+    level, earlier = 0.0, -1.0
+    while level > earlier:
+        is_full = cap < weight * level
+        left = F.sum("source_size") * budget_share - F.sum(F.when(is_full, cap).otherwise(0.0))
+        raised = F.try_divide(left, F.sum(F.when(~is_full, weight.cast("decimal(38, 18)"))))
+        level, earlier = max(level, sources.agg(raised).first()[0] or 0.0), level
+    target = F.least(cap, weight * level)
     return sources.select("source", "source_size", "documents", target.alias("target"))
