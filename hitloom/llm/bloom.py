@@ -14,6 +14,8 @@ import numpy as np
 from hitloom.llm.batches import scramble
 
 _BITS_SET = 5
+# Few enough for the intermediate arrays of a probe to stay in the processor's cache.
+_KEYS_PER_PROBE = 1 << 14
 
 
 def shards_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -55,13 +57,17 @@ class Filter(NamedTuple):
         """The estimated count of each key."""
         levels, present = np.zeros(len(keys), np.int64), np.arange(len(keys))
         for level in range(1, len(codebook.estimates)):
-            places, bits = self._entries(keys[present], level)
-            present = present[self.words[places] & bits == bits]
             if not len(present):
                 break
+            parts = np.split(keys[present], range(_KEYS_PER_PROBE, len(present), _KEYS_PER_PROBE))
+            present = present[np.concatenate([self._holds(part, level) for part in parts])]
             levels[present] = level
         return codebook.estimates[levels]
 
+    def _holds(self, keys: np.ndarray, level: int) -> np.ndarray:
+        places, bits = self._entries(keys, level)
+        return self.words.take(places) & bits == bits
+
     def _entries(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
         shards, hashes = shards_of(keys, len(self.bounds) - 1), scramble(keys, level)
         starts = self.bounds[shards]

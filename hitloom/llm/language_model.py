@@ -102,19 +102,22 @@ class LanguageModel:
         """
         order, unigram_mass = self.order, self.train_tokens + 0.5 * (self.distinct_tokens + 1)
         is_common = F.col("count") >= self._least_common_count(max_common_bytes)
-        common = documents.sparkSession.sparkContext.broadcast(self.vocabulary.where(is_common).toArrow())
+        common = self.vocabulary.where(is_common).withColumn("hash", F.xxhash64("word")).toArrow().sort_by("hash")
+        common = documents.sparkSession.sparkContext.broadcast(common)
 
         def scorer(counts_of: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lot in lots(batches):
                 tokens = tokens_of(lot["text"])
                 score = log_probabilities(tokens, order, counts_of, unigram_mass, smoothing)
-                yield pa.record_batch({"doc_id": lot["doc_id"], "score": score} | common_word_sums(tokens, common.value))
+                baseline = common_word_sums(tokens, common.value)
+                yield pa.record_batch({"doc_id": lot["doc_id"], "score": score, **baseline})
 
         probe = self._probe_broadcast if self.filter_bytes() <= max_broadcast_bytes else self._probe_shards
-        scored = materialize(probe(texts(documents), scorer).withColumn("row", F.monotonically_increasing_id()), "scored")
+        numbered = probe(texts(documents), scorer).withColumn("row", F.monotonically_increasing_id())
+        scored = materialize(numbered, "scored")
 
         others = scored.select("row", F.explode("others").alias("word"))
-        rare = lookup(others, self.vocabulary.where(~is_common), ["word"]).groupBy("row")
+        rare = lookup(others, self.vocabulary, ["word"]).groupBy("row")
         rare = rare.agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 0.5)).alias("rare_sum"))
         n_tokens, n_unknown = F.col("n_tokens"), F.size("others") - F.col("n_rare")
         log_counts = F.col("common_sum") + F.col("rare_sum") + n_unknown * math.log10(0.5)
@@ -132,7 +135,7 @@ class LanguageModel:
 
     def _least_common_count(self, max_bytes: int) -> int:
         """The lowest power of two such that the words which are at least that frequent fit in ``max_bytes``."""
-        by_bits = self.vocabulary.groupBy(F.length(F.bin("count"))).agg(F.sum(F.length("word") + 12))
+        by_bits = self.vocabulary.groupBy(F.length(F.bin("count"))).agg(F.sum(F.length("word") + 20))
         for bits, size in sorted(by_bits.collect(), reverse=True):
             max_bytes -= size
             if max_bytes < 0:

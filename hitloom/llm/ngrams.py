@@ -97,8 +97,13 @@ def log_probabilities(
 
 
 def common_word_sums(tokens: Tokens, common: pa.Table) -> dict[str, pa.Array | np.ndarray]:
-    """Per text, ``n_tokens``, the sum of ``log10(count + 0.5)`` over its common words, and its other words."""
-    counts = common["count"].take(pc.index_in(tokens.distinct, common["word"])).fill_null(0).to_numpy()
+    """Per text, ``n_tokens``, the sum of ``log10(count + 0.5)`` over its common words, and its other words.
+
+    ``common`` has the ``word``, ``count`` and ``hash`` of each common word, sorted by the hash.
+    """
+    places = np.searchsorted(common["hash"].to_numpy(), tokens.hashes().view(np.int64))
+    nearest = common.take(pa.array(places, mask=places == len(common)))
+    counts = pc.if_else(pc.equal(nearest["word"], tokens.distinct), nearest["count"], 0).fill_null(0).to_numpy()
     is_other = (counts == 0)[tokens.codes]
     others = tokens.distinct.take(tokens.codes[is_other])
     return {
