@@ -23,9 +23,18 @@ from hitloom.workspace import IterationState, in_session, materialize, persisted
 LINKS_PER_TASK = 1_000_000
 
 _PAGE = ("app", "url")
-_STEPS_PER_WRITE = 10
+_STEPS_PER_WRITE = 20
+_BLENDED_STEPS = 5
 # Fewer links than this don't repay starting a task.
 _LINKS_WORTH_A_TASK = 25_000
+_CHAIN_SETTINGS = {
+    # Sizes and skew are settled beforehand, so planning anew after every shuffle would only cost time.
+    "spark.sql.adaptive.enabled": False,
+    # There are no filters to infer along a chain of joins.
+    "spark.sql.constraintPropagation.enabled": False,
+    # Equal steps then share one generated class, which is compiled once.
+    "spark.sql.codegen.useIdInClassName": False,
+}
 
 
 def page_rank(
@@ -35,13 +44,13 @@ def page_rank(
 
     Random jumps and the score of dead ends spread evenly over the app's pages, which makes the scores
     proportional to the solution of ``x = 1 + damping * inflow(x)``. After each chain of such steps, an
-    app continues from the blend of them that leaves the least to change (Sidi, *Vector extrapolation
-    methods with applications to PageRank*, 2008). Apps drop out as they converge.
+    app continues from the blend of the last few that leaves the least to change (Sidi, *Vector
+    extrapolation methods with applications to PageRank*, 2008). Apps drop out as they converge.
     """
     pages, links = _numbered(graph)
     # A loop without weight keeps every page in the result, and carries its earlier values along.
     loops = pages.select("page", F.col("page").alias("to_page"), F.lit(0.0).alias("share"))
-    steps = [F.col(f"x{step}") for step in range(_STEPS_PER_WRITE + 1)]
+    steps = [F.col(f"x{step}") for step in range(_BLENDED_STEPS + 1)]
     moves = [after - before for before, after in pairwise(steps)]
     products = F.array(*(F.sum(left * right) for left, right in combinations_with_replacement(moves, 2)))
     values, solved = pages.select("app", "page", F.lit(1.0).alias("x0")), []
@@ -143,9 +152,9 @@ def _following(links: DataFrame, links_per_task: int) -> Iterator[Callable[[Data
     """
     page, size, spark = F.col("page"), links.count(), links.sparkSession
     cores = min(spark.sparkContext.defaultParallelism, size // _LINKS_WORTH_A_TASK)
-    # Sizes and skew are settled here, so planning anew after every shuffle of a chain would only cost time.
     steady = spark.newSession()
-    steady.conf.set("spark.sql.adaptive.enabled", False)
+    for name, value in _CHAIN_SETTINGS.items():
+        steady.conf.set(name, value)
     steady.conf.set("spark.sql.shuffle.partitions", max(cores, size // links_per_task + 1))
     degrees = links.groupBy("page").count().where(F.col("count") > links_per_task)
     hubs = dict(degrees.select("page", F.ceil(F.col("count") / links_per_task)).collect())
@@ -156,25 +165,27 @@ def _following(links: DataFrame, links_per_task: int) -> Iterator[Callable[[Data
     with persisted(dealt.repartition(*keys)) as dealt:
 
         def follow(values: DataFrame) -> DataFrame:
-            copies = values.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+            copies = values.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1))) if hubs else values
             return dealt.join(copies.hint("shuffle_hash"), keys)
 
         yield follow
 
 
 def _rank_steps(values: DataFrame, follow: Callable[[DataFrame], DataFrame], damping: float) -> DataFrame:
-    """Add to each page's ``x0`` the values ``x1``, ``x2`` and so on after each further step."""
-    chain = values.drop("app")
-    for step in range(1, _STEPS_PER_WRITE + 1):
-        earlier = [F.expr(f"max(if(share = 0, x{past}, NULL)) AS x{past}") for past in range(step)]
-        value = (1 + damping * F.sum(F.col("share") * F.col(f"x{step - 1}"))).alias(f"x{step}")
-        chain = follow(chain).groupBy(F.col("to_page").alias("page")).agg(*earlier, value)
+    """Run a chain from each page's ``x0``. The values of its last steps come back as ``x0``, ``x1`` and so on."""
+    chain, page = values.drop("app"), F.col("to_page").alias("page")
+    after = [1 + damping * F.sum(F.col("share") * F.col(f"x{step}")) for step in range(_BLENDED_STEPS)]
+    carried = [F.expr(f"max(if(share = 0, x{step}, NULL)) AS x{step}") for step in range(_BLENDED_STEPS)]
+    for _ in range(_STEPS_PER_WRITE - _BLENDED_STEPS):
+        chain = follow(chain).groupBy(page).agg(after[0].alias("x0"))
+    for step, value in enumerate(after, 1):
+        chain = follow(chain).groupBy(page).agg(*carried[:step], value.alias(f"x{step}"))
     return chain.join(values.select("page", "app"), "page")
 
 
 def _blend(products: list[float], is_plain: bool) -> list[float]:
     """Weights of the steps that sum to 1 and make the blend of their moves, given by inner ``products``, shortest."""
-    gram = np.zeros((_STEPS_PER_WRITE, _STEPS_PER_WRITE))
+    gram = np.zeros((_BLENDED_STEPS, _BLENDED_STEPS))
     gram[np.triu_indices_from(gram)] = products
     if is_plain:
         return np.eye(len(gram))[-1].tolist()
