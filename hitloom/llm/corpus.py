@@ -62,6 +62,11 @@ def examples(documents: DataFrame, labels: DataFrame, max_examples: int = 200_00
     return texts(documents).join(F.broadcast(ids), "doc_id", "left_semi")
 
 
+def broadcast_if_few(keys: DataFrame, max_keys: int = 2_000_000) -> DataFrame:
+    """All the ``keys``, marked for broadcast while they fit, so that a join with them shuffles no text."""
+    return F.broadcast(keys) if keys.count() <= max_keys else keys
+
+
 def apply_decisions(documents: DataFrame, decisions: DataFrame, copies: Column, by: Sequence[str] = ()) -> DataFrame:
     """The ``DOCUMENT_COLUMNS`` of each document, as many times as ``copies`` of its decision says.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.llm import recipe
-from hitloom.llm.corpus import examples, in_fold, read
+from hitloom.llm.corpus import examples, in_fold, read, text_hash
 from hitloom.llm.language_model import LanguageModel
 from hitloom.llm.neighbours import nearest_neighbours
 from hitloom.llm.quality_rules import apply_quality_rules
@@ -31,10 +31,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, learned without the quarter of them that is ``held_out``.
 
     The labels give the confirmed toxic examples and the class prior; no document is ever shown as clean.
+    Copies of a text count once, in the prior as in training.
     """
     documents, held_out = read(spark, data_dir, "documents"), in_fold(2, 4)
     labels, is_toxic = read(spark, data_dir, "labels").where(~held_out), F.col("toxic") == 1
-    prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
+    labelled = documents.select("doc_id", text_hash()).join(labels.select("doc_id", "toxic"), "doc_id")
+    verdicts = labelled.groupBy("text_hash").agg(F.max(is_toxic.cast("int")).alias("toxic"))
+    prior = verdicts.agg(F.avg("toxic")).first()[0] or 0.0
     model = ToxicityModel.train(examples(documents, labels.where(is_toxic)), documents.where(~held_out), prior)
     predicted = (F.col("score") >= 0.3).cast("int")
     return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -7,7 +7,7 @@ push this estimate below zero, so training turns back whenever it does (Kiryo et
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -18,100 +18,155 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.llm.batches import bounds_of, lots, split_terms
-from hitloom.llm.corpus import bounded_sample, text_hash, texts
+from hitloom.llm.batches import bounds_of, byte_strings, lots, raw_bytes, spans_of_size, split_terms, sums_between
+from hitloom.llm.corpus import broadcast_if_few, text_hash, texts
+from hitloom.llm.descent import minimise
 from hitloom.workspace import materialize
 
-_FEATURES = "doc_id long, text_hash long, terms array<long>, values array<double>"
-_STEPS = 600
-_FIRST_RATE = 0.1
+_FEATURES = "is_toxic boolean, places binary, values binary"
 _WEIGHT_DECAY = 1e-6
-# Among n terms, chance alone gives about one a log likelihood ratio of log(n). The bar is this share
-# of that, as training can still discard a term but can't bring one back.
+# Among n terms, chance alone gives about one a log likelihood ratio of log(n). A term with this share
+# of that gets a weight of its own; all others share the buckets.
 _EVIDENCE_BAR = 1 / 3
+_BUCKETS = 1 << 14
+# Buckets could learn the examples by heart. So a unit of their weight costs as much as this share of
+# one missed toxic example, and they start to move more slowly than the telling terms.
+_BUCKET_COST = 0.1
+_BUCKET_PACE = 0.03
+# As shares of the prior: how widely the risk's corner at zero is rounded, and the gains that end a fit.
+_CORNER = 0.02
+_ROUGH_TOLERANCE = 3e-2
+_TOLERANCE = 3e-4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model with one weight for each of the hashed ``terms``; their log counts are its inputs."""
+    """A logistic model of log counts: a weight for each of the hashed ``terms``, then one per bucket of all others."""
 
     terms: np.ndarray
     weights: np.ndarray
     bias: float
 
     @classmethod
-    def train(
-        cls, toxic: DataFrame, unlabelled: DataFrame, prior: float, max_terms: int = 4096, max_examples: int = 200_000
-    ) -> "ToxicityModel":
-        """Learn from two tables of ``doc_id`` and ``text``; ``prior`` is the share of toxic rows in the second.
-
-        The terms, at most ``max_terms``, are chosen from counts over all rows of both. The weights are
-        fitted on at most ``max_examples`` rows of each. If either table is empty, the model gives
-        every text the prior.
+    def train(cls, toxic: DataFrame, unlabelled: DataFrame, prior: float, max_terms: int = 4096) -> "ToxicityModel":
+        """Learn from two tables of ``doc_id`` and ``text``, in each of which every distinct text counts once.
+
+        ``prior`` is the share of toxic texts among the distinct ones of the second. The most telling
+        terms, at most ``max_terms``, get a weight each, and all others are hashed into buckets. If either
+        table is empty, the model gives every text the prior.
         """
         if not 0 <= prior <= 1:
             raise ValueError("prior must lie between 0 and 1")
-        toxic, unlabelled = texts(toxic), texts(unlabelled)
+        toxic, unlabelled = materialize(texts(toxic).select("text").distinct(), "toxic"), texts(unlabelled)
         prior = min(max(prior, 1e-9), 1 - 1e-9)
         if toxic.isEmpty() or unlabelled.isEmpty():
-            return cls(np.zeros(0, np.int64), np.zeros(0), math.log(prior / (1 - prior)))
+            return cls(np.zeros(0, np.int64), np.zeros(_BUCKETS), math.log(prior / (1 - prior)))
+        unlabelled = _distinct_texts(unlabelled)
         terms = _telling_terms(toxic, unlabelled, max_terms)
-        positives, mixture = (_Examples.sample(rows, terms, max_examples) for rows in (toxic, unlabelled))
-        parameters = _minimise_risk(positives, mixture, prior, len(terms))
+        both = toxic.withColumn("is_toxic", F.lit(True)).union(unlabelled.withColumn("is_toxic", F.lit(False)))
+        features = materialize(both.mapInArrow(partial(_pack_features, terms), _FEATURES), "features")
+        parameters = _minimise_risk(features, prior, len(terms), toxic.count())
         return cls(terms, parameters[:-1], float(parameters[-1]))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``text_hash`` and ``score``: the chance, by its whole text alone, that it is toxic.
 
-        A null or empty text scores like any other without a telling term. Equal texts tie, repeated rows
-        and null ids each get their row, other columns are ignored, and an empty table gives no rows.
+        A null or empty text scores by the bias alone. Equal texts tie, repeated rows and null ids each
+        get their row, other columns are ignored, and an empty table gives no rows.
         """
-        weights = F.lit(np.append(self.weights, 0.0))
-        products = F.zip_with("terms", "values", lambda term, value: weights[term] * value)
-        margin = F.aggregate(products, F.lit(self.bias), lambda total, product: total + product)
-        return _features(documents, self.terms).select("doc_id", "text_hash", (1 / (1 + F.exp(-margin))).alias("score"))
+        score = partial(_score, self.terms, np.append(self.weights, self.bias))
+        return texts(documents, text_hash()).mapInArrow(score, "doc_id long, text_hash long, score double")
 
 
 class _Examples(NamedTuple):
-    """A sparse matrix of ``size`` documents by terms."""
+    """A sparse matrix of documents by weights; document ``i`` has the entries from ``bounds[i]`` to the next bound."""
 
-    size: int
-    rows: np.ndarray
-    terms: np.ndarray
+    bounds: np.ndarray
+    places: np.ndarray
     values: np.ndarray
 
     @classmethod
-    def sample(cls, documents: DataFrame, terms: np.ndarray, max_rows: int) -> "_Examples":
-        features = materialize(_features(documents, terms), "features")
-        table = bounded_sample(features, max_rows, "doc_id", "text_hash").toArrow()
-        table = table.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
-        rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["terms"]).to_numpy())
-        return cls(len(table), rows, *(pc.list_flatten(table[name]).to_numpy() for name in ("terms", "values")))
-
-    def mean_score(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean score, which is the sigmoid loss if all were clean, and its gradient. The bias comes last."""
-        margins = np.bincount(self.rows, parameters[self.terms] * self.values, self.size) + parameters[-1]
-        scores = 0.5 + 0.5 * np.tanh(margins / 2)
-        slopes = scores * (1 - scores) / self.size
-        by_term = np.bincount(self.terms, slopes[self.rows] * self.values, len(parameters) - 1)
-        return scores.mean(), np.append(by_term, slopes.sum())
-
-
-def _minimise_risk(positives: _Examples, mixture: _Examples, prior: float, terms: int) -> np.ndarray:
-    """Adam on the non-negative risk. Weights stay at or above zero, so no padding can hide a toxic term."""
-    parameters = np.append(np.zeros(terms), math.log(prior / (1 - prior)))
-    mean, square = np.zeros(terms + 1), np.zeros(terms + 1)
-    for step in range(1, _STEPS + 1):
-        mixture_score, mixture_slope = mixture.mean_score(parameters)
-        toxic_score, toxic_slope = positives.mean_score(parameters)
-        clean_risk, clean_slope = mixture_score - prior * toxic_score, mixture_slope - prior * toxic_slope
-        slope = clean_slope - prior * toxic_slope if clean_risk >= 0 else -clean_slope
-        slope[:-1] += _WEIGHT_DECAY * parameters[:-1]
-        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-        move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-12)
-        parameters -= _FIRST_RATE * (1 - step / _STEPS) * move
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return parameters
+    def of(cls, column: pa.Array, terms: np.ndarray) -> "_Examples":
+        tokens = split_terms(column)
+        hashes = tokens.hashes().view(np.int64)
+        own = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
+        places = np.where(own >= 0, own, len(terms) + hashes % _BUCKETS)
+        pairs, counts = np.unique(tokens.owners() << 32 | places[tokens.codes], return_counts=True)
+        bounds = bounds_of(np.bincount(pairs >> 32, minlength=len(column)))
+        return cls(bounds, pairs & 0xFFFFFFFF, np.log2(1.0 + counts).astype(np.float16))
+
+    def scores(self, parameters: np.ndarray) -> np.ndarray:
+        """Each document's score. The bias comes last."""
+        margins = sums_between(parameters[self.places] * self.values, self.bounds) + parameters[-1]
+        return np.exp(-np.logaddexp(0, -margins))
+
+    def total_score(self, parameters: np.ndarray) -> np.ndarray:
+        """The sum of the scores, which is the sigmoid loss if all were clean, followed by its gradient."""
+        scores = self.scores(parameters)
+        # Short fractions add up without rounding, so the order of the rows doesn't steer the fit.
+        scores, slopes = np.round(np.array([scores, scores * (1 - scores)]) * 2**24) / 2**24
+        by_place = np.bincount(self.places, np.repeat(slopes, np.diff(self.bounds)) * self.values, len(parameters) - 1)
+        return np.concatenate([[scores.sum()], by_place, [slopes.sum()]])
+
+    def total_squares(self, width: int) -> np.ndarray:
+        """The sum of the squared inputs of each weight."""
+        return np.bincount(self.places, self.values**2, width)
+
+
+def _minimise_risk(features: DataFrame, prior: float, terms: int, positives: int) -> np.ndarray:
+    """Descend the non-negative risk of all rows. Weights stay at or above zero, so no padding can hide a toxic term."""
+    width = terms + _BUCKETS
+    buckets, cost, decay = slice(terms, width), np.zeros(width + 1), np.append(np.full(width, _WEIGHT_DECAY / prior), 0)
+    cost[buckets] = _BUCKET_COST / positives
+    squares, _ = _means(features, width, partial(_Examples.total_squares, width=width))
+    pace = 1 / (np.append(squares, 1) + 0.01)
+    pace[buckets] *= _BUCKET_PACE
+
+    def risk(share: float, parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        mixture, toxic = _means(features, width, partial(_Examples.total_score, parameters=parameters))
+        clean = mixture / share - toxic
+        clean_risk = math.hypot(clean[0], _CORNER)
+        value = 1 - toxic[0] + clean_risk + ((cost + decay * parameters / 2) * parameters).sum()
+        return value, clean[0] / clean_risk * clean[1:] - toxic[1:] + cost + decay * parameters
+
+    # Under a small prior, calling everything clean is a plateau with no way back. A rough fit at even odds avoids it.
+    floor = np.append(np.zeros(width), -np.inf)
+    rough = minimise(partial(risk, max(prior, 0.5)), np.zeros(width + 1), floor, pace, _ROUGH_TOLERANCE)
+    return minimise(partial(risk, prior), rough, floor, pace, _TOLERANCE)
+
+
+def _means(features: DataFrame, width: int, total: Callable[[_Examples], np.ndarray]) -> np.ndarray:
+    """A ``total`` per unlabelled document, and per toxic one. Each task returns only its own two sums."""
+    tasks = features.coalesce(features.sparkSession.sparkContext.defaultParallelism)
+    parts = tasks.mapInArrow(partial(_add_up, width, total), "is_toxic boolean, sums binary").collect()
+    sums = np.array([sum(np.frombuffer(row.sums) for row in parts if row.is_toxic == side) for side in (False, True)])
+    return sums[:, 1:] / sums[:, :1]
+
+
+def _add_up(
+    width: int, total: Callable[[_Examples], np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    sums = {}
+    for batch in batches:
+        for side in pc.unique(batch["is_toxic"]).to_pylist():
+            rows = batch.filter(pc.equal(batch["is_toxic"], side))
+            # Unpacked and multiplied, an entry takes 16 times the bytes of its stored value.
+            for span in spans_of_size(16 * pc.binary_length(rows["values"]).to_numpy()):
+                (places, _), (values, bounds) = raw_bytes(rows["places"][span]), raw_bytes(rows["values"][span])
+                places, values = places.view(np.min_scalar_type(width)), values.view(np.float16)
+                examples = _Examples(bounds // values.itemsize, places.astype(np.intp), values.astype(np.float64))
+                sums[side] = sums.get(side, 0.0) + np.append(len(bounds) - 1, total(examples))
+    for side, numbers in sums.items():
+        yield pa.record_batch({"is_toxic": [side], "sums": [numbers.tobytes()]})
+
+
+def _distinct_texts(documents: DataFrame) -> DataFrame:
+    """Each ``text`` once. Hashes tell which have copies, so that only those texts need to be grouped."""
+    hashed = documents.select("text", text_hash())
+    counts = hashed.groupBy("text_hash").count()
+    repeated = broadcast_if_few(materialize(counts.where("count > 1").drop("count"), "repeated"))
+    copied = materialize(hashed.join(repeated, "text_hash", "left_semi").select("text").distinct(), "copied")
+    return hashed.join(repeated, "text_hash", "left_anti").select("text").union(copied)
 
 
 def _telling_terms(toxic: DataFrame, unlabelled: DataFrame, max_terms: int) -> np.ndarray:
@@ -139,21 +194,14 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"term": tokens.hashes().view(np.int64), "count": counts})
 
 
-def _features(documents: DataFrame, terms: np.ndarray) -> DataFrame:
-    return texts(documents, text_hash()).mapInArrow(partial(_count_terms, terms), _FEATURES)
+def _pack_features(terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lot in lots(batches):
+        bounds, places, values = _Examples.of(lot["text"], terms)
+        places = byte_strings(places.astype(np.min_scalar_type(len(terms) + _BUCKETS)), bounds)
+        yield pa.record_batch({"is_toxic": lot["is_toxic"], "places": places, "values": byte_strings(values, bounds)})
 
 
-def _count_terms(terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(terms: np.ndarray, parameters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lot in lots(batches):
-        tokens = split_terms(lot["text"])
-        places = pc.index_in(tokens.hashes().view(np.int64), pa.array(terms)).fill_null(-1).to_numpy()[tokens.codes]
-        pairs, counts = np.unique(tokens.owners()[places >= 0] << 32 | places[places >= 0], return_counts=True)
-        bounds = bounds_of(np.bincount(pairs >> 32, minlength=len(lot)))
-        yield pa.record_batch(
-            {
-                "doc_id": lot["doc_id"],
-                "text_hash": lot["text_hash"],
-                "terms": pa.ListArray.from_arrays(bounds, pairs & 0xFFFFFFFF),
-                "values": pa.ListArray.from_arrays(bounds, np.log2(1.0 + counts)),
-            }
-        )
+        scores = _Examples.of(lot["text"], terms).scores(parameters)
+        yield pa.record_batch({"doc_id": lot["doc_id"], "text_hash": lot["text_hash"], "score": scores})

@@ -40,15 +40,37 @@ def test_held_out_rows_are_classified_and_their_labels_never_read(spark, tmp_pat
     assert scores(lambda number: is_toxic(number) != is_held_out(number)) == found
 
 
-def test_a_sampled_fit_finds_insults_at_the_end_of_a_long_text(spark):
+def test_a_fit_finds_insults_at_the_end_of_a_long_text(spark):
     unlabelled = frame(spark, corpus())
-    model = ToxicityModel.train(unlabelled.where("doc_id % 14 = 0"), unlabelled, prior=1 / 7, max_examples=900)
+    model = ToxicityModel.train(unlabelled.where("doc_id % 14 = 0"), unlabelled, prior=1 / 7)
     long = prose(1, 50_000)
     rows = [document(1, long), document(2, f"{long} snarg GROBNIK blüx"), document(3, None), document(4, "")]
     scores = dict(rows_of(model.score(frame(spark, rows)), "doc_id", "score"))
     assert scores[2] > 0.9 and scores[1] < 0.1 and scores[3] == scores[4] < 0.1
 
 
+def test_terms_without_a_weight_of_their_own_still_count(spark):
+    documents = frame(spark, corpus())
+    seen = documents.where("doc_id < 1000")
+    model = ToxicityModel.train(seen.where("doc_id % 14 = 0"), seen, prior=1 / 7, max_terms=1)
+    scores = rows_of(model.score(documents.where("doc_id >= 1000")), "doc_id", "score")
+    assert [doc_id for doc_id, score in scores if (score >= 0.3) != is_toxic(doc_id)] == []
+
+
+def test_a_third_of_the_rows_being_copies_of_one_toxic_text_changes_no_score(spark, tmp_path_factory):
+    rant = " ".join(["grobnik", *(f"rant{number}" for number in range(600))])
+
+    def scores(copies):
+        rows = corpus() + [document(2_000 + number, rant) for number in range(copies)]
+        labels = [(doc_id, 1, int(text == rant or is_toxic(doc_id))) for doc_id, text, *_ in rows[::2]]
+        found = queries.toxicity_scores(spark, write_folder(tmp_path_factory.mktemp("copies"), rows, labels))
+        return rows_of(found.where("held_out and doc_id < 1400"), "doc_id", "score", "predicted")
+
+    found = scores(700)
+    assert [doc_id for doc_id, _, predicted in found if predicted != is_toxic(doc_id)] == []
+    assert not is_held_out(2_000) and scores(1) == found
+
+
 def test_without_examples_every_text_gets_the_prior(spark):
     documents = frame(spark, [document(1, "a")])
     model = ToxicityModel.train(documents.limit(0), documents, prior=0.2)
