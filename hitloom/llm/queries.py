@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.llm import recipe
-from hitloom.llm.corpus import examples, in_fold, read, text_hash
+from hitloom.llm.corpus import broadcast_if_few, in_fold, read, text_hash
 from hitloom.llm.language_model import LanguageModel
 from hitloom.llm.neighbours import nearest_neighbours
 from hitloom.llm.quality_rules import apply_quality_rules
@@ -38,7 +38,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = documents.select("doc_id", text_hash()).join(labels.select("doc_id", "toxic"), "doc_id")
     verdicts = labelled.groupBy("text_hash").agg(F.max(is_toxic.cast("int")).alias("toxic"))
     prior = verdicts.agg(F.avg("toxic")).first()[0] or 0.0
-    model = ToxicityModel.train(examples(documents, labels.where(is_toxic)), documents.where(~held_out), prior)
+    toxic = documents.join(broadcast_if_few(labels.where(is_toxic).select("doc_id")), "doc_id", "left_semi")
+    model = ToxicityModel.train(toxic, documents.where(~held_out), prior)
     predicted = (F.col("score") >= 0.3).cast("int")
     return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 

@@ -71,6 +71,29 @@ def test_a_third_of_the_rows_being_copies_of_one_toxic_text_changes_no_score(spa
     assert not is_held_out(2_000) and scores(1) == found
 
 
+def test_a_large_table_is_fitted_whole_whatever_its_ids(spark):
+    def fitted(first_id):
+        text = "concat(conv(id % 499, 10, 36), ' w', id div 499, if(id % 7 = 0, ' grobnik', '')) as text"
+        documents = spark.range(0, 210_000, 1, 2).selectExpr(f"id + {first_id} as doc_id", text)
+        model = ToxicityModel.train(documents.where("text like '%grobnik'"), documents, prior=1 / 7)
+        return [*model.weights, model.bias]
+
+    first = fitted(0)
+    assert max(first) > 1 and fitted(10**9) == first
+
+
+def test_every_toxic_label_gives_an_example_however_many_there_are(spark, tmp_path, monkeypatch):
+    shown, train = [], ToxicityModel.train
+
+    def record(toxic, unlabelled, prior):
+        shown.extend(rows_of(toxic, "doc_id"))
+        return train(toxic.limit(0), unlabelled, prior)
+
+    monkeypatch.setattr(ToxicityModel, "train", record)
+    queries.toxicity_scores(spark, write_folder(tmp_path, corpus(), [(number, 1, 1) for number in range(300_000)]))
+    assert shown == ordered((number,) for number in range(1_400) if not is_held_out(number))
+
+
 def test_without_examples_every_text_gets_the_prior(spark):
     documents = frame(spark, [document(1, "a")])
     model = ToxicityModel.train(documents.limit(0), documents, prior=0.2)
