@@ -48,6 +48,8 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=20, min_entropy=3.0),
     CharacterClass("entropy_base36", string.ascii_uppercase + string.digits, window=20, min_entropy=3.5),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", window=24, min_entropy=4.0),
+    CharacterClass("entropy_base36_lower", string.ascii_lowercase + string.digits, window=20, min_entropy=3.5),
+    CharacterClass("entropy_base64_short", string.ascii_letters + string.digits + "+/_-", window=20, min_entropy=3.75),
 )
 
 # Patterns for whole candidates that are varied but harmless.

@@ -1,5 +1,6 @@
 """Secret scans against plain Python. Every credential here is made up for the test."""
 
+import base64
 import hashlib
 import math
 import random
@@ -87,6 +88,17 @@ def test_entropy_finds_a_key_inside_padding_and_the_allow_list_spares_the_harmle
     assert set(flagged([])) >= {0, 1, 2, 4, 5, 6}
 
 
+def test_short_base64_keys_and_lower_case_keys_are_redacted(spark):
+    # The keys are random draws, made up for the test.
+    pick, lower = random.Random(6), string.ascii_lowercase + string.digits
+    keys = [("base64", base64.b64encode(pick.randbytes(16)).decode()) for _ in range(300)]
+    keys += [(f"lower {size}", "".join(pick.choices(lower, k=size))) for size in (24, 32, 40) for _ in range(300)]
+    rows = [document(number, f"use {key} here", source=shape) for number, (shape, key) in enumerate(keys)]
+    redacted = rows_of(Scanner().redact(frame(spark, rows), mask="#"), "source", "text")
+    masked = Counter(shape for shape, text in redacted if text in ("use # here", "use #== here"))
+    assert len(masked) == 4 and min(masked.values()) >= 0.95 * 300
+
+
 def test_redaction_merges_overlaps_and_leaves_other_rows_alone(spark):
     rows = [document(100, f'😀 token = "{HEX}" é {RANDOM_KEY}'), (101, HEX, None, None, None)]
     redacted = [document(100, '😀 [SECRET]" é [SECRET]'), document(101, "[SECRET]", None, None)]
