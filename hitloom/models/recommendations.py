@@ -17,6 +17,8 @@ from hitloom.operators.sessions import VISITOR
 from hitloom.workspace import materialize
 
 _PAGE = ("app", "rank")
+_RANKS_PER_SLICE = 1 << 16
+_FIRST_BAND = 6
 
 
 def recommend_pages(events: DataFrame, cut_ms: int, size: int = 10) -> Evaluated:
@@ -34,22 +36,20 @@ def recommend_pages(events: DataFrame, cut_ms: int, size: int = 10) -> Evaluated
 
     pages = viewed.where(is_training).groupBy("app", "url").agg(F.count("*").alias("visitors"))
     pages = materialize(with_row_number(pages, "rank", ["app"], [F.desc("visitors"), "url"]), "pages")
-    seen = salted_lookup(viewed.where(is_training), pages, ["app", "url"], "visitors").drop("url")
-    visitors = viewed.where(is_training).groupBy(*VISITOR).agg(F.count("*").alias("seen_urls"))
-    visitors = materialize(visitors, "visitors")
-    seen = materialize(salted_lookup(seen, visitors, VISITOR, "seen_urls"), "seen")
+    seen = materialize(salted_lookup(viewed.where(is_training), pages, ["app", "url"], "visitors").drop("url"), "seen")
+    visitors = materialize(_with_bar(_visitors(seen, size), pages), "visitors")
 
     candidates = materialize(lookup(_unseen_candidates(seen, visitors, size), pages, _PAGE), "candidates")
     chosen = top_per_group(candidates, VISITOR, [_score("visitors").desc(), "rank"], size)
-    popular = top_per_group(candidates, VISITOR, ["rank"], size)
+    lists = materialize(chosen.groupBy(*VISITOR).agg(in_position_order("url").alias("urls")), "lists")
+    result = visitors.select(*VISITOR, "seen_urls").join(lists, list(VISITOR), "left")
 
-    lists = chosen.groupBy(*VISITOR).agg(in_position_order("url").alias("urls"))
-    result = visitors.join(lists, list(VISITOR), "left").withColumn("urls", F.coalesce("urls", F.array()))
-    offers = chosen.withColumn("is_model", F.lit(True)).union(popular.withColumn("is_model", F.lit(False)))
+    offers = lists.select(*VISITOR, F.explode("urls").alias("url"), F.lit(True).alias("is_model"))
+    offers = offers.union(candidates.where("is_popular").select(*VISITOR, "url", F.lit(False)))
     metrics = offers.join(viewed.where(~is_training), [*VISITOR, "url"], "semi").agg(
         F.count_if("is_model").alias("hits"), F.count_if(~F.col("is_model")).alias("baseline_hits")
     )
-    return Evaluated(result, metrics)
+    return Evaluated(result.withColumn("urls", F.coalesce("urls", F.array())), metrics)
 
 
 def _score(visitors: str) -> Column:
@@ -68,24 +68,55 @@ def _leads(seen: DataFrame) -> DataFrame:
     return with_row_number(leads, "position", _PAGE, [_score("to_visitors").desc(), "to_rank"])
 
 
+def _visitors(seen: DataFrame, size: int) -> DataFrame:
+    """Each visitor's ``seen_urls`` and first ``size`` unseen ranks (``popular``), which may pass the app's last."""
+    rank = F.col("rank")
+    counts = seen.groupBy(*VISITOR).agg(F.count("*").alias("seen_urls"))
+    # Unseen ranks fill the gaps after the top of the list and after seen ranks.
+    anchors = seen.select(*VISITOR, rank).union(counts.select(*VISITOR, F.lit(0)))
+    linked = with_neighbours(anchors.withColumn("slice", floor_to(rank, _RANKS_PER_SLICE)), VISITOR, ["rank"], rank)
+    gaps = top_per_group(linked.where(~F.col("next").eqNullSafe(rank + 1)), VISITOR, [rank], size)
+    unseen = gaps.withColumn("unseen", F.sequence(rank + 1, F.least(F.col("next") - 1, rank + size)))
+    popular = F.slice(F.flatten(in_position_order("unseen")), 1, size)
+    return counts.join(unseen.groupBy(*VISITOR).agg(popular.alias("popular")), list(VISITOR))
+
+
+def _with_bar(visitors: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add the score (``bar``) that all of a visitor's ``popular`` pages reach; null if the app has too few."""
+    bars = pages.select("app", F.col("rank").alias("last_rank"), F.col("visitors").alias("bar"))
+    return lookup(visitors.withColumn("last_rank", F.array_max("popular")), bars, ["app", "last_rank"], "left")
+
+
+def _band(position: Column) -> Column:
+    """Number a page's leads in bands of doubling width. The first is wide enough for most visitors."""
+    return F.greatest(F.length(F.bin(position)), F.lit(_FIRST_BAND))
+
+
 def _unseen_candidates(seen: DataFrame, visitors: DataFrame, size: int) -> DataFrame:
-    """The unseen pages that can be among each visitor's best or most popular ``size``, with ``confidence``."""
-    # Any list's first ``size`` unseen pages lie within its first ``reach``. Leads are fetched in bands of
-    # doubling width, so that a visitor of a hub page doesn't meet all of its leads.
-    reach = F.col("seen_urls") + size
-    asking = seen.withColumn("band", F.explode(F.sequence(F.lit(1), F.length(F.bin(reach)))))
-    leads = _leads(seen).select(*_PAGE, "visitors", "to_rank", "confidence", F.length(F.bin("position")).alias("band"))
-    led_to = salted_lookup(asking.drop("visitors"), materialize(leads, "leads"), [*_PAGE, "band"], "visitors")
-    led_to = led_to.select(*VISITOR, F.col("to_rank").alias("rank"), "confidence")
-    # Each of the first unseen ranks closely follows the top of the list or a seen rank near it.
-    near_top = seen.where(F.col("rank") < reach)
-    anchors = near_top.select(*VISITOR, "rank").union(visitors.select(*VISITOR, F.lit(0)))
-    popular = anchors.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + size)))
+    """Each visitor's most popular unseen pages (``is_popular``) and those that may beat them, with ``confidence``."""
+
+    def may_overtake(rank: str, score: Column) -> Column:
+        return (F.col(rank) > F.col("last_rank")) & (score > F.col("bar"))
+
+    leads = _leads(seen).withColumn("band", _band(F.col("position"))).drop("position")
+    history = materialize(salted_lookup(seen.drop("first_ms"), visitors, VISITOR, "seen_urls"), "history")
+    # A page has no more leads than visitors, and the first ``size`` to unseen pages lie within its first
+    # ``reach``. They are fetched in bands, so that a visitor of a hub page doesn't meet all of its leads.
+    reach = F.least(F.col("seen_urls") + size, "visitors")
+    asking = history.withColumn("band", F.explode(F.sequence(F.lit(_FIRST_BAND), _band(reach))))
+    led_to = (
+        salted_lookup(asking.drop("visitors"), materialize(leads, "leads"), [*_PAGE, "band"], "visitors")
+        .where(F.array_contains("popular", F.col("to_rank")) | may_overtake("to_rank", _score("to_visitors")))
+        .select(*VISITOR, F.col("to_rank").alias("rank"), "confidence")
+    )
+    popular = visitors.select(*VISITOR, F.explode("popular").alias("rank"), F.lit(True).alias("is_popular"))
+    # A lead at most doubles a page's score, so no other seen page can be among those led to.
+    barred = history.where(may_overtake("rank", 2 * F.col("visitors")))
     return (
         led_to.unionByName(popular, allowMissingColumns=True)
-        .unionByName(seen.select(*VISITOR, "rank", F.lit(True).alias("is_seen")), allowMissingColumns=True)
+        # The leads arrive by page, so combining them before the shuffle would fill memory and save little.
+        .repartition(*VISITOR, "rank")
         .groupBy(*VISITOR, "rank")
-        .agg(F.coalesce(F.max("confidence"), F.lit(0.0)).alias("confidence"), F.count("is_seen").alias("sightings"))
-        .where(F.col("sightings") == 0)
-        .drop("sightings")
+        .agg(F.zeroifnull(F.max("confidence")).alias("confidence"), (F.count("is_popular") > 0).alias("is_popular"))
+        .join(barred, [*VISITOR, "rank"], "anti")
     )

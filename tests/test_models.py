@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hitloom import workspace
 from hitloom.functions.clock import DAY, MINUTE, SITE_ZONE, arrival_millis
 from hitloom.models import anomalies, forecast, next_page, queries, recommendations, returns, robots, scoring, segments
 from hitloom.plans import navigation, traffic
@@ -205,6 +206,36 @@ def test_recommendations_equal_scoring_every_page_and_beat_popularity_where_tast
     assert metrics.hits > 4 * metrics.baseline_hits
 
 
+def views_along(spark, paths):
+    views = [event(at, url=url, uid=uid) for uid, path in paths.items() for at, url in enumerate(path)]
+    return frame(spark, "tracked_events", views)
+
+
+def test_leads_that_cannot_reach_a_list_are_not_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: str(tmp_path))
+    pick, hubs = random.Random(1), [f"hub-{page}" for page in range(12)]
+    paths = {str(uid): [*pick.sample(hubs, 6), f"rare-{uid}"] for uid in range(400)}
+    views = views_along(spark, paths)
+    assert recommendations.recommend_pages(views, CUT, size=3).result.count() == len(paths)
+    assert max(spark.read.parquet(str(table)).count() for table in tmp_path.iterdir()) <= views.count()
+
+
+def test_recommendations_stay_exact_for_visitors_who_have_seen_most_pages(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_RANKS_PER_SLICE", 16)
+    pick, pages = random.Random(2), [f"page-{page}" for page in range(200)]
+    paths = {str(uid): ["home", *pick.sample(pages, 3)] for uid in range(600)}
+    paths |= {f"crawler-{count}": [*pick.sample(pages, count), "home"] for count in (60, 130, 185, 195, 200)}
+    visitors = Counter(url for path in paths.values() for url in path)
+    leads = Counter(lead for path in paths.values() for lead in pairwise(path))
+
+    def best(path):
+        scores = {url: n * (1 + max(leads[seen, url] / visitors[seen] for seen in path)) for url, n in visitors.items()}
+        return sorted(set(visitors) - set(path), key=lambda url: (-scores[url], -visitors[url], url))[:10]
+
+    found = recommendations.recommend_pages(views_along(spark, paths), CUT).result
+    assert dict(rows_of(found, "uid", "urls")) == {uid: best(path) for uid, path in paths.items()}
+
+
 def test_minutes_of_an_outage_score_above_the_others(large):
     records = large("access_records")
     outages = rows_of(traffic.outages(records).select(SITE_ZONE.wall_clock("start_ms"), SITE_ZONE.wall_clock("end_ms")))
