@@ -16,10 +16,13 @@ class IndexStore:
     """Indices that streams append to and that backfills, rebuilds and compactions rewrite.
 
     ``table`` holds them as rows of ``target``, the index name, and ``value``, a document's JSON.
+
+    Erasures and rebuilds write whole indices again, so give a large store a ``compression`` such as
+    ``"gzip"``. Later runs keep to it, and plain and compressed files can be read side by side.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, record("value", "target"), "target", "text")
+    def __init__(self, spark: SparkSession, path: str, compression: str | None = None) -> None:
+        self.table = VersionedTable(spark, path, record("value", "target"), "target", "text", compression)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that appends every micro-batch exactly once."""

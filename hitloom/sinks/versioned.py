@@ -46,12 +46,13 @@ class ConflictError(RuntimeError):
 
 @dataclass(frozen=True)
 class Manifest:
-    """The live folders, each writer's last batch, and any progress stored along with them."""
+    """The live folders, each writer's last batch, any progress stored with them, and the codec for new files."""
 
     version: int = 0
     folders: list[str] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
+    compression: str | None = None
 
     def includes(self, batch: Batch | None) -> bool:
         """Whether the batch has been committed before."""
@@ -85,16 +86,26 @@ def partitions_in(rows: DataFrame, partition_by: str) -> list[str]:
 
 
 class VersionedTable:
-    """A table of ``schema``, split into folders by one of its columns."""
+    """A table of ``schema``, split into folders by one of its columns.
+
+    ``compression`` is the codec for new files. The table remembers it for later writers that name none.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: str,
+        file_format: str = "parquet",
+        compression: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
         self.file_format = file_format
+        self.compression = compression
         self._folder = Folder(spark, path)
         self._committing = threading.Lock()
         self._retired: deque[set[str]] = deque()
@@ -125,6 +136,8 @@ class VersionedTable:
         """Write rows where no reader looks yet, and return their folders."""
         draft = self._folder.new_name(f"{_DRAFTS}/write=")
         writer = rows.select(*self.schema.names).write.format(self.file_format)
+        if compression := self.compression or self.manifest().compression:
+            writer = writer.option("compression", compression)
         writer.partitionBy(self.partition_by).save(f"{self.path}/{draft}")
         folders = {child: draft.replace(_DRAFTS, child, 1) for child in self._partition_folders(draft)}
         for child, folder in folders.items():
@@ -154,6 +167,7 @@ class VersionedTable:
                     folders=[folder for folder in current.folders if folder not in gone] + sorted(added),
                     applied=current.applied | (dict([batch]) if batch else {}),
                     progress=current.progress | (progress or {}),
+                    compression=self.compression or current.compression,
                 )
                 if self._folder.publish(_manifest_name(updated), json.dumps(asdict(updated))):
                     unused = {*removed, *scratch}.difference(updated.folders)

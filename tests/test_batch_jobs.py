@@ -1,5 +1,6 @@
 """File conversions, backfills and upkeep: reruns, interruptions and damaged input, which is made up."""
 
+import gzip
 import json
 from datetime import date
 from pathlib import Path
@@ -253,3 +254,18 @@ def test_erased_visitors_leave_no_trace_and_other_documents_no_change(spark, sto
     assert rows_of(removal.erase_visitors(store, visitors), "erased_visitors") == [(0,), (0,)]
     interrupted(removal.erase_visitors, store, spark.createDataFrame([("Ann",)], "uid string"))
     assert store.table.read().count() == len(kept)
+
+
+def test_a_store_stays_compressed_through_an_erasure_by_a_later_run(spark, store):
+    records = [message(time_local=NOON, request=f"GET /c?uid={number % 10}") for number in range(1_000)]
+    upkeep.load_access_records(frame(spark, "access_records", records), store)
+    compressed = IndexStore(spark, store.table.path, compression="gzip")
+    upkeep.update_event_indices(events(spark, *[event(at, uid=str(at % 10)) for at in range(1_000)]), compressed)
+    kept = [line for (line,) in rows_of(store.table.read(), "value") if "uid=3" not in line and '"3"' not in line]
+
+    report = removal.erase_visitors(IndexStore(spark, store.table.path), spark.createDataFrame([("3",)], "uid string"))
+    assert rows_of(report, "documents_before", "documents_after") == [(1_000, 900)] * 2
+    files = [file for folder in store.folders("") for file in Path(store.table.path, folder).glob("part-*")]
+    text = b"".join(gzip.decompress(file.read_bytes()) for file in files)
+    assert sorted(text.decode().splitlines()) == sorted(kept)
+    assert sum(file.stat().st_size for file in files) < len(text) / 4
