@@ -23,6 +23,8 @@ from hitloom.sinks.versioned import Batch, Manifest, VersionedTable, partition_o
 from hitloom.streaming.page_views import MAX_AHEAD
 from hitloom.workspace import materialize
 
+_MINUTE_KEY = ("ts", "app", "url")
+
 
 class PageViewCounts:
     """A stored table of page views per minute, app and url that takes numbered increments."""
@@ -31,7 +33,7 @@ class PageViewCounts:
     _WRITER = "increments"
 
     def __init__(self, spark: SparkSession, path: str, zone: Zone = SITE_ZONE) -> None:
-        self._stored = KeyedTable(VersionedTable(spark, path, self.schema, "day"), _add_counts)
+        self._stored = KeyedTable(VersionedTable(spark, path, self.schema, "day"), _add_counts, keys=_MINUTE_KEY)
         self._zone = zone
 
     def merge(self, events: DataFrame, increment: int) -> None:
@@ -70,7 +72,7 @@ def _with_number(ranges: list[list[int]], number: int) -> list[list[int]]:
 
 
 def _add_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("day", "ts", "app", "url").agg(
+    return rows.groupBy("day", *_MINUTE_KEY).agg(
         F.sum("count").alias("count"),
         F.max_by("added", "turn").alias("added"),
         F.max("turn").alias("turn"),

@@ -1,7 +1,7 @@
 """Upserts and appends that keep the number of a versioned table's folders bounded."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from hitloom.sinks.versioned import Batch, Manifest, VersionedTable, partitions_in
 from hitloom.workspace import in_session, persisted
 
+_ROWS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -20,11 +22,15 @@ class KeyedTable:
     partitions. A larger number lets changes pile up as layers that readers merge. When a partition
     has too many, its small layers are merged with each other, and a large one only once the others
     have grown to half its size.
+
+    ``keys`` are columns that ``merge`` groups by. With them, a merge takes more tasks as the table
+    grows, instead of larger ones.
     """
 
     table: VersionedTable
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
     max_layers: int = 1
+    keys: Sequence[str] = ()
 
     def upsert(self, changes: DataFrame, batch: Batch, progress: dict[str, Any] | None = None) -> None:
         """Merge rows, at most one per key, unless this batch has been merged before."""
@@ -40,7 +46,7 @@ class KeyedTable:
             overflowing = sorted(full.intersection(partitions_in(changes, self.table.partition_by)))
             replaced = self._layers_to_merge(manifest, overflowing)
             overflows = F.col(self.table.partition_by).cast("string").isin(overflowing)
-            merged = self.merge(changes.where(overflows).unionByName(self.table.read(replaced)))
+            merged = self._merged(changes.where(overflows).unionByName(self.table.read(replaced)))
             rows = merged.select(*changes.columns).union(changes.where(~overflows))
             self.table.commit(self._stage(rows), replaced, batch, progress)
 
@@ -49,7 +55,15 @@ class KeyedTable:
         manifest = self.table.manifest()
         rows = self.table.read(manifest.folders)
         is_layered = len(manifest.partitions()) < len(manifest.folders)
-        return self.merge(rows) if is_layered else rows
+        return self._merged(rows) if is_layered else rows
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return self.merge(rows)
+        # Stored rows take a few bytes each, so one task may scan millions of different keys. They are
+        # shuffled first, or that task would hold them all in memory with nothing to combine.
+        tasks = max(self.table.spark.sparkContext.defaultParallelism, math.ceil(rows.count() / _ROWS_PER_TASK))
+        return self.merge(rows.repartition(tasks, *self.keys))
 
     def _layers_to_merge(self, manifest: Manifest, partitions: list[str]) -> list[str]:
         """Only a share of the partitions may give up their oldest layer at once, which spreads the heavy merges."""

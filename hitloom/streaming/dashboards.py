@@ -29,6 +29,7 @@ class Dashboard(TableView):
 
     schema: str
     time_column: str
+    keys: tuple[str, ...] = ()
 
     def __init__(
         self, spark: SparkSession, path: str, tolerance: int = CLOCK_TOLERANCE, zone: Zone = SITE_ZONE
@@ -36,7 +37,7 @@ class Dashboard(TableView):
         super().__init__(VersionedTable(spark, path, f"{self.schema}, day date", "day"))
         self.tolerance = tolerance
         self.zone = zone
-        self._keyed = KeyedTable(self.table, lambda rows: self._dated(self.merge(rows)))
+        self._keyed = KeyedTable(self.table, lambda rows: self._dated(self.merge(rows)), keys=self.keys)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         self._keyed.upsert(self._dated(self.changes(rows)), batch)
@@ -61,6 +62,7 @@ class ClickCounts(Dashboard):
 
     schema = "minute_ms bigint, app string, action string, click_count bigint"
     time_column = "minute_ms"
+    keys = ("minute_ms", "app", "action")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         clicks = on_time(timed_events(feed.where(is_click())), "ts", self.tolerance)
@@ -81,6 +83,7 @@ class RecentVisitors(Dashboard):
 
     schema = "app string, end_ms bigint, visitors bigint, events bigint"
     time_column = "end_ms"
+    keys = ("app", "end_ms")
     span = 5 * MINUTE
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -124,6 +127,7 @@ class TopPages(Dashboard):
 
     schema = "app string, hour_ms bigint, position int, url string, views bigint"
     time_column = "hour_ms"
+    keys = ("app", "hour_ms")
     size = 5
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -148,6 +152,7 @@ class ErrorAlerts(Dashboard):
 
     schema = "start_ms bigint, requests bigint, errors bigint, alert boolean"
     time_column = "start_ms"
+    keys = ("start_ms",)
     span = 5 * MINUTE
     min_errors = 2
     min_error_percent = 10

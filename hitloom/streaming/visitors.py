@@ -89,7 +89,7 @@ class VisitorProfiles(TableView):
     def __init__(self, spark: SparkSession, path: str, max_layers: int = 16, buckets: int = 8) -> None:
         super().__init__(VersionedTable(spark, path, self.schema, "bucket"))
         self._buckets = buckets
-        self._profiles = KeyedTable(self.table, self._merge, max_layers)
+        self._profiles = KeyedTable(self.table, self._merge, max_layers, VISITOR)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return visitor_events(feed).select(

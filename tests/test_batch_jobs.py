@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hitloom.functions.clock import DAY, HOUR, MINUTE, NamedZone, Zone
 from hitloom.jobs import batch, removal, upkeep
 from hitloom.schemas import ACCESS_DOCUMENT, ACCESS_LOG, EVENT, EVENT_DOCUMENT, LOG_FIELDS, PAGE_VIEW_DOCUMENT
+from hitloom.sinks import keyed
 from hitloom.sinks.indices import IndexStore
 from hitloom.sinks.versioned import VersionedTable
 from hitloom.sources.files import read_lines
@@ -143,6 +144,23 @@ def test_an_increment_counts_once_however_often_it_is_tried(spark, tmp_path, int
     assert rows_of(counts.read(), "url", "previous_count", "count") == ordered(expected)
 
 
+def test_no_task_of_a_merge_holds_a_whole_stored_day(spark, tmp_path, monkeypatch):
+    add_counts, task_rows = upkeep._add_counts, []
+
+    def add_and_look(rows):
+        task_rows.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return add_counts(rows)
+
+    monkeypatch.setattr(upkeep, "_add_counts", add_and_look)
+    monkeypatch.setattr(keyed, "_ROWS_PER_TASK", 100)
+    counts = upkeep.PageViewCounts(spark, str(tmp_path))
+    counts.merge(events(spark, *[event(0, url=str(page)) for page in range(3_000)]), 0)
+    counts.merge(events(spark, event(0, url="7")), 1)
+    assert sum(task_rows) == 3_001
+    assert max(task_rows) <= 150
+    assert rows_of(counts.read(), "previous_count", "count") == [(1, 1)] * 2_999 + [(1, 2)]
+
+
 def test_late_minutes_are_recounted_once_their_watermark_is_committed(spark, store, interrupted):
     views = [event(at, app=None) for at in range(3)] + [event(0, app=""), event(DAY), event(MINUTE)]
     archive = frame(spark, "event_messages", map(as_payload, views))
